@@ -1,0 +1,103 @@
+"""A Parquet table that takes numbered upserts, for streams and incremental loads.
+
+Each upsert writes only its own rows, into a new folder that counts once Spark has marked it with
+``_SUCCESS``; reading takes each key's latest row. Nothing is overwritten, so a stop at any point
+leaves the previous state intact and a repeated upsert changes nothing. Every so often an upsert
+writes the whole table instead, and the folders before it are no longer read.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from sendscope.operators.joins import lookup, union_all
+from sendscope.operators.ranking import first_per_group
+from sendscope.sources.workspace import find_paths, unique_name
+
+# An optional boolean column of an upsert: true removes the row's key from the table.
+REMOVED = "_removed"
+_VERSION = "_version"
+
+
+class _Commit(NamedTuple):
+    version: int
+    is_full: bool
+    path: str
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """One row per value of ``keys``, nulls included, with the columns of the DDL ``schema``."""
+
+    spark: SparkSession
+    folder: str
+    schema: str
+    keys: Sequence[str]
+    compact_every: int = 20
+
+    def last_version(self) -> int | None:
+        commits = self._commits()
+        return commits[-1].version if commits else None
+
+    def has(self, version: int) -> bool:
+        """Whether the table already reflects the upsert with this number."""
+        last = self.last_version()
+        return last is not None and last >= version
+
+    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The table now, or as it stood ``before`` a version.
+
+        ``matching`` holds values of some or all key columns. Only rows with those values are
+        read, which spares the rest of the table from being shuffled.
+        """
+        commits = self._live_commits(before)
+        if not commits:
+            return self._empty()
+        rows = union_all(*map(self._scan, commits))
+        if matching is not None:
+            rows = lookup(rows, matching, matching.columns, "left_semi")
+        if len(commits) > 1:
+            rows = first_per_group(rows, self.keys, [F.desc(_VERSION)])
+        return rows.where(~F.col(REMOVED)).drop(REMOVED, _VERSION)
+
+    def upsert(self, rows: DataFrame, version: int) -> None:
+        """Insert, replace or remove one row per key. Version numbers must rise."""
+        if self.has(version):
+            return
+        is_full = len(self._live_commits()) >= self.compact_every
+        if is_full:
+            untouched = lookup(self.read(), rows.select(*self.keys), self.keys, "left_anti")
+            rows = union_all(rows, untouched)
+        removed = F.col(REMOVED).eqNullSafe(True) if REMOVED in rows.columns else F.lit(False)
+        declared = [F.col(field.name).cast(field.dataType) for field in self._empty().schema]
+        name = unique_name(f"{version:010d}_{'full' if is_full else 'changes'}")
+        rows.select(*declared, removed.alias(REMOVED)).write.parquet(f"{self.folder}/{name}")
+
+    def superseded_folders(self) -> list[str]:
+        """Folders that reading no longer needs, for a retention policy to clear."""
+        live = self._live_commits(before=self.last_version())
+        return [commit.path for commit in self._commits() if live and commit < live[0]]
+
+    def _commits(self) -> list[_Commit]:
+        commits = []
+        for marker in find_paths(self.spark, f"{self.folder}/*/_SUCCESS"):
+            path = marker.rpartition("/")[0]
+            version, kind, _ = path.rpartition("/")[2].split("_")
+            commits.append(_Commit(int(version), kind == "full", path))
+        return sorted(commits)
+
+    def _live_commits(self, before: int | None = None) -> list[_Commit]:
+        commits = [c for c in self._commits() if before is None or c.version < before]
+        last_full = max((place for place, c in enumerate(commits) if c.is_full), default=0)
+        return commits[last_full:]
+
+    def _scan(self, commit: _Commit) -> DataFrame:
+        rows = self.spark.read.schema(f"{self.schema}, {REMOVED} boolean").parquet(commit.path)
+        return rows.withColumn(_VERSION, F.lit(commit.version))
+
+    def _empty(self) -> DataFrame:
+        return self.spark.range(0).select().to(T.StructType.fromDDL(self.schema)).limit(0)
