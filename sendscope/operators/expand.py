@@ -13,9 +13,10 @@ BLOCK_SIZE = 512
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal rows out to all tasks ahead of a step that makes much work of each.
 
-    The task count is explicit because adaptive execution would merge the still small partitions.
+    Adaptive execution would merge the still small partitions. An explicit task count prevents
+    that, and hashing the keys keeps Spark from dropping this shuffle as a repeat of an earlier one.
     """
-    return rows.repartition(parallelism(rows.sparkSession), *keys)
+    return rows.repartition(parallelism(rows.sparkSession), F.xxhash64(*keys))
 
 
 def numbers_below(end: Column, start: Column | int = 0, step: int = 1) -> Column:
@@ -63,7 +64,7 @@ def expand_blocks_through(blocks: DataFrame, stop: str) -> DataFrame:
     Adds ``is_stop``. Blocks are cut first, so the entries after the stop are never produced.
     """
     wanted = F.least(F.col(stop) - F.col("block_start") + 1, F.lit(BLOCK_SIZE))
-    cut = blocks.where(wanted > 0).withColumn("block", F.slice("block", 1, wanted.cast("int")))
+    cut = blocks.withColumn("block", F.slice("block", 1, F.greatest(wanted, F.lit(0)).cast("int")))
     is_stop = F.col("list_position").eqNullSafe(F.col(stop))
     return expand_blocks(cut).withColumn("is_stop", is_stop).drop(stop)
 

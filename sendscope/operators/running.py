@@ -107,7 +107,7 @@ class Groups:
         carried = self._carry_over(slices, order, backwards, columns)
         in_slice = Window.partitionBy(*self.keys, _SLICE).orderBy(*walk)
         own = slices.withColumns({name: column.over(in_slice) for name, column in columns.items()})
-        resumed = lookup(own, carried, [*self.keys, _SLICE]).withColumns(
+        resumed = lookup(own, F.broadcast(carried), [*self.keys, _SLICE]).withColumns(
             {
                 name: column.resume(F.col("_carried")[name], F.col(name))
                 for name, column in columns.items()
@@ -126,7 +126,10 @@ class Groups:
     def _carry_over(
         self, slices: DataFrame, order: Sequence[str], backwards: bool, columns: dict[str, Running]
     ) -> DataFrame:
-        """For each slice, the aggregates over all earlier slices of its group."""
+        """For each slice, the aggregates over all earlier slices of its group.
+
+        Slices are ranges, so this has no more rows than there are slices and heavy groups.
+        """
 
         def total(column: Running) -> Column:
             if not column.order_matters:

@@ -27,8 +27,8 @@ def campaign_families(campaigns: DataFrame, similarity: Fraction = Fraction(1, 2
     crowded = crowded_groups(rarest, ["contact_id"])
     links = []
     if not crowded.isEmpty():
-        in_crowds = lookup(rarest, crowded, "contact_id", "left_semi")
-        related = connected_components(_similar(_with_pivot(in_crowds), audiences, similarity))
+        pivot_pairs = _with_pivot(lookup(rarest, crowded, "contact_id", "left_semi"), similarity)
+        related = connected_components(_similar(pivot_pairs, audiences, similarity))
         rarest = materialize(_skip_related(rarest, related))
         links.append(related.toDF("a", "b"))
     links.append(_similar(_candidates(rarest, similarity), audiences, similarity))
@@ -67,11 +67,16 @@ def _rarest_members(members: DataFrame, similarity: Fraction) -> DataFrame:
     return ranked.where(_at_least(rest, similarity, size)).withColumn("leads", leads).drop("count")
 
 
-def _with_pivot(members: DataFrame) -> DataFrame:
-    """Pair each audience with just one other that shares the member."""
-    pivots = members.groupBy("contact_id").agg(F.min("audience_id").alias("a"))
-    paired = lookup(members, pivots, "contact_id").select("a", F.col("audience_id").alias("b"))
-    return paired.where(F.col("a") < F.col("b")).distinct()
+def _with_pivot(members: DataFrame, similarity: Fraction) -> DataFrame:
+    """Pair each audience with just one other that shares the member, if their sizes allow it."""
+    pivots = members.groupBy("contact_id").agg(F.min(F.struct("audience_id", "size")).alias("pivot"))
+    sizes = ("size", "pivot.size")
+    return (
+        lookup(members, pivots, "contact_id")
+        .where(_at_least(F.least(*sizes), similarity, F.greatest(*sizes)))
+        .select(F.col("pivot.audience_id").alias("a"), F.col("audience_id").alias("b"))
+        .distinct()
+    )
 
 
 def _skip_related(members: DataFrame, related: DataFrame) -> DataFrame:

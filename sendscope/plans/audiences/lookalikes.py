@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sendscope.functions.events import CLICK, RECIPIENT
 from sendscope.functions.texts import category
 from sendscope.operators.events import events_of
-from sendscope.operators.joins import lookup
+from sendscope.operators.joins import broadcast_if_few, lookup
 from sendscope.sources.dataset import Dataset
 from sendscope.sources.workspace import materialize
 
@@ -28,7 +28,10 @@ def lookalike_scores(
     clicks = events_of(events, CLICK, having=RECIPIENT).select(*RECIPIENT).distinct()
     sources = contacts.select("contact_id", (category("source") == seed_source).alias("is_seed"))
     links = materialize(lookup(clicks, sources, "contact_id", "inner"))
-    seed_count = links.where("is_seed").select("contact_id").distinct().count()
+    seed = F.when(F.col("is_seed"), F.col("contact_id"))
+    campaign_count, contact_count, seed_count = links.agg(
+        *map(F.count_distinct, (*RECIPIENT, seed))
+    ).first()
     start = F.col("is_seed").cast("double") / max(seed_count, 1)
 
     def per_contact(rows: DataFrame, score: Column) -> DataFrame:
@@ -37,8 +40,9 @@ def lookalike_scores(
 
     scores = per_contact(links, start)
     for step in range(1, steps + 1):
-        given = lookup(links, scores.select("contact_id", "share"), "contact_id")
-        shares = given.groupBy("campaign_id").agg(F.avg("share").alias("share"))
+        shares = broadcast_if_few(scores.select("contact_id", "share"), contact_count)
+        given = lookup(links, shares, "contact_id").groupBy("campaign_id")
+        shares = broadcast_if_few(given.agg(F.avg("share").alias("share")), campaign_count)
         received = lookup(links, shares, "campaign_id")
         scores = per_contact(received, damping * F.sum("share") + (1 - damping) * start)
         if step % _STEPS_PER_CHECKPOINT == 0:

@@ -22,7 +22,7 @@ def ab_split_audiences(
     size = F.col("audience_size")
     shuffled = with_shuffled_index(
         expand_recipients(audiences.withColumn("audience_size", list_length()), "audience_size"),
-        F.col("list_position"),
+        "list_position",
         size,
         Draws(seed, "campaign_id").bits("test arm"),
     )

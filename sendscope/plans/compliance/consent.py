@@ -24,9 +24,10 @@ def sends_after_optout(events: DataFrame) -> DataFrame:
         .agg(F.min("event_date").alias("left_campaign_at"))
     )
     sent_at = F.col("event_date")
-    late = lookup(events_of(timed, SENT), anywhere, "contact_id", "inner")
-    return once_each(
-        lookup(late.where(sent_at > F.col("opted_out_at")), in_campaign, RECIPIENT),
+    sends = once_each(events_of(timed, SENT), *RECIPIENT, sent_at)
+    late = lookup(sends, anywhere, "contact_id", "inner").where(sent_at > F.col("opted_out_at"))
+    return lookup(late, in_campaign, RECIPIENT).select(
+        "event_id",
         *RECIPIENT,
         sent_at.alias("sent_at"),
         "opted_out_at",

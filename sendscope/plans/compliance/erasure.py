@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sendscope import schemas
 from sendscope.operators.expand import expand_recipients, with_mailing_lists
-from sendscope.operators.joins import lookup, union_all
+from sendscope.operators.joins import broadcast_if_few, lookup, union_all
 from sendscope.plans.compliance.complaints import complaint_types
 from sendscope.plans.publishing.tables import marketing_tables, publish_tables
 from sendscope.schemas import TableSpec
@@ -41,6 +41,7 @@ def erase_gdpr_contacts(namespace: Namespace) -> DataFrame:
     for spec in PLACES.values():
         namespace.complete_swap(spec.name)
     subjects = materialize(gdpr_subjects(namespace.read_table(schemas.ISSUES.name)))
+    subjects = broadcast_if_few(subjects)
     before = materialize(_census(namespace, subjects))
 
     def erase(spec: TableSpec) -> None:
@@ -52,7 +53,9 @@ def erase_gdpr_contacts(namespace: Namespace) -> DataFrame:
     erase(schemas.ISSUES)
 
     after = _census(namespace, subjects).toDF("place", "items_left", "subjects_left")
-    return before.join(after, "place").select(
+    places = namespace.spark.tvf.explode(F.lit(list(PLACES))).toDF("place")
+    counts = places.join(before, "place", "left").join(after, "place", "left").fillna(0)
+    return counts.select(
         "place",
         F.col("items").alias("items_before"),
         (F.col("items") - F.col("items_left")).alias("items_removed"),
@@ -68,22 +71,23 @@ def _items(rows: DataFrame) -> DataFrame:
 
 def _without(rows: DataFrame, subjects: DataFrame) -> DataFrame:
     kept = lookup(_items(rows), subjects, "contact_id", "left_anti")
-    return with_mailing_lists(rows, kept) if "mailing_list" in rows.columns else kept
+    if "mailing_list" not in rows.columns:
+        return kept
+    has_list = F.col("mailing_list").isNotNull()
+    return with_mailing_lists(rows.where(has_list), kept).unionByName(rows.where(~has_list))
 
 
 def _census(namespace: Namespace, subjects: DataFrame) -> DataFrame:
-    """Per ``place``: its ``items``, and the distinct ``subjects`` among them."""
-    marked = subjects.withColumn("subject", F.col("contact_id"))
-
-    def count(place: str, spec: TableSpec) -> DataFrame:
-        people = _items(namespace.read_table(spec.name)).groupBy("contact_id").count()
-        return people.join(marked, "contact_id", "left").agg(
-            F.lit(place).alias("place"),
-            F.zeroifnull(F.sum("count")).alias("items"),
-            F.count("subject").alias("subjects"),
-        )
-
-    return union_all(*(count(place, spec) for place, spec in PLACES.items()))
+    """Per ``place`` that is not empty: its ``items``, and the distinct ``subjects`` among them."""
+    items = (
+        _items(namespace.read_table(spec.name)).select(F.lit(place).alias("place"), "contact_id")
+        for place, spec in PLACES.items()
+    )
+    return (
+        lookup(union_all(*items), subjects.withColumn("subject", F.col("contact_id")), "contact_id")
+        .groupBy("place")
+        .agg(F.count("*").alias("items"), F.count_distinct("subject").alias("subjects"))
+    )
 
 
 def run_erase_gdpr_contacts(

@@ -68,12 +68,11 @@ def unengaged_contacts(events: DataFrame, min_ignored: int = 5) -> DataFrame:
         )
     )
     engaged_at = F.col("last_engaged_at")
-    ignored = lookup(events_of(timed, SENT), latest, "contact_id").where(
-        engaged_at.isNull() | (F.col("event_date") > engaged_at)
-    )
+    sends = once_each(events_of(timed, SENT), "contact_id", "event_date")
     still_delivered = F.max("last_delivered_at") >= F.min("event_date")
     return (
-        once_each(ignored, "event_date", *latest.columns)
+        lookup(sends, latest, "contact_id")
+        .where(engaged_at.isNull() | (F.col("event_date") > engaged_at))
         .groupBy("contact_id")
         .agg(
             F.count("*").alias("ignored_sends"),

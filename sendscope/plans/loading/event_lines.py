@@ -13,7 +13,7 @@ from sendscope.functions.strict_json import (
     member,
     parse_object,
 )
-from sendscope.operators.joins import union_all
+from sendscope.operators.joins import broadcast_if_few, union_all
 from sendscope.operators.ranking import first_per_group
 from sendscope.schemas import EVENT_LINES, EVENT_LOG, EVENTS, STRING, TableSpec, column
 from sendscope.session import run_together
@@ -87,14 +87,15 @@ def merge_event_lines(namespace: Namespace, lines: DataFrame) -> DataFrame:
     valid = parse_event_lines(lines).where(F.col("status") == OK)
     newest = first_per_group(valid, ["event_id"], [F.desc("received_at"), F.desc("line_id")])
     incoming = materialize(conform_schema(newest, EVENTS.schema))
+    incoming_ids = broadcast_if_few(incoming.select("event_id"))
 
     namespace.complete_swap(EVENTS.name)
     stored = namespace.read_table(EVENTS.name)
-    known = stored.join(incoming, "event_id", "left_semi")
+    known = stored.join(incoming_ids, "event_id", "left_semi")
     replaced = known.select("event_id", F.lit("replaced").alias("action")).distinct()
     actions = incoming.select("event_id").join(replaced, "event_id", "left")
     actions = materialize(actions.fillna({"action": "inserted"}))
-    merged = stored.join(incoming, "event_id", "left_anti").unionByName(incoming)
+    merged = stored.join(incoming_ids, "event_id", "left_anti").unionByName(incoming)
     namespace.publish_table(merged, EVENTS)
     return actions
 

@@ -1,5 +1,7 @@
 """A stored table of daily metrics that follows the event log load by load."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,10 +11,10 @@ from sendscope.operators.joins import lookup, union_all
 from sendscope.plans.performance.daily_metrics import (
     CAMPAIGN_DAY,
     MEASURES,
-    TOTALS,
-    event_indicators,
+    daily_event_totals,
     first_click_days,
 )
+from sendscope.session import run_together
 from sendscope.sources.keyed_table import KeyedTable
 from sendscope.sources.workspace import materialize
 
@@ -43,47 +45,54 @@ class IncrementalMetrics:
         """The metrics of all loads so far, each row with the last load that changed it."""
         return self._metrics.read()
 
-    def last_load(self) -> int | None:
-        """The number of the last completed load; after a stop, go on with the next."""
-        return self._metrics.last_version()
+    def has_load(self, load: int) -> bool:
+        """Whether this load is completely in; after a stop, go on with the first that is not."""
+        return self._metrics.has(load) and self._first_clicks.has(load)
 
     def apply_load(self, events: DataFrame, load: int) -> None:
         """Upsert the rows that these events affect. A load that is already in is skipped.
 
-        Everything is computed from the tables as they stood before this load, and the metrics are
-        written last, so a load that was stopped half-way can simply be applied again.
+        Everything is computed from the tables as they stood before this load, so a load that was
+        stopped half-way can simply be applied again.
         """
-        if self._metrics.has(load):
+        if self.has_load(load):
             return
-        moves = materialize(self._first_click_moves(events, load))
-        self._first_clicks.upsert(moves, load)
-        taken_away = moves.where("was_known").withColumn("date", F.col("known_date"))
-        marks = union_all(
-            event_indicators(events).select(*CAMPAIGN_DAY, *TOTALS),
-            moves.select(*CAMPAIGN_DAY, F.lit(1).alias("unique_clicks")),
-            taken_away.select(*CAMPAIGN_DAY, F.lit(-1).alias("unique_clicks")),
-        )
-        changes = marks.fillna(0, MEASURES).groupBy(*CAMPAIGN_DAY).agg(*sums(*MEASURES))
-        changed = self._changed_rows(materialize(changes))
-        self._metrics.upsert(changed.withColumn("last_changed_load", F.lit(load)), load)
+        clicks = first_click_days(events).withColumn("unique_clicks", F.lit(1))
+        summary = materialize(union_all(daily_event_totals(events), clicks))
+        is_click = F.col("unique_clicks").isNotNull()
+        moves = self._first_click_moves(summary.where(is_click), load)
+        campaigns = summary.where(~is_click).select("campaign_id")
+        stored = self._metrics.read(before=load, matching=campaigns)
+        changed = _changed_rows(stored, union_all(summary.where(~is_click), _click_changes(moves)))
+        changed = changed.withColumn("last_changed_load", F.lit(load))
+        upserts = ((self._first_clicks, moves), (self._metrics, changed))
+        run_together(events.sparkSession, (partial(t.upsert, rows, load) for t, rows in upserts))
 
-    def _first_click_moves(self, events: DataFrame, load: int) -> DataFrame:
+    def _first_click_moves(self, clicks: DataFrame, load: int) -> DataFrame:
         """The recipients whose first click is new or earlier; a null day is the earliest."""
-        clicks = first_click_days(events)
-        known = self._first_clicks.read(before=load, matching=clicks.select(*RECIPIENT)).select(
-            *RECIPIENT, F.col("date").alias("known_date"), F.lit(True).alias("was_known")
-        )
-        day, known_day = F.col("date"), F.col("known_date")
+        stored = self._first_clicks.read(before=load, matching=clicks.select(*RECIPIENT))
+        known = stored.select(*RECIPIENT, F.struct("date").alias("known"))
+        day, known_day = F.col("date"), F.col("known.date")
         is_earlier = (day < known_day) | (day.isNull() & known_day.isNotNull())
-        return lookup(clicks, known, RECIPIENT).where(F.col("was_known").isNull() | is_earlier)
-
-    def _changed_rows(self, changes: DataFrame) -> DataFrame:
-        """The new values of the rows that ``changes`` create or alter."""
-        stored = self._metrics.read(matching=changes.select(*CAMPAIGN_DAY))
-        old = stored.select(*CAMPAIGN_DAY, F.struct(*MEASURES).alias("old"))
-        differs = F.greatest(*(F.col(name) != 0 for name in MEASURES))
-        return (
-            lookup(changes, old, CAMPAIGN_DAY)
-            .where(F.col("old").isNull() | differs)
-            .withColumns({name: F.col(name) + F.zeroifnull(f"old.{name}") for name in MEASURES})
-        )
+        return lookup(clicks, known, RECIPIENT).where(F.col("known").isNull() | is_earlier)
+
+
+def _click_changes(moves: DataFrame) -> DataFrame:
+    """One more unique click on each move's new day, and one fewer on its old day if it had one."""
+    signs = F.when(F.col("known").isNull(), F.lit([1])).otherwise(F.lit([1, -1]))
+    day = F.when(F.col("unique_clicks") > 0, F.col("date")).otherwise(F.col("known.date"))
+    signed = moves.withColumn("unique_clicks", F.explode(signs))
+    return signed.select(day.alias("date"), "campaign_id", "unique_clicks")
+
+
+def _changed_rows(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The new values of the rows that adding ``changes`` to ``stored`` creates or alters."""
+    is_stored = F.col("last_changed_load").isNotNull()
+    differs = [~F.sum(name).eqNullSafe(F.sum(F.when(is_stored, F.col(name)))) for name in MEASURES]
+    return (
+        union_all(stored, changes)
+        .fillna(0, MEASURES)
+        .groupBy(*CAMPAIGN_DAY)
+        .agg(*sums(*MEASURES), F.greatest(*differs).alias("differs"))
+        .where("differs")
+    )

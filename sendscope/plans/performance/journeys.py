@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sendscope.functions.events import CLICK, SENT, is_type
+from sendscope.functions.events import CLICK, RECIPIENT, SENT, is_type
 from sendscope.operators.events import events_of, once_each
 from sendscope.operators.joins import lookup, overall, union_all
 from sendscope.operators.running import Groups, latest_value, running_max
@@ -29,13 +29,13 @@ def journey_steps(events: DataFrame, campaigns: DataFrame) -> DataFrame:
     A null source is the start and a null target the click. Journeys that simply end have no last
     step; they are what is left of a template's visits.
     """
-    columns = ["contact_id", "event_date"]
+    columns = [*RECIPIENT, "event_date"]
     templates = campaigns.select("campaign_id", "template").dropna()
-    used = lookup(events_of(events, SENT, CLICK, having=columns), templates, "campaign_id", "inner")
-    contacts = Groups.of(events, "contact_id")
-    target = F.when(is_type(SENT), F.col("template")).alias("target")
-    walked = contacts.running(
-        once_each(contacts.colocate(used), *columns, target, is_type(CLICK).alias("is_click")),
+    chosen = events_of(events, SENT, CLICK, having=columns)
+    distinct = once_each(chosen, *columns, is_type(CLICK).alias("is_click"))
+    target = F.when(~F.col("is_click"), F.col("template"))
+    walked = Groups.of(chosen, "contact_id").running(
+        lookup(distinct, templates, "campaign_id", "inner").withColumn("target", target),
         ["event_date", "is_click", "event_id"],
         source=latest_value(F.col("target"), include_current=False),
         already_won=running_max(F.col("is_click"), include_current=False),

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sendscope.operators.joins import lookup, union_all
+from sendscope.operators.joins import broadcast_if_few, lookup, union_all
 from sendscope.operators.ranking import first_per_group
 from sendscope.sources.workspace import find_paths, unique_name
 
@@ -52,14 +52,14 @@ class KeyedTable:
         """The table now, or as it stood ``before`` a version.
 
         ``matching`` holds values of some or all key columns. Only rows with those values are
-        read, which spares the rest of the table from being shuffled.
+        returned, and as long as the values are few, the rest of the table is not shuffled.
         """
         commits = self._live_commits(before)
         if not commits:
             return self._empty()
         rows = union_all(*map(self._scan, commits))
         if matching is not None:
-            rows = lookup(rows, matching, matching.columns, "left_semi")
+            rows = lookup(rows, broadcast_if_few(matching), matching.columns, "left_semi")
         if len(commits) > 1:
             rows = first_per_group(rows, self.keys, [F.desc(_VERSION)])
         return rows.where(~F.col(REMOVED)).drop(REMOVED, _VERSION)

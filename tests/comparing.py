@@ -3,6 +3,8 @@
 import math
 from collections import Counter
 from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -84,3 +86,10 @@ def assert_uniform(values: Iterable[float], low: float, high: float) -> None:
     assert low <= min(values) and max(values) <= high
     error = (high - low) / math.sqrt(12 * len(values))
     assert abs(sum(values) / len(values) - (low + high) / 2) <= 5 * error
+
+
+def plan_of(result: DataFrame, mode: str = "simple") -> str:
+    """The text of the physical plan."""
+    with redirect_stdout(StringIO()) as text:
+        result.explain(mode)
+    return text.getvalue()

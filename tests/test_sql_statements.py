@@ -37,7 +37,8 @@ def test_on_awkward_rows(name, awkward):
 
 
 @pytest.mark.parametrize("name", BATCH_JOBS)
-def test_on_sample_data(name, sample):
+def test_on_sample_data_with_shuffle_joins(name, sample, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
     check(name, sample("sf0.001"))
 
 
