@@ -12,6 +12,7 @@ from sendscope.functions.draws import DEFAULT_SEED
 from sendscope.jobs import all_jobs
 from sendscope.operators.vocabulary import Vocabulary
 from sendscope.plans.synthetic.demo import DemoSize, audit_dataset, build_demo_dataset
+from sendscope.schemas import EVENT_LOG, EVENTS, MARKETING_TABLES, VOCABULARY
 from sendscope.session import build_session
 from sendscope.sources.catalog import Namespace
 from sendscope.sources.dataset import Dataset
@@ -27,7 +28,8 @@ def build_parser() -> argparse.ArgumentParser:
     demo.add_argument("namespace", help="catalog namespace to publish in")
     demo.add_argument("--seed", type=int, default=DEFAULT_SEED)
     demo.add_argument("--as-of", type=date.fromisoformat, default=date.today())
-    demo.add_argument("--data-dir", help="folder with vocabulary.parquet; default: built-in phrases")
+    demo.add_argument("--data-dir", help="folder with vocabulary.parquet, for your own phrases")
+    demo.add_argument("--copy-to", help="also write the tables to this dataset folder")
     for field in fields(DemoSize):
         demo.add_argument(f"--{field.name}", type=int, default=field.default, metavar="COUNT")
 
@@ -45,12 +47,19 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _build_demo(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    own_phrases = options.data_dir is not None
-    phrases = Dataset(spark, options.data_dir).vocabulary if own_phrases else starter_vocabulary(spark)
+    if options.data_dir:
+        phrases = Dataset(spark, options.data_dir).vocabulary
+    else:
+        phrases = starter_vocabulary(spark)
     size = DemoSize(**{field.name: getattr(options, field.name) for field in fields(DemoSize)})
     backend = configured_backend(spark) if spark.conf.get(URL_SETTING, None) else None
     namespace = Namespace(spark, options.namespace)
     build_demo_dataset(namespace, Vocabulary(phrases), size, options.seed, options.as_of, backend)
+    if options.copy_to:
+        copy = Dataset(spark, options.copy_to)
+        copy.write(phrases, VOCABULARY)
+        for spec in MARKETING_TABLES:
+            copy.write(namespace.read_table(spec.name), EVENT_LOG if spec is EVENTS else spec)
     return audit_dataset(namespace)
 
 

@@ -27,6 +27,15 @@ def derived_ids(parent: Column, index: Column, slots: int = 1000) -> Column:
     return F.when(index < slots, derived).otherwise(crowded)
 
 
+def z_score(hits: Column, trials: Column, other_hits: Column, other_trials: Column) -> Column:
+    """By how many standard errors one rate exceeds another; null where that is undefined."""
+    pooled = F.try_divide(hits + other_hits, trials + other_trials)
+    spread = pooled * (1 - pooled)
+    variance = F.try_divide(spread, trials) + F.try_divide(spread, other_trials)
+    difference = F.try_divide(hits, trials) - F.try_divide(other_hits, other_trials)
+    return F.try_divide(difference, F.sqrt(variance))
+
+
 def sums(*names: str) -> list[Column]:
     """Aggregates that add up each named column under its own name."""
     return [F.sum(name).alias(name) for name in names]

@@ -1,26 +1,34 @@
 """JSON access without coercion, on top of Spark's variant type.
 
-``from_json`` turns numbers into strings and accepts single quotes and trailing text. A feed check
-has to tell ``"7"`` from ``7`` from ``7.0``, and a complete line from one with rubbish after it.
+Left to itself, ``from_json`` turns numbers into strings and accepts single quotes and trailing
+text. A feed check has to tell ``"7"`` from ``7`` from ``7.0``, and a complete line from one with
+rubbish after it.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
-def parse_object(text: Column) -> Column:
-    """The text as a variant if it is exactly one JSON object with distinct keys, else null.
+def parse_object(text: Column, fields: Sequence[str]) -> Column:
+    """A struct of the named fields as variants if the text is exactly one JSON object, else null.
 
     The parser stops after the first value. Parsing ``[text, marker]`` makes it read on, and the
     marker, a digest of the text, is the second element only if nothing followed the object.
     """
     marker = F.md5(text)
-    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), marker, F.lit('"]')))
+    framed = F.concat(F.lit("["), text, F.lit(',{"_marker":"'), marker, F.lit('"}]'))
+    layout = ", ".join(f"{name} variant" for name in fields)
+    pair = F.from_json(framed, f"array<struct<{layout}, _marker string>>", _STANDARD_JSON)
 
-    def unframe(pair: Column) -> Column:
-        return F.when(F.try_variant_get(pair, "$[1]", "string") == marker, member(pair, "$[0]"))
+    def first_if_alone(objects: Column) -> Column:
+        return F.when(F.get(objects, 1)["_marker"] == marker, F.get(objects, 0))
 
-    return F.when(text.rlike(r"^\s*\{"), F.transform(F.array(framed), unframe)[0])
+    # Passing the pair through ``transform`` binds it to a name, so that it is parsed only once.
+    return F.transform(F.array(pair), first_if_alone)[0]
 
 
 def member(value: Column, path: str) -> Column:

@@ -32,7 +32,7 @@ class DistinctAudiences:
         return cls(materialize(matched.select("campaign_id", *columns)))
 
     def members(self) -> DataFrame:
-        """``audience_id``, ``size`` and ``contact_id`` for each member of each distinct audience."""
+        """``audience_id``, ``size`` and ``contact_id`` per member of each distinct audience."""
         entries = expand_recipients(self.campaigns, "audience_id", "size")
         return entries.select("audience_id", "size", "contact_id")
 

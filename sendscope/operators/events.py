@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from sendscope.functions.events import is_type, type_counts
 
@@ -10,7 +11,10 @@ from sendscope.functions.events import is_type, type_counts
 def events_of(events: DataFrame, *types: str, having: Sequence[str] = ()) -> DataFrame:
     """The events of the given types, or of any type, with values in the ``having`` columns."""
     chosen = events.where(is_type(*types)) if types else events
-    return chosen.dropna(subset=list(having)) if having else chosen
+    # Unlike dropna, these conditions are pushed down to the Parquet reader.
+    for name in having:
+        chosen = chosen.where(F.isnotnull(name))
+    return chosen
 
 
 def once_each(events: DataFrame, *columns: Column | str) -> DataFrame:

@@ -77,7 +77,8 @@ def stop_after_first(blocks: DataFrame, passes: DataFrame, flagged: DataFrame) -
     """
     stops = flagged.groupBy(*passes.columns).agg(F.min("list_position").alias("_stop"))
     walks = lookup(blocks, passes.join(stops, passes.columns, "left"), "campaign_id", "inner")
-    return expand_blocks_through(walks, "_stop")
+    reached = walks.where(F.col("_stop").isNull() | (F.col("block_start") <= F.col("_stop")))
+    return expand_blocks_through(spread(reached, *passes.columns, "block_start"), "_stop")
 
 
 def expand_recipients(campaigns: DataFrame, *keep: str) -> DataFrame:

@@ -12,7 +12,7 @@ MOST_BROADCAST_KEYS = 1_000_000
 def broadcast_if_few(keys: DataFrame, count: int | None = None) -> DataFrame:
     """Broadcast a narrow table if it has few rows, counting them unless ``count`` is known.
 
-    Spark cannot judge the size of an intermediate result before it has begun to shuffle the large
+    Spark cannot tell the size of an intermediate result before it has begun to shuffle the large
     side of the join as well.
     """
     is_few = (keys.count() if count is None else count) <= MOST_BROADCAST_KEYS

@@ -35,7 +35,8 @@ def meetings(
     copied audiences produce them, are counted and expanded only once.
     """
     partners = F.sort_array(F.collect_list(item))
-    leaders = partners if leads is None else F.sort_array(F.collect_list(F.when(leads, F.col(item))))
+    leader = item if leads is None else F.when(leads, F.col(item))
+    leaders = F.sort_array(F.collect_list(leader))
     sides = [leaders.alias("leaders"), partners.alias("partners")]
     crowded = crowded_groups(members, group)
     if crowded.isEmpty():

@@ -69,7 +69,8 @@ def _rarest_members(members: DataFrame, similarity: Fraction) -> DataFrame:
 
 def _with_pivot(members: DataFrame, similarity: Fraction) -> DataFrame:
     """Pair each audience with just one other that shares the member, if their sizes allow it."""
-    pivots = members.groupBy("contact_id").agg(F.min(F.struct("audience_id", "size")).alias("pivot"))
+    pivot = F.min(F.struct("audience_id", "size"))
+    pivots = members.groupBy("contact_id").agg(pivot.alias("pivot"))
     sizes = ("size", "pivot.size")
     return (
         lookup(members, pivots, "contact_id")

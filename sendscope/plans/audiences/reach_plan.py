@@ -37,7 +37,8 @@ def greedy_reach_plan(campaigns: DataFrame, contacts: DataFrame, picks: int = 10
         covered += best.gain
         plan.append(dict(zip(_PICK.names, (number, best.campaign_id, best.gain, covered))))
         reached = members.where(F.col("campaign_id").isin(picked)).select("contact_id")
-        uncovered = lookup(members, broadcast_if_few(reached, number * covered), "contact_id", "anti")
+        reached = broadcast_if_few(reached, count=number * covered)
+        uncovered = lookup(members, reached, "contact_id", "left_anti")
 
     chosen = members.where(F.col("campaign_id").isin(picked))
     sizes = chosen.groupBy("campaign_id").agg(F.count("*").alias("audience_size"))

@@ -1,10 +1,13 @@
-"""Random audiences and random test arms."""
+"""Random audiences, random test arms and the results of such tests."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sendscope.functions.draws import DEFAULT_SEED, Draws
+from sendscope.functions.events import CLICK, RECIPIENT
 from sendscope.functions.lists import audience, list_length
+from sendscope.functions.numbers import z_score
+from sendscope.operators.events import events_of
 from sendscope.operators.expand import expand_recipients
 from sendscope.operators.sampling import Population, sample_audience, with_shuffled_index
 from sendscope.sources.dataset import Dataset
@@ -35,11 +38,37 @@ def ab_split_audiences(
     return shuffled.select("campaign_id", "contact_id", size, arm.alias("arm"))
 
 
+def ab_test_results(arms: DataFrame, events: DataFrame) -> DataFrame:
+    """Per campaign: each arm's members and clickers, and the z-score of arm a against arm b.
+
+    Everyone counts in the arm they were assigned to, whether or not the email reached them.
+    """
+    clickers = events_of(events, CLICK).select(*RECIPIENT, F.lit(True).alias("clicked")).distinct()
+    counts = [
+        F.count_if((F.col("arm") == arm) & condition).alias(f"{arm}_{name}")
+        for arm in ("holdout", "a", "b")
+        for name, condition in (("members", F.lit(True)), ("clickers", F.col("clicked")))
+    ]
+    compared = map(F.col, ("a_clickers", "a_members", "b_clickers", "b_members"))
+    return (
+        arms.join(clickers, list(RECIPIENT), "left")
+        .groupBy("campaign_id")
+        .agg(*counts)
+        .withColumn("z_score", z_score(*compared))
+    )
+
+
 def run_ab_split_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split every audience into a holdout group and two equal test arms."""
     return ab_split_audiences(Dataset(spark, data_dir).campaigns)
 
 
+def run_ab_test_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the click rates of each campaign's test arms."""
+    data = Dataset(spark, data_dir)
+    return ab_test_results(ab_split_audiences(data.campaigns), data.events)
+
+
 def run_sample_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw each campaign a fresh random audience as long as its present list."""
     data = Dataset(spark, data_dir)

@@ -8,7 +8,7 @@ WITH cleaned AS (
 ),
 typed AS (
     SELECT *,
-           unnest(CASE WHEN len(grounds) > 0 THEN grounds ELSE ['UNSPECIFIED'] END) AS complaint_type
+           unnest(if(len(grounds) > 0, grounds, ['UNSPECIFIED'])) AS complaint_type
     FROM cleaned
 ),
 deliveries AS (

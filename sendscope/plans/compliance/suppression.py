@@ -51,9 +51,8 @@ def suppress_mailing_lists(
         .when(F.col("list_position") > F.col("first_position"), "repeat")
         .otherwise(F.col("verdict"))
     )
-    judged = lookup(
-        lookup(entries, firsts, RECIPIENT), _contact_verdicts(contacts, events, issues), "contact_id"
-    ).select(*entries.columns, verdict.alias("verdict"))
+    known = lookup(entries, _contact_verdicts(contacts, events, issues), "contact_id")
+    judged = lookup(known, firsts, RECIPIENT).select(*entries.columns, verdict.alias("verdict"))
     is_kept = F.col("verdict") == "keep"
     counted = Groups.of(entries, "campaign_id").running(
         judged, ["list_position"], kept=running_sum(is_kept.cast("int"))

@@ -45,7 +45,8 @@ def contact_engagement_profile(contacts: DataFrame, events: DataFrame, as_of: da
 
     level = ["click_count", "opens"]
     levels = profiles.groupBy(*level).count()
-    ranked = Groups.of(levels).running(levels, level, backwards=True, up_to=running_sum(F.col("count")))
+    up_to = running_sum(F.col("count"))
+    ranked = Groups.of(levels).running(levels, level, backwards=True, up_to=up_to)
     ahead = F.col("up_to") - F.col("count")
     decile = 1 + F.floor(10 * ahead / overall(levels, F.sum("count")))
     return lookup(profiles, ranked, level).select(
@@ -57,7 +58,7 @@ def contact_engagement_profile(contacts: DataFrame, events: DataFrame, as_of: da
 
 
 def unengaged_contacts(events: DataFrame, min_ignored: int = 5) -> DataFrame:
-    """Contacts with ``min_ignored`` or more sends since they last engaged, and the likely reason."""
+    """Contacts with ``min_ignored`` or more sends since they last engaged, and the reason."""
     timed = events_of(events, having=["contact_id", "event_date"])
     latest = (
         events_of(timed, DELIVERED, *ENGAGEMENTS)

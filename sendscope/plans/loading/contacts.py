@@ -45,7 +45,8 @@ def sync_optout_flags(namespace: Namespace, events: DataFrame) -> DataFrame:
         .groupBy("contact_id")
         .agg(F.min("event_date").alias("first_optout_at"))
         .join(stored, "contact_id")
-        .select("contact_id", "first_optout_at", (~F.col("opted_out").eqNullSafe(True)).alias("changed"))
+        .withColumn("changed", ~F.col("opted_out").eqNullSafe(True))
+        .select("contact_id", "first_optout_at", "changed")
     )
     flag = F.when(F.col("changed"), True).otherwise(F.col("opted_out"))
     flagged = stored.join(optouts, "contact_id", "left").withColumn("opted_out", flag)

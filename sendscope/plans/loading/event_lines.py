@@ -1,23 +1,19 @@
 """Loading the mail relay's raw JSON lines: parsing, quarantine and merging."""
 
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sendscope.functions.events import RECIPIENT, click_cta, click_target
-from sendscope.functions.strict_json import (
-    as_integer,
-    as_string,
-    as_string_map,
-    member,
-    parse_object,
-)
+from sendscope.functions.strict_json import as_integer, as_string, as_string_map, parse_object
+from sendscope.operators.conform import conform_schema
 from sendscope.operators.joins import broadcast_if_few, union_all
 from sendscope.operators.ranking import first_per_group
 from sendscope.schemas import EVENT_LINES, EVENT_LOG, EVENTS, STRING, TableSpec, column
 from sendscope.session import run_together
-from sendscope.sources.catalog import Namespace, conform_schema
+from sendscope.sources.catalog import Namespace
 from sendscope.sources.dataset import Dataset
 from sendscope.sources.workspace import materialize
 
@@ -33,19 +29,21 @@ QUARANTINED_LINES = TableSpec(
 )
 
 OK = "ok"
+FAULTS = ("malformed", "no_id", "bad_reference", "bad_time")
+LATE_AFTER = timedelta(hours=24)
 _TIME_LAYOUT = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 _SCALAR_COLUMNS = EVENT_LOG.column_names[:-1]
 
 
 def parse_event_lines(lines: DataFrame) -> DataFrame:
-    """Add each line's event columns and its ``status``.
+    """Add each line's event columns, its ``status`` and whether it came ``late``.
 
     The status is the first that applies of malformed, no_id, bad_reference, bad_time and ok.
     """
-    fields = {name: member(F.col("_json"), f"$.{name}") for name in EVENT_LOG.column_names}
+    fields = F.col("_fields")
     time = F.regexp_substr(as_string(fields["event_date"]), F.lit(_TIME_LAYOUT))
     event = F.struct(
-        F.col("_json").isNull().alias("_malformed"),
+        fields.isNull().alias("_malformed"),
         as_string(fields["event_id"]).alias("event_id"),
         *(as_integer(fields[key]).alias(key) for key in RECIPIENT),
         as_string(fields["event_type"]).alias("event_type"),
@@ -60,9 +58,10 @@ def parse_event_lines(lines: DataFrame) -> DataFrame:
         .otherwise(OK)
     )
     # Unpacking through a generator keeps later filters from parsing each line again.
-    parsed = lines.withColumn("_json", parse_object(F.col("payload")))
+    parsed = lines.withColumn("_fields", parse_object(F.col("payload"), EVENT_LOG.column_names))
     unpacked = parsed.select(*lines.columns, F.inline(F.array(event)))
-    return unpacked.withColumn("status", status).drop("_malformed")
+    late = F.col("received_at") > F.col("event_date") + LATE_AFTER
+    return unpacked.withColumns({"status": status, "late": late}).drop("_malformed")
 
 
 def ingest_event_lines(namespace: Namespace, lines: DataFrame) -> None:

@@ -21,7 +21,8 @@ fields AS (
 ),
 judged AS (
     SELECT *,
-           if(json_type(body, '$.metadata.cta') = 'VARCHAR', body ->> '$.metadata.cta', NULL) AS cta,
+           if(json_type(body, '$.metadata.cta') = 'VARCHAR', body ->> '$.metadata.cta', NULL)
+               AS cta,
            CASE WHEN body IS NULL THEN 'malformed'
                 WHEN coalesce(event_id, '') = '' THEN 'no_id'
                 WHEN campaign_id IS NULL OR contact_id IS NULL THEN 'bad_reference'

@@ -78,7 +78,8 @@ def campaign_recommendations(engagements: DataFrame, count: int = 5) -> DataFram
 def _neighbours(histories: DataFrame, fans: DataFrame) -> DataFrame:
     """Each campaign's nearest neighbours, by the cosine of their shared contexts."""
     strand = F.pmod(F.xxhash64("campaign_id"), F.ceil(F.col("length") / _HISTORY_PER_TASK))
-    context = Window.partitionBy("contact_id", strand).orderBy("campaign_id").rowsBetween(1, CONTEXT)
+    in_order = Window.partitionBy("contact_id", strand).orderBy("campaign_id")
+    context = in_order.rowsBetween(1, CONTEXT)
     links = (
         histories.withColumn("context", F.collect_list("campaign_id").over(context))
         .select(F.col("campaign_id").alias("a"), F.explode("context").alias("b"))

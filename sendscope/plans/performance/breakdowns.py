@@ -1,4 +1,4 @@
-"""Engagement broken down by who the contacts are. Events are counted per contact before any join."""
+"""Engagement broken down by kind of contact. Events are counted per contact before any join."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

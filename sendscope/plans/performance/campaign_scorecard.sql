@@ -19,5 +19,5 @@ SELECT campaign_id,
        sent, delivered, opens, click_count, optouts, spam, openers, clickers,
        delivered / nullif(sent, 0) AS delivery_rate,
        clickers / nullif(openers, 0) AS click_to_open,
-       CASE WHEN isfinite(cost) AND cost >= 0 THEN cost / nullif(clickers, 0) END AS cost_per_clicker
+       if(isfinite(cost) AND cost >= 0, cost, NULL) / nullif(clickers, 0) AS cost_per_clicker
 FROM campaigns JOIN totals USING (campaign_id)

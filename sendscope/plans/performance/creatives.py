@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sendscope.functions.events import CLICK, DELIVERED, OPEN, RECIPIENT, any_type
-from sendscope.functions.numbers import sums
+from sendscope.functions.numbers import sums, z_score
 from sendscope.functions.texts import words
 from sendscope.operators.events import events_of
 from sendscope.operators.joins import overall
@@ -32,17 +32,14 @@ def template_comparison(campaigns: DataFrame, events: DataFrame) -> DataFrame:
         .groupBy("template")
         .agg(F.count("*").alias("campaign_count"), *sums("recipients", "clickers"))
     )
-    others = F.col("all.recipients") - F.col("recipients")
-    own_rate = F.col("clickers") / F.col("recipients")
-    others_rate = F.try_divide(F.col("all.clickers") - F.col("clickers"), others)
-    pooled = F.col("all.clickers") / F.col("all.recipients")
-    variance = pooled * (1 - pooled) * (1 / F.col("recipients") + F.try_divide(F.lit(1), others))
+    own = [F.col(name) for name in ("clickers", "recipients")]
+    others = [F.col("all")[name] - F.col(name) for name in ("clickers", "recipients")]
     totals = overall(templates, F.struct(*sums("recipients", "clickers")))
     return templates.withColumn("all", totals).select(
         *templates.columns,
-        own_rate.alias("click_rate"),
-        others_rate.alias("others_rate"),
-        F.try_divide(own_rate - others_rate, F.sqrt(variance)).alias("z_score"),
+        F.try_divide(*own).alias("click_rate"),
+        F.try_divide(*others).alias("others_rate"),
+        z_score(*own, *others).alias("z_score"),
     )
 
 

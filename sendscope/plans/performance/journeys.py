@@ -74,7 +74,7 @@ def template_removal_effects(
 
 
 def _outlooks_by_inversion(chances: DataFrame, templates: list[str]) -> DataFrame:
-    """For a walk from each template: its expected ``stays`` there and the chance that it ``wins``."""
+    """For a walk from each template: its expected ``stays`` there, and the chance it ``wins``."""
     size = len(templates)
     places = {template: place for place, template in enumerate([*templates, None])}
     moves = np.zeros((size, size + 1))
@@ -93,7 +93,8 @@ def _outlooks_by_doubling(chances: DataFrame, templates: DataFrame) -> DataFrame
     """The same as a distributed sum of matrix powers; each pass doubles the walks' length."""
 
     def times(left: DataFrame, right: DataFrame) -> DataFrame:
-        paths = lookup(left.toDF("source", "via", "x"), right.toDF("via", "target", "y"), "via", "inner")
+        onward = right.toDF("via", "target", "y")
+        paths = lookup(left.toDF("source", "via", "x"), onward, "via", "inner")
         return paths.select("source", "target", (F.col("x") * F.col("y")).alias("value"))
 
     def added(*terms: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ def _daily_counts(events: DataFrame, **types: str) -> DataFrame:
 
 
 def rolling_weekly_metrics(events: DataFrame) -> DataFrame:
-    """Seven-day counts and distinct clickers, for each day from a campaign's first event to its last.
+    """Seven-day counts and distinct clickers, per day from a campaign's first event to its last.
 
     Everything enters the window on one day and leaves it on another, so the metrics are running
     sums of those changes. A clicker leaves after a week, or when their next click takes over.
@@ -41,7 +41,8 @@ def rolling_weekly_metrics(events: DataFrame) -> DataFrame:
     changes = (
         union_all(count_stays, clicker_stays)
         .withColumn("sign", F.explode(F.lit([1, -1])))
-        .groupBy("campaign_id", F.when(enters, F.col("date")).otherwise(F.col("leaves")).alias("on"))
+        .withColumn("on", F.when(enters, F.col("date")).otherwise(F.col("leaves")))
+        .groupBy("campaign_id", "on")
         .agg(
             F.bool_or(enters).alias("has_events"),
             *(F.sum(F.zeroifnull(name) * F.col("sign")).alias(name) for name in measures),

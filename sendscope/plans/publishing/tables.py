@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sendscope.functions.events import click_cta, click_target
+from sendscope.operators.conform import conform_schema
 from sendscope.operators.joins import union_all
 from sendscope.schemas import EVENTS, MARKETING_TABLES
 from sendscope.session import run_together
-from sendscope.sources.catalog import Namespace, conform_schema
+from sendscope.sources.catalog import Namespace
 from sendscope.sources.dataset import Dataset
 
 _SPECS = {spec.name: spec for spec in MARKETING_TABLES}

@@ -23,7 +23,8 @@ def _one_edit_links(spellings: DataFrame) -> DataFrame:
     Names that leave the same rest at the same position differ by a replacement; all of them match
     one another, so linking each to the first is enough. No pairs are ever compared.
     """
-    cuts = fan_out(spellings.withColumn("length", F.length("plain")), "spelling_id", "length", "cut")
+    measured = spellings.withColumn("length", F.length("plain"))
+    cuts = fan_out(measured, "spelling_id", "length", "cut")
     rest = F.overlay("plain", F.lit(""), F.col("cut") + 1, 1)
     shortened = cuts.select(F.col("spelling_id").alias("a"), "postcode", "cut", _digest(rest))
     whole = spellings.select(F.col("spelling_id").alias("b"), "postcode", _digest(F.col("plain")))

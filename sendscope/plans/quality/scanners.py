@@ -6,10 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sendscope.functions.events import CLICK, DELIVERED, RECIPIENT, click_target, is_type, time_of
+from sendscope.functions.numbers import sums
 from sendscope.operators.events import events_of, once_each
+from sendscope.operators.joins import union_all
 from sendscope.operators.running import Groups, latest_value, running_max, running_sum
 from sendscope.sources.dataset import Dataset
 
+BURST_WINDOW = timedelta(seconds=60)
+
 # The order of marks that fall on the same time.
 _BEFORE, _DELIVERY, _AFTER = range(3)
 
@@ -20,7 +24,7 @@ def _mark(at: Column, phase: Column | int, clicks: int = 0, targets: Column | in
 
 
 def scanner_click_bursts(
-    events: DataFrame, within: timedelta = timedelta(seconds=60), min_targets: int = 3
+    events: DataFrame, within: timedelta = BURST_WINDOW, min_targets: int = 3
 ) -> DataFrame:
     """Deliveries that are followed ``within`` moments by clicks on several different targets.
 
@@ -67,6 +71,39 @@ def scanner_click_bursts(
     )
 
 
+def human_click_metrics(events: DataFrame, within: timedelta = BURST_WINDOW) -> DataFrame:
+    """Per campaign, its clicks and clickers with and without the clicks in scanner bursts."""
+    columns = [*RECIPIENT, "event_date"]
+    clicks = events_of(events, CLICK, having=columns)
+    bursts = scanner_click_bursts(events, within).select(
+        *RECIPIENT, "delivered_at", F.col("delivered_at").alias("event_date")
+    )
+    # A burst has no event id here, so it comes before the clicks that share its time.
+    walked = Groups.of(clicks, *RECIPIENT).running(
+        union_all(once_each(clicks, *columns), bursts),
+        ["event_date", "event_id"],
+        burst_at=latest_value(F.col("delivered_at")),
+    )
+    is_human = F.col("burst_at").isNull() | (F.col("event_date") > F.col("burst_at") + within)
+    return (
+        walked.dropna(subset=["event_id"])
+        .groupBy(*RECIPIENT)
+        .agg(F.count("*").alias("click_count"), F.count_if(is_human).alias("human_clicks"))
+        .groupBy("campaign_id")
+        .agg(
+            *sums("click_count", "human_clicks"),
+            F.count("*").alias("clickers"),
+            F.count_if(F.col("human_clicks") > 0).alias("human_clickers"),
+        )
+        .withColumn("scanner_share", 1 - F.col("human_clicks") / F.col("click_count"))
+    )
+
+
 def run_scanner_click_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spot bursts of clicks right after delivery."""
     return scanner_click_bursts(Dataset(spark, data_dir).events)
+
+
+def run_human_click_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each campaign's clicks and clickers without those of mail scanners."""
+    return human_click_metrics(Dataset(spark, data_dir).events)

@@ -42,6 +42,8 @@ rules AS (
         'event_references', 'feedback_references', 'issue_references'
     ]) AS rule
 )
-SELECT rule, count(checked) AS rows_checked, count(checked) FILTER (passes IS NOT TRUE) AS rows_failed
+SELECT rule,
+       count(checked) AS rows_checked,
+       count(checked) FILTER (passes IS NOT TRUE) AS rows_failed
 FROM rules LEFT JOIN checks ON checked = rule
 GROUP BY rule

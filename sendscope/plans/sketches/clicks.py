@@ -8,6 +8,7 @@ from sendscope.functions.times import seconds_between
 from sendscope.operators.events import events_of
 from sendscope.operators.joins import lookup, overall
 from sendscope.sources.dataset import Dataset
+from sendscope.sources.workspace import materialize
 
 DELAY_QUANTILES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
 
@@ -44,7 +45,7 @@ def approx_heavy_targets(events: DataFrame, min_share: float = 0.005) -> DataFra
     targets = events_of(events, CLICK).select(click_target().alias("target")).dropna()
     candidates = targets.freqItems(["target"], support=min_share * 0.9).scalar()
     candidate = F.when(F.array_contains(candidates, F.col("target")), F.col("target"))
-    counts = targets.select(candidate.alias("target")).groupBy("target").count()
+    counts = materialize(targets.select(candidate.alias("target")).groupBy("target").count())
     return (
         counts.dropna()
         .withColumnRenamed("count", "estimated_clicks")

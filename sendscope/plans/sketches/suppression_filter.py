@@ -59,7 +59,7 @@ def build_filter(ids: DataFrame) -> DataFrame:
 
 
 def screen_contacts(contacts: DataFrame, bloom_filter: DataFrame) -> DataFrame:
-    """Each ``contact_id`` with ``blocked``: true for all ids in the filter, and for a few others."""
+    """Each ``contact_id`` with ``blocked``: true for all ids in the filter and a few others."""
     words = bloom_filter.select("first_word", F.posexplode("words").alias("place", "word"))
     words = words.select((F.col("first_word") + F.col("place")).alias("number"), "word")
     word_count = overall(bloom_filter, F.sum(F.size("words")))

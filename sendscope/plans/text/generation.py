@@ -27,7 +27,7 @@ def extract_reply_texts(replies: DataFrame) -> DataFrame:
 
     A content that is JSON null is an answer, not a failure, and gives a null text.
     """
-    choices = elements(member(parse_object(F.col("reply_body")), "$.choices"))
+    choices = elements(parse_object(F.col("reply_body"), ["choices"])["choices"])
     content = member(F.try_element_at(choices, F.lit(-1)), "$.message.content")
     text = as_string(F.col("content"))
     failed = text.isNull() & ~F.is_variant_null("content")

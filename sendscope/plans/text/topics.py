@@ -30,7 +30,8 @@ def feedback_topics(feedbacks: DataFrame, topics: int = 8, vocabulary_size: int
     Each distinct comment has one vote, which it splits by its words of each theme. A campaign's
     shares add up to 1, and are even if none of its comments touches a theme.
     """
-    content = F.array_except(words("feedbacks"), F.lit(StopWordsRemover.loadDefaultStopWords("english")))
+    stop_words = F.lit(StopWordsRemover.loadDefaultStopWords("english"))
+    content = F.array_except(words("feedbacks"), stop_words)
     terms = F.filter(content, lambda word: word.rlike(rf"\p{{L}}{{{_MIN_WORD_LENGTH}}}"))
     distinct = feedbacks.where(F.col("feedbacks") != "").distinct()
     comments = materialize(distinct.select("campaign_id", terms.alias("terms")))

@@ -1,4 +1,4 @@
-"""The declared layout and documentation of every table. Nothing is ever inferred from data."""
+"""The declared layout and documentation of every table."""
 
 from dataclasses import dataclass, replace
 

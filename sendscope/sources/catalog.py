@@ -9,36 +9,13 @@ table is expected to have one writer at a time.
 import time
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql import DataFrame, SparkSession
 
-from sendscope.functions.times import utc_instant, utc_time
+from sendscope.operators.conform import conform_schema
 from sendscope.schemas import TableSpec
-from sendscope.sources.workspace import new_folder, unique_name
+from sendscope.sources.workspace import find_paths, new_folder, unique_name
 
 _SUCCESSOR = "__next_"
-_TIME_CONVERSIONS = {
-    (T.TimestampNTZType(), T.TimestampType()): utc_instant,
-    (T.TimestampType(), T.TimestampNTZType()): utc_time,
-}
-
-
-def conform_schema(rows: DataFrame, schema: T.StructType) -> DataFrame:
-    """Give ``rows`` the declared columns, order, types and comments, matching columns by name.
-
-    Times without a zone are read as UTC. An input that lacks a declared column is refused.
-    """
-    given = {field.name: field.dataType for field in rows.schema}
-    missing = [name for name in schema.names if name not in given]
-    if missing:
-        raise ValueError(f"the input lacks the declared columns {missing}")
-
-    def converted(field: T.StructField) -> Column:
-        convert = _TIME_CONVERSIONS.get((given[field.name], field.dataType))
-        return convert(rows[field.name]).alias(field.name) if convert else rows[field.name]
-
-    return rows.select(*map(converted, schema)).to(schema)
 
 
 class Namespace:
@@ -48,7 +25,7 @@ class Namespace:
         self.spark = spark
         self.name = name
         statement = "CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:name)"
-        if location:
+        if location := location or _fresh_location_if_occupied(spark, name):
             self._sql(f"{statement} LOCATION :location", name=name, location=location)
         else:
             self._sql(statement, name=name)
@@ -154,5 +131,14 @@ class Namespace:
         return self.spark.sql(statement, args=parameters)
 
 
+def _fresh_location_if_occupied(spark: SparkSession, namespace: str) -> str | None:
+    """Another folder for a namespace whose usual one is not empty.
+
+    A catalog without a metastore forgets its tables with the session but leaves their files.
+    """
+    usual = f"{spark.conf.get('spark.sql.warehouse.dir')}/{namespace.rpartition('.')[2].lower()}"
+    return f"{unique_name(usual)}.db" if find_paths(spark, f"{usual}.db/*") else None
+
+
 def _quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from sendscope import schemas
+from sendscope.operators.conform import conform_schema
 from sendscope.schemas import TableSpec
 
 
@@ -23,7 +24,12 @@ class Dataset:
         return f"{self.folder}/{spec.name}.parquet"
 
     def read(self, spec: TableSpec) -> DataFrame:
-        return self.spark.read.schema(spec.schema).parquet(self.path(spec))
+        """A table in its declared layout. Files that lack a declared column are refused."""
+        return conform_schema(self.spark.read.parquet(self.path(spec)), spec.schema)
+
+    def write(self, rows: DataFrame, spec: TableSpec) -> None:
+        """Add a table that the folder does not have yet."""
+        conform_schema(rows, spec.schema).write.parquet(self.path(spec))
 
     prospects = _table(schemas.PROSPECTS)
     contacts = _table(schemas.CONTACTS)

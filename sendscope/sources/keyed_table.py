@@ -52,7 +52,8 @@ class KeyedTable:
         """The table now, or as it stood ``before`` a version.
 
         ``matching`` holds values of some or all key columns. Only rows with those values are
-        returned, and as long as the values are few, the rest of the table is not shuffled.
+        returned, and as long as the values are few, the rest of the table is not shuffled. A filter
+        on key columns of the result reaches the scan, where it skips files of other ranges.
         """
         commits = self._live_commits(before)
         if not commits:

@@ -9,11 +9,12 @@ from sendscope.functions.events import CLICK, DELIVERED, SPAM, type_counts
 from sendscope.functions.times import slot_start, week_start
 from sendscope.operators.events import events_of
 from sendscope.operators.expand import numbers_below
-from sendscope.operators.joins import lookup
+from sendscope.operators.joins import lookup, overall
 from sendscope.operators.ranking import top_per_group
 from sendscope.sources.dataset import Dataset
 from sendscope.sources.keyed_table import REMOVED
 from sendscope.streaming.base import StreamJob
+from sendscope.streaming.inputs import first_arrivals
 
 SPAM_WINDOW_HOURS = 6
 MIN_SPAM_REPORTS = 2
@@ -44,9 +45,7 @@ class SpamAlerts(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         start = slot_start("event_date", 60) - F.col("hours_in") * F.lit(_HOUR)
         return (
-            events_of(stream, SPAM, DELIVERED, having=["campaign_id", "event_date"])
-            .select("event_id", "campaign_id", "event_type", "event_date")
-            .dropDuplicates(["event_id"])
+            first_arrivals(events_of(stream, SPAM, DELIVERED, having=["campaign_id", "event_date"]))
             .withColumn("hours_in", F.explode(numbers_below(F.lit(SPAM_WINDOW_HOURS))))
             .groupBy("campaign_id", start.alias("window_start"))
             .agg(*type_counts(spam=SPAM, delivered=DELIVERED))
@@ -94,7 +93,8 @@ class LeadAlerts(StreamJob):
     def apply_batch(self, batch: DataFrame, number: int) -> None:
         changed = lookup(batch, self._employers, "contact_id", "inner")
         self.clickers.upsert(changed, number)
-        clickers = self.clickers.read(matching=changed.select(*_COMPANY_WEEK))
+        is_recent = F.col("week_start") >= overall(batch, F.min("week_start"))
+        clickers = self.clickers.read(matching=changed.select(*_COMPANY_WEEK)).where(is_recent)
         counts = clickers.groupBy(*_COMPANY_WEEK).agg(F.count("*").alias("clickers"))
         qualified = (
             top_per_group(clickers, _COMPANY_WEEK, ["clicked_at"], LEAD_CLICKERS)

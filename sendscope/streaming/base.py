@@ -1,6 +1,5 @@
-"""What all streaming jobs share: the file source, checkpointing and the batch hand-over."""
+"""What all streaming jobs share: checkpointing, state settings and the batch hand-over."""
 
-import math
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -8,11 +7,12 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from sendscope.schemas import EVENT_LOG, TableSpec
+from sendscope.schemas import EVENT_LOG
 from sendscope.session import parallelism
 from sendscope.sources.dataset import Dataset
 from sendscope.sources.keyed_table import KeyedTable
-from sendscope.sources.workspace import find_paths, materialize, new_folder, unique_name
+from sendscope.sources.workspace import materialize, new_folder, unique_name
+from sendscope.streaming.inputs import replay
 
 # State that no watermark ever trims belongs on disk, not on the executors' heaps.
 _STATE_DEFAULTS = {
@@ -23,30 +23,6 @@ _STATE_DEFAULTS = {
 }
 
 
-def read_stream(spark: SparkSession, spec: TableSpec, folder: str, files_per_batch: int) -> DataFrame:
-    """The Parquet files that arrive in ``folder``, as a stream with the declared schema."""
-    reader = spark.readStream.schema(spec.schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
-
-
-def replay(data: Dataset, spec: TableSpec, folder: str, batches: int = 3) -> DataFrame:
-    """A stored table as a stream of several batches.
-
-    A batch is made of whole files. A table with enough files is streamed where it lies; one with
-    fewer is first cut into more under ``folder``, once.
-    """
-    spark, source = data.spark, data.path(spec)
-    rows = data.read(spec)
-    if len(rows.inputFiles()) < batches:
-        marker = f"{folder}/landing_*/_SUCCESS"
-        if not find_paths(spark, marker):
-            writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches))
-            writer.parquet(f"{folder}/{unique_name('landing')}")
-        source = find_paths(spark, marker)[0].rpartition("/")[0]
-        rows = spark.read.schema(spec.schema).parquet(source)
-    return read_stream(spark, spec, source, max(1, round(len(rows.inputFiles()) / batches)))
-
-
 class StreamJob(ABC):
     """A stream whose progress, state and tables all live in one folder.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sendscope.functions.events import DELIVERED, RECIPIENT, SENT
 from sendscope.functions.times import slot_start
 from sendscope.operators.events import events_of, once_each
-from sendscope.operators.joins import lookup, union_all
+from sendscope.operators.joins import lookup, overall, union_all
 from sendscope.sources.dataset import Dataset
 from sendscope.sources.keyed_table import REMOVED
 from sendscope.sources.workspace import materialize
@@ -39,7 +39,8 @@ class UndeliveredSends(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         chosen = events_of(stream, SENT, DELIVERED, having=[*RECIPIENT, "event_date"])
-        return chosen.drop("metadata").withColumn("slot", slot_start("event_date", DEADLINE_MINUTES))
+        slot = slot_start("event_date", DEADLINE_MINUTES)
+        return chosen.drop("metadata").withColumn("slot", slot)
 
     def apply_batch(self, batch: DataFrame, number: int) -> None:
         time = F.col("event_date")
@@ -52,7 +53,8 @@ class UndeliveredSends(StreamJob):
             ),
         )
         touched = union_all(arrived, sends).select(*_SLOT)
-        known = self.deliveries.read(before=number, matching=touched)
+        is_recent = F.col("slot") >= overall(batch, F.min("slot") - _DEADLINE)
+        known = self.deliveries.read(before=number, matching=touched).where(is_recent)
         slots = materialize(
             union_all(arrived.withColumn("is_news", F.lit(True)), known)
             .groupBy(*_SLOT)
@@ -67,7 +69,7 @@ class UndeliveredSends(StreamJob):
         waiting = self.waiting.read(matching=slots.where("is_news").select(*_SLOT))
         undecided = union_all(
             once_each(sends, *_SLOT, time.alias("sent_at"), F.lit(False).alias(REMOVED)),
-            waiting.withColumn(REMOVED, F.lit(True)),
+            waiting.where(is_recent).withColumn(REMOVED, F.lit(True)),
         )
         sent_at = F.col("sent_at")
         confirmed = (F.col("last_own") >= sent_at) | (F.col("first_next") <= sent_at + _DEADLINE)

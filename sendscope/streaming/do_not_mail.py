@@ -7,6 +7,7 @@ from sendscope.functions.events import OBJECTIONS
 from sendscope.operators.events import events_of
 from sendscope.sources.dataset import Dataset
 from sendscope.streaming.base import StreamJob
+from sendscope.streaming.inputs import first_arrivals
 
 
 class LiveSuppressionList(StreamJob):
@@ -32,9 +33,7 @@ class LiveSuppressionList(StreamJob):
             "campaign_id",
         )
         return (
-            events_of(stream, *OBJECTIONS, having=["contact_id"])
-            .drop("metadata")
-            .dropDuplicates(["event_id"])
+            first_arrivals(events_of(stream, *OBJECTIONS, having=["contact_id"]))
             .groupBy("contact_id")
             .agg(F.min(signal).alias("first"), F.count("*").alias("signals"))
             .select("contact_id", "first.*", "signals")

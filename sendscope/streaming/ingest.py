@@ -1,24 +1,20 @@
 """Continuous loading of the relay's raw lines."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sendscope.functions.events import click_target
-from sendscope.operators.ranking import first_per_group
 from sendscope.plans.loading.event_lines import OK, parse_event_lines
 from sendscope.schemas import EVENT_LINES
 from sendscope.sources.dataset import Dataset
 from sendscope.streaming.base import StreamJob
 
-LATE_AFTER = timedelta(hours=24)
-
 
 class EventIngest(StreamJob):
     """Stores each event once, from its good line with the lowest id, and quarantines bad lines."""
 
     source = EVENT_LINES
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
@@ -36,20 +32,16 @@ class EventIngest(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        late = F.col("received_at") > F.col("event_date") + LATE_AFTER
-        return parse_event_lines(stream).withColumn("late", late)
+        """Spark keeps each event's best line so far. A bad line is a group of its own."""
+        is_ok = F.col("status") == OK
+        lines = parse_event_lines(stream).withColumn("payload", F.when(~is_ok, F.col("payload")))
+        groups = lines.groupBy(F.when(is_ok, F.col("event_id")), F.when(~is_ok, F.col("line_id")))
+        return groups.agg(F.min_by(F.struct("*"), "line_id").alias("line")).select("line.*")
 
     def apply_batch(self, batch: DataFrame, number: int) -> None:
         is_ok = F.col("status") == OK
         self.quarantine.upsert(batch.where(~is_ok), number)
-        good = batch.where(is_ok)
-        stored = self.events.read(matching=good.select("event_id"))
-        earlier = (
-            first_per_group(good, ["event_id"], ["line_id"])
-            .join(stored.select("event_id", F.col("line_id").alias("held")), "event_id", "left")
-            .where(F.col("held").isNull() | (F.col("line_id") < F.col("held")))
-        )
-        self.events.upsert(earlier, number)
+        self.events.upsert(batch.where(is_ok), number)
 
     def result(self) -> DataFrame:
         return self.events.read()

@@ -6,6 +6,7 @@ from sendscope.operators.events import events_of
 from sendscope.plans.loading.incremental_metrics import IncrementalMetrics
 from sendscope.sources.dataset import Dataset
 from sendscope.streaming.base import StreamJob
+from sendscope.streaming.inputs import first_arrivals
 
 
 class LiveDailyMetrics(StreamJob):
@@ -17,7 +18,7 @@ class LiveDailyMetrics(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         dated = events_of(stream, having=["campaign_id", "event_date"])
-        return dated.drop("metadata").dropDuplicates(["event_id"]).drop("event_id")
+        return first_arrivals(dated).drop("event_id")
 
     def apply_batch(self, batch: DataFrame, number: int) -> None:
         self.metrics.apply_load(batch, number)

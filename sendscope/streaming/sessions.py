@@ -5,96 +5,89 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sendscope.functions.events import CLICK, ENGAGEMENTS, OPEN, RECIPIENT, type_counts
+from sendscope.functions.events import CLICK, ENGAGEMENTS, OPEN, RECIPIENT, is_type
 from sendscope.functions.numbers import sums
 from sendscope.functions.times import slot_start
 from sendscope.operators.events import events_of
-from sendscope.operators.joins import union_all
+from sendscope.operators.joins import overall, union_all
 from sendscope.operators.running import Groups, running_max
 from sendscope.sources.dataset import Dataset
-from sendscope.sources.keyed_table import REMOVED
 from sendscope.sources.workspace import materialize
 from sendscope.streaming.base import StreamJob
+from sendscope.streaming.inputs import first_arrivals
 
 GAP_MINUTES = 30
-_PART = ("contact_id", "session_start", "campaign_id")
+_GAP = timedelta(minutes=GAP_MINUTES)
+_PART = (*RECIPIENT, "slot")
 
 
 class EngagementSessions(StreamJob):
     """All sessions, open ones included. A late event can extend a session or join two.
 
-    Spark's own session windows need a watermark, which would drop late events. Instead each
-    session is stored as one part per campaign, and new events are merged with the stored parts.
+    Spark's own session windows need a watermark, which would drop late events. Instead, time is cut
+    into slots as long as the gap, so that the events of one slot always share a session. A session
+    is stored as one part per slot and campaign, and each part carries the session's start.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
         self.parts = self.table(
             "session_parts",
-            "contact_id bigint, session_start timestamp_ntz, campaign_id bigint,"
-            " session_end timestamp_ntz, opens bigint, click_count bigint",
+            "campaign_id bigint, contact_id bigint, slot timestamp_ntz,"
+            " session_start timestamp_ntz, last_event_at timestamp_ntz,"
+            " opens bigint, click_count bigint",
             *_PART,
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         chosen = events_of(stream, *ENGAGEMENTS, having=["contact_id", "event_date"])
-        return chosen.drop("metadata").dropDuplicates(["event_id"]).drop("event_id")
+        return first_arrivals(chosen).select(
+            *RECIPIENT,
+            slot_start("event_date", GAP_MINUTES).alias("slot"),
+            F.col("event_date").alias("session_start"),
+            F.col("event_date").alias("last_event_at"),
+            is_type(OPEN).cast("long").alias("opens"),
+            is_type(CLICK).cast("long").alias("click_count"),
+        )
 
     def apply_batch(self, batch: DataFrame, number: int) -> None:
-        # Events in one slot of the gap's length always share a session, so they merge at once.
-        fresh = batch.groupBy(*RECIPIENT, slot_start("event_date", GAP_MINUTES).alias("slot")).agg(
-            F.min("event_date").alias("session_start"),
-            F.max("event_date").alias("session_end"),
-            *type_counts(opens=OPEN, click_count=CLICK),
-            F.lit(True).alias("is_fresh"),
+        # Earlier parts can neither touch a new event nor have their session's start moved by one.
+        is_recent = F.col("slot") >= overall(batch, F.min("slot") - _GAP)
+        stored = self.parts.read(matching=batch.select("contact_id")).where(is_recent)
+        parts = materialize(
+            union_all(batch.withColumn("is_fresh", F.lit(True)), stored)
+            .groupBy(*_PART)
+            .agg(
+                F.min("session_start").alias("start"),
+                F.max("last_event_at").alias("last_event_at"),
+                *sums("opens", "click_count"),
+                F.bool_or("is_fresh").alias("is_fresh"),
+            )
         )
-        stored = self.parts.read(matching=batch.select("contact_id"))
-        pieces = union_all(fresh.drop("slot"), stored.withColumn("is_fresh", F.lit(False)))
-        self.parts.upsert(_changed_parts(_with_merged_start(materialize(pieces))), number)
+        is_change = F.col("is_fresh") | (F.col("session_start") != F.col("start"))
+        self.parts.upsert(_with_session_start(parts).where(is_change), number)
 
     def result(self) -> DataFrame:
         return (
             self.parts.read()
             .groupBy("contact_id", "session_start")
             .agg(
-                F.max("session_end").alias("session_end"),
+                F.max("last_event_at").alias("session_end"),
                 *sums("opens", "click_count"),
-                F.count("campaign_id").alias("campaign_count"),
+                F.count_distinct("campaign_id").alias("campaign_count"),
             )
         )
 
 
-def _with_merged_start(pieces: DataFrame) -> DataFrame:
-    """Add ``merged_start``: the start of the session to which each stretch of time belongs."""
-    contacts = Groups.of(pieces, "contact_id")
-    start = F.col("session_start")
-    walked = contacts.running(
-        pieces, ["session_start"], reached=running_max(F.col("session_end"), include_current=False)
-    )
-    continues = (start <= F.col("reached") + timedelta(minutes=GAP_MINUTES)).eqNullSafe(True)
+def _with_session_start(parts: DataFrame) -> DataFrame:
+    """Chain the stretches from ``start`` to ``last_event_at`` that lie within a gap of another."""
+    contacts = Groups.of(parts, "contact_id")
+    reached = running_max(F.col("last_event_at"), include_current=False)
+    continues = (F.col("start") <= F.col("reached") + _GAP).eqNullSafe(True)
     return contacts.running(
-        walked.withColumn("continues", continues),
-        ["session_start", "continues"],
-        merged_start=running_max(F.when(~F.col("continues"), start)),
-    )
-
-
-def _changed_parts(pieces: DataFrame) -> DataFrame:
-    """The parts that gained something, and removals for those whose session now starts earlier."""
-    moved = F.col("merged_start") != F.col("session_start")
-    vacates = moved & ~F.col("is_fresh")
-    roles = F.when(vacates, F.lit([False, True])).otherwise(F.lit([False]))
-    start = F.when(F.col(REMOVED), F.col("session_start")).otherwise(F.col("merged_start"))
-    return (
-        pieces.withColumn(REMOVED, F.explode(roles))
-        .withColumns({"is_change": moved | F.col("is_fresh"), "session_start": start})
-        .groupBy(*_PART, REMOVED)
-        .agg(
-            F.max("session_end").alias("session_end"),
-            *sums("opens", "click_count"),
-            F.bool_or("is_change").alias("is_change"),
-        )
-        .where("is_change")
+        contacts.running(parts, ["start"], reached=reached).withColumn("continues", continues),
+        ["start", "continues"],
+        session_start=running_max(F.when(~F.col("continues"), F.col("start"))),
     )
 
 

@@ -24,7 +24,8 @@ _MOMENTS = [
     datetime(2024, 11, 3, 1, 0),
     datetime(2024, 12, 3, 0, 0),
 ]
-_OFFSET_SECONDS = [0, 0, 0, 20, 60, 60.000001, 1800, 1800.5, 3600, 3601, 86400, 86401, 604800, 604801]
+_WINDOW_SECONDS = [60, 1_800, 3_600, 86_400, 604_800]
+_OFFSET_SECONDS = [0, 0, 0, 20, *(edge + late for edge in _WINDOW_SECONDS for late in (0, 1e-6))]
 _TYPES = (
     ["sent"] * 9
     + ["delivered"] * 5
@@ -32,9 +33,9 @@ _TYPES = (
     + ["click"] * 7
     + ["spam", "optout_click", "bounce", "SENT", " Click ", None]
 )
-_TARGETS = [f"https://a.example/{page}" for page in ("1", "1?x=1", "1#top", "2", "3", "É", "4", "5")]
+_TARGETS = [f"https://a.example/{page}" for page in "1 1?x=1 1#top 2 3 É 4 5".split()]
 _LABELS = ["Sales", " sales ", "LEGAL", "", " ", None, "referral", " Referral"]
-_NAMES = ["Acme", "ACME!", "acne", "acnes", "cane", "Ácme", "ac me 2", "a", "b", "--", "", None, "𝒜b"]
+_NAMES = [*"Acme ACME! acne acnes cane Ácme".split(), "ac me 2", "a", "b", "--", "", None, "𝒜b"]
 _TEXTS = [
     "Great price, great help",
     "great PRICE",
@@ -70,7 +71,8 @@ def awkward_tables(seed: int = 1) -> dict[TableSpec, list[tuple]]:
     pick = random.choice
 
     def contact() -> int | None:
-        return pick([1, 1, pick(CONTACT_IDS), pick(CONTACT_IDS), pick([*CONTACT_IDS[:8], 999, None])])
+        anyone = [pick(CONTACT_IDS), pick(CONTACT_IDS)]
+        return pick([1, 1, *anyone, pick([*CONTACT_IDS[:8], 999, None])])
 
     def campaign() -> int | None:
         return pick([100, pick(CAMPAIGN_IDS), pick([101, 102, 0, 999, None])])
@@ -78,6 +80,9 @@ def awkward_tables(seed: int = 1) -> dict[TableSpec, list[tuple]]:
     def moment() -> datetime:
         return pick(_MOMENTS) + timedelta(seconds=pick(_OFFSET_SECONDS))
 
+    def time_or_none() -> datetime | None:
+        return pick([moment()] * 25 + [None])
+
     def with_copies(rows: list[tuple]) -> list[tuple]:
         rows = rows + random.choices(rows, k=len(rows) // 8) + rows[:1] * 20
         return random.sample(rows, len(rows))
@@ -105,7 +110,7 @@ def awkward_tables(seed: int = 1) -> dict[TableSpec, list[tuple]]:
         stamp = f"{moment():%Y-%m-%d %H:%M:%S}"
         bad_times = ["2024-02-30 00:00:00", "2024-03-01", "2024-3-1 0:0:0", stamp + "\n", 5, None]
         fields = {
-            "event_id": pick([f"{random.randrange(40):x}", f"n{random.randrange(9)}"] * 9 + ["", 5]),
+            "event_id": pick([f"{pick(range(40)):x}", f"n{pick(range(9))}"] * 9 + ["", 5]),
             "campaign_id": pick([100] * 20 + [2**63 - 1, 2**63, 1.0, "100", True, None]),
             "contact_id": pick([contact()] * 20 + [-(2**63), 1e30, [1]]),
             "event_type": pick([*_TYPES, 5, {}]),
@@ -130,7 +135,7 @@ def awkward_tables(seed: int = 1) -> dict[TableSpec, list[tuple]]:
     headcounts = [None, -3, 0, 1, 2, 100, 5_000, 100_000, 100_001]
     costs = [None, float("nan"), float("inf"), -1.0, 0.0, 8.4, 25.2, 100.0]
     events = [
-        (f"{key:x}", campaign(), contact(), pick(_TYPES), pick([moment()] * 25 + [None]), metadata())
+        (f"{key:x}", campaign(), contact(), pick(_TYPES), time_or_none(), metadata())
         for key in random.sample(range(4096), 2500)
     ]
     never_engaged = [(f"s{key}", 101, 40 + key % 2, "sent", moment(), {}) for key in range(11)]

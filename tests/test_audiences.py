@@ -48,6 +48,20 @@ def test_arms_have_exact_sizes_and_ignore_ids_and_list_order(spark):
     assert_rows(splits.ab_split_audiences(table(spark, CAMPAIGNS, backwards)), rows_of(split))
 
 
+def test_arms_are_compared_by_their_clickers(spark, awkward):
+    clicked = {row[1:3] for row in awkward.events.where("event_type = 'click'").collect()}
+    outcomes = defaultdict(lambda: {"holdout": [], "a": [], "b": []})
+    for row in splits.ab_split_audiences(awkward.campaigns).collect():
+        outcomes[row.campaign_id][row.arm].append(row[:2] in clicked)
+    expected = []
+    for campaign, arms in outcomes.items():
+        a, b = arms["a"], arms["b"]
+        variance = np.var(a + b) * (1 / len(a) + 1 / len(b)) if b else 0
+        z = float((np.mean(a) - np.mean(b)) / variance**0.5) if variance else None
+        expected.append((campaign, *(f(arm) for arm in arms.values() for f in (len, sum)), z))
+    assert_rows(splits.run_ab_test_results(spark, awkward.folder), expected)
+
+
 @pytest.mark.parametrize("crowd", [256, 5])
 def test_families_among_many_near_copies(spark, tmp_path, configure, crowd):
     random = Random(4)
@@ -64,7 +78,8 @@ def test_families_among_many_near_copies(spark, tmp_path, configure, crowd):
 
 def test_greedy_reach_plan(spark, awkward):
     mailable = {row.contact_id for row in awkward.contacts.collect() if not row.opted_out}
-    lists = {r.campaign_id: mailable & set(r.mailing_list or ()) for r in awkward.campaigns.collect()}
+    campaigns = awkward.campaigns.collect()
+    lists = {row.campaign_id: mailable & set(row.mailing_list or ()) for row in campaigns}
     plan, covered = [], set()
     for number in range(1, 11):
         best = min(lists, key=lambda key: (-len(lists[key] - covered), key))
@@ -107,7 +122,7 @@ def journeys_by_hand(data):
             yield ["start", *sends, "won" if clicks else "lost"]
 
 
-@pytest.mark.parametrize("scale, largest_dense", [(None, 1_000), ("sf0.001", 1_000), ("sf0.001", 2)])
+@pytest.mark.parametrize("scale, largest_dense", [(None, 100), ("sf0.001", 100), ("sf0.001", 2)])
 def test_template_removal_effects(awkward, sample, scale, largest_dense):
     data = sample(scale) if scale else awkward
     steps = Counter(step for journey in journeys_by_hand(data) for step in pairwise(journey))

@@ -21,7 +21,10 @@ def test_a_job_takes_its_own_options_and_writes_its_result(spark, awkward, tmp_p
     assert {row.opens_seen for row in rows} == {0}
 
 
-def test_the_demo_needs_no_input(spark, capsys):
-    main(["demo", "tiny_demo", "--prospects", "1", "--campaigns", "2", "--as-of", "2020-01-01"])
+def test_the_demo_needs_no_input_and_passes_validation(spark, capsys, tmp_path):
+    size = ["--prospects", "1", "--campaigns", "2"]
+    main(["demo", "tiny_demo", *size, "--as-of", "2020-01-01", "--copy-to", str(tmp_path)])
     assert "campaign_daily_metrics" in capsys.readouterr().out
     assert spark.table("tiny_demo.campaigns").where("start_date <= '2020-01-01'").count() == 2
+    rules = all_jobs()["validate_dataset"](spark, str(tmp_path)).collect()
+    assert all(rule.rows_checked and not rule.rows_failed for rule in rules)

@@ -79,12 +79,14 @@ def test_scaled_measure(spark):
         return numbers.scaled_measure(employees, 10, 0, log=True)
 
     assert evaluate(spark, "bigint", [100, 1_000, 100_000, 0], contacts) == [46, 69, 115, None]
-    assert evaluate(spark, "double", [0.5, 0.7], lambda x: numbers.scaled_measure(x, 5, 0)) == [2, 4]
+    halves = evaluate(spark, "double", [0.5, 0.7], lambda x: numbers.scaled_measure(x, 5, 0))
+    assert halves == [2, 4]
 
 
 @pytest.mark.parametrize("parent, index", [(1, 1000), (2**62, 0)])
 def test_derived_ids_refuse_to_collide_or_overflow(spark, parent, index):
-    assert evaluate(spark, "bigint", [3234], lambda p: numbers.derived_ids(p, F.lit(10))) == [3234010]
+    padded = evaluate(spark, "bigint", [3234], lambda p: numbers.derived_ids(p, F.lit(10)))
+    assert padded == [3234010]
     with pytest.raises(PySparkException, match="a parent"):
         evaluate(spark, "bigint", [parent], lambda p: numbers.derived_ids(p, F.lit(index)))
 
@@ -106,8 +108,9 @@ def test_lists(spark):
 
 def test_json_is_read_strictly(spark):
     def number(text):
-        return strict_json.as_integer(strict_json.member(strict_json.parse_object(text), "$.n"))
+        return strict_json.as_integer(strict_json.parse_object(text, ["n"])["n"])
 
     # Deliberately corrupted lines, made up for the test.
-    refused = ['{"n":"7"}', '{"n":7.0}', '{"n":7}]', '{"n":7},"x"]', "{'n':7}", '[{"n":7}]', None]
-    assert evaluate(spark, "string", [' {"n" :\n7} ', *refused], number) == [7] + [None] * 7
+    refused = ['{"n":"7"}', '{"n":7.0}', '{"n":7}]', '{"n":7},{}]', "{'n':7}", '[{"n":7}]', None]
+    accepted = [' {"n" :\n7} ', '{"n":1,"n":7}', '{"x":{"y":1,"y":2},"n":7,"_marker":[]}']
+    assert evaluate(spark, "string", refused + accepted, number) == [None] * 7 + [7] * 3

@@ -24,7 +24,8 @@ def test_loading_again_adds_only_the_missing_lines(spark, namespace, awkward):
     job = event_lines.run_ingest_event_lines
     event_lines.ingest_event_lines(namespace, awkward.event_lines.where("line_id < 400"))
     job(spark, awkward.folder, namespace.name)
-    assert_matches_sql(job(spark, awkward.folder, namespace.name), sql_statement(job), awkward.folder)
+    reloaded = job(spark, awkward.folder, namespace.name)
+    assert_matches_sql(reloaded, sql_statement(job), awkward.folder)
     quarantined = namespace.read_table(event_lines.QUARANTINED_LINES.name).drop("status")
     assert quarantined.exceptAll(awkward.event_lines).isEmpty()
 

@@ -46,7 +46,8 @@ def test_click_propensity_ignores_later_events(awkward):
         FROM email_events JOIN campaigns USING (campaign_id) JOIN contacts USING (contact_id)
         WHERE start_date >= '2024-07-01' GROUP BY ALL HAVING bool_or(event_type = 'sent')
     """
-    assert_rows(scored.drop_columns("score"), duckdb_over(awkward.folder).sql(recipients).fetchall())
+    expected = duckdb_over(awkward.folder).sql(recipients).fetchall()
+    assert_rows(scored.drop_columns("score"), expected)
 
 
 def test_optout_risk_ranks_and_is_calibrated(data):
@@ -171,7 +172,8 @@ def test_contacts_who_engage_with_nearly_everything_get_what_is_left(awkward):
 
 def test_forecast_keeps_up_with_its_baseline(data):
     rows = forecast.run_forecast_daily_events(data.spark, data.folder).toPandas()
-    assert (rows.forecast - rows.actual).abs().sum() <= 1.2 * (rows.baseline - rows.actual).abs().sum()
+    errors = rows[["forecast", "baseline"]].sub(rows.actual, axis=0).abs().sum()
+    assert errors.forecast <= 1.2 * errors.baseline
 
 
 def test_forecast_counts_exactly_and_ignores_later_events(awkward):

@@ -40,7 +40,8 @@ def test_running_aggregates(spark, configure, backwards, heavy_rows, heavy_group
     for key, step, value in rows[::-1] if backwards else rows:
         previous = walked[key][-1] if walked[key] else None
         walked[key] += [] if value is None else [value]
-        expected.append((key, step, value, sum(walked[key]), max(walked[key], default=None), previous))
+        peak = max(walked[key], default=None)
+        expected.append((key, step, value, sum(walked[key]), peak, previous))
 
     configure({HEAVY_ROWS_SETTING: heavy_rows})
     values = table(spark, "key string, step int, value int", random.sample(rows, len(rows)))
@@ -59,7 +60,8 @@ def test_running_aggregates(spark, configure, backwards, heavy_rows, heavy_group
 
 def test_identical_rows_of_a_heavy_group_are_numbered_in_several_tasks(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    copies = spark.range(0, 200_000, 1, 10).selectExpr("id div 200000 AS key", "id div 200000 AS at")
+    zero = F.floor(F.col("id") / 200_000)
+    copies = spark.range(0, 200_000, 1, 10).select(zero.alias("key"), zero.alias("at"))
     numbered = Groups.of(copies, "key").running(copies, ["at"], number=running_sum(F.lit(1)))
     result = numbered.select("number", F.spark_partition_id().alias("task")).toPandas()
     assert sorted(result.number) == list(range(1, 200_001))

@@ -81,7 +81,7 @@ def test_click_delay_quantiles(data):
 
 
 def test_heavy_targets(data):
-    sql = "SELECT metadata['target'] AS t FROM email_events WHERE event_type = 'click' AND t NOTNULL"
+    sql = "SELECT metadata['target'] t FROM email_events WHERE event_type = 'click' AND t NOTNULL"
     counts = Counter(target for (target,) in exactly(data, sql))
     total = counts.total()
     heavy = [(target, count, total) for target, count in counts.items() if 200 * count >= total]
@@ -110,7 +110,8 @@ def test_screen_blocks_every_suppressed_contact(data):
         ) FROM contacts
         """,
     )
-    blocked = dict(suppression_filter.run_approx_suppression_screen(data.spark, data.folder).collect())
+    screened = suppression_filter.run_approx_suppression_screen(data.spark, data.folder)
+    blocked = dict(screened.collect())
     assert len(blocked) == len(truth)
     assert all(blocked[key] for key, suppressed in truth if suppressed)
     others = [blocked[key] for key, suppressed in truth if not suppressed]
@@ -122,6 +123,7 @@ def test_a_large_filter_is_small_and_rarely_wrong(spark, tmp_path):
     is_suppressed = F.col("contact_id") < 50_000
     built = suppression_filter.build_filter(contacts.where(is_suppressed))
     screened = suppression_filter.screen_contacts(contacts, store(built, str(tmp_path / "filter")))
-    shares = dict(screened.groupBy(is_suppressed).agg(F.avg(F.col("blocked").cast("int"))).collect())
+    blocked_share = F.avg(F.col("blocked").cast("int"))
+    shares = dict(screened.groupBy(is_suppressed).agg(blocked_share).collect())
     assert shares[True] == 1 and shares[False] < 0.005
     assert sum(file.stat().st_size for file in (tmp_path / "filter").iterdir()) <= 4 * 50_000

@@ -16,6 +16,7 @@ JOBS_THAT_SPLIT_GROUPS = [
     "contact_history",
     "email_outcomes",
     "frequency_cap_breaches",
+    "human_click_metrics",
     "mail_fatigue_curve",
     "rank_events",
     "scanner_click_bursts",

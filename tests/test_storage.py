@@ -7,10 +7,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from sendscope.operators.conform import conform_schema
 from sendscope.plans.publishing import tables
-from sendscope.schemas import BIGINT, ISSUES, MARKETING_TABLES, STRING, TableSpec, column
+from sendscope.schemas import BIGINT, EVENT_LOG, ISSUES, MARKETING_TABLES, STRING, TableSpec, column
 from sendscope.sources import workspace
-from sendscope.sources.catalog import Namespace, conform_schema
+from sendscope.sources.catalog import Namespace
+from sendscope.sources.dataset import Dataset
 from sendscope.sources.keyed_table import REMOVED, KeyedTable
 from tests.building import table
 from tests.comparing import assert_rows, rows_of
@@ -39,6 +41,20 @@ def test_nothing_is_published_if_one_input_lacks_a_column(namespace, awkward):
     assert not namespace.has_table("prospects")
 
 
+def test_files_that_lack_a_column_are_refused(spark, awkward, tmp_path):
+    awkward.events.drop("contact_id").write.parquet(Dataset(spark, str(tmp_path)).path(EVENT_LOG))
+    with pytest.raises(ValueError, match="contact_id"):
+        tables.run_publish_events(spark, str(tmp_path))
+
+
+def test_files_of_a_forgotten_namespace_are_neither_read_nor_touched(spark):
+    leftover = f"{spark.conf.get('spark.sql.warehouse.dir')}/forgotten.db/{NUMBERS.name}"
+    spark.range(9).write.parquet(leftover)
+    assert Namespace(spark, "forgotten").publish_table(spark.range(2), NUMBERS).count() == 2
+    assert Namespace(spark, "forgotten").read_table(NUMBERS.name).count() == 2
+    assert spark.read.parquet(leftover).count() == 9
+
+
 def test_republishing_replaces_rows_schema_and_comments(spark, namespace):
     namespace.publish_table(spark.range(5), NUMBERS)
     words = TableSpec(NUMBERS.name, AWKWARD_COMMENT, (column("word", STRING, AWKWARD_COMMENT),))
@@ -78,11 +94,13 @@ def test_all_tables_survive_publishing_and_are_described_truly(spark, awkward):
         cells = [cell for row in rows for cell in row]
         nested = sum(len(cell) for cell in cells if isinstance(cell, list))
         names = ",".join(spec.column_names)
-        summaries.append((spec.name, len(rows), names, len(spec.columns), cells.count(None), nested))
+        nulls = cells.count(None)
+        summaries.append((spec.name, len(rows), names, len(spec.columns), nulls, nested))
         for place, (field, values) in enumerate(zip(spec.columns, zip(*rows)), start=1):
             kind, comment = field.dataType.simpleString(), field.metadata["comment"]
             distinct = None if "<" in kind else len(set(map(repr, values)) - {"None"})
-            entries.append((spec.name, field.name, place, kind, comment, values.count(None), distinct))
+            nulls = values.count(None)
+            entries.append((spec.name, field.name, place, kind, comment, nulls, distinct))
     assert_rows(summary, summaries)
     assert_rows(dictionary, entries)
 

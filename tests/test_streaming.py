@@ -10,8 +10,8 @@ from sendscope.jobs import all_jobs, sql_statement
 from sendscope.schemas import EVENT_LOG
 from sendscope.sources.dataset import Dataset
 from sendscope.streaming.alerts import SpamAlerts
-from sendscope.streaming.base import read_stream, replay
 from sendscope.streaming.deliveries import UndeliveredSends
+from sendscope.streaming.inputs import read_stream, replay
 from sendscope.streaming.sessions import EngagementSessions
 from tests.building import write_file
 from tests.comparing import assert_matches_sql, assert_rows
@@ -33,11 +33,12 @@ MINUTE = timedelta(minutes=1)
         ("stream_undelivered_sends", "waiting"),
     ],
 )
-def test_resuming_in_mid_batch_loses_and_doubles_nothing(spark, awkward, tmp_path, name, last_table):
+def test_resuming_mid_batch_loses_and_doubles_nothing(spark, awkward, tmp_path, name, last_table):
     job = all_jobs()[name]
-    with stop_upsert(last_table, version=1), pytest.raises(StreamingQueryException, match="Stopped"):
+    with stop_upsert(last_table, 1), pytest.raises(StreamingQueryException, match="Stopped"):
         job(spark, awkward.folder, str(tmp_path))
-    assert_matches_sql(job(spark, awkward.folder, str(tmp_path)), sql_statement(job), awkward.folder)
+    resumed = job(spark, awkward.folder, str(tmp_path))
+    assert_matches_sql(resumed, sql_statement(job), awkward.folder)
 
 
 @pytest.fixture

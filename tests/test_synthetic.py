@@ -1,6 +1,7 @@
 """Invented tables: their invariants, their distributions and their reproducibility."""
 
 import math
+from dataclasses import astuple
 from datetime import date
 from itertools import product
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sendscope.jobs import all_jobs
 from sendscope.operators.vocabulary import Vocabulary
-from sendscope.plans.synthetic import campaigns, companies, demo, funnel
+from sendscope.plans.synthetic import calibration, campaigns, companies, demo, funnel
 from sendscope.schemas import CAMPAIGNS, CONTACTS, MARKETING_TABLES, PROSPECTS
 from sendscope.sources.catalog import Namespace
 from sendscope.sources.starter_vocabulary import starter_vocabulary
@@ -67,7 +68,8 @@ def test_contacts(spark, vocabulary):
 
 def test_masking_is_consistent_and_keeps_nulls_and_figures(awkward, vocabulary):
     before = awkward.prospects.orderBy("prospect_id").toPandas()
-    after = companies.mask_prospects(awkward.prospects, vocabulary).orderBy("prospect_id").toPandas()
+    copy = companies.mask_prospects(awkward.prospects, vocabulary)
+    after = copy.orderBy("prospect_id").toPandas()
     masked = ["name", "country", "city", "postcode"]
     pd.testing.assert_frame_equal(before.drop(columns=masked), after.drop(columns=masked))
     for name in masked:
@@ -178,6 +180,12 @@ def test_certain_outcomes(spark, vocabulary, rates, types, recipients):
     assert_rows(events.select("list_position", "event_type"), product(range(recipients), types))
 
 
+def test_rates_can_be_recovered_from_the_log_they_produced(spark, vocabulary):
+    rates = funnel.FunnelRates(delivered=0.9, spam=0.2, opened=0.5, opted_out=0.3, clicked=0.6)
+    log = funnel.gen_events(planned(spark, 200, list(range(30))), vocabulary, rates)
+    assert astuple(calibration.fit_funnel_rates(log)) == pytest.approx(astuple(rates), abs=0.02)
+
+
 def test_rates_must_be_chances():
     with pytest.raises(ValueError, match="between 0 and 1"):
         funnel.FunnelRates(spam=4)

@@ -26,7 +26,8 @@ def test_a_failed_call_affects_only_its_own_row(spark):
     def backend(request_id, prompt, temperature, max_tokens):
         if request_id == 1:
             raise TimeoutError("too slow")
-        return {2: [], 3: ["draft", None]}.get(request_id, ["draft", f"{prompt} {temperature} {max_tokens}"])
+        echo = f"{prompt} {temperature} {max_tokens}"
+        return {0: ["draft", echo], 2: [], 3: ["draft", None]}[request_id]
 
     texts = generate_text(spark.range(4), "id", "text", backend, TextRequest("Hello", 0.5, 9))
     no_text = "the answer holds no text"
@@ -35,7 +36,10 @@ def test_a_failed_call_affects_only_its_own_row(spark):
 
 
 def test_texts_are_stored_and_not_asked_for_twice(spark):
-    texts = generate_text(spark.range(5), "id", "text", lambda *_: [uuid.uuid4().hex], TextRequest(""))
+    def never_the_same(*_):
+        return [uuid.uuid4().hex]
+
+    texts = generate_text(spark.range(5), "id", "text", never_the_same, TextRequest("Hello"))
     assert rows_of(texts) == rows_of(texts.select("*"))
 
 
@@ -115,7 +119,11 @@ def test_sentiment_with_one_class_or_none_to_learn(awkward, kept, predicted):
 
 def test_planted_themes_are_recovered(spark):
     random = Random(6)
-    themes = ["price invoice billing budget fees", "parcel courier depot box van", "app sync phone tap icon"]
+    themes = [
+        "price invoice billing budget fees",
+        "parcel courier depot box van",
+        "app sync phone tap icon",
+    ]
     themes = [theme.split() for theme in themes]
     fillers = ["really", "the", "today", "nice", "and", "42"]
     comments = [
@@ -124,11 +132,13 @@ def test_planted_themes_are_recovered(spark):
     ]
     comments += [(7, "👍", 1), (None, "price", 1), (8, None, 1)]
     mixes = topics.feedback_topics(table(spark, FEEDBACKS, comments), topics=3).toPandas()
-    assert mixes.groupby("campaign_id").share.sum().to_dict() == pytest.approx({0: 1, 1: 1, 2: 1, 7: 1})
+    totals = mixes.groupby("campaign_id").share.sum()
+    assert totals.to_dict() == pytest.approx({0: 1, 1: 1, 2: 1, 7: 1})
     leading = mixes[mixes.share > 0.95].sort_values("campaign_id")
     assert [set(name.split(", ")) for name in leading.words] == list(map(set, themes))
 
 
 def test_themes_of_awkward_texts_repeat_themselves(awkward):
     expected = rows_of(topics.feedback_topics(awkward.feedbacks))
-    assert expected and rows_of(topics.feedback_topics(awkward.feedbacks.repartition(5))) == expected
+    assert expected
+    assert rows_of(topics.feedback_topics(awkward.feedbacks.repartition(5))) == expected
