@@ -72,13 +72,19 @@ class Groups:
     def of(cls, rows: DataFrame, *keys: str) -> "Groups":
         """Estimate group sizes in one pass over the key columns. No keys mean a single group.
 
-        Pass the cheapest table that has the groups' proportions, such as the raw event log.
+        Pass the cheapest table that has the groups' proportions, such as the raw event log. Unless
+        the session sets a size, a large group is heavy if it outweighs an average task's rows.
         """
-        limit = int(rows.sparkSession.conf.get(HEAVY_ROWS_SETTING, str(DEFAULT_HEAVY_ROWS)))
+        configured = rows.sparkSession.conf.get(HEAVY_ROWS_SETTING, None)
+        limit = int(configured or DEFAULT_HEAVY_ROWS)
         share = min(1.0, _PROBED_ROWS_PER_HEAVY_GROUP / limit)
-        sizes = rows.select(*keys).sample(share, seed=0).groupBy(_group_hash(keys)).count()
-        heavy = sizes.where(F.col("count") >= limit * share).orderBy(F.desc("count"))
-        return cls(keys, tuple(group for group, _ in heavy.take(_MOST_HEAVY_GROUPS)))
+        probed = rows.select(*keys).sample(share, seed=0)
+        sizes = probed.groupBy(_group_hash(keys)).count().where(F.col("count") >= limit * share)
+        large = sizes.orderBy(F.desc("count")).take(_MOST_HEAVY_GROUPS)
+        if large and not configured:
+            per_task = probed.count() / parallelism(rows.sparkSession)
+            large = [(group, size) for group, size in large if size >= per_task]
+        return cls(keys, tuple(group for group, _ in large))
 
     def refined(self, rows: DataFrame, *keys: str) -> "Groups":
         """These groups divided further by ``keys``; only a heavy group can have a heavy part."""

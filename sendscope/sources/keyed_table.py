@@ -60,7 +60,8 @@ class KeyedTable:
             return self._empty()
         rows = union_all(*map(self._scan, commits))
         if matching is not None:
-            rows = lookup(rows, broadcast_if_few(matching), matching.columns, "left_semi")
+            wanted = broadcast_if_few(matching.distinct())
+            rows = lookup(rows, wanted, matching.columns, "left_semi")
         if len(commits) > 1:
             rows = first_per_group(rows, self.keys, [F.desc(_VERSION)])
         return rows.where(~F.col(REMOVED)).drop(REMOVED, _VERSION)

@@ -11,6 +11,8 @@ from sendscope.session import parallelism
 from sendscope.sources.dataset import Dataset
 from sendscope.sources.workspace import find_paths, unique_name
 
+_MOST_FILES_PER_TASK = 4
+
 
 def read_stream(spark: SparkSession, spec: TableSpec, folder: str, batch_files: int) -> DataFrame:
     """The Parquet files that arrive in ``folder``, as a stream with the declared schema."""
@@ -19,22 +21,22 @@ def read_stream(spark: SparkSession, spec: TableSpec, folder: str, batch_files:
 
 
 def replay(data: Dataset, spec: TableSpec, folder: str, batches: int = 3) -> DataFrame:
-    """A stored table as a stream of about ``batches`` batches, or more if the table is large.
+    """A stored table as a stream of ``batches`` batches, or more if the table is large.
 
-    A batch is made of whole files, at most one per task. A table with enough files is streamed
+    A batch is made of whole files, at most a few per task. A table with enough files is streamed
     where it lies; one with fewer is first cut into more under ``folder``, once.
     """
     spark, source = data.spark, data.path(spec)
     rows = data.read(spec)
-    file_count = len(rows.inputFiles())
-    if file_count < batches:
+    file_count, enough = len(rows.inputFiles()), 2 * batches
+    if file_count < enough:
         marker = f"{folder}/landing_*/_SUCCESS"
         if not find_paths(spark, marker):
-            writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches))
+            writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / enough))
             writer.parquet(f"{folder}/{unique_name('landing')}")
         source = find_paths(spark, marker)[0].rpartition("/")[0]
         file_count = len(find_paths(spark, f"{source}/*.parquet"))
-    batch_files = min(max(round(file_count / batches), 1), parallelism(spark))
+    batch_files = min(math.ceil(file_count / batches), _MOST_FILES_PER_TASK * parallelism(spark))
     return read_stream(spark, spec, source, batch_files)
 
 

@@ -1,5 +1,6 @@
 """The daily metrics on a log small enough to work out by hand."""
 
+import re
 from datetime import date, datetime
 
 import pytest
@@ -15,7 +16,7 @@ from sendscope.plans.publishing.metrics_view import (
 from sendscope.schemas import EVENT_LOG, EVENTS
 from sendscope.sources.catalog import Namespace
 from tests.building import table
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, plan_of
 from tests.stopping import Stopped, stop_upsert
 
 LOG = [
@@ -55,6 +56,13 @@ def test_daily_metrics(spark):
     assert_rows(campaign_daily_metrics(events, include_campaign=False), [r[:-1] for r in METRICS])
 
 
+def test_daily_metrics_read_few_columns_and_neither_sort_nor_join(awkward):
+    plan = plan_of(campaign_daily_metrics(awkward.events), "formatted")
+    assert "EqualTo(event_type,click)" in plan
+    assert not re.search("metadata|event_id|Sort|Window|Join", plan)
+    assert len(re.findall(r"\) Exchange", plan)) == 2
+
+
 def test_events_are_numbered_per_recipient_and_type(spark):
     later = rank_events(table(spark, EVENT_LOG, LOG)).where("contact_rn > 1")
     expected = [("e05", 2), ("e09", 3), ("e13", 2), ("e17", 2)]

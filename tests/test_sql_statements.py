@@ -1,9 +1,11 @@
 """Every job that has a SQL statement must return exactly what the statement does."""
 
+import re
+
 import pytest
 
 from sendscope.jobs import all_jobs, sql_statement
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, plan_of
 
 JOBS = {name: job for name, job in all_jobs().items() if sql_statement(job)}
 BATCH_JOBS = [name for name in JOBS if not name.startswith("stream_")]
@@ -27,7 +29,9 @@ JOBS_THAT_SPLIT_GROUPS = [
 
 
 def check(name, data):
-    result = JOBS[name](data.spark, data.folder).toArrow()
+    plan = JOBS[name](data.spark, data.folder)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(plan))
+    result = plan.toArrow()
     assert_matches_sql(result, sql_statement(JOBS[name]), data.folder)
     return result
 
