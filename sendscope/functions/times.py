@@ -46,6 +46,11 @@ def month_start(time: Column | str = "event_date") -> Column:
     return F.trunc(event_day(time), "month")
 
 
+def month_label(time: Column | str = "event_date") -> Column:
+    """The month of a time as ``yyyy-MM``, for naming partitions; ``undated`` without a time."""
+    return F.coalesce(F.date_format(event_day(time), "yyyy-MM"), F.lit("undated"))
+
+
 def week_start(time: Column | str = "event_date") -> Column:
     """The Monday of the week of a time."""
     return F.trunc(event_day(time), "week")

@@ -6,17 +6,23 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MOST_BROADCAST_KEYS = 1_000_000
+MOST_BROADCAST_BYTES = 32 * 2**20
+_BYTES_PER_VALUE = 16
 
 
-def broadcast_if_few(keys: DataFrame, count: int | None = None) -> DataFrame:
-    """Broadcast a narrow table if it has few rows, counting them unless ``count`` is known.
+def broadcast_if_small(table: DataFrame, count: int | None = None) -> DataFrame:
+    """Broadcast a table of scalar columns if it is small, and otherwise leave it to be shuffled.
 
-    Spark cannot tell the size of an intermediate result before it has begun to shuffle the large
-    side of the join as well.
+    The table is measured, unless it holds no text and a bound on its row ``count`` is given. Spark
+    itself learns the size of an intermediate result only after it has begun to shuffle both sides.
     """
-    is_few = (keys.count() if count is None else count) <= MOST_BROADCAST_KEYS
-    return F.broadcast(keys) if is_few else keys
+    row_bytes = _BYTES_PER_VALUE * len(table.columns)
+    texts = [F.zeroifnull(F.octet_length(name)) for name, kind in table.dtypes if kind == "string"]
+    if count is None or texts:
+        size = table.agg(F.sum(sum(texts, F.lit(row_bytes)))).first()[0] or 0
+    else:
+        size = count * row_bytes
+    return F.broadcast(table) if size <= MOST_BROADCAST_BYTES else table
 
 
 def lookup(

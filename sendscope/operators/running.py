@@ -18,9 +18,6 @@ from sendscope.sources.workspace import materialize
 
 HEAVY_ROWS_SETTING = "spark.sendscope.heavyGroupRows"
 DEFAULT_HEAVY_ROWS = 50_000
-
-# A group outside the heaviest n holds less than 1/n of the rows, which one task can take.
-_MOST_HEAVY_GROUPS = 2_000
 _PROBED_ROWS_PER_HEAVY_GROUP = 50
 _SLICE = "_slice"
 
@@ -72,17 +69,19 @@ class Groups:
     def of(cls, rows: DataFrame, *keys: str) -> "Groups":
         """Estimate group sizes in one pass over the key columns. No keys mean a single group.
 
-        Pass the cheapest table that has the groups' proportions, such as the raw event log. Unless
-        the session sets a size, a large group is heavy if it outweighs an average task's rows.
+        Pass the cheapest table that has the groups' proportions, such as the raw event log. Of the
+        largest groups, those are heavy that outweigh an average task, or the size the session sets.
         """
         configured = rows.sparkSession.conf.get(HEAVY_ROWS_SETTING, None)
         limit = int(configured or DEFAULT_HEAVY_ROWS)
         share = min(1.0, _PROBED_ROWS_PER_HEAVY_GROUP / limit)
         probed = rows.select(*keys).sample(share, seed=0)
         sizes = probed.groupBy(_group_hash(keys)).count().where(F.col("count") >= limit * share)
-        large = sizes.orderBy(F.desc("count")).take(_MOST_HEAVY_GROUPS)
+        # At most one group per task can outweigh an average task's rows.
+        tasks = parallelism(rows.sparkSession)
+        large = sizes.orderBy(F.desc("count")).take(tasks)
         if large and not configured:
-            per_task = probed.count() / parallelism(rows.sparkSession)
+            per_task = probed.count() / tasks
             large = [(group, size) for group, size in large if size >= per_task]
         return cls(keys, tuple(group for group, _ in large))
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sendscope.functions.events import CLICK, RECIPIENT
 from sendscope.functions.texts import category
 from sendscope.operators.events import events_of
-from sendscope.operators.joins import broadcast_if_few, lookup
+from sendscope.operators.joins import broadcast_if_small, lookup
 from sendscope.sources.dataset import Dataset
 from sendscope.sources.workspace import materialize
 
@@ -40,9 +40,9 @@ def lookalike_scores(
 
     scores = per_contact(links, start)
     for step in range(1, steps + 1):
-        shares = broadcast_if_few(scores.select("contact_id", "share"), contact_count)
+        shares = broadcast_if_small(scores.select("contact_id", "share"), contact_count)
         given = lookup(links, shares, "contact_id").groupBy("campaign_id")
-        shares = broadcast_if_few(given.agg(F.avg("share").alias("share")), campaign_count)
+        shares = broadcast_if_small(given.agg(F.avg("share").alias("share")), campaign_count)
         received = lookup(links, shares, "campaign_id")
         scores = per_contact(received, damping * F.sum("share") + (1 - damping) * start)
         if step % _STEPS_PER_CHECKPOINT == 0:

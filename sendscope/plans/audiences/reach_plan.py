@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sendscope.operators.expand import audience_members
-from sendscope.operators.joins import broadcast_if_few, lookup
+from sendscope.operators.joins import broadcast_if_small, lookup
 from sendscope.sources.dataset import Dataset
 from sendscope.sources.workspace import materialize
 
@@ -37,7 +37,7 @@ def greedy_reach_plan(campaigns: DataFrame, contacts: DataFrame, picks: int = 10
         covered += best.gain
         plan.append(dict(zip(_PICK.names, (number, best.campaign_id, best.gain, covered))))
         reached = members.where(F.col("campaign_id").isin(picked)).select("contact_id")
-        reached = broadcast_if_few(reached, count=number * covered)
+        reached = broadcast_if_small(reached, count=number * covered)
         uncovered = lookup(members, reached, "contact_id", "left_anti")
 
     chosen = members.where(F.col("campaign_id").isin(picked))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sendscope import schemas
 from sendscope.operators.expand import expand_recipients, with_mailing_lists
-from sendscope.operators.joins import broadcast_if_few, lookup, union_all
+from sendscope.operators.joins import broadcast_if_small, lookup, union_all
 from sendscope.plans.compliance.complaints import complaint_types
 from sendscope.plans.publishing.tables import marketing_tables, publish_tables
 from sendscope.schemas import TableSpec
@@ -35,22 +35,24 @@ def gdpr_subjects(issues: DataFrame) -> DataFrame:
 def erase_gdpr_contacts(namespace: Namespace) -> DataFrame:
     """Remove the subjects from the stored tables, and report per place on what is stored then.
 
-    The complaints that name the subjects are erased last. A run that was stopped therefore finds
-    the same subjects again, without a list of them having to be kept.
+    Only tables that hold a subject are rewritten. The complaints that name the subjects go last,
+    so a run that was stopped finds the same subjects again without a list of them being kept.
     """
     for spec in PLACES.values():
         namespace.complete_swap(spec.name)
     subjects = materialize(gdpr_subjects(namespace.read_table(schemas.ISSUES.name)))
-    subjects = broadcast_if_few(subjects)
+    subjects = broadcast_if_small(subjects)
     before = materialize(_census(namespace, subjects))
 
     def erase(spec: TableSpec) -> None:
         kept = _without(namespace.read_table(spec.name), subjects)
         namespace.publish_table(kept, namespace.stored_spec(spec.name))
 
-    others = [spec for spec in PLACES.values() if spec is not schemas.ISSUES]
+    affected = [PLACES[row.place] for row in before.where(F.col("subjects") > 0).collect()]
+    others = [spec for spec in affected if spec is not schemas.ISSUES]
     run_together(namespace.spark, (partial(erase, spec) for spec in others))
-    erase(schemas.ISSUES)
+    if affected:
+        erase(schemas.ISSUES)
 
     after = _census(namespace, subjects).toDF("place", "items_left", "subjects_left")
     places = namespace.spark.tvf.explode(F.lit(list(PLACES))).toDF("place")

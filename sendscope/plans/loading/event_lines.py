@@ -1,4 +1,4 @@
-"""Loading the mail relay's raw JSON lines: parsing, quarantine and merging."""
+"""Loading the mail relay's raw JSON lines: parsing and quarantine."""
 
 from datetime import timedelta
 from functools import partial
@@ -8,10 +8,8 @@ from pyspark.sql import functions as F
 
 from sendscope.functions.events import RECIPIENT, click_cta, click_target
 from sendscope.functions.strict_json import as_integer, as_string, as_string_map, parse_object
-from sendscope.operators.conform import conform_schema
-from sendscope.operators.joins import broadcast_if_few, union_all
-from sendscope.operators.ranking import first_per_group
-from sendscope.schemas import EVENT_LINES, EVENT_LOG, EVENTS, STRING, TableSpec, column
+from sendscope.operators.joins import overall, union_all
+from sendscope.schemas import EVENT_LINES, EVENT_LOG, EVENT_SCALARS, STRING, TableSpec, column
 from sendscope.session import run_together
 from sendscope.sources.catalog import Namespace
 from sendscope.sources.dataset import Dataset
@@ -32,7 +30,6 @@ OK = "ok"
 FAULTS = ("malformed", "no_id", "bad_reference", "bad_time")
 LATE_AFTER = timedelta(hours=24)
 _TIME_LAYOUT = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
-_SCALAR_COLUMNS = EVENT_LOG.column_names[:-1]
 
 
 def parse_event_lines(lines: DataFrame) -> DataFrame:
@@ -50,13 +47,13 @@ def parse_event_lines(lines: DataFrame) -> DataFrame:
         time.try_cast("timestamp_ntz").alias("event_date"),
         as_string_map(fields["metadata"]).alias("metadata"),
     )
-    status = (
-        F.when(F.col("_malformed"), "malformed")
-        .when(F.col("event_id").isNull() | (F.col("event_id") == ""), "no_id")
-        .when(F.col("campaign_id").isNull() | F.col("contact_id").isNull(), "bad_reference")
-        .when(F.col("event_date").isNull(), "bad_time")
-        .otherwise(OK)
+    checks = (
+        F.col("_malformed"),
+        F.col("event_id").isNull() | (F.col("event_id") == ""),
+        F.col("campaign_id").isNull() | F.col("contact_id").isNull(),
+        F.col("event_date").isNull(),
     )
+    status = F.coalesce(*map(F.when, checks, FAULTS), F.lit(OK))
     # Unpacking through a generator keeps later filters from parsing each line again.
     parsed = lines.withColumn("_fields", parse_object(F.col("payload"), EVENT_LOG.column_names))
     unpacked = parsed.select(*lines.columns, F.inline(F.array(event)))
@@ -66,9 +63,12 @@ def parse_event_lines(lines: DataFrame) -> DataFrame:
 
 def ingest_event_lines(namespace: Namespace, lines: DataFrame) -> None:
     """Append each line that is not stored yet to the loaded events or to the quarantine."""
+    # This bound reaches the scan, which then skips the files of earlier loads.
+    could_repeat = F.col("line_id") >= overall(lines, F.min("line_id"))
     for spec in (LOADED_EVENTS, QUARANTINED_LINES):
         if namespace.has_table(spec.name):
-            lines = lines.join(namespace.read_table(spec.name), "line_id", "left_anti")
+            stored = namespace.read_table(spec.name).where(could_repeat)
+            lines = lines.join(stored, "line_id", "left_anti")
     parsed = materialize(parse_event_lines(lines))
     is_ok = F.col("status") == OK
     appends = (
@@ -78,27 +78,6 @@ def ingest_event_lines(namespace: Namespace, lines: DataFrame) -> None:
     run_together(namespace.spark, appends)
 
 
-def merge_event_lines(namespace: Namespace, lines: DataFrame) -> DataFrame:
-    """Upsert each event's most recently received good line into the published event table.
-
-    Returns the ``event_id`` of each merged event, and its ``action``: inserted or replaced.
-    """
-    valid = parse_event_lines(lines).where(F.col("status") == OK)
-    newest = first_per_group(valid, ["event_id"], [F.desc("received_at"), F.desc("line_id")])
-    incoming = materialize(conform_schema(newest, EVENTS.schema))
-    incoming_ids = broadcast_if_few(incoming.select("event_id"))
-
-    namespace.complete_swap(EVENTS.name)
-    stored = namespace.read_table(EVENTS.name)
-    known = stored.join(incoming_ids, "event_id", "left_semi")
-    replaced = known.select("event_id", F.lit("replaced").alias("action")).distinct()
-    actions = incoming.select("event_id").join(replaced, "event_id", "left")
-    actions = materialize(actions.fillna({"action": "inserted"}))
-    merged = stored.join(incoming_ids, "event_id", "left_anti").unionByName(incoming)
-    namespace.publish_table(merged, EVENTS)
-    return actions
-
-
 def run_ingest_event_lines(
     spark: SparkSession, data_dir: str, namespace: str | None = None
 ) -> DataFrame:
@@ -108,24 +87,8 @@ def run_ingest_event_lines(
     loaded = target.read_table(LOADED_EVENTS.name).select(
         "line_id",
         F.lit(OK).alias("status"),
-        *_SCALAR_COLUMNS,
+        *EVENT_SCALARS,
         click_target().alias("target"),
         click_cta().alias("cta"),
     )
     return union_all(loaded, target.read_table(QUARANTINED_LINES.name).select("line_id", "status"))
-
-
-def run_merge_event_lines(
-    spark: SparkSession, data_dir: str, namespace: str | None = None
-) -> DataFrame:
-    """Merge the raw lines into the event table, publishing it first if it is missing."""
-    data = Dataset(spark, data_dir)
-    target = Namespace.named_or_new(spark, namespace)
-    target.publish_if_missing(first_per_group(data.events, ["event_id"], ["event_id"]), EVENTS)
-    actions = merge_event_lines(target, data.event_lines)
-    return (
-        conform_schema(target.read_table(EVENTS.name), EVENT_LOG.schema)
-        .select(*_SCALAR_COLUMNS, click_target().alias("target"))
-        .join(actions, "event_id", "left")
-        .fillna({"action": "kept"})
-    )

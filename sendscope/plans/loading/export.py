@@ -7,15 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sendscope.functions.events import EVENT_TYPES, RECIPIENT, click_target, is_type
-from sendscope.functions.times import event_day
+from sendscope.functions.times import month_label
 from sendscope.operators.events import once_each
 from sendscope.session import run_together
 from sendscope.sources.dataset import Dataset
 from sendscope.sources.workspace import new_folder
 
-# The month under which quarantined events without a time are filed.
-UNDATED = "undated"
-
 
 def split_events(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The clean events, and the unusable ones with the ``reason``.
@@ -33,7 +30,7 @@ def split_events(events: DataFrame) -> tuple[DataFrame, DataFrame]:
         {
             "event_type": F.lower(F.trim("event_type")),
             "target": click_target(),
-            "event_month": F.coalesce(F.date_format(event_day(), "yyyy-MM"), F.lit(UNDATED)),
+            "event_month": month_label(),
         }
     ).withColumn("reason", reason)
     clean = (

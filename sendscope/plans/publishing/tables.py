@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from sendscope.functions.events import click_cta, click_target
 from sendscope.operators.conform import conform_schema
 from sendscope.operators.joins import union_all
-from sendscope.schemas import EVENTS, MARKETING_TABLES
+from sendscope.schemas import EVENT_SCALARS, EVENTS, MARKETING_TABLES
 from sendscope.session import run_together
 from sendscope.sources.catalog import Namespace
 from sendscope.sources.dataset import Dataset
@@ -101,7 +101,7 @@ def run_publish_events(
     """Publish the event log and read every row back, with its metadata flattened."""
     target = Namespace.named_or_new(spark, namespace)
     return target.publish_table(Dataset(spark, data_dir).events, EVENTS).select(
-        *EVENTS.column_names[:-1],
+        *EVENT_SCALARS,
         _entry_count("metadata").alias("metadata_size"),
         click_target().alias("target"),
         click_cta().alias("cta"),

@@ -19,11 +19,12 @@ def column(name: str, data_type: T.DataType, comment: str) -> T.StructField:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name, description and documented columns."""
+    """A table's name, description and documented columns; the last may be a partition column."""
 
     name: str
     comment: str
     columns: tuple[T.StructField, ...]
+    partitioned_by: str | None = None
 
     @property
     def schema(self) -> T.StructType:
@@ -177,3 +178,4 @@ VOCABULARY = TableSpec(
 
 MARKETING_TABLES = (PROSPECTS, CONTACTS, CAMPAIGNS, EVENTS, FEEDBACKS, ISSUES)
 CONTACT_ATTRIBUTES = CONTACTS.column_names[1:]
+EVENT_SCALARS = EVENT_LOG.column_names[:-1]

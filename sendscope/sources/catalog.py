@@ -1,13 +1,14 @@
 """Documented tables and views in Spark's catalog.
 
 Names and comments are bound as parameters, so they may hold any characters the catalog allows.
-A table is replaced by writing a complete successor beside it and then swapping the names: a stop
-during the write leaves the old table as it was, and the next run completes a stopped swap. Each
-table is expected to have one writer at a time.
+A table, or a set of its partitions, is replaced by staging the new rows as a table beside it and
+then swapping them in: a stop during the write leaves the old table as it was, and the next run
+completes a stopped swap. Each table is expected to have one writer at a time.
 """
 
 import time
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +16,18 @@ from sendscope.operators.conform import conform_schema
 from sendscope.schemas import TableSpec
 from sendscope.sources.workspace import find_paths, new_folder, unique_name
 
-_SUCCESSOR = "__next_"
+_STAGED = "__staged_"
+_SWAPS = {
+    "whole": (
+        "DROP TABLE IF EXISTS IDENTIFIER(:table) PURGE",
+        "ALTER TABLE IDENTIFIER(:staged) RENAME TO IDENTIFIER(:table)",
+    ),
+    "part": (
+        "INSERT OVERWRITE IDENTIFIER(:table) WITH ('partitionOverwriteMode' = 'dynamic')"
+        " SELECT * FROM IDENTIFIER(:staged)",
+        "DROP TABLE IDENTIFIER(:staged) PURGE",
+    ),
+}
 
 
 class Namespace:
@@ -43,7 +55,7 @@ class Namespace:
     def has_table(self, table: str) -> bool:
         """Whether the table exists, once any stopped swap has been completed."""
         self.complete_swap(table)
-        return self.spark.catalog.tableExists(self.qualified(table))
+        return self._exists(table)
 
     def read_table(self, table: str) -> DataFrame:
         """The rows of a table or view."""
@@ -51,12 +63,24 @@ class Namespace:
 
     def publish_table(self, rows: DataFrame, spec: TableSpec) -> DataFrame:
         """Replace a table's rows, schema and comments, and return it as stored."""
-        successor = f"{spec.name}{_SUCCESSOR}{time.time_ns()}"
-        conform_schema(rows, spec.schema).write.saveAsTable(self.qualified(successor))
-        self.comment_table(successor, spec.comment)
+        self._stage(rows, spec, "whole")
         self.complete_swap(spec.name)
         return self.read_table(spec.name)
 
+    def replace_partitions(self, rows: DataFrame, spec: TableSpec, values: Collection[str]) -> None:
+        """Make ``rows`` the whole content of these partitions, leaving the others untouched."""
+        filled = self.partition_values(self._stage(rows, spec, "part"))
+        self.complete_swap(spec.name)
+        drop = f"DROP IF EXISTS PARTITION ({_quoted(spec.partitioned_by)} = :value)"
+        for value in set(values) - filled:
+            table = self.qualified(spec.name)
+            self._sql(f"ALTER TABLE IDENTIFIER(:table) {drop}", table=table, value=value)
+
+    def partition_values(self, table: str) -> set[str]:
+        """The values of a partitioned table's partition column."""
+        listing = self._sql("SHOW PARTITIONS IDENTIFIER(:table)", table=self.qualified(table))
+        return {unquote(row.partition.partition("=")[2]) for row in listing.collect()}
+
     def publish_if_missing(self, rows: DataFrame, spec: TableSpec) -> None:
         """Give a table its starting rows, unless it exists already."""
         if not self.has_table(spec.name):
@@ -75,22 +99,21 @@ class Namespace:
         return self.publish_table(change(self.read_table(spec.name)), spec)
 
     def complete_swap(self, table: str) -> None:
-        """Put the table's successor in its place, if it has one.
+        """Swap in whatever is staged for the table.
 
-        The catalog lists a successor only once all of its files are written.
+        The catalog lists a staged table only once all of its files are written.
         """
-        successors = self._sql(
+        listing = self._sql(
             "SHOW TABLES IN IDENTIFIER(:name) LIKE :pattern",
             name=self.name,
-            pattern=f"{table}{_SUCCESSOR}*",
+            pattern=f"{table}{_STAGED}*",
         )
-        for successor in sorted(row.tableName for row in successors.collect()):
-            self._sql("DROP TABLE IF EXISTS IDENTIFIER(:table) PURGE", table=self.qualified(table))
-            self._sql(
-                "ALTER TABLE IDENTIFIER(:successor) RENAME TO IDENTIFIER(:table)",
-                successor=self.qualified(successor),
-                table=self.qualified(table),
-            )
+        for staged in sorted(row.tableName for row in listing.collect()):
+            for statement in _SWAPS[staged.rpartition("_")[2]]:
+                self._sql(statement, table=self.qualified(table), staged=self.qualified(staged))
+        # A catalog without a metastore loses track of a renamed table's partitions.
+        if self._exists(table) and self._partition_column(table):
+            self._sql("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS", name=self.qualified(table))
 
     def comment_table(self, table: str, comment: str) -> None:
         self._sql(
@@ -102,7 +125,8 @@ class Namespace:
     def stored_spec(self, table: str) -> TableSpec:
         """A table's comment and columns as the catalog has them."""
         comment = self.spark.catalog.getTable(self.qualified(table)).description
-        return TableSpec(table, comment or "", tuple(self.read_table(table).schema))
+        columns = tuple(self.read_table(table).schema)
+        return TableSpec(table, comment or "", columns, self._partition_column(table))
 
     def describe_table(self, table: str) -> DataFrame:
         """``col_name``, ``data_type`` and ``comment`` of each column, in order."""
@@ -127,6 +151,21 @@ class Namespace:
         found = self.spark.catalog.getTable(self.qualified(table))
         return ".".join(map(_quoted, (found.catalog, *found.namespace, found.name)))
 
+    def _exists(self, table: str) -> bool:
+        return self.spark.catalog.tableExists(self.qualified(table))
+
+    def _partition_column(self, table: str) -> str | None:
+        """The partition column, which the description repeats under a heading of its own."""
+        names = [row.col_name for row in self.describe_table(table).collect()]
+        return names[-1] if "# Partition Information" in names else None
+
+    def _stage(self, rows: DataFrame, spec: TableSpec, swap: str) -> str:
+        staged = f"{spec.name}{_STAGED}{time.time_ns()}_{swap}"
+        writer = conform_schema(rows, spec.schema).write
+        writer.saveAsTable(self.qualified(staged), partitionBy=spec.partitioned_by)
+        self.comment_table(staged, spec.comment)
+        return staged
+
     def _sql(self, statement: str, **parameters: str) -> DataFrame:
         return self.spark.sql(statement, args=parameters)
 

@@ -3,20 +3,22 @@
 Each upsert writes only its own rows, into a new folder that counts once Spark has marked it with
 ``_SUCCESS``; reading takes each key's latest row. Nothing is overwritten, so a stop at any point
 leaves the previous state intact and a repeated upsert changes nothing. Every so often an upsert
-writes the whole table instead, and the folders before it are no longer read.
+takes in the recent folders, so that few are left to read and old rows are seldom written again.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sendscope.operators.joins import broadcast_if_few, lookup, union_all
+from sendscope.operators.joins import broadcast_if_small, lookup, union_all
 from sendscope.operators.ranking import first_per_group
-from sendscope.sources.workspace import find_paths, unique_name
+from sendscope.sources.workspace import completed_folders, store, unique_name
 
 # An optional boolean column of an upsert: true removes the row's key from the table.
 REMOVED = "_removed"
@@ -25,7 +27,7 @@ _VERSION = "_version"
 
 class _Commit(NamedTuple):
     version: int
-    is_full: bool
+    level: int
     path: str
 
 
@@ -37,7 +39,7 @@ class KeyedTable:
     folder: str
     schema: str
     keys: Sequence[str]
-    compact_every: int = 20
+    merge_every: int = 8
 
     def last_version(self) -> int | None:
         commits = self._commits()
@@ -60,42 +62,51 @@ class KeyedTable:
             return self._empty()
         rows = union_all(*map(self._scan, commits))
         if matching is not None:
-            wanted = broadcast_if_few(matching.distinct())
+            wanted = broadcast_if_small(matching.distinct())
             rows = lookup(rows, wanted, matching.columns, "left_semi")
         if len(commits) > 1:
-            rows = first_per_group(rows, self.keys, [F.desc(_VERSION)])
+            rows = self._latest(rows)
         return rows.where(~F.col(REMOVED)).drop(REMOVED, _VERSION)
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Insert, replace or remove one row per key. Version numbers must rise."""
         if self.has(version):
             return
-        is_full = len(self._live_commits()) >= self.compact_every
-        if is_full:
-            untouched = lookup(self.read(), rows.select(*self.keys), self.keys, "left_anti")
-            rows = union_all(rows, untouched)
         removed = F.col(REMOVED).eqNullSafe(True) if REMOVED in rows.columns else F.lit(False)
         declared = [F.col(field.name).cast(field.dataType) for field in self._empty().schema]
-        name = unique_name(f"{version:010d}_{'full' if is_full else 'changes'}")
-        rows.select(*declared, removed.alias(REMOVED)).write.parquet(f"{self.folder}/{name}")
+        rows = rows.select(*declared, removed.alias(REMOVED), F.lit(version).alias(_VERSION))
+
+        # Like a carry in counting: a level that is full merges into one folder of the next.
+        live = self._live_commits()
+        folders = Counter(commit.level for commit in live)
+        level = next(level for level in count() if folders[level] + 1 < self.merge_every)
+        if merged := [commit for commit in live if commit.level < level]:
+            rows = self._latest(union_all(rows, *map(self._scan, merged)))
+        name = unique_name(f"{version:010d}_{level}")
+        store(rows.drop(_VERSION), f"{self.folder}/{name}")
 
     def superseded_folders(self) -> list[str]:
         """Folders that reading no longer needs, for a retention policy to clear."""
-        live = self._live_commits(before=self.last_version())
-        return [commit.path for commit in self._commits() if live and commit < live[0]]
+        needed = self._live_commits(before=self.last_version())
+        return [commit.path for commit in self._commits()[:-1] if commit not in needed]
 
     def _commits(self) -> list[_Commit]:
         commits = []
-        for marker in find_paths(self.spark, f"{self.folder}/*/_SUCCESS"):
-            path = marker.rpartition("/")[0]
-            version, kind, _ = path.rpartition("/")[2].split("_")
-            commits.append(_Commit(int(version), kind == "full", path))
+        for path in completed_folders(self.spark, f"{self.folder}/*"):
+            version, level, _ = path.rpartition("/")[2].split("_")
+            commits.append(_Commit(int(version), int(level), path))
         return sorted(commits)
 
     def _live_commits(self, before: int | None = None) -> list[_Commit]:
-        commits = [c for c in self._commits() if before is None or c.version < before]
-        last_full = max((place for place, c in enumerate(commits) if c.is_full), default=0)
-        return commits[last_full:]
+        """The commits that no later one of a higher level has taken in."""
+        live = []
+        for commit in self._commits():
+            if before is None or commit.version < before:
+                live = [*(earlier for earlier in live if earlier.level >= commit.level), commit]
+        return live
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return first_per_group(rows, self.keys, [F.desc(_VERSION)])
 
     def _scan(self, commit: _Commit) -> DataFrame:
         rows = self.spark.read.schema(f"{self.schema}, {REMOVED} boolean").parquet(commit.path)

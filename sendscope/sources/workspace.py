@@ -9,6 +9,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,12 +42,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def store(rows: DataFrame, folder: str) -> DataFrame:
+def store(rows: DataFrame, folder: str, **options: object) -> DataFrame:
     """Write ``rows`` as Parquet to a folder that must not exist yet, and return them as stored."""
-    rows.write.parquet(folder)
+    rows.write.options(**options).option(_MARK_SUCCESS, True).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def completed_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders that match a glob pattern and that ``store`` has finished writing."""
+    return [marker.rpartition("/")[0] for marker in find_paths(spark, f"{pattern}/_SUCCESS")]
+
+
 def find_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, on any file system that Spark can reach."""
     path = spark._jvm.org.apache.hadoop.fs.Path(pattern)

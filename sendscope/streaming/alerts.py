@@ -13,6 +13,7 @@ from sendscope.operators.joins import lookup, overall
 from sendscope.operators.ranking import top_per_group
 from sendscope.sources.dataset import Dataset
 from sendscope.sources.keyed_table import REMOVED
+from sendscope.sources.workspace import materialize
 from sendscope.streaming.base import StreamJob
 from sendscope.streaming.inputs import first_arrivals
 
@@ -91,7 +92,7 @@ class LeadAlerts(StreamJob):
         )
 
     def apply_batch(self, batch: DataFrame, number: int) -> None:
-        changed = lookup(batch, self._employers, "contact_id", "inner")
+        changed = materialize(lookup(batch, self._employers, "contact_id", "inner"))
         self.clickers.upsert(changed, number)
         is_recent = F.col("week_start") >= overall(batch, F.min("week_start"))
         clickers = self.clickers.read(matching=changed.select(*_COMPANY_WEEK)).where(is_recent)

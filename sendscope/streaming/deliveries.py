@@ -2,10 +2,10 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sendscope.functions.events import DELIVERED, RECIPIENT, SENT
+from sendscope.functions.events import DELIVERED, RECIPIENT, SENT, time_of
 from sendscope.functions.times import slot_start
 from sendscope.operators.events import events_of, once_each
 from sendscope.operators.joins import lookup, overall, union_all
@@ -43,32 +43,14 @@ class UndeliveredSends(StreamJob):
         return chosen.drop("metadata").withColumn("slot", slot)
 
     def apply_batch(self, batch: DataFrame, number: int) -> None:
-        time = F.col("event_date")
-        sends = events_of(batch, SENT)
-        delivered = events_of(batch, DELIVERED)
-        arrived = union_all(
-            delivered.select(*_SLOT, time.alias("last_own")),
-            delivered.withColumn("slot", F.col("slot") - _DEADLINE).select(
-                *_SLOT, time.alias("first_next")
-            ),
-        )
-        touched = union_all(arrived, sends).select(*_SLOT)
         is_recent = F.col("slot") >= overall(batch, F.min("slot") - _DEADLINE)
-        known = self.deliveries.read(before=number, matching=touched).where(is_recent)
-        slots = materialize(
-            union_all(arrived.withColumn("is_news", F.lit(True)), known)
-            .groupBy(*_SLOT)
-            .agg(
-                F.max("last_own").alias("last_own"),
-                F.min("first_next").alias("first_next"),
-                F.max("is_news").alias("is_news"),
-            )
-        )
-        self.deliveries.upsert(slots.where("is_news"), number)
+        slots = self._touched_slots(batch, is_recent)
+        self.deliveries.upsert(slots.where("has_news"), number)
 
-        waiting = self.waiting.read(matching=slots.where("is_news").select(*_SLOT))
+        sends = once_each(events_of(batch, SENT), *_SLOT, F.col("event_date").alias("sent_at"))
+        waiting = self.waiting.read(matching=slots.where("has_news").select(*_SLOT))
         undecided = union_all(
-            once_each(sends, *_SLOT, time.alias("sent_at"), F.lit(False).alias(REMOVED)),
+            sends.withColumn(REMOVED, F.lit(False)),
             waiting.where(is_recent).withColumn(REMOVED, F.lit(True)),
         )
         sent_at = F.col("sent_at")
@@ -77,6 +59,25 @@ class UndeliveredSends(StreamJob):
         is_change = confirmed.eqNullSafe(True) == F.col(REMOVED)
         self.waiting.upsert(lookup(undecided, slots, _SLOT).where(is_change), number)
 
+    def _touched_slots(self, batch: DataFrame, is_recent: Column) -> DataFrame:
+        """The two delivery times of each slot that the batch bears on, this batch included."""
+        next_deliveries = events_of(batch, DELIVERED).withColumn("slot", F.col("slot") - _DEADLINE)
+        sightings = union_all(
+            batch.select(*_SLOT, time_of(DELIVERED).alias("last_own")),
+            next_deliveries.select(*_SLOT, F.col("event_date").alias("first_next")),
+        )
+        known = self.deliveries.read(matching=sightings.select(*_SLOT)).where(is_recent)
+        has_news = F.coalesce("last_own", "first_next").isNotNull()
+        return materialize(
+            union_all(sightings.withColumn("has_news", has_news), known)
+            .groupBy(*_SLOT)
+            .agg(
+                F.max("last_own").alias("last_own"),
+                F.min("first_next").alias("first_next"),
+                F.bool_or("has_news").alias("has_news"),
+            )
+        )
+
     def result(self) -> DataFrame:
         return self.waiting.read().drop("slot")
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sendscope.schemas import TableSpec
 from sendscope.session import parallelism
 from sendscope.sources.dataset import Dataset
-from sendscope.sources.workspace import find_paths, unique_name
+from sendscope.sources.workspace import completed_folders, find_paths, store, unique_name
 
 _MOST_FILES_PER_TASK = 4
 
@@ -30,11 +30,11 @@ def replay(data: Dataset, spec: TableSpec, folder: str, batches: int = 3) -> Dat
     rows = data.read(spec)
     file_count, enough = len(rows.inputFiles()), 2 * batches
     if file_count < enough:
-        marker = f"{folder}/landing_*/_SUCCESS"
-        if not find_paths(spark, marker):
-            writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / enough))
-            writer.parquet(f"{folder}/{unique_name('landing')}")
-        source = find_paths(spark, marker)[0].rpartition("/")[0]
+        landings = f"{folder}/landing_*"
+        if not completed_folders(spark, landings):
+            file_rows = math.ceil(rows.count() / enough)
+            store(rows, f"{folder}/{unique_name('landing')}", maxRecordsPerFile=file_rows)
+        source = completed_folders(spark, landings)[0]
         file_count = len(find_paths(spark, f"{source}/*.parquet"))
     batch_files = min(math.ceil(file_count / batches), _MOST_FILES_PER_TASK * parallelism(spark))
     return read_stream(spark, spec, source, batch_files)

@@ -24,7 +24,7 @@ def stop_upsert(table: str, version: int) -> AbstractContextManager:
 
 
 def stop_swap(table: str, step: str = "ALTER") -> AbstractContextManager:
-    """Fail just before the DROP or the ALTER with which the named table is swapped."""
+    """Fail just before the statement, named by its first word, that swaps rows into a table."""
     sql = Namespace._sql
 
     def failing(self, statement, **parameters):

@@ -1,5 +1,7 @@
 """Jobs that change stored tables can be stopped and run again."""
 
+import json
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,9 +10,11 @@ from pyspark.sql import functions as F
 
 from sendscope.jobs import sql_statement
 from sendscope.plans.compliance import erasure, suppression
-from sendscope.plans.loading import contacts, event_lines, export
+from sendscope.plans.loading import contacts, event_lines, event_merge, export
 from sendscope.plans.publishing.tables import marketing_tables, publish_tables
+from sendscope.schemas import EVENT_LINES, EVENT_LOG, EVENTS
 from sendscope.sources.catalog import Namespace
+from tests.building import table
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
 from tests.stopping import Stopped, stop_swap
 
@@ -33,7 +37,7 @@ def test_loading_again_adds_only_the_missing_lines(spark, namespace, awkward):
 @pytest.mark.parametrize(
     "job, stored",
     [
-        (event_lines.run_merge_event_lines, "events"),
+        (event_merge.run_merge_event_lines, "events"),
         (contacts.run_upsert_contacts, "contacts"),
         (contacts.run_sync_optout_flags, "contacts"),
     ],
@@ -47,6 +51,27 @@ def test_merging_again_after_a_stop_changes_nothing(spark, namespace, awkward, j
     assert_rows(namespace.read_table(stored), merged)
 
 
+@pytest.mark.parametrize("stopped_at", ["INSERT", "DROP", "ALTER"])
+def test_a_small_merge_rewrites_only_the_months_it_touches(spark, namespace, stopped_at):
+    log = [(f"e{month}", 1, 1, "sent", datetime(2024, month, 1), None) for month in range(1, 7)]
+    namespace.publish_table(table(spark, EVENT_LOG, log), EVENTS)
+    event_merge.merge_event_lines(namespace, table(spark, EVENT_LINES, []))
+    files = set(namespace.read_table("events").inputFiles())
+
+    moved = {"event_id": "e1", "campaign_id": 1, "contact_id": 2}
+    payload = json.dumps({**moved, "event_date": "2024-02-09 00:00:00"})
+    lines = table(spark, EVENT_LINES, [(1, datetime(2024, 7, 1), payload)])
+    with stop_swap("events", stopped_at), pytest.raises(Stopped):
+        event_merge.merge_event_lines(namespace, lines)
+    assert_rows(event_merge.merge_event_lines(namespace, lines), [("e1", "replaced")])
+
+    stored = namespace.read_table("events")
+    corrected = ("e1", 1, 2, None, datetime(2024, 2, 9), None)
+    assert_rows(stored.drop("event_month"), [corrected, *log[1:]])
+    rewritten = {Path(file).parent.name for file in files - set(stored.inputFiles())}
+    assert rewritten == {"event_month=2024-01", "event_month=2024-02"}
+
+
 def test_an_older_update_does_not_set_a_contact_back(awkward):
     changes = awkward.contact_updates.where(~F.col("deleted"))
     current = contacts.apply_updates(awkward.contacts, changes)
@@ -60,7 +85,7 @@ def test_exporting_a_month_again_replaces_only_that_month(awkward, tmp_path):
     kept = [row for row in everything if row.event_month != "2024-03" or row.event_type == "sent"]
     assert len(kept) < len(everything)
     assert_rows(export.export_clean_events(sends, str(tmp_path), ["2024-03"]), kept)
-    assert (tmp_path / "quarantine" / f"event_month={export.UNDATED}").is_dir()
+    assert (tmp_path / "quarantine" / "event_month=undated").is_dir()
 
 
 def test_every_event_is_either_clean_or_quarantined(awkward):

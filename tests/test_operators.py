@@ -84,12 +84,13 @@ def test_lookup_lets_spark_split_a_frequent_key_next_to_aggregates(spark, config
     assert "skew=true" in plan_of(result)
 
 
-def test_only_few_keys_are_broadcast(spark, configure, monkeypatch):
+@pytest.mark.parametrize("count, length, expected", [(5, 4, True), (6, 4, False), (1, 99, False)])
+def test_only_small_tables_are_broadcast(spark, configure, monkeypatch, count, length, expected):
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
-    monkeypatch.setattr(joins, "MOST_BROADCAST_KEYS", 5)
-    for count, expected in ((5, True), (6, False)):
-        joined = spark.range(100).join(joins.broadcast_if_few(spark.range(count)), "id")
-        assert ("BroadcastHashJoin" in plan_of(joined)) == expected
+    monkeypatch.setattr(joins, "MOST_BROADCAST_BYTES", 100)
+    keys = spark.range(count).select(F.lpad("id", length, "0").alias("key"))
+    joined = keys.join(joins.broadcast_if_small(keys), "key")
+    assert ("BroadcastHashJoin" in plan_of(joined)) == expected
 
 
 def test_dense_index_has_no_gaps_and_ignores_partitioning(spark):

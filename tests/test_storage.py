@@ -105,8 +105,8 @@ def test_all_tables_survive_publishing_and_are_described_truly(spark, awkward):
     assert_rows(dictionary, entries)
 
 
-def test_keyed_table_upserts_removes_compacts_and_ignores_repeats(spark, tmp_path):
-    stored = KeyedTable(spark, str(tmp_path), "key int, value string", ["key"], compact_every=3)
+def test_keyed_table_upserts_removes_merges_and_ignores_repeats(spark, tmp_path):
+    stored = KeyedTable(spark, str(tmp_path), "key int, value string", ["key"], merge_every=2)
     upserts = [
         [(1, "a", False), (None, "b", False), (2, "c", None)],
         [(1, None, True), (None, "d", False)],
@@ -115,7 +115,7 @@ def test_keyed_table_upserts_removes_compacts_and_ignores_repeats(spark, tmp_pat
         [(1, "f", False), (9, None, True)],
     ]
     layout = f"key int, value string, {REMOVED} boolean"
-    (tmp_path / "0000000001_changes_unfinished").mkdir()
+    (tmp_path / "0000000001_0_unfinished").mkdir()
     expected = {}
     for version, rows in enumerate(upserts):
         stored.upsert(table(spark, layout, rows), version)
@@ -123,7 +123,7 @@ def test_keyed_table_upserts_removes_compacts_and_ignores_repeats(spark, tmp_pat
         assert_rows(stored.read(before=version), expected.items())
         expected.update((key, value) for key, value, _ in rows)
         expected = {key: value for key, value in expected.items() if value}
-    reopened = replace(stored, compact_every=20)
+    reopened = replace(stored, merge_every=8)
     assert_rows(reopened.read(), expected.items())
     assert_rows(reopened.read(matching=table(spark, "key int", [(None,), (2,)])), [(None, "d")])
     assert len(reopened.superseded_folders()) == 3
