@@ -9,17 +9,19 @@ from pyspark.sql import functions as F
 from sendscope.functions.events import EVENT_TYPES, RECIPIENT, click_target, is_type
 from sendscope.functions.times import month_label
 from sendscope.operators.events import once_each
+from sendscope.operators.running import Groups
 from sendscope.session import run_together
 from sendscope.sources.dataset import Dataset
 from sendscope.sources.workspace import new_folder
 
+_HIT = (*RECIPIENT, "event_type", "event_date", "target", "event_month")
+
 
 def split_events(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The clean events, and the unusable ones with the ``reason``.
 
     Events that differ only in their id are one tracker hit that ``fired`` several times.
     """
-    hit = [*RECIPIENT, "event_type", "event_date", "target", "event_month"]
     reason = (
         F.when(F.col("campaign_id").isNull(), "no_campaign")
         .when(F.col("contact_id").isNull(), "no_contact")
@@ -33,13 +35,30 @@ def split_events(events: DataFrame) -> tuple[DataFrame, DataFrame]:
             "event_month": month_label(),
         }
     ).withColumn("reason", reason)
-    clean = (
-        once_each(checked.where(F.col("reason").isNull()), *hit)
-        .groupBy(*hit)
+    unusable = once_each(checked.dropna(subset=["reason"]), *_HIT, "reason")
+    return _merge_hits(checked.where(F.col("reason").isNull())), _in_even_files(unusable)
+
+
+def _merge_hits(events: DataFrame) -> DataFrame:
+    """One row per hit, arranged so that each task writes to few months.
+
+    Ranges of time serve both aggregations and the write with a single shuffle. If one moment holds
+    a large share of the log, its copies have to be thinned out before they are shuffled.
+    """
+    moments = Groups.of(events, "event_date", *RECIPIENT)
+    arranged = events if moments.heavy else events.repartitionByRange(*moments.keys)
+    hits = (
+        once_each(arranged, *_HIT)
+        .groupBy(*_HIT)
         .agg(F.min("event_id").alias("event_id"), F.count("*").alias("fired"))
-        .select("event_id", *hit, "fired")
+        .select("event_id", *_HIT, "fired")
     )
-    return clean, once_each(checked.dropna(subset=["reason"]), *hit, "reason")
+    return _in_even_files(hits) if moments.heavy else hits
+
+
+def _in_even_files(rows: DataFrame) -> DataFrame:
+    """Bring each month together; adaptive execution merges small months and splits large ones."""
+    return rows.hint("rebalance", "event_month")
 
 
 def export_clean_events(
@@ -52,9 +71,8 @@ def export_clean_events(
 
     def write(rows: DataFrame, name: str) -> None:
         chosen = rows if months is None else rows.where(F.col("event_month").isin(*months))
-        # Rebalancing gives files of even size: small months are merged, large ones split.
-        writer = chosen.hint("rebalance", "event_month").write.partitionBy("event_month")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(f"{folder}/{name}", "overwrite")
+        writer = chosen.write.partitionBy("event_month").option("partitionOverwriteMode", "dynamic")
+        writer.parquet(f"{folder}/{name}", mode="overwrite")
 
     clean, unusable = split_events(events)
     spark = events.sparkSession
@@ -63,8 +81,9 @@ def export_clean_events(
 
 
 def run_export_clean_events(
-    spark: SparkSession, data_dir: str, folder: str | None = None
+    spark: SparkSession, data_dir: str, folder: str | None = None, month: str | None = None
 ) -> DataFrame:
     """Clean the event log and write it out by month, setting unusable events aside."""
     events = Dataset(spark, data_dir).events
-    return export_clean_events(events, folder or new_folder(spark, "export"))
+    months = [month] if month else None
+    return export_clean_events(events, folder or new_folder(spark, "export"), months)

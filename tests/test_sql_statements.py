@@ -17,6 +17,7 @@ JOBS_THAT_SPLIT_GROUPS = [
     "contact_engagement_profile",
     "contact_history",
     "email_outcomes",
+    "export_clean_events",
     "frequency_cap_breaches",
     "human_click_metrics",
     "mail_fatigue_curve",
