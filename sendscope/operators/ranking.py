@@ -1,12 +1,10 @@
-"""Best rows per group, and consecutive numbers for a whole table."""
+"""The best rows of each group."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_BUCKET_BITS = 14
-
 
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int
@@ -25,22 +23,3 @@ def first_per_group(
 ) -> DataFrame:
     """The first row of each group."""
     return top_per_group(rows, keys, order, 1).drop("place")
-
-
-def index_bucket(key: str) -> Column:
-    """One of a fixed number of evenly filled buckets for a unique key."""
-    return F.shiftrightunsigned(F.xxhash64(key), 64 - _BUCKET_BITS)
-
-
-def dense_index(rows: DataFrame, key: str) -> DataFrame:
-    """Add ``index``, which runs from 0 without gaps in order of ``index_bucket`` and ``key``.
-
-    The key must be unique. Buckets are numbered in parallel, and only their sizes are added up in
-    one place. The result does not depend on partitioning.
-    """
-    bucketed = rows.withColumn("_bucket", index_bucket(key))
-    earlier = F.sum("count").over(Window.orderBy("_bucket")) - F.col("count")
-    offsets = bucketed.groupBy("_bucket").count().select("_bucket", earlier.alias("_from"))
-    place = F.row_number().over(Window.partitionBy("_bucket").orderBy(key))
-    numbered = bucketed.withColumn("_place", place).join(F.broadcast(offsets), "_bucket")
-    return numbered.select(*rows.columns, (F.col("_from") + F.col("_place") - 1).alias("index"))

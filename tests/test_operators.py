@@ -12,7 +12,6 @@ from sendscope.functions.draws import Draws
 from sendscope.operators import expand, joins
 from sendscope.operators.components import connected_components
 from sendscope.operators.pairs import CROWD_SETTING, shared_counts
-from sendscope.operators.ranking import dense_index
 from sendscope.operators.running import (
     HEAVY_ROWS_SETTING,
     Groups,
@@ -20,7 +19,7 @@ from sendscope.operators.running import (
     running_max,
     running_sum,
 )
-from sendscope.operators.sampling import with_shuffled_index
+from sendscope.operators.sampling import Population, with_shuffled_index
 from sendscope.operators.vocabulary import Vocabulary
 from sendscope.schemas import CAMPAIGNS
 from tests.building import table
@@ -93,11 +92,11 @@ def test_only_small_tables_are_broadcast(spark, configure, monkeypatch, count, l
     assert ("BroadcastHashJoin" in plan_of(joined)) == expected
 
 
-def test_dense_index_has_no_gaps_and_ignores_partitioning(spark):
+def test_population_index_has_no_gaps_and_ignores_partitioning(spark):
     keys = spark.range(-2_000, 50_000, 13)
-    indexed = rows_of(dense_index(keys.repartition(1), "id"))
+    indexed = rows_of(Population.of(keys.repartition(1), "id").rows)
     assert sorted(index for _, index in indexed) == list(range(4_000))
-    assert_rows(dense_index(keys.repartition(7), "id"), indexed)
+    assert_rows(Population.of(keys.repartition(7), "id").rows, indexed)
 
 
 def test_fan_out(spark):
