@@ -1,28 +1,24 @@
-"""Recommending campaigns from what the same contacts engaged with.
+"""Recommending campaigns from what similar contacts engaged with.
 
-The model links campaigns that follow one another closely in a contact's history, as skip-grams
-link the words of a text. Learning and scoring thus grow in proportion to the engagements, also
-for a contact who engages with everything.
+Contacts are clustered by MinHash, after Das et al., "Google News Personalization" (2007): the more
+two histories overlap, the likelier they share a cluster. No pairs of contacts or of campaigns are
+formed, so the work grows in proportion to the engagements, however they are distributed.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sendscope.functions.events import ENGAGEMENTS, RECIPIENT
 from sendscope.operators.events import events_of
 from sendscope.operators.expand import fan_out
-from sendscope.operators.joins import lookup, union_all
+from sendscope.operators.joins import lookup
 from sendscope.operators.ranking import top_per_group
 from sendscope.operators.running import Groups, running_sum
 from sendscope.sources.dataset import Dataset
 from sendscope.sources.workspace import materialize
 
-CONTEXT = 10
-NEIGHBOURS = 20
-_HISTORY_PER_TASK = 10_000
-
-# Scores are added as whole numbers of this unit, so the order of adding cannot change a ranking.
-_SCORE_UNIT = 1e-9
+# Imagined members who engaged with nothing; they keep tiny clusters from seeming certain.
+_SHRINKAGE = 5
 
 
 def engagements_of(events: DataFrame) -> DataFrame:
@@ -39,64 +35,45 @@ def without_newest(engagements: DataFrame, min_history: int = 3) -> DataFrame:
     return engagements.join(newest, list(RECIPIENT), "left_anti")
 
 
-def campaign_recommendations(engagements: DataFrame, count: int = 5) -> DataFrame:
+def campaign_recommendations(
+    engagements: DataFrame, count: int = 5, clusterings: int = 8
+) -> DataFrame:
     """For each contact, the ``count`` best campaigns that are new to them, or all if fewer.
 
-    A campaign scores its summed similarity to the contact's own. The most popular campaigns fill
-    any places that are left, with a score of 0.
+    A campaign scores the largest share of any of the contact's clusters that engaged with it. One
+    cluster holds everyone, so every campaign has a score. The best new ones must lie within
+    ``count`` places, plus the length of the contact's history, of the top of some cluster's chart.
     """
     engagements = materialize(engagements)
-    lengths = engagements.groupBy("contact_id").agg(F.count("*").alias("length"))
-    fans = engagements.groupBy("campaign_id").agg(F.count("*").alias("fans"))
-    neighbours = _neighbours(lookup(engagements, lengths, "contact_id"), fans)
-    similar = lookup(engagements, neighbours, "campaign_id", "inner").select(
-        "contact_id", F.col("neighbour").alias("campaign_id"), "similarity"
+    minima = [F.min(F.xxhash64(F.lit(number), "campaign_id")) for number in range(clusterings)]
+    everyone = F.lit(None)
+    contacts = engagements.groupBy("contact_id").agg(
+        F.array(*minima, everyone).alias("clusters"), (F.count("*") + count).alias("depth")
     )
-
-    chart = Groups.of(fans).running(
-        fans, ["fans", "campaign_id"], backwards=True, rank=running_sum(F.lit(1))
+    readings = fan_out(contacts, "contact_id", "depth", "ahead").select(
+        "contact_id", F.explode("clusters").alias("cluster"), (F.col("ahead") + 1).alias("rank")
     )
-    wanted = lengths.select("contact_id", (F.col("length") + count).alias("wanted"))
-    ranks = fan_out(wanted, "contact_id", "wanted", "rank").withColumn("rank", F.col("rank") + 1)
-    popular = lookup(ranks, chart, "rank", "inner").select(*RECIPIENT, "rank")
-
     candidates = (
-        union_all(similar, popular, engagements.withColumn("is_own", F.lit(True)))
+        lookup(readings, _charts(engagements, contacts), ["cluster", "rank"], "inner")
         .groupBy(*RECIPIENT)
-        .agg(
-            (F.zeroifnull(F.sum("similarity")) * _SCORE_UNIT).alias("score"),
-            F.min("rank").alias("rank"),
-            F.max("is_own").alias("is_own"),
-        )
-        .where(F.col("is_own").isNull())
+        .agg(F.max("score").alias("score"))
+        .join(engagements, list(RECIPIENT), "left_anti")
     )
-    order = [F.desc("score"), F.asc_nulls_last("rank"), "campaign_id"]
+    order = [F.desc("score"), F.desc("campaign_id")]
     best = top_per_group(candidates, ["contact_id"], order, count)
     return best.select("contact_id", "place", "campaign_id", "score")
 
 
-def _neighbours(histories: DataFrame, fans: DataFrame) -> DataFrame:
-    """Each campaign's nearest neighbours, by the cosine of their shared contexts."""
-    strand = F.pmod(F.xxhash64("campaign_id"), F.ceil(F.col("length") / _HISTORY_PER_TASK))
-    in_order = Window.partitionBy("contact_id", strand).orderBy("campaign_id")
-    context = in_order.rowsBetween(1, CONTEXT)
-    links = (
-        histories.withColumn("context", F.collect_list("campaign_id").over(context))
-        .select(F.col("campaign_id").alias("a"), F.explode("context").alias("b"))
-        .groupBy("a", "b")
-        .count()
-    )
-    for side in ("a", "b"):
-        links = lookup(links, fans.toDF(side, f"fans_{side}"), side)
-    cosine = F.col("count") / F.sqrt("fans_a") / F.sqrt("fans_b")
-    both_ways = F.explode(F.array(F.array("a", "b"), F.array("b", "a")))
-    directed = links.withColumn("ends", both_ways).select(
-        F.col("ends")[0].alias("campaign_id"),
-        F.col("ends")[1].alias("neighbour"),
-        F.ceil(cosine / _SCORE_UNIT).alias("similarity"),
+def _charts(engagements: DataFrame, contacts: DataFrame) -> DataFrame:
+    """Per cluster, all of its campaigns with their ``score`` and ``rank``."""
+    cluster = F.explode("clusters").alias("cluster")
+    sizes = contacts.select(cluster).groupBy("cluster").agg(F.count("*").alias("size"))
+    votes = lookup(engagements, contacts, "contact_id").select(cluster, "campaign_id")
+    tallies = lookup(votes.groupBy("cluster", "campaign_id").count(), sizes, "cluster")
+    scores = materialize(tallies.withColumn("score", F.col("count") / (F.col("size") + _SHRINKAGE)))
+    return Groups.of(scores, "cluster").running(
+        scores, ["score", "campaign_id"], backwards=True, rank=running_sum(F.lit(1))
     )
-    nearest_first = [F.desc("similarity"), "neighbour"]
-    return top_per_group(directed, ["campaign_id"], nearest_first, NEIGHBOURS).drop("place")
 
 
 def run_campaign_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -160,8 +160,9 @@ def recommended_and_expected(data):
     return hits, sum(key in candidates[contact][:5] for contact, key in held_out.items())
 
 
-def test_recommendations_beat_popularity(data):
-    hits, popular_hits = recommended_and_expected(data)
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_recommendations_beat_popularity(sample, scale):
+    hits, popular_hits = recommended_and_expected(sample(scale))
     assert hits >= 1.5 * popular_hits
 
 
