@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sendscope.functions.lists import audience, empty_list, list_length
-from sendscope.operators.joins import lookup
 from sendscope.session import parallelism
 
 BLOCK_SIZE = 512
@@ -69,16 +68,19 @@ def expand_blocks_through(blocks: DataFrame, stop: str) -> DataFrame:
     return expand_blocks(cut).withColumn("is_stop", is_stop).drop(stop)
 
 
-def stop_after_first(blocks: DataFrame, passes: DataFrame, flagged: DataFrame) -> DataFrame:
-    """Walk a campaign's list once per row of ``passes``, through the pass's first flagged entry.
+def stop_after_first(campaigns: DataFrame, days: DataFrame, flagged: DataFrame) -> DataFrame:
+    """Walk a campaign's list on each of its ``days``, through that day's first flagged entry.
 
-    ``flagged`` has the columns of ``passes`` and a ``list_position``. A pass without a flagged
-    entry keeps the whole list.
+    ``days`` has one row per ``campaign_id`` and date; ``flagged`` adds a ``list_position``. A day
+    without a flagged entry keeps the whole list. The days, which the calendar bounds, travel with
+    each block of the list, so no list is shuffled more than once.
     """
-    stops = flagged.groupBy(*passes.columns).agg(F.min("list_position").alias("_stop"))
-    walks = lookup(blocks, passes.join(stops, passes.columns, "left"), "campaign_id", "inner")
-    reached = walks.where(F.col("_stop").isNull() | (F.col("block_start") <= F.col("_stop")))
-    return expand_blocks_through(spread(reached, *passes.columns, "block_start"), "_stop")
+    stops = flagged.groupBy(*days.columns).agg(F.min("list_position").alias("_stop"))
+    walk = F.struct(*days.drop("campaign_id").columns, "_stop")
+    walks = days.join(stops, days.columns, "left").groupBy("campaign_id")
+    walked = campaigns.join(walks.agg(F.collect_list(walk).alias("_walks")), "campaign_id")
+    blocks = list_blocks(walked, "_walks").select("*", F.inline("_walks")).drop("_walks")
+    return expand_blocks_through(blocks, "_stop")
 
 
 def expand_recipients(campaigns: DataFrame, *keep: str) -> DataFrame:

@@ -52,8 +52,8 @@ class IncrementalMetrics:
     def apply_load(self, events: DataFrame, load: int) -> None:
         """Upsert the rows that these events affect. A load that is already in is skipped.
 
-        Everything is computed from the tables as they stood before this load, so a load that was
-        stopped half-way can simply be applied again.
+        Loads are numbered consecutively. Everything is computed from the tables as they stood
+        before this load, so a load that was stopped half-way can simply be applied again.
         """
         if self.has_load(load):
             return

@@ -42,6 +42,7 @@ class KeyedTable:
     merge_every: int = 8
 
     def last_version(self) -> int | None:
+        """The number of the last completed upsert, if there was one."""
         commits = self._commits()
         return commits[-1].version if commits else None
 
@@ -69,7 +70,10 @@ class KeyedTable:
         return rows.where(~F.col(REMOVED)).drop(REMOVED, _VERSION)
 
     def upsert(self, rows: DataFrame, version: int) -> None:
-        """Insert, replace or remove one row per key. Version numbers must rise."""
+        """Insert, replace or remove one row per key. Versions must be consecutive."""
+        last = self.last_version()
+        if last is not None and version > last + 1:
+            raise ValueError(f"{self.folder} needs version {last + 1} before version {version}")
         if self.has(version):
             return
         removed = F.col(REMOVED).eqNullSafe(True) if REMOVED in rows.columns else F.lit(False)
@@ -113,4 +117,5 @@ class KeyedTable:
         return rows.withColumn(_VERSION, F.lit(commit.version))
 
     def _empty(self) -> DataFrame:
+        """No rows, in a form that lets the optimizer drop the joins with them."""
         return self.spark.range(0).select().to(T.StructType.fromDDL(self.schema)).limit(0)

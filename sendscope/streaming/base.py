@@ -62,9 +62,9 @@ class StreamJob(ABC):
         with _defaults(self.spark, {**_STATE_DEFAULTS, **partitions}):
             return writer.start()
 
-    def backfill(self, data: Dataset) -> DataFrame:
+    def backfill(self, data: Dataset, batches: int = 3) -> DataFrame:
         """Stream the dataset's whole source table through the job, and return the result."""
-        self.start(replay(data, self.source, self.folder)).awaitTermination()
+        self.start(replay(data, self.source, self.folder, batches)).awaitTermination()
         return self.result()
 
     def table(self, name: str, schema: str, *keys: str) -> KeyedTable:

@@ -20,7 +20,7 @@ def read_stream(spark: SparkSession, spec: TableSpec, folder: str, batch_files:
     return reader.parquet(folder)
 
 
-def replay(data: Dataset, spec: TableSpec, folder: str, batches: int = 3) -> DataFrame:
+def replay(data: Dataset, spec: TableSpec, folder: str, batches: int) -> DataFrame:
     """A stored table as a stream of ``batches`` batches, or more if the table is large.
 
     A batch is made of whole files, at most a few per task. A table with enough files is streamed

@@ -125,10 +125,10 @@ def test_mailing_lists_survive_being_taken_apart_and_put_together(spark):
 def test_stop_after_first_cuts_across_blocks(spark):
     size = expand.BLOCK_SIZE
     campaigns = table(spark, CAMPAIGNS, [{"campaign_id": 1, "mailing_list": list(range(3 * size))}])
-    passes = table(spark, "campaign_id bigint, day int", [(1, day) for day in range(4)])
+    days = table(spark, "campaign_id bigint, day int", [(1, day) for day in range(4)])
     flags = [(1, 0, 0), (1, 1, size - 1), (1, 2, size), (1, 2, 2 * size)]
     flagged = table(spark, "campaign_id bigint, day int, list_position int", flags)
-    kept = expand.stop_after_first(expand.list_blocks(campaigns), passes, flagged)
+    kept = expand.stop_after_first(campaigns, days, flagged)
     summary = kept.groupBy("day").agg(F.count("*"), F.count_if("is_stop"))
     assert_rows(summary, [(0, 1, 1), (1, size, 1), (2, size + 1, 1), (3, 3 * size, 0)])
 

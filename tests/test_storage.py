@@ -127,6 +127,8 @@ def test_keyed_table_upserts_removes_merges_and_ignores_repeats(spark, tmp_path)
     assert_rows(reopened.read(), expected.items())
     assert_rows(reopened.read(matching=table(spark, "key int", [(None,), (2,)])), [(None, "d")])
     assert len(reopened.superseded_folders()) == 3
+    with pytest.raises(ValueError, match="needs version 5"):
+        reopened.upsert(table(spark, layout, []), 6)
 
 
 def session_without_shared_folder(master):

@@ -41,6 +41,13 @@ def test_resuming_mid_batch_loses_and_doubles_nothing(spark, awkward, tmp_path,
     assert_matches_sql(resumed, sql_statement(job), awkward.folder)
 
 
+def test_many_small_batches_give_the_same_result(spark, awkward):
+    job = UndeliveredSends(spark)
+    sql = sql_statement(all_jobs()["stream_undelivered_sends"])
+    assert_matches_sql(job.backfill(awkward, batches=10), sql, awkward.folder)
+    assert job.waiting.superseded_folders()
+
+
 @pytest.fixture
 def arrive(spark, tmp_path):
     """Drop one recipient's events into a folder, start a job on it afresh and give its result."""
@@ -78,7 +85,7 @@ def test_later_deliveries_withdraw_a_spam_alert(arrive):
 def test_a_table_of_many_files_is_streamed_in_place(spark, awkward, tmp_path):
     data = Dataset(spark, str(tmp_path))
     awkward.events.repartition(6).write.parquet(data.path(EVENT_LOG))
-    stream = replay(data, EVENT_LOG, str(tmp_path / "work"))
+    stream = replay(data, EVENT_LOG, str(tmp_path / "work"), batches=3)
     writer = stream.writeStream.format("noop").trigger(availableNow=True)
     query = writer.start(checkpointLocation=str(tmp_path / "progress"))
     query.awaitTermination()
