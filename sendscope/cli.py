@@ -40,7 +40,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("data_dir", help="folder that holds the tables as <name>.parquet")
         command.add_argument("--output", help="new folder for the result; default: print its start")
         for option in list(inspect.signature(job).parameters.values())[2:]:
-            parse = date.fromisoformat if option.annotation is date else str
+            parse = {date: date.fromisoformat, int: int}.get(option.annotation, str)
             flag = "--" + option.name.replace("_", "-")
             command.add_argument(flag, type=parse, default=option.default)
     return parser

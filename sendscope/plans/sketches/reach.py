@@ -2,14 +2,26 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sendscope.functions.events import DELIVERED, ENGAGEMENTS
 from sendscope.functions.times import event_day, month_start
 from sendscope.operators.events import events_of
 from sendscope.operators.expand import numbers_below
 from sendscope.operators.joins import lookup
+from sendscope.schemas import DATE, STRING, TableSpec, column
+from sendscope.sources.catalog import Namespace
 from sendscope.sources.dataset import Dataset
-from sendscope.sources.workspace import new_folder, store
+
+REACH_SKETCHES = TableSpec(
+    "reach_sketches",
+    "Mergeable summaries of the contacts reached, one per template and month",
+    (
+        column("template", STRING, "Layout the emails were built from"),
+        column("reach_month", DATE, "First day of the month of delivery"),
+        column("sketch", T.BinaryType(), "HyperLogLog sketch of the contact ids"),
+    ),
+)
 
 # 2^14 registers: at most 16 KB a sketch, for a standard error of 0.8%.
 PRECISION = 14
@@ -62,11 +74,14 @@ def approx_active_contacts(events: DataFrame) -> DataFrame:
     )
 
 
-def run_approx_reach_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_approx_reach_rollup(
+    spark: SparkSession, data_dir: str, namespace: str | None = None
+) -> DataFrame:
     """Store reach sketches per template and month, and derive all totals from them."""
     data = Dataset(spark, data_dir)
+    target = Namespace.named_or_new(spark, namespace)
     sketches = reach_sketches(data.events, data.campaigns)
-    return reach_rollup(store(sketches, new_folder(spark, "reach_sketches")))
+    return reach_rollup(target.publish_table(sketches, REACH_SKETCHES))
 
 
 def run_approx_active_contacts(spark: SparkSession, data_dir: str) -> DataFrame:

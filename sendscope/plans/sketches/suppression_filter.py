@@ -8,12 +8,24 @@ import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sendscope.functions.events import OBJECTIONS
 from sendscope.operators.events import events_of
 from sendscope.operators.joins import overall, union_all
+from sendscope.schemas import BIGINT, TableSpec, column
+from sendscope.sources.catalog import Namespace
 from sendscope.sources.dataset import Dataset
-from sendscope.sources.workspace import materialize, new_folder, store
+from sendscope.sources.workspace import materialize
+
+SUPPRESSION_FILTER = TableSpec(
+    "suppression_filter",
+    "Bloom filter of the contacts who must not be mailed",
+    (
+        column("first_word", BIGINT, "Number of the row's first word within the filter"),
+        column("words", T.ArrayType(BIGINT), "Consecutive 64-bit words of the filter"),
+    ),
+)
 
 # Twenty bits of space and seven set bits per id wrongly block about one contact in five hundred.
 SPACE_BITS_PER_ID = 20
@@ -68,8 +80,11 @@ def screen_contacts(contacts: DataFrame, bloom_filter: DataFrame) -> DataFrame:
     return probes.join(words, "number", "left").select("contact_id", blocked.alias("blocked"))
 
 
-def run_approx_suppression_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_approx_suppression_screen(
+    spark: SparkSession, data_dir: str, namespace: str | None = None
+) -> DataFrame:
     """Store the do-not-mail filter, and screen all contacts with the stored filter alone."""
     data = Dataset(spark, data_dir)
+    target = Namespace.named_or_new(spark, namespace)
     built = build_filter(suppressed_ids(data.contacts, data.events))
-    return screen_contacts(data.contacts, store(built, new_folder(spark, "suppression_filter")))
+    return screen_contacts(data.contacts, target.publish_table(built, SUPPRESSION_FILTER))

@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -22,6 +23,9 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A query copies the session's settings as it starts, so queries must start one at a time.
+_STARTING = Lock()
+
 
 class StreamJob(ABC):
     """A stream whose progress, state and tables all live in one folder.
@@ -59,7 +63,7 @@ class StreamJob(ABC):
             .foreachBatch(self._hand_over)
         )
         partitions = {"spark.sql.shuffle.partitions": str(parallelism(self.spark))}
-        with _defaults(self.spark, {**_STATE_DEFAULTS, **partitions}):
+        with _STARTING, _defaults(self.spark, {**_STATE_DEFAULTS, **partitions}):
             return writer.start()
 
     def backfill(self, data: Dataset, batches: int = 3) -> DataFrame:

@@ -1,9 +1,12 @@
 import os
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from sendscope.jobs import Job, all_jobs
 from sendscope.operators.pairs import CROWD_SETTING
 from sendscope.operators.running import HEAVY_ROWS_SETTING
 from sendscope.operators.vocabulary import Vocabulary
@@ -76,3 +79,22 @@ def empty(spark, tmp_path_factory) -> Dataset:
 @pytest.fixture(scope="session")
 def vocabulary(sample) -> Vocabulary:
     return Vocabulary(sample("sf0.001").vocabulary)
+
+
+@pytest.fixture(scope="class")
+def results(request, data) -> Iterator[dict[str, Future]]:
+    """The plan and rows of each job that the class tests by ``name``, run on its ``data``.
+
+    Small jobs mostly wait for planning, so several run at once.
+    """
+
+    def run(job: Job) -> tuple[DataFrame, pa.Table]:
+        result = job(data.spark, data.folder)
+        return result, result.toArrow()
+
+    jobs = all_jobs()
+    tests = [item for item in request.session.items if item.cls is request.cls]
+    names = [test.callspec.params["name"] for test in tests]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, jobs[name]) for name in names}
+    pool.shutdown(cancel_futures=True)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sendscope.plans.sketches import clicks, reach, similar_audiences, suppression_filter
+from sendscope.sources.catalog import Namespace
 from sendscope.sources.workspace import store
 from tests.comparing import assert_rows, duckdb_over
 
@@ -101,7 +102,7 @@ def test_similar_audiences(data):
     assert_rows(similar_audiences.run_approx_similar_audiences(data.spark, data.folder), similar)
 
 
-def test_screen_blocks_every_suppressed_contact(data):
+def test_screen_blocks_every_suppressed_contact(data, tmp_path):
     truth = exactly(
         data,
         """
@@ -110,12 +111,15 @@ def test_screen_blocks_every_suppressed_contact(data):
         ) FROM contacts
         """,
     )
-    screened = suppression_filter.run_approx_suppression_screen(data.spark, data.folder)
+    target = Namespace(data.spark, tmp_path.name, str(tmp_path)).name
+    screened = suppression_filter.run_approx_suppression_screen(data.spark, data.folder, target)
     blocked = dict(screened.collect())
     assert len(blocked) == len(truth)
     assert all(blocked[key] for key, suppressed in truth if suppressed)
     others = [blocked[key] for key, suppressed in truth if not suppressed]
     assert sum(others) <= 0.01 * len(others) + 5
+    stored_bytes = sum(file.stat().st_size for file in tmp_path.glob("*/*"))
+    assert 0 < stored_bytes <= 4 * (len(truth) - len(others)) + 4096
 
 
 def test_a_large_filter_is_small_and_rarely_wrong(spark, tmp_path):

@@ -1,10 +1,13 @@
 """Every job that has a SQL statement must return exactly what the statement does."""
 
 import re
+from dataclasses import replace
 
 import pytest
 
 from sendscope.jobs import all_jobs, sql_statement
+from sendscope.operators.pairs import CROWD_SETTING
+from sendscope.operators.running import HEAVY_ROWS_SETTING
 from tests.comparing import assert_matches_sql, plan_of
 
 JOBS = {name: job for name, job in all_jobs().items() if sql_statement(job)}
@@ -29,26 +32,48 @@ JOBS_THAT_SPLIT_GROUPS = [
 ]
 
 
-def check(name, data):
-    plan = JOBS[name](data.spark, data.folder)
+def check(name, results, data):
+    plan, rows = results[name].result()
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(plan))
-    result = plan.toArrow()
-    assert_matches_sql(result, sql_statement(JOBS[name]), data.folder)
-    return result
+    assert_matches_sql(rows, sql_statement(JOBS[name]), data.folder)
+    return rows
+
+
+def with_settings(data, settings):
+    session = data.spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    return replace(data, spark=session)
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_on_awkward_rows(name, awkward):
-    assert check(name, awkward).num_rows > 0
+class TestAwkwardRows:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def data(awkward):
+        return awkward
+
+    def test_matches(self, name, results, data):
+        assert check(name, results, data).num_rows > 0
 
 
 @pytest.mark.parametrize("name", BATCH_JOBS)
-def test_on_sample_data_with_shuffle_joins(name, sample, configure):
-    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
-    check(name, sample("sf0.001"))
+class TestSampleDataWithShuffleJoins:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def data(sample):
+        return with_settings(sample("sf0.001"), {"spark.sql.autoBroadcastJoinThreshold": -1})
+
+    def test_matches(self, name, results, data):
+        check(name, results, data)
 
 
-@pytest.mark.usefixtures("everything_is_heavy")
 @pytest.mark.parametrize("name", JOBS_THAT_SPLIT_GROUPS)
-def test_with_groups_split_across_tasks(name, awkward):
-    check(name, awkward)
+class TestGroupsSplitAcrossTasks:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def data(awkward):
+        return with_settings(awkward, {HEAVY_ROWS_SETTING: 12, CROWD_SETTING: 3})
+
+    def test_matches(self, name, results, data):
+        check(name, results, data)
