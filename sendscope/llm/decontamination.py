@@ -71,13 +71,13 @@ def _hit_documents(
     extended = steps.select(
         *DOCUMENT_KEY,
         "n_words",
-        F.struct((F.col("first") + F.col("step")).alias("start"), "length").alias("span"),
+        (F.col("first") + F.col("step")).alias("start"),
         F.array_join(F.slice("passage", F.col("step") + 1, F.col("length")), " ").alias("phrase"),
     )
-    phrases = broadcast_if_small(windows.select("phrase", "item_id"))
+    phrases = broadcast_if_small(windows.select("phrase", "length", "item_id"))
     found = lookup(extended, phrases, "phrase", "inner").groupBy(*DOCUMENT_KEY, "n_words")
     covered = F.transform(
-        F.collect_set("span"),
+        F.collect_set(F.struct("start", "length")),
         lambda span: F.sequence(span["start"], span["start"] + span["length"] - 1),
     )
     hits = found.agg(
