@@ -27,6 +27,5 @@ def all_jobs() -> dict[str, Job]:
 
 def sql_statement(job: Job) -> str | None:
     """The job's result stated in DuckDB's SQL, if such a file lies beside its module."""
-    package = job.__module__.rpartition(".")[0]
-    file = resources.files(package) / f"{job.__name__.removeprefix(_PREFIX)}.sql"
+    file = resources.files(job.__module__) / f"{job.__name__.removeprefix(_PREFIX)}.sql"
     return file.read_text(encoding="utf-8") if file.is_file() else None
