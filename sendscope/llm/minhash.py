@@ -5,9 +5,11 @@ hashing for fast similarity search" (2012).
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from functools import cached_property
+from itertools import accumulate, batched, chain, groupby, pairwise, starmap
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -45,13 +47,11 @@ class MinHash:
     def hashes(self) -> int:
         return self.bands * self.band_hashes
 
-    def shingles(self, text: bytes) -> set[tuple[bytes, ...]]:
-        """Runs of words with A-Z in lower case. A text of fewer words is a single shingle."""
-        words = text.lower().split()
-        return set(zip(*(words[step:] for step in range(min(self.shingle_words, len(words))))))
-
     def shingle_hashes(self, text: bytes) -> np.ndarray:
-        """The same set as ascending 64-bit hashes."""
+        """The distinct runs of words, with A-Z in lower case, as ascending 64-bit hashes.
+
+        A text of fewer words is a single shingle.
+        """
         words = np.fromiter(map(xxhash.xxh3_64_intdigest, text.lower().split()), np.uint64)
         hashes = words
         for step in range(1, min(self.shingle_words, len(words))):
@@ -110,31 +110,59 @@ class MinHash:
             binomial = np.convolve(binomial, [1 - t, t])
         return sum(posterior < bound for posterior in accumulate(binomial.tolist()))
 
-    def prune(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The pairs ``a``, ``b`` that stay plausible as ever more of their hashes are compared."""
-        starts = range(0, self.hashes, self.batch_hashes)
-        needed = [self.fewest_matches(min(at + self.batch_hashes, self.hashes)) for at in starts]
-        for batch in batches:
-            left, right = (
-                np.frombuffer(b"".join(batch[name].to_pylist()), np.uint8).reshape(-1, self.hashes)
-                for name in ("signature_a", "signature_b")
-            )
-            alive, matches = np.arange(len(batch)), np.zeros(len(batch), np.int64)
-            for at, fewest in zip(starts, needed):
-                hashes = slice(at, at + self.batch_hashes)
-                matches += (left[alive, hashes] == right[alive, hashes]).sum(axis=1)
-                alive, matches = alive[matches >= fewest], matches[matches >= fewest]
-            yield batch.select(["a", "b"]).take(alive)
-
-    def confirm(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The pairs ``a``, ``b`` that are alike by the words of their whole texts."""
-        last_text, left = None, set()
-        for batch in batches:
-            alike = []
-            for text_a, text_b in zip(batch["text_a"], batch["text_b"]):
-                if (text := text_a.as_py()) != last_text:
-                    last_text, left = text, self.shingles(text)
-                right = self.shingles(text_b.as_py())
-                shared = len(left & right)
-                alike.append(100 * shared >= self.percent * (len(left) + len(right) - shared))
-            yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
+    @cached_property
+    def _checkpoints(self) -> list[tuple[slice, int]]:
+        """Each batch of hashes, with the matches that a pair needs by its end."""
+        ends = [*range(0, self.hashes, self.batch_hashes), self.hashes]
+        return [(slice(start, end), self.fewest_matches(end)) for start, end in pairwise(ends)]
+
+    def survivors(self, signature: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """The rows of ``others`` that stay plausible from batch to batch, the likeliest first."""
+        alive, matches = np.arange(len(others)), np.zeros(len(others), np.int64)
+        for hashes, fewest in self._checkpoints:
+            if not len(alive):
+                break
+            matches += (others[alive, hashes] == signature[hashes]).sum(axis=1)
+            alive, matches = alive[matches >= fewest], matches[matches >= fewest]
+        return alive[np.argsort(-matches)]
+
+    def are_alike(self, left: np.ndarray, right: np.ndarray) -> bool:
+        """The exact test, on two whole sets of ascending shingle hashes."""
+        merged = np.sort(np.concatenate([left, right]), kind="stable")
+        shared = np.count_nonzero(merged[1:] == merged[:-1])
+        return 100 * shared >= self.percent * (len(merged) - shared)
+
+    def link_tiles(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Enough links ``a``, ``b`` between roots to connect what is alike within each tile.
+
+        Rows arrive sorted by ``leader`` and ``part``, which name the tile. Each has a node's known
+        ``root``, its sketch and its ``shingles``.
+        """
+        rows = chain.from_iterable(map(_tile_rows, batches))
+        tiles = (zip(*(row[1:] for row in own)) for _, own in groupby(rows, itemgetter(0)))
+        for links in batched(chain.from_iterable(starmap(self._link_tile, tiles)), 10_000):
+            yield pa.record_batch(list(np.array(links).T), ["a", "b"])
+
+    def _link_tile(
+        self, roots: Sequence, bands: Sequence, signatures: Sequence, sets: Sequence
+    ) -> Iterator[tuple[int, int]]:
+        """Compare each node with the earlier ones that share a band and are not yet in its class."""
+        classes, bands, signatures = np.array(roots), np.stack(bands), np.stack(signatures)
+        for own in range(1, len(classes)):
+            apart = np.flatnonzero(classes[:own] != classes[own])
+            banded = apart[(bands[apart] == bands[own]).any(axis=1)]
+            for other in banded[self.survivors(signatures[own], signatures[banded])]:
+                if classes[other] != classes[own] and self.are_alike(sets[own], sets[other]):
+                    low, high = sorted((classes[own], classes[other]))
+                    classes[classes == high] = low
+        return ((root, low) for root, low in set(zip(roots, classes.tolist())) if root != low)
+
+
+def _tile_rows(batch: pa.RecordBatch) -> Iterator[tuple]:
+    return zip(
+        zip(batch["leader"].to_pylist(), batch["part"].to_pylist()),
+        batch["root"].to_pylist(),
+        (bands.values.to_numpy() for bands in batch["bands"]),
+        (np.frombuffer(signature, np.uint8) for signature in batch["signature"].to_pylist()),
+        (shingles.values.to_numpy().view(np.uint64) for shingles in batch["shingles"]),
+    )

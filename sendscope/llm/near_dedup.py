@@ -1,18 +1,20 @@
 """Classes of near-duplicate documents: banded MinHash, Bayesian pruning and exact confirmation.
 
-Documents with equal shingle sets are merged into one *node* first. Only the classes are wanted, so
-nodes that are already connected are never compared, and a bucket is not expanded into its pairs:
-
-1. Every member of a band bucket is compared with the bucket's leader. That settles most buckets.
-2. A crowded bucket that still holds several classes is replaced by exact prefix filtering (Xiao et
-   al., "Efficient similarity joins for near duplicate detection", 2008). This parts documents that
-   share only a common passage, and loses no link.
-3. In each bucket left, the members outside its largest class are compared with a growing share of
-   the others, until one class remains or the share is the whole bucket.
+Documents with equal shingle sets are merged into one *node* first. The band buckets that have the
+same smallest node, their *leader*, form a *neighbourhood*, and a task links the nodes of one. Only
+the classes are wanted, so nodes that are already connected are never compared.
+
+A large neighbourhood is cut into *tiles* of bounded size, each with a copy of the leader. That
+joins most of a large group of near copies, but can part two nodes that are alike. So these nodes
+are bucketed again by exact prefix filtering (Xiao et al., "Efficient similarity joins for near
+duplicate detection", 2008), which parts those that share only a common passage and loses no link.
+The nodes outside a bucket's largest class then visit ever more of its tiles, until one class is
+left or they have visited all.
 """
 
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,33 +30,36 @@ from sendscope.llm.minhash import SKETCH_COLUMNS, MinHash
 from sendscope.operators.components import connected_components, with_root
 from sendscope.operators.expand import numbers_below
 from sendscope.operators.joins import broadcast_if_small, lookup
-from sendscope.sources.workspace import materialize
 
-_TILE_SIZE = 256
+# A node takes up one more place in a tile for every so many shingles.
+_SHINGLES_PER_PLACE = 8192
+# From pass to pass, a node visits this many times more tiles.
+_VISIT_GROWTH = 16
+_LINKS_PER_TASK = 500_000
 
 
 def near_duplicate_classes(
-    documents: DataFrame, minhash: MinHash = MinHash(), crowd: int = 32
+    documents: DataFrame, minhash: MinHash = MinHash(), tile_size: int = 256
 ) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to.
 
     A document without words is linked with nothing. Rows that share an id are judged by their own
     texts. A row without an id joins its class like any other, and a class of only such rows has a
-    null ``component_id``. ``crowd`` is the bucket size above which prefix filtering takes over.
+    null ``component_id``. A task links about ``tile_size`` nodes at a time.
     """
-    return _with_first_of_class(documents, minhash, crowd).select(
+    return _with_first_of_class(documents, minhash, tile_size).select(
         "doc_id", F.col("size").alias("n_shingles"), F.col("first.doc_id").alias("component_id")
     )
 
 
 def drop_near_duplicates(
-    documents: DataFrame, minhash: MinHash = MinHash(), crowd: int = 32
+    documents: DataFrame, minhash: MinHash = MinHash(), tile_size: int = 256
 ) -> DataFrame:
     """One row of each class, that with the smallest id, with all its columns.
 
     Between equal ids a hash of the text decides, and of repeated rows one stays.
     """
-    classes = _with_first_of_class(documents, minhash, crowd)
+    classes = _with_first_of_class(documents, minhash, tile_size)
     by_key = classes.groupBy(*DOCUMENT_KEY, F.col("first").eqNullSafe(_rank()).alias("stays"))
     verdicts = by_key.count().where(~F.col("stays") | (F.col("count") > 1))
     verdicts = stored(verdicts, "near_duplicates")
@@ -70,10 +75,8 @@ def _rank() -> Column:
     return F.struct(F.col("doc_id").isNull().alias("unnamed"), *DOCUMENT_KEY)
 
 
-def _with_first_of_class(documents: DataFrame, minhash: MinHash, crowd: int) -> DataFrame:
+def _with_first_of_class(documents: DataFrame, minhash: MinHash, tile_size: int) -> DataFrame:
     """Each document's key and ``size``, and the rank of the ``first`` document of its class."""
-    if crowd < 2:
-        raise ValueError("crowd must be at least 2")
     texts = documents.select(F.col("doc_id").cast("long"), text_key(), text_bytes().alias("text"))
     sketches = texts.mapInArrow(minhash.sketch, f"doc_id long, text_key long, {SKETCH_COLUMNS}")
     sketches = stored(sketches, "sketches")
@@ -83,133 +86,147 @@ def _with_first_of_class(documents: DataFrame, minhash: MinHash, crowd: int) ->
         *(F.first(name).alias(name) for name in ("size", "bands", "signature")),
     )
     nodes = stored(nodes.withColumn("node", F.monotonically_increasing_id()), "shingle_sets")
-    members = stored(_shared_buckets(nodes), "band_buckets")
-    linker = _Linker(minhash, stored(_candidates(nodes, members, texts), "candidates"), crowd)
-
-    rooted = with_root(nodes.select("digest", "node", "first"), linker.link(members), "node", "root")
-    firsts = rooted.groupBy("root").agg(F.min("first").alias("first"))
-    classes = lookup(rooted.drop("first"), firsts, "root").select("digest", "first")
-    classed = lookup(sketches.select(*DOCUMENT_KEY, "size", "digest"), classes, "digest")
-    return classed.select(*DOCUMENT_KEY, "size", F.coalesce("first", _rank()).alias("first"))
-
-
-def _shared_buckets(nodes: DataFrame) -> DataFrame:
-    """The members of the band buckets that have several, with each bucket's ``leader``."""
+    components = _link(nodes, texts, minhash, tile_size)
+
+    linked = components.select("root", F.explode(F.array("node", "root")).alias("node"))
+    ranked = nodes.select("node", "first").join(broadcast_if_small(linked), "node")
+    firsts = stored(ranked.groupBy("root").agg(F.min("first").alias("of_class")), "class_firsts")
+    rooted = with_root(nodes, broadcast_if_small(components), "node", "root")
+    classes = lookup(rooted, broadcast_if_small(firsts), "root").select("digest", "first", "of_class")
+    first = F.coalesce("of_class", "first", _rank()).alias("first")
+    return lookup(sketches, classes, "digest").select(*DOCUMENT_KEY, "size", first)
+
+
+def _link(nodes: DataFrame, texts: DataFrame, minhash: MinHash, tile_size: int) -> DataFrame:
+    """Each linked ``node`` with the ``root`` of its class."""
+    neighbours = stored(_band_neighbours(nodes), "neighbours")
+    sets = stored(_with_shingles(nodes, neighbours, texts, minhash), "candidates")
+    prefixes = components = None
+    visits = 1
+    while True:
+        places = F.sum(1 + F.floor(F.col("size") / _SHINGLES_PER_PLACE))
+        sizes = neighbours.groupBy("leader").agg(F.ceil(places / tile_size).alias("parts"))
+        large = stored(sizes.where(F.col("parts") > 1), "large_neighbourhoods")
+        neighbours = lookup(neighbours, broadcast_if_small(large), "leader").fillna(1, "parts")
+        links = _tiles(neighbours, sets, visits).mapInArrow(minhash.link_tiles, "a long, b long")
+        components = _components(links if components is None else links.union(components))
+        if large.where(F.col("parts") > visits).isEmpty():
+            return components
+
+        unfinished = neighbours.where(F.col("parts") > visits)
+        if prefixes is None:
+            prefixes = stored(_prefixes(_among(sets, unfinished), minhash.percent), "prefixes")
+        entries = _among(prefixes, unfinished)
+        entries = with_root(entries, broadcast_if_small(components), "node", "root")
+        neighbours = stored(_prefix_neighbours(entries, minhash.percent), "neighbours")
+        visits *= _VISIT_GROWTH
+
+
+def _among(rows: DataFrame, chosen: DataFrame) -> DataFrame:
+    return rows.join(broadcast_if_small(chosen.select("node")), "node", "left_semi")
+
+
+def _band_neighbours(nodes: DataFrame) -> DataFrame:
+    """Each ``leader`` with the nodes of its band buckets, of which none is a ``guest`` yet."""
     members = nodes.select("node", "size", F.explode("bands").alias("bucket"))
     ends = members.groupBy("bucket").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
-    shared = materialize(ends.where(F.col("leader") != F.col("last")).drop("last"))
-    return lookup(members, broadcast_if_small(shared), "bucket", "inner")
+    shared = stored(ends.where(F.col("leader") != F.col("last")).drop("last"), "band_buckets")
+    placed = lookup(members, broadcast_if_small(shared), "bucket", "inner").drop("bucket")
+    return placed.distinct().withColumns({"root": F.col("node"), "guest": F.lit(False)})
 
 
-def _candidates(nodes: DataFrame, members: DataFrame, texts: DataFrame) -> DataFrame:
-    """The ``size``, ``signature`` and one ``text`` of every node that shares a bucket."""
-    wanted = nodes.join(members.select("node").distinct(), "node", "left_semi")
-    wanted = materialize(wanted.select("node", "size", "signature", "first.*"))
-    keys = broadcast_if_small(wanted.select("node", *DOCUMENT_KEY))
-    found = lookup(texts, keys, DOCUMENT_KEY, "inner").select("node", "text")
-    return found.dropDuplicates(["node"]).join(wanted.select("node", "size", "signature"), "node")
+def _with_shingles(
+    nodes: DataFrame, neighbours: DataFrame, texts: DataFrame, minhash: MinHash
+) -> DataFrame:
+    """The nodes that have neighbours, with their sketches and all their ``shingles``."""
+    wanted = stored(_among(nodes, neighbours), "wanted")
+    keys = broadcast_if_small(wanted.select("node", "first.doc_id", "first.text_key"))
+    found = lookup(texts, keys, DOCUMENT_KEY, "inner").select("node", "text").dropDuplicates(["node"])
+    sketched = wanted.select("node", "size", "bands", "signature")
+    layout = f"{sketched.schema.toDDL()}, shingles array<long>"
+    return sketched.join(found, "node").mapInArrow(minhash.list_shingles, layout)
+
+
+def _tiles(neighbours: DataFrame, sets: DataFrame, visits: int) -> DataFrame:
+    """Send a node to one ``part`` of its neighbourhood, a guest to ``visits``, a leader to all."""
+    parts = F.col("parts")
+    count = (
+        F.when(F.col("node") == F.col("leader"), parts)
+        .when(F.col("guest"), F.least(parts, F.lit(visits)))
+        .otherwise(1)
+    )
+    part = F.pmod(F.hash("leader", "node", F.lit(visits)) + F.col("step"), parts)
+    sent = sets.join(broadcast_if_small(neighbours.drop("size")), "node")
+    tiles = sent.withColumn("step", F.explode(numbers_below(count))).select(
+        "leader", part.alias("part"), "root", "bands", "signature", "shingles"
+    )
+    return tiles.repartition("leader", "part").sortWithinPartitions("leader", "part")
 
 
-@dataclass(frozen=True)
-class _Linker:
-    """Finds the components among ``candidates``.
+def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
+    """Each node's rarest shingles as ``bucket``; two nodes that are alike meet in one of them.
 
-    An *entry* places a ``node`` of some ``size`` in a ``bucket``. Its ``reach`` is the most
-    shingles that it can have in common with a node for whose sake it is in that bucket.
+    ``reach`` is the most that a node can share with one that it first meets in that bucket.
     """
+    shingles = sets.select("node", "size", F.explode("shingles").alias("bucket"))
+    shared = stored(shingles.groupBy("bucket").count().where(F.col("count") > 1), "shared_shingles")
+    reach = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "bucket"))
+    counted = lookup(shingles, broadcast_if_small(shared), "bucket", "inner")
+    entries = counted.select(*shingles.columns, reach.cast("long").alias("reach"))
+    return entries.where(100 * F.col("reach") >= percent * F.col("size"))
 
-    minhash: MinHash
-    candidates: DataFrame
-    crowd: int
-
-    def link(self, members: DataFrame) -> DataFrame:
-        followers = members.where(F.col("node") != F.col("leader"))
-        stars = followers.select(F.col("leader").alias("a"), F.col("node").alias("b"))
-        components = connected_components(self._verify(stars))
-
-        entries = followers.select("bucket", "node", "size", F.col("size").alias("reach"))
-        entries = self._unsettled(entries, components)
-        crowded = F.col("members") > self.crowd
-        if not entries.where(crowded).isEmpty():
-            prefixes = self._prefix_entries(entries.where(crowded))
-            small = entries.where(~crowded).select(*prefixes.columns)
-            entries = self._unsettled(small.union(prefixes), components)
-
-        share = self.crowd
-        while not entries.isEmpty():
-            links = materialize(self._verify(self._pairs_across_classes(entries, share)))
-            if not links.isEmpty():
-                components = connected_components(components.toDF("a", "b").union(links))
-            entries = entries.where(F.col("members") > share)
-            if not entries.isEmpty():
-                entries = self._unsettled(entries, components)
-            share *= self.crowd
-        return components
-
-    def _verify(self, pairs: DataFrame) -> DataFrame:
-        """Prune pairs by their signatures, and fetch texts only for those that survive."""
-        pairs = pairs.distinct()
-        for column, test in (("signature", self.minhash.prune), ("text", self.minhash.confirm)):
-            for side in ("b", "a"):
-                values = self.candidates.select("node", column).toDF(side, f"{column}_{side}")
-                pairs = lookup(pairs, values, side, "inner")
-            pairs = pairs.mapInArrow(test, "a long, b long")
-        return pairs
-
-    def _may_link(self, reach: Column, size: Column, other_size: Column) -> Column:
-        percent = self.minhash.percent
-        return (100 + percent) * reach >= percent * (size + other_size)
-
-    def _unsettled(self, entries: DataFrame, components: DataFrame) -> DataFrame:
-        """The entries that may yet link two classes, with their ``root`` and their bucket's facts."""
-        entries = entries.select("bucket", "node", "size", "reach")
-        entries = materialize(with_root(entries, components, "node", "root"))
-        classes = entries.groupBy("bucket", "root").agg(
-            F.count("*").alias("members"), F.min(F.struct("size", "node")).alias("smallest")
-        )
-        buckets = classes.groupBy("bucket").agg(
-            F.sum("members").alias("members"),
-            F.max(F.struct("members", "root")).alias("largest_class"),
-            F.min("smallest").alias("smallest"),
-        )
-        mixed = buckets.where(F.col("largest_class.members") < F.col("members"))
-        in_reach = self._may_link(F.col("reach"), F.col("size"), F.col("smallest.size"))
-        return materialize(lookup(entries, mixed, "bucket", "inner").where(in_reach))
-
-    def _prefix_entries(self, crowded: DataFrame) -> DataFrame:
-        """Entries for these nodes' rarest shingles; two that are alike meet in one of them."""
-        texts = self.candidates.join(crowded.select("node").distinct(), "node", "left_semi")
-        sets = texts.select("node", "size", "text").mapInArrow(
-            self.minhash.list_shingles, "node long, size long, shingles array<long>"
-        )
-        shingles = materialize(sets).select("node", "size", F.explode("shingles").alias("bucket"))
-        shared = shingles.groupBy("bucket").count().where(F.col("count") > 1)
-        commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "bucket")
-        entries = lookup(shingles, shared, "bucket", "inner").select(
-            "bucket", "node", "size", F.row_number().over(commonest_first).cast("long").alias("reach")
-        )
-        return entries.where(100 * F.col("reach") >= self.minhash.percent * F.col("size"))
-
-    def _pairs_across_classes(self, entries: DataFrame, share: int) -> DataFrame:
-        """Pair those outside a bucket's largest class with about ``share`` of its members.
-
-        The smallest member is always among these, as it is the likeliest to be within reach. They
-        are dealt into tiles of bounded size, so that no task pairs up a whole bucket.
-        """
-        tiles = F.ceil(F.least("members", F.lit(share)) / _TILE_SIZE)
-        lot = F.pmod(F.xxhash64("node"), F.col("members"))
-        drawn = entries.where((lot < share) | (F.col("node") == F.col("smallest.node")))
-        outside = entries.where(F.col("root") != F.col("largest_class.root"))
-        entry = F.struct("node", "root", "size", "reach")
-        hosts = drawn.select("bucket", (lot % tiles).alias("tile"), entry.alias("x"))
-        guests = outside.select(
-            "bucket", F.explode(numbers_below(tiles)).alias("tile"), entry.alias("y")
-        )
-        x, y = F.col("x"), F.col("y")
-        in_reach = self._may_link(F.least(x["reach"], y["reach"]), x["size"], y["size"])
-        met = hosts.join(guests, ["bucket", "tile"]).where((x["root"] != y["root"]) & in_reach)
-        ends = x["node"], y["node"]
-        return met.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
+
+def _prefix_neighbours(entries: DataFrame, percent: int) -> DataFrame:
+    """The neighbours in buckets of several classes; those outside the largest class are guests.
+
+    The smallest set leads. A node that cannot even reach that one can reach no other.
+    """
+    classes = entries.groupBy("bucket", "root").agg(
+        F.count("*").alias("members"), F.min(F.struct("size", "node")).alias("smallest")
+    )
+    buckets = classes.groupBy("bucket").agg(
+        F.count("*").alias("classes"),
+        F.max(F.struct("members", "root"))["root"].alias("largest_class"),
+        F.min("smallest")["size"].alias("least_size"),
+        F.min("smallest")["node"].alias("leader"),
+    )
+    mixed = stored(buckets.where(F.col("classes") > 1), "mixed_buckets")
+    in_reach = (100 + percent) * F.col("reach") >= percent * (F.col("size") + F.col("least_size"))
+    placed = lookup(entries, broadcast_if_small(mixed), "bucket", "inner").where(in_reach)
+    guest = F.bool_or(F.col("root") != F.col("largest_class"))
+    return placed.groupBy("leader", "node", "size", "root").agg(guest.alias("guest"))
+
+
+def _components(links: DataFrame) -> DataFrame:
+    """Connected components, after each task has contracted its own share of the links to stars."""
+    links = stored(links, "links")
+    shares = links.coalesce(links.count() // _LINKS_PER_TASK + 1)
+    return stored(connected_components(shares.mapInArrow(_contract, links.schema)), "components")
+
+
+def _contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parents: dict[int, int] = {}
+
+    def root_of(node: int) -> int:
+        while (parent := parents.get(node, node)) != node:
+            parents[node] = parents.get(parent, parent)
+            node = parent
+        return node
+
+    def stars() -> pa.RecordBatch:
+        nodes = list(parents)
+        return pa.record_batch({"a": nodes, "b": [root_of(node) for node in nodes]})
+
+    for batch in batches:
+        for ends in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
+            low, high = sorted(map(root_of, ends))
+            if low != high:
+                parents[high] = low
+        if len(parents) >= _LINKS_PER_TASK:
+            yield stars()
+            parents.clear()
+    if parents:
+        yield stars()
 
 
 def run_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
