@@ -1,3 +1,10 @@
 """Email-campaign analytics on Spark: demo data, publishing, reports, streams and models."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Tasks carry the code that they run, so executors need only the third-party libraries.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

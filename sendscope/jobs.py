@@ -4,6 +4,7 @@ import importlib
 import pkgutil
 from collections.abc import Callable
 from importlib import resources
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -16,8 +17,13 @@ _PREFIX = "run_"
 
 def all_jobs() -> dict[str, Job]:
     """Every batch and streaming job, by name."""
+    return jobs_in(plans, streaming)
+
+
+def jobs_in(*packages: ModuleType) -> dict[str, Job]:
+    """The jobs in these packages, by name."""
     jobs = {}
-    for package in (plans, streaming):
+    for package in packages:
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
             for name, value in vars(importlib.import_module(found.name)).items():
                 if name.startswith(_PREFIX) and value.__module__ == found.name:

@@ -25,9 +25,16 @@ def build_session(
 
 
 def parallelism(spark: SparkSession) -> int:
-    """Tasks to use where a step must name a number: the shuffle setting if set, else the cores."""
-    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return int(configured or spark.sparkContext.defaultParallelism)
+    """Tasks to use where a step must name a number: the shuffle setting if set, else the cores.
+
+    A cluster may still be growing, so there it is at least Spark's own default for shuffles.
+    """
+    if configured := spark.conf.get("spark.sql.shuffle.partitions", None):
+        return int(configured)
+    cores = spark.sparkContext.defaultParallelism
+    if spark.sparkContext.master.split("[")[0] == "local":
+        return cores
+    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def run_together[T](spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
