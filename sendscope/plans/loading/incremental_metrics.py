@@ -1,7 +1,5 @@
 """A stored table of daily metrics that follows the event log load by load."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,63 +12,73 @@ from sendscope.plans.performance.daily_metrics import (
     daily_event_totals,
     first_click_days,
 )
-from sendscope.session import run_together
-from sendscope.sources.keyed_table import KeyedTable
-from sendscope.sources.workspace import materialize
+from sendscope.sources.partitioned import PartitionedTable, Partitioning
+from sendscope.sources.workspace import completed_folders, materialize, store, unique_name
 
 
 class IncrementalMetrics:
     """Daily campaign metrics in ``folder``, updated without reading earlier events again.
 
     Beside the metrics it keeps the day of each recipient's first click, so that a late, earlier
-    click can take the unique click away from the day that had it.
+    click can take the unique click away from the day that had it. A load reads and writes only the
+    periods of the metrics, and the campaign ranges of the first clicks, that it touches.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(
+        self, spark: SparkSession, folder: str, partitioning: Partitioning = Partitioning()
+    ):
         counts = ", ".join(f"{name} bigint" for name in MEASURES)
-        self._metrics = KeyedTable(
+        self._spark = spark
+        self._finished_loads = f"{folder}/loads"
+        self._metrics = PartitionedTable(
             spark,
             f"{folder}/metrics",
             f"date date, {counts}, campaign_id bigint, last_changed_load int",
             CAMPAIGN_DAY,
+            partitioning.by_time("date"),
         )
-        self._first_clicks = KeyedTable(
+        self._first_clicks = PartitionedTable(
             spark,
             f"{folder}/first_clicks",
             "campaign_id bigint, contact_id bigint, date date",
             RECIPIENT,
+            partitioning.by_campaign(),
         )
 
     def read(self) -> DataFrame:
         """The metrics of all loads so far, each row with the last load that changed it."""
         return self._metrics.read()
 
-    def has_load(self, load: int) -> bool:
-        """Whether this load is completely in; after a stop, go on with the first that is not."""
-        return self._metrics.has(load) and self._first_clicks.has(load)
+    def last_load(self) -> int | None:
+        """The last load that is completely in; after a stop, go on with the next."""
+        marks = completed_folders(self._spark, f"{self._finished_loads}/*")
+        return max((int(mark.rpartition("/")[2].split("_")[0]) for mark in marks), default=None)
 
     def apply_load(self, events: DataFrame, load: int) -> None:
         """Upsert the rows that these events affect. A load that is already in is skipped.
 
-        Loads are numbered consecutively. Everything is computed from the tables as they stood
-        before this load, so a load that was stopped half-way can simply be applied again.
+        Loads are numbered consecutively. The metrics follow from the first clicks as they stood
+        before the load and are written first, so a stopped load can simply be applied again.
         """
-        if self.has_load(load):
+        last = self.last_load()
+        if last is not None and load > last + 1:
+            raise ValueError(f"load {last + 1} must come before load {load}")
+        if last is not None and load <= last:
             return
         clicks = first_click_days(events).withColumn("unique_clicks", F.lit(1))
         summary = materialize(union_all(daily_event_totals(events), clicks))
         is_click = F.col("unique_clicks").isNotNull()
-        moves = self._first_click_moves(summary.where(is_click), load)
-        campaigns = summary.where(~is_click).select("campaign_id")
-        stored = self._metrics.read(before=load, matching=campaigns)
-        changed = _changed_rows(stored, union_all(summary.where(~is_click), _click_changes(moves)))
-        changed = changed.withColumn("last_changed_load", F.lit(load))
-        upserts = ((self._first_clicks, moves), (self._metrics, changed))
-        run_together(events.sparkSession, (partial(t.upsert, rows, load) for t, rows in upserts))
-
-    def _first_click_moves(self, clicks: DataFrame, load: int) -> DataFrame:
+        moves = materialize(self._first_click_moves(summary.where(is_click)))
+        changes = union_all(summary.where(~is_click), _click_changes(moves))
+        changed = _changed_rows(self._metrics.read(self._metrics.partitions_of(changes)), changes)
+        changed = materialize(changed.withColumn("last_changed_load", F.lit(load)))
+        self._metrics.upsert(changed, load)
+        self._first_clicks.upsert(moves, load)
+        store(self._spark.range(0), f"{self._finished_loads}/{unique_name(str(load))}")
+
+    def _first_click_moves(self, clicks: DataFrame) -> DataFrame:
         """The recipients whose first click is new or earlier; a null day is the earliest."""
-        stored = self._first_clicks.read(before=load, matching=clicks.select(*RECIPIENT))
+        stored = self._first_clicks.read(self._first_clicks.partitions_of(clicks))
         known = stored.select(*RECIPIENT, F.struct("date").alias("known"))
         day, known_day = F.col("date"), F.col("known.date")
         is_earlier = (day < known_day) | (day.isNull() & known_day.isNotNull())

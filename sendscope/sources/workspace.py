@@ -9,7 +9,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,7 +44,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def store(rows: DataFrame, folder: str, **options: object) -> DataFrame:
     """Write ``rows`` as Parquet to a folder that must not exist yet, and return them as stored."""
-    rows.write.options(**options).option(_MARK_SUCCESS, True).parquet(folder)
+    rows.write.options(**options).option(MARK_SUCCESS, True).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

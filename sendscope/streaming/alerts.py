@@ -9,10 +9,10 @@ from sendscope.functions.events import CLICK, DELIVERED, SPAM, type_counts
 from sendscope.functions.times import slot_start, week_start
 from sendscope.operators.events import events_of
 from sendscope.operators.expand import numbers_below
-from sendscope.operators.joins import lookup, overall
+from sendscope.operators.joins import lookup
 from sendscope.operators.ranking import top_per_group
 from sendscope.sources.dataset import Dataset
-from sendscope.sources.keyed_table import REMOVED
+from sendscope.sources.partitioned import REMOVED
 from sendscope.sources.workspace import materialize
 from sendscope.streaming.base import StreamJob
 from sendscope.streaming.inputs import first_arrivals
@@ -39,6 +39,7 @@ class SpamAlerts(StreamJob):
             "alerts",
             "campaign_id bigint, window_start timestamp_ntz, window_end timestamp_ntz,"
             " spam bigint, delivered bigint",
+            self.partitioning.by_time("window_start"),
             "campaign_id",
             "window_start",
         )
@@ -74,6 +75,7 @@ class LeadAlerts(StreamJob):
         self.clickers = self.table(
             "clickers",
             "prospect_id bigint, week_start date, contact_id bigint, clicked_at timestamp_ntz",
+            self.partitioning.by_time("week_start"),
             *_COMPANY_WEEK,
             "contact_id",
         )
@@ -81,6 +83,7 @@ class LeadAlerts(StreamJob):
             "alerts",
             "prospect_id bigint, week_start date, name string, industry string, clickers bigint,"
             " qualified_at timestamp_ntz",
+            self.partitioning.by_time("week_start"),
             *_COMPANY_WEEK,
         )
 
@@ -94,8 +97,8 @@ class LeadAlerts(StreamJob):
     def apply_batch(self, batch: DataFrame, number: int) -> None:
         changed = materialize(lookup(batch, self._employers, "contact_id", "inner"))
         self.clickers.upsert(changed, number)
-        is_recent = F.col("week_start") >= overall(batch, F.min("week_start"))
-        clickers = self.clickers.read(matching=changed.select(*_COMPANY_WEEK)).where(is_recent)
+        stored = self.clickers.read(self.clickers.partitions_of(changed))
+        clickers = lookup(stored, changed.select(*_COMPANY_WEEK), _COMPANY_WEEK, "left_semi")
         counts = clickers.groupBy(*_COMPANY_WEEK).agg(F.count("*").alias("clickers"))
         qualified = (
             top_per_group(clickers, _COMPANY_WEEK, ["clicked_at"], LEAD_CLICKERS)

@@ -5,13 +5,13 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from sendscope.schemas import EVENT_LOG
 from sendscope.session import parallelism
 from sendscope.sources.dataset import Dataset
-from sendscope.sources.keyed_table import KeyedTable
+from sendscope.sources.partitioned import PartitionedTable, Partitioning
 from sendscope.sources.workspace import materialize, new_folder, unique_name
 from sendscope.streaming.inputs import replay
 
@@ -31,11 +31,13 @@ class StreamJob(ABC):
     """A stream whose progress, state and tables all live in one folder.
 
     Starting again on the same folder resumes where the last run stopped. Spark replays an
-    unfinished batch under the same number, and the tables take each number only once.
+    unfinished batch under the same number, and the tables take that number only once. A batch reads
+    and writes only the partitions that it touches; a subclass may choose a finer ``partitioning``.
     """
 
     source = EVENT_LOG
     output_mode = "append"
+    partitioning = Partitioning()
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
@@ -71,9 +73,9 @@ class StreamJob(ABC):
         self.start(replay(data, self.source, self.folder, batches)).awaitTermination()
         return self.result()
 
-    def table(self, name: str, schema: str, *keys: str) -> KeyedTable:
+    def table(self, name: str, schema: str, partition: Column, *keys: str) -> PartitionedTable:
         """One of the job's stored tables."""
-        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys)
+        return PartitionedTable(self.spark, f"{self.folder}/{name}", schema, keys, partition)
 
     def _hand_over(self, batch: DataFrame, number: int) -> None:
         """Compute the batch exactly once, and move it to the job's own session.

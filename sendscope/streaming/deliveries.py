@@ -2,15 +2,15 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sendscope.functions.events import DELIVERED, RECIPIENT, SENT, time_of
 from sendscope.functions.times import slot_start
 from sendscope.operators.events import events_of, once_each
-from sendscope.operators.joins import lookup, overall, union_all
+from sendscope.operators.joins import lookup, union_all
 from sendscope.sources.dataset import Dataset
-from sendscope.sources.keyed_table import REMOVED
+from sendscope.sources.partitioned import REMOVED
 from sendscope.sources.workspace import materialize
 from sendscope.streaming.base import StreamJob
 
@@ -30,11 +30,11 @@ class UndeliveredSends(StreamJob):
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
         slot = "campaign_id bigint, contact_id bigint, slot timestamp_ntz"
-        self.deliveries = self.table(
-            "deliveries", f"{slot}, last_own timestamp_ntz, first_next timestamp_ntz", *_SLOT
-        )
+        times = "last_own timestamp_ntz, first_next timestamp_ntz"
+        period = self.partitioning.by_time("slot")
+        self.deliveries = self.table("deliveries", f"{slot}, {times}", period, *_SLOT)
         self.waiting = self.table(
-            "waiting", f"event_id string, {slot}, sent_at timestamp_ntz", *_SLOT, "event_id"
+            "waiting", f"event_id string, {slot}, sent_at timestamp_ntz", period, *_SLOT, "event_id"
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -43,15 +43,15 @@ class UndeliveredSends(StreamJob):
         return chosen.drop("metadata").withColumn("slot", slot)
 
     def apply_batch(self, batch: DataFrame, number: int) -> None:
-        is_recent = F.col("slot") >= overall(batch, F.min("slot") - _DEADLINE)
-        slots = self._touched_slots(batch, is_recent)
-        self.deliveries.upsert(slots.where("has_news"), number)
+        slots = self._touched_slots(batch)
+        news = slots.where("has_news")
+        self.deliveries.upsert(news, number)
 
         sends = once_each(events_of(batch, SENT), *_SLOT, F.col("event_date").alias("sent_at"))
-        waiting = self.waiting.read(matching=slots.where("has_news").select(*_SLOT))
+        waiting = self.waiting.read(self.waiting.partitions_of(news))
         undecided = union_all(
             sends.withColumn(REMOVED, F.lit(False)),
-            waiting.where(is_recent).withColumn(REMOVED, F.lit(True)),
+            waiting.withColumn(REMOVED, F.lit(True)),
         )
         sent_at = F.col("sent_at")
         confirmed = (F.col("last_own") >= sent_at) | (F.col("first_next") <= sent_at + _DEADLINE)
@@ -59,14 +59,14 @@ class UndeliveredSends(StreamJob):
         is_change = confirmed.eqNullSafe(True) == F.col(REMOVED)
         self.waiting.upsert(lookup(undecided, slots, _SLOT).where(is_change), number)
 
-    def _touched_slots(self, batch: DataFrame, is_recent: Column) -> DataFrame:
+    def _touched_slots(self, batch: DataFrame) -> DataFrame:
         """The two delivery times of each slot that the batch bears on, this batch included."""
         next_deliveries = events_of(batch, DELIVERED).withColumn("slot", F.col("slot") - _DEADLINE)
         sightings = union_all(
             batch.select(*_SLOT, time_of(DELIVERED).alias("last_own")),
             next_deliveries.select(*_SLOT, F.col("event_date").alias("first_next")),
         )
-        known = self.deliveries.read(matching=sightings.select(*_SLOT)).where(is_recent)
+        known = self.deliveries.read(self.deliveries.partitions_of(sightings))
         has_news = F.coalesce("last_own", "first_next").isNotNull()
         return materialize(
             union_all(sightings.withColumn("has_news", has_news), known)
@@ -76,6 +76,7 @@ class UndeliveredSends(StreamJob):
                 F.min("first_next").alias("first_next"),
                 F.bool_or("has_news").alias("has_news"),
             )
+            .where(F.col("has_news").isNotNull())
         )
 
     def result(self) -> DataFrame:

@@ -21,6 +21,7 @@ class LiveSuppressionList(StreamJob):
             "suppressed",
             "contact_id bigint, reason string, campaign_id bigint, suppressed_at timestamp_ntz,"
             " signals bigint",
+            self.partitioning.by_contact(),
             "contact_id",
         )
 

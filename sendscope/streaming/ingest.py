@@ -4,9 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sendscope.functions.events import click_target
+from sendscope.functions.times import event_day
+from sendscope.operators.joins import union_all
 from sendscope.plans.loading.event_lines import OK, parse_event_lines
 from sendscope.schemas import EVENT_LINES
 from sendscope.sources.dataset import Dataset
+from sendscope.sources.partitioned import REMOVED
 from sendscope.streaming.base import StreamJob
 
 
@@ -23,25 +26,39 @@ class EventIngest(StreamJob):
             "event_id string, line_id bigint, campaign_id bigint, contact_id bigint,"
             " event_type string, event_date timestamp_ntz, metadata map<string,string>,"
             " late boolean",
+            self.partitioning.by_time("event_date"),
             "event_id",
         )
         self.quarantine = self.table(
             "quarantine",
             "line_id bigint, received_at timestamp_ntz, payload string, status string",
+            self.partitioning.by_time("received_at"),
             "line_id",
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """Spark keeps each event's best line so far. A bad line is a group of its own."""
+        """Spark keeps each event's best line so far, and the days that its lines have named.
+
+        A bad line is a group of its own.
+        """
         is_ok = F.col("status") == OK
         lines = parse_event_lines(stream).withColumn("payload", F.when(~is_ok, F.col("payload")))
         groups = lines.groupBy(F.when(is_ok, F.col("event_id")), F.when(~is_ok, F.col("line_id")))
-        return groups.agg(F.min_by(F.struct("*"), "line_id").alias("line")).select("line.*")
+        best = F.min_by(F.struct("*"), "line_id").alias("line")
+        return groups.agg(best, F.collect_set(event_day()).alias("days")).select("line.*", "days")
 
     def apply_batch(self, batch: DataFrame, number: int) -> None:
         is_ok = F.col("status") == OK
         self.quarantine.upsert(batch.where(~is_ok), number)
-        self.events.upsert(batch.where(is_ok), number)
+        # A better line can move an event to another period, which it must then leave.
+        period = self.partitioning.by_time
+        named = batch.where(is_ok).withColumn("day", F.explode("days"))
+        left = named.where(period("day") != period("event_date")).select(
+            "event_id",
+            F.col("day").cast("timestamp_ntz").alias("event_date"),
+            F.lit(True).alias(REMOVED),
+        )
+        self.events.upsert(union_all(batch.where(is_ok), left), number)
 
     def result(self) -> DataFrame:
         return self.events.read()

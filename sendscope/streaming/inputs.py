@@ -5,13 +5,18 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sendscope.schemas import TableSpec
+from sendscope.operators.conform import conform_schema
+from sendscope.schemas import STRING, TableSpec, column
 from sendscope.session import parallelism
 from sendscope.sources.dataset import Dataset
+from sendscope.sources.partitioned import distinct_values
 from sendscope.sources.workspace import completed_folders, find_paths, store, unique_name
 
 _MOST_FILES_PER_TASK = 4
+_MOST_ROWS_PER_FILE = 5_000_000
+_ORIGIN = column("landed_from", STRING, "Path and modification time of the file the row is from")
 
 
 def read_stream(spark: SparkSession, spec: TableSpec, folder: str, batch_files: int) -> DataFrame:
@@ -21,23 +26,27 @@ def read_stream(spark: SparkSession, spec: TableSpec, folder: str, batch_files:
 
 
 def replay(data: Dataset, spec: TableSpec, folder: str, batches: int) -> DataFrame:
-    """A stored table as a stream of ``batches`` batches, or more if the table is large.
+    """A stored table as a stream, of which each call adds the files that are new or changed.
 
-    A batch is made of whole files, at most a few per task. A table with enough files is streamed
-    where it lies; one with fewer is first cut into more under ``folder``, once.
+    A batch is made of whole files, so the rows are first landed under ``folder`` in files of even
+    size. They come in ``batches`` batches, or in more if they are many. A stop while landing can
+    deliver rows twice, which every job tolerates. ``read_stream`` follows a folder without a copy.
     """
-    spark, source = data.spark, data.path(spec)
-    rows = data.read(spec)
-    file_count, enough = len(rows.inputFiles()), 2 * batches
-    if file_count < enough:
-        landings = f"{folder}/landing_*"
-        if not completed_folders(spark, landings):
-            file_rows = math.ceil(rows.count() / enough)
-            store(rows, f"{folder}/{unique_name('landing')}", maxRecordsPerFile=file_rows)
-        source = completed_folders(spark, landings)[0]
-        file_count = len(find_paths(spark, f"{source}/*.parquet"))
-    batch_files = min(math.ceil(file_count / batches), _MOST_FILES_PER_TASK * parallelism(spark))
-    return read_stream(spark, spec, source, batch_files)
+    spark, landings = data.spark, f"{folder}/landing/*"
+    origin = F.expr("concat(_metadata.file_path, unix_millis(_metadata.file_modification_time))")
+    rows = spark.read.parquet(data.path(spec)).withColumn(_ORIGIN.name, origin)
+    if earlier := completed_folders(spark, landings):
+        landed = distinct_values(spark.read.parquet(*earlier), _ORIGIN.name)
+        rows = rows.where(~F.col(_ORIGIN.name).isin(*landed))
+    rows = conform_schema(rows, spec.with_columns(_ORIGIN).schema)
+    count = rows.count()
+    file_rows = min(max(1, math.ceil(count / (2 * batches))), _MOST_ROWS_PER_FILE)
+    landing = f"{folder}/landing/{unique_name('rows')}"
+    if count or not earlier:
+        store(rows, landing, maxRecordsPerFile=file_rows)
+    files = find_paths(spark, f"{landing if count else landings}/*.parquet")
+    batch_files = min(math.ceil(len(files) / batches), _MOST_FILES_PER_TASK * parallelism(spark))
+    return read_stream(spark, spec, landings, batch_files)
 
 
 def first_arrivals(events: DataFrame) -> DataFrame:

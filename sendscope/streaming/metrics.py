@@ -14,7 +14,7 @@ class LiveDailyMetrics(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
-        self.metrics = IncrementalMetrics(spark, self.folder)
+        self.metrics = IncrementalMetrics(spark, self.folder, self.partitioning)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         dated = events_of(stream, having=["campaign_id", "event_date"])

@@ -9,7 +9,7 @@ from sendscope.functions.events import CLICK, ENGAGEMENTS, OPEN, RECIPIENT, is_t
 from sendscope.functions.numbers import sums
 from sendscope.functions.times import slot_start
 from sendscope.operators.events import events_of
-from sendscope.operators.joins import overall, union_all
+from sendscope.operators.joins import lookup, union_all
 from sendscope.operators.running import Groups, running_max
 from sendscope.sources.dataset import Dataset
 from sendscope.sources.workspace import materialize
@@ -36,6 +36,7 @@ class EngagementSessions(StreamJob):
             "campaign_id bigint, contact_id bigint, slot timestamp_ntz,"
             " session_start timestamp_ntz, last_event_at timestamp_ntz,"
             " opens bigint, click_count bigint",
+            self.partitioning.by_time("slot"),
             *_PART,
         )
 
@@ -51,9 +52,22 @@ class EngagementSessions(StreamJob):
         )
 
     def apply_batch(self, batch: DataFrame, number: int) -> None:
-        # Earlier parts can neither touch a new event nor have their session's start moved by one.
-        is_recent = F.col("slot") >= overall(batch, F.min("slot") - _GAP)
-        stored = self.parts.read(matching=batch.select("contact_id")).where(is_recent)
+        """Read the periods around the new events, and more if a changed session runs on."""
+        periods, needed = set(), self._periods_around(batch, -_GAP, timedelta(), _GAP)
+        while not needed <= periods:
+            periods |= needed
+            changed = materialize(self._changed_parts(batch, self.parts.read(periods)))
+            needed = self._periods_around(changed, _GAP)
+        if periods:
+            self.parts.upsert(changed, number)
+
+    def _periods_around(self, parts: DataFrame, *steps: timedelta) -> set[str]:
+        slots = F.array(*(F.col("slot") + step for step in steps))
+        return self.parts.partitions_of(parts.select(F.explode(slots).alias("slot")))
+
+    @staticmethod
+    def _changed_parts(batch: DataFrame, stored: DataFrame) -> DataFrame:
+        stored = lookup(stored, batch.select("contact_id").distinct(), "contact_id", "left_semi")
         parts = materialize(
             union_all(batch.withColumn("is_fresh", F.lit(True)), stored)
             .groupBy(*_PART)
@@ -65,7 +79,7 @@ class EngagementSessions(StreamJob):
             )
         )
         is_change = F.col("is_fresh") | (F.col("session_start") != F.col("start"))
-        self.parts.upsert(_with_session_start(parts).where(is_change), number)
+        return _with_session_start(parts).where(is_change)
 
     def result(self) -> DataFrame:
         return (

@@ -1,26 +1,28 @@
 """Stopping a job at a chosen step, as a crash would."""
 
 from contextlib import AbstractContextManager
+from itertools import count
 from unittest.mock import patch
 
+from sendscope.sources import partitioned
 from sendscope.sources.catalog import Namespace
-from sendscope.sources.keyed_table import KeyedTable
 
 
 class Stopped(Exception):
     """A failure that a test planted."""
 
 
-def stop_upsert(table: str, version: int) -> AbstractContextManager:
-    """Fail just before the named keyed table takes this version."""
-    upsert = KeyedTable.upsert
+def stop_upsert(table: str, earlier_writes: int) -> AbstractContextManager:
+    """Fail in the named table's next write after so many, when only some of its rows are in."""
+    overwrite, writes = partitioned.overwrite_partitions, count()
 
-    def failing(self, rows, number):
-        if self.folder.endswith(table) and number == version:
+    def failing(rows, folder, column):
+        if folder.endswith(table) and next(writes) == earlier_writes:
+            overwrite(rows.limit(1), folder, column)
             raise Stopped
-        upsert(self, rows, number)
+        overwrite(rows, folder, column)
 
-    return patch.object(KeyedTable, "upsert", failing)
+    return patch.object(partitioned, "overwrite_partitions", failing)
 
 
 def stop_swap(table: str, step: str = "ALTER") -> AbstractContextManager:

@@ -91,12 +91,34 @@ def test_late_clicks_move_unique_clicks_despite_stops_and_repeats(spark, tmp_pat
     metrics.apply_load(early, 1)
     assert_rows(metrics.read().drop("last_changed_load"), campaign_daily_metrics(early).collect())
 
-    with stop_upsert(stopped_table, version=2), pytest.raises(Stopped):
+    with stop_upsert(stopped_table, earlier_writes=0), pytest.raises(Stopped):
         metrics.apply_load(late, 2)
     resumed = IncrementalMetrics(spark, str(tmp_path))
-    assert resumed.has_load(1) and not resumed.has_load(2)
+    assert resumed.last_load() == 1
+    with pytest.raises(ValueError, match="load 2 must come before"):
+        resumed.apply_load(late, 3)
     for events, load in ((late, 2), (late, 2), (early, 1)):
         resumed.apply_load(events, load)
 
     changed_in = [2, 2, 1, 1, 1, 1, 2, 2]
     assert_rows(resumed.read(), [(*row, load) for row, load in zip(METRICS, changed_in)])
+
+
+def test_a_small_load_reads_and_writes_only_the_partitions_it_touches(spark, tmp_path):
+    def click(campaign, month):
+        return f"{campaign}/{month}", campaign, 1, "click", datetime(2024, month, 5)
+
+    metrics = IncrementalMetrics(spark, str(tmp_path))
+    metrics.apply_load(table(spark, EVENT_LOG, [click(1, 3), click(1000, 6)]), 1)
+    others = [*tmp_path.glob("metrics/part=2024-06/*"), *tmp_path.glob("first_clicks/part=3/*")]
+    contents = {file: file.read_bytes() for file in others}
+    # The other partitions are corrupted on purpose while the load runs, so reading them would fail.
+    for file in others:
+        file.write_bytes(b"not Parquet")
+    metrics.apply_load(table(spark, EVENT_LOG, [click(1, 2)]), 2)
+    assert len({file.parent for file in others}) == 2
+    for file in others:
+        assert file.read_bytes() == b"not Parquet"
+        file.write_bytes(contents[file])
+    stored = metrics.read().selectExpr("month(date)", "unique_clicks", "last_changed_load")
+    assert_rows(stored, [(2, 1, 2), (3, 0, 2), (6, 1, 1)])

@@ -1,6 +1,5 @@
-"""The catalog, keyed tables and the shared working folder."""
+"""The catalog, partitioned folders and the shared working folder."""
 
-from dataclasses import replace
 from types import SimpleNamespace
 
 import pytest
@@ -13,7 +12,7 @@ from sendscope.schemas import BIGINT, EVENT_LOG, ISSUES, MARKETING_TABLES, STRIN
 from sendscope.sources import workspace
 from sendscope.sources.catalog import Namespace
 from sendscope.sources.dataset import Dataset
-from sendscope.sources.keyed_table import REMOVED, KeyedTable
+from sendscope.sources.partitioned import REMOVED, PartitionedTable
 from tests.building import table
 from tests.comparing import assert_rows, rows_of
 from tests.stopping import Stopped, stop_swap
@@ -105,30 +104,25 @@ def test_all_tables_survive_publishing_and_are_described_truly(spark, awkward):
     assert_rows(dictionary, entries)
 
 
-def test_keyed_table_upserts_removes_merges_and_ignores_repeats(spark, tmp_path):
-    stored = KeyedTable(spark, str(tmp_path), "key int, value string", ["key"], merge_every=2)
+def test_a_partitioned_table_upserts_removes_and_ignores_repeats(spark, tmp_path):
+    parity = F.zeroifnull(F.col("key") % 2).cast("string")
+    stored = PartitionedTable(spark, f"{tmp_path}/table", "key int, value string", ["key"], parity)
     upserts = [
         [(1, "a", False), (None, "b", False), (2, "c", None)],
         [(1, None, True), (None, "d", False)],
-        [],
-        [(2, None, True), (3, "e", False)],
-        [(1, "f", False), (9, None, True)],
+        [(2, None, True), (3, "e", False), (9, None, True)],
     ]
     layout = f"key int, value string, {REMOVED} boolean"
-    (tmp_path / "0000000001_0_unfinished").mkdir()
     expected = {}
-    for version, rows in enumerate(upserts):
-        stored.upsert(table(spark, layout, rows), version)
-        stored.upsert(table(spark, layout, [(7, "repeat", False)]), version)
-        assert_rows(stored.read(before=version), expected.items())
+    for batch, rows in enumerate(upserts):
+        stored.upsert(table(spark, layout, rows), batch)
+        stored.upsert(table(spark, layout, [(7, "repeat", False)]), batch)
         expected.update((key, value) for key, value, _ in rows)
         expected = {key: value for key, value in expected.items() if value}
-    reopened = replace(stored, merge_every=8)
-    assert_rows(reopened.read(), expected.items())
-    assert_rows(reopened.read(matching=table(spark, "key int", [(None,), (2,)])), [(None, "d")])
-    assert len(reopened.superseded_folders()) == 3
-    with pytest.raises(ValueError, match="needs version 5"):
-        reopened.upsert(table(spark, layout, []), 6)
+        assert_rows(spark.read.parquet(stored.folder).drop("part"), expected.items())
+    stored.upsert(table(spark, layout, []), 3)
+    assert_rows(stored.read(), expected.items())
+    assert_rows(stored.read({"0"}), [(None, "d")])
 
 
 def session_without_shared_folder(master):

@@ -1,7 +1,7 @@
 """Streams resume after a stop, and late events correct what was stored before."""
 
 from datetime import datetime, timedelta
-from itertools import count
+from itertools import count, pairwise
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,8 +9,10 @@ from pyspark.errors import StreamingQueryException
 from sendscope.jobs import all_jobs, sql_statement
 from sendscope.schemas import EVENT_LOG
 from sendscope.sources.dataset import Dataset
+from sendscope.sources.partitioned import Partitioning
 from sendscope.streaming.alerts import SpamAlerts
 from sendscope.streaming.deliveries import UndeliveredSends
+from sendscope.streaming.do_not_mail import run_stream_suppression_list
 from sendscope.streaming.inputs import read_stream, replay
 from sendscope.streaming.sessions import EngagementSessions
 from tests.building import write_file
@@ -45,7 +47,6 @@ def test_many_small_batches_give_the_same_result(spark, awkward):
     job = UndeliveredSends(spark)
     sql = sql_statement(all_jobs()["stream_undelivered_sends"])
     assert_matches_sql(job.backfill(awkward, batches=10), sql, awkward.folder)
-    assert job.waiting.superseded_folders()
 
 
 @pytest.fixture
@@ -70,6 +71,15 @@ def test_a_late_event_joins_two_sessions(arrive):
     assert_rows(joined, [(1, NOON, NOON + 60 * MINUTE, 2, 1, 1)])
 
 
+def test_a_late_event_moves_the_start_of_a_session_over_several_periods(arrive, monkeypatch):
+    monkeypatch.setattr(EngagementSessions, "partitioning", Partitioning("yyyy-MM-dd"))
+    arrive(EngagementSessions, *(("html_open", 30 * step) for step in range(100)))
+    assert_rows(
+        arrive(EngagementSessions, ("click", -30)),
+        [(1, NOON - 30 * MINUTE, NOON + 2970 * MINUTE, 100, 1, 1)],
+    )
+
+
 def test_a_delivery_confirms_sends_that_arrive_before_or_after_it(arrive):
     assert arrive(UndeliveredSends, ("sent", 10), ("sent", 9)).count() == 2
     arrive(UndeliveredSends, ("delivered", 70))
@@ -82,13 +92,26 @@ def test_later_deliveries_withdraw_a_spam_alert(arrive):
     assert arrive(SpamAlerts, ("delivered", 3)).isEmpty()
 
 
-def test_a_table_of_many_files_is_streamed_in_place(spark, awkward, tmp_path):
+@pytest.mark.parametrize("files", [1, 6])
+def test_a_table_of_any_number_of_files_comes_in_several_batches(spark, awkward, tmp_path, files):
     data = Dataset(spark, str(tmp_path))
-    awkward.events.repartition(6).write.parquet(data.path(EVENT_LOG))
+    awkward.events.repartition(files).write.parquet(data.path(EVENT_LOG))
     stream = replay(data, EVENT_LOG, str(tmp_path / "work"), batches=3)
     writer = stream.writeStream.format("noop").trigger(availableNow=True)
     query = writer.start(checkpointLocation=str(tmp_path / "progress"))
     query.awaitTermination()
     sizes = [progress.numInputRows for progress in query.recentProgress]
     assert len(sizes) == 3 and sum(sizes) == awkward.events.count()
-    assert not (tmp_path / "work").exists()
+    replay(data, EVENT_LOG, str(tmp_path / "work"), batches=3)
+    assert len(list(tmp_path.glob("work/landing/*"))) == 1
+
+
+def test_files_added_between_runs_each_count_once(spark, tmp_path):
+    log = tmp_path / "email_events.parquet"
+    log.mkdir()
+    for before, files in pairwise([0, 1, 2, 3, 5, 6, 7]):
+        for key in range(before, files):
+            optout = (str(key), 1, key, "optout_click", NOON)
+            write_file(log / f"{key}.parquet", EVENT_LOG, [optout])
+        suppressed = run_stream_suppression_list(spark, str(tmp_path), str(tmp_path / "job"))
+        assert_rows(suppressed.select("contact_id", "signals"), [(key, 1) for key in range(files)])
