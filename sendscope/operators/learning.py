@@ -1,10 +1,12 @@
-"""Small, repeatable models on top of Spark ML. Their size is capped, whatever the data's."""
+"""Repeatable models on top of Spark ML. Terms are hashed, so a model of fixed size uses all."""
 
 from collections.abc import Sequence
 
 from pyspark.ml import Estimator
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from sendscope.functions.texts import category
 
 # Sums across tasks differ in their last bits from run to run; rounding makes reruns agree.
 PREDICTION_DECIMALS = 6
+TERM_SLOTS = 2**16
 
 
 def is_held_out(key: str, one_in: int = 5) -> Column:
@@ -24,19 +27,6 @@ def traits(*columns: str) -> Column:
     return F.array(*(F.concat(F.lit(f"{name}="), category(name)) for name in columns))
 
 
-def term_counter(
-    rows: DataFrame, size: int, min_rows: int = 1, max_rows: float = float("inf")
-) -> CountVectorizerModel:
-    """A step that turns ``terms`` into ``term_counts``, knowing the ``size`` most widespread.
-
-    Ties are broken by the term itself, so the same rows always give the same vocabulary.
-    """
-    spread = rows.select(F.explode(F.array_distinct("terms")).alias("term")).groupBy("term").count()
-    usable = spread.where(F.col("count").between(min_rows, max_rows))
-    terms = [row.term for row in usable.orderBy(F.desc("count"), "term").take(size)]
-    return CountVectorizerModel.from_vocabulary(terms or [""], "terms", "term_counts")
-
-
 def predict_chance(training: DataFrame, rows: DataFrame, numbers: Sequence[str] = ()) -> DataFrame:
     """Add ``prediction``: the chance that ``label`` is 1, by ridge logistic regression.
 
@@ -46,8 +36,8 @@ def predict_chance(training: DataFrame, rows: DataFrame, numbers: Sequence[str]
     count, positive = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if not 0 < positive < count:
         return rows.withColumn("prediction", F.lit((positive + 1) / (count + 2)))
-    model = GeneralizedLinearRegression(family="binomial", regParam=25 / count, tol=1e-3)
-    return _fit_and_predict(model, training, rows, numbers)
+    model = LogisticRegression(regParam=25 / count, standardization=False, tol=1e-3)
+    return _fit_and_predict(model, training, rows, numbers, vector_to_array("probability")[1])
 
 
 def predict_amount(training: DataFrame, rows: DataFrame, numbers: Sequence[str] = ()) -> DataFrame:
@@ -55,18 +45,23 @@ def predict_amount(training: DataFrame, rows: DataFrame, numbers: Sequence[str]
     count, low, high = training.agg(F.count("*"), F.min("label"), F.max("label")).first()
     if low == high:
         return rows.withColumn("prediction", F.lit(low).cast("double"))
-    model = LinearRegression(solver="normal", regParam=0.5 / count, standardization=False)
-    return _fit_and_predict(model, training, rows, numbers).withColumn(
-        "prediction", F.least(F.greatest("prediction", F.lit(low)), F.lit(high))
-    )
+    model = LinearRegression(solver="l-bfgs", regParam=0.5 / count, standardization=False, tol=1e-3)
+    within_range = F.least(F.greatest("prediction", F.lit(low)), F.lit(high))
+    return _fit_and_predict(model, training, rows, numbers, within_range)
 
 
 def _fit_and_predict(
-    model: Estimator, training: DataFrame, rows: DataFrame, numbers: Sequence[str]
+    model: Estimator, training: DataFrame, rows: DataFrame, numbers: Sequence[str], value: Column
 ) -> DataFrame:
-    counter = term_counter(training, size=400, min_rows=3)
-    assembler = VectorAssembler(inputCols=["term_counts", *numbers], outputCol="features")
-    fitted = model.fit(assembler.transform(counter.transform(training)))
-    predicted = fitted.transform(assembler.transform(counter.transform(rows)))
-    prediction = F.round("prediction", PREDICTION_DECIMALS).alias("prediction")
-    return predicted.select(*rows.columns, prediction)
+    def with_features(table: DataFrame) -> DataFrame:
+        hashing = HashingTF(numFeatures=TERM_SLOTS, inputCol="terms", outputCol="features")
+        table = hashing.transform(table)
+        if not numbers:
+            return table
+        assembler = VectorAssembler(inputCols=["features", *numbers], outputCol="assembled")
+        # The assembler describes every slot, which would weigh down each task of the fit.
+        assembled = assembler.transform(table).withColumn("features", F.col("assembled"))
+        return assembled.drop("assembled").withMetadata("features", {})
+
+    predicted = model.fit(with_features(training)).transform(with_features(rows))
+    return predicted.select(*rows.columns, F.round(value, PREDICTION_DECIMALS).alias("prediction"))

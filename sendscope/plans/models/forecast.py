@@ -12,10 +12,10 @@ from sendscope.operators.events import events_of, once_each
 from sendscope.operators.expand import expand_days
 from sendscope.operators.learning import PREDICTION_DECIMALS
 from sendscope.sources.dataset import Dataset
+from sendscope.sources.workspace import materialize
 
 FORECAST_TYPES = (SENT, DELIVERED, OPEN, CLICK)
 BASELINE_WEEKS = 8
-TRAINING_WEEKS = 52
 
 
 def forecast_daily_events(
@@ -24,21 +24,23 @@ def forecast_daily_events(
     start: date,
     days: int = 28,
     plan_weight: float = 0.5,
+    half_life_weeks: float = 26,
 ) -> DataFrame:
     """Per event type and day from ``start``: a ``forecast``, a ``baseline`` and the ``actual``.
 
     The baseline is the weekday's mean over the last eight weeks. The forecast blends it with what
     the campaign plan implies: the list members due on that day, times the events that a due member
-    brought on that weekday over the last year. Only events before ``start`` are learned from.
+    has brought on that weekday. That rate is learned from all days of the log before ``start``,
+    a day weighing half as much for every ``half_life_weeks`` of its age.
     """
-    first, end = start - timedelta(weeks=TRAINING_WEEKS), start + timedelta(days=days)
-    in_range = (F.col("event_date") >= midnight(first)) & (F.col("event_date") < midnight(end))
-    chosen = events_of(events, *FORECAST_TYPES).where(in_range)
-    volumes = (
+    end = start + timedelta(days=days)
+    chosen = events_of(events, *FORECAST_TYPES).where(F.col("event_date") < midnight(end))
+    volumes = materialize(
         once_each(chosen, "event_type", event_day().alias("date"))
         .groupBy("event_type", "date")
         .agg(F.count("*").alias("actual"))
     )
+    first = min(start, volumes.agg(F.min("date")).first()[0] or start)
     calendar = events.sparkSession.range((end - first).days, numPartitions=1).select(
         F.date_add(F.lit(first), F.col("id").cast("int")).alias("date"),
         F.explode(F.lit(list(FORECAST_TYPES))).alias("event_type"),
@@ -48,14 +50,15 @@ def forecast_daily_events(
         .join(_members_due(campaigns, first, end), "date", "left")
         .fillna(0)
     )
+    weeks_ago = F.datediff(F.lit(start), "date") / 7
 
-    def past_total(name: str, weeks: int) -> Column:
-        is_past = F.col("date").between(start - timedelta(weeks=weeks), start - timedelta(days=1))
+    def past_total(value: Column) -> Column:
         same_weekday = Window.partitionBy("event_type", F.weekday("date"))
-        return F.sum(F.when(is_past, F.col(name))).over(same_weekday)
+        return F.zeroifnull(F.sum(F.when(weeks_ago > 0, value)).over(same_weekday))
 
-    baseline = past_total("actual", BASELINE_WEEKS) / BASELINE_WEEKS
-    rate = F.try_divide(past_total("actual", TRAINING_WEEKS), past_total("due", TRAINING_WEEKS))
+    baseline = past_total(F.when(weeks_ago <= BASELINE_WEEKS, F.col("actual"))) / BASELINE_WEEKS
+    weight = F.pow(0.5, weeks_ago / half_life_weeks)
+    rate = F.try_divide(past_total(weight * F.col("actual")), past_total(weight * F.col("due")))
     planned = F.coalesce(rate * F.col("due"), baseline)
     forecast = F.round(plan_weight * planned + (1 - plan_weight) * baseline, PREDICTION_DECIMALS)
     return daily.select(

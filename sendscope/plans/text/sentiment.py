@@ -1,52 +1,58 @@
 """Labelling feedback as good, neutral or bad."""
 
-from pyspark.ml.classification import NaiveBayes
+import math
+
 from pyspark.ml.feature import NGram
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sendscope.functions.numbers import sums
 from sendscope.functions.texts import words
-from sendscope.operators.joins import union_all
-from sendscope.operators.learning import PREDICTION_DECIMALS, is_held_out, term_counter
+from sendscope.operators.joins import broadcast_if_small, lookup, union_all
+from sendscope.operators.learning import PREDICTION_DECIMALS, is_held_out
 from sendscope.sources.dataset import Dataset
 from sendscope.sources.workspace import materialize
 
 SENTIMENTS = ("good", "neutral", "bad")
 
 
-def _with_terms(texts: DataFrame) -> DataFrame:
-    """Add ``terms``: the distinct words and word pairs. Pairs tell "not bad" from "bad"."""
+def _terms(texts: DataFrame, *keep: str) -> DataFrame:
+    """A row for each distinct word and word pair as ``term``. Pairs tell "not bad" from "bad"."""
     paired = NGram(n=2, inputCol="_words", outputCol="_pairs").transform(
         texts.withColumn("_words", words("feedbacks"))
     )
-    return paired.select(*texts.columns, F.array_union("_words", "_pairs").alias("terms"))
+    return paired.select(*keep, F.explode(F.array_union("_words", "_pairs")).alias("term"))
 
 
-def classify_sentiment(
-    examples: DataFrame, texts: DataFrame, vocabulary_size: int = 20_000
-) -> DataFrame:
-    """Add the ``predicted`` class and its ``confidence`` to non-null texts, by naive Bayes.
+def classify_sentiment(examples: DataFrame, texts: DataFrame, smoothing: float = 0.5) -> DataFrame:
+    """Add the ``predicted`` class and its ``confidence`` to distinct texts, by naive Bayes.
 
-    Without any usable example, every text is neutral at the confidence of a blind guess.
+    The model is a table with a row for every term of the examples, however many there are. Without
+    any usable example, every text is neutral at the confidence of a blind guess.
     """
     usable = examples.where((F.col("feedbacks") != "") & F.col("sentiment").isin(*SENTIMENTS))
-    training = materialize(_with_terms(usable).select("sentiment", "terms"))
-    seen = sorted(row.sentiment for row in training.select("sentiment").distinct().collect())
-    if not seen:
+    sizes = dict(sorted(usable.groupBy("sentiment").count().collect()))
+    if not sizes:
         guess = {"predicted": F.lit("neutral"), "confidence": F.lit(1 / len(SENTIMENTS))}
         return texts.withColumns(guess)
 
-    classes = F.lit(seen)
-    counter = term_counter(training, vocabulary_size)
-    labelled = training.withColumn("label", F.array_position(classes, F.col("sentiment")) - 1)
-    model = NaiveBayes(featuresCol="term_counts", smoothing=0.5).fit(counter.transform(labelled))
-    confidence = F.round(F.array_max(vector_to_array("probability")), PREDICTION_DECIMALS)
-    return model.transform(counter.transform(_with_terms(texts))).select(
+    counts = [(F.count_if(F.col("sentiment") == name) + smoothing).alias(name) for name in sizes]
+    model = materialize(_terms(usable, "sentiment").groupBy("term").agg(*counts))
+    totals = model.agg(*sums(*sizes)).first()
+    keyed = materialize(texts.withColumn("_text", F.md5("feedbacks")))
+    known = lookup(_terms(keyed, "_text"), broadcast_if_small(model), "term", "inner")
+    # Decimals add up to the same sum in any order.
+    evidence = known.groupBy("_text").agg(
+        *(F.sum(F.log(F.col(c) / totals[c]).cast("decimal(18,12)")).alias(c) for c in sizes)
+    )
+    scores = {c: F.zeroifnull(c).cast("double") + math.log(size) for c, size in sizes.items()}
+    ranked = [F.struct(score.alias("score"), F.lit(c).alias("name")) for c, score in scores.items()]
+    best = F.array_max(F.array(*ranked))
+    confidence = 1 / sum(F.exp(score - best["score"]) for score in scores.values())
+    return keyed.join(evidence, "_text", "left").select(
         *texts.columns,
-        F.get(classes, F.col("prediction").cast("int")).alias("predicted"),
-        confidence.alias("confidence"),
+        best["name"].alias("predicted"),
+        F.round(confidence, PREDICTION_DECIMALS).alias("confidence"),
     )
 
 

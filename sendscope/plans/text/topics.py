@@ -1,86 +1,112 @@
 """The themes that run through free-text feedback.
 
-A theme is a set of words that tend to occur in the same comments. Spark measures the correlation
-of the most widespread words over all comments, and that matrix, whose size is fixed, is factorised
-into themes. Unlike LDA this needs only a few passes over the texts and no random start.
+A theme is a set of words that tend to occur near each other. Spark measures that tendency for all
+words as a sparse graph, whose size is linear in the text, and takes the themes out of the graph one
+by one, strongest first. Unlike LDA this reads the texts only a few times and has no random start.
 """
 
-import numpy as np
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.ml.stat import Correlation
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sendscope.functions.texts import words
-from sendscope.operators.learning import term_counter
+from sendscope.operators.joins import broadcast_if_small, lookup, overall, union_all
 from sendscope.sources.dataset import Dataset
 from sendscope.sources.workspace import materialize
 
 NAME_WORDS = 5
 _MIN_WORD_LENGTH = 3
-_FACTORISING_STEPS = 200
-
+# Words are near each other if at most this many of a comment's distinct content words apart.
+_NEARBY = 12
+# A correlation counts half if it rests on this many comments.
+_EVIDENCE = 10
 # A word belongs to a theme if it weighs at least this share of the theme's leading word.
 _MEMBERSHIP = 0.3
 
 
-def feedback_topics(feedbacks: DataFrame, topics: int = 8, vocabulary_size: int = 500) -> DataFrame:
+def feedback_topics(feedbacks: DataFrame, topics: int = 8) -> DataFrame:
     """Per campaign with comments and per theme: its leading words and its ``share`` of the mix.
 
     Each distinct comment has one vote, which it splits by its words of each theme. A campaign's
-    shares add up to 1, and are even if none of its comments touches a theme.
+    shares add up to 1, or are null if none of its comments touches a theme.
     """
     stop_words = F.lit(StopWordsRemover.loadDefaultStopWords("english"))
     content = F.array_except(words("feedbacks"), stop_words)
     terms = F.filter(content, lambda word: word.rlike(rf"\p{{L}}{{{_MIN_WORD_LENGTH}}}"))
     distinct = feedbacks.where(F.col("feedbacks") != "").distinct()
-    comments = materialize(distinct.select("campaign_id", terms.alias("terms")))
-    themes = discover_themes(comments, topics, vocabulary_size) or [[]]
-
-    hits = [F.size(F.array_intersect("terms", F.lit(theme))) for theme in themes]
-    votes = [F.try_divide(F.col("hits")[topic], "all_hits") for topic in range(len(themes))]
-    # Votes are averaged as decimals, whose sum does not depend on the order of adding.
-    means = [F.avg(vote.cast("decimal(13,12)")).cast("double") for vote in votes]
-    names = F.lit([", ".join(theme[:NAME_WORDS]) for theme in themes])
-    return (
-        comments.dropna(subset=["campaign_id"])
-        .withColumns({"hits": F.array(*hits), "all_hits": sum(hits)})
-        .groupBy("campaign_id")
-        .agg(F.count("*").alias("comments"), F.array(*means).alias("mix"))
-        .select("campaign_id", "comments", F.posexplode("mix").alias("topic", "share"))
-        .select("campaign_id", "topic", F.get(names, "topic").alias("words"), "comments", "share")
-        .fillna({"share": 1 / len(themes)})
-    )
-
-
-def discover_themes(comments: DataFrame, count: int, vocabulary_size: int) -> list[list[str]]:
-    """Up to ``count`` themes in the comments' ``terms``, strongest theme and word first."""
-    counter = term_counter(comments, vocabulary_size, min_rows=2)
-    vocabulary = counter.vocabulary
-    if len(vocabulary) < 2:
-        return []
-    correlation = Correlation.corr(counter.transform(comments), "term_counts").first()[0].toArray()
-    affinity = np.nan_to_num(correlation).round(6).clip(min=0)
-    np.fill_diagonal(affinity, 0)
-
-    themes = []
-    for weights in sorted(_factorise(affinity, count).T, key=lambda column: -column @ column):
-        leading = np.argsort(-weights, kind="stable")
-        themes.append([vocabulary[i] for i in leading if weights[i] >= _MEMBERSHIP * weights.max()])
+    number = F.monotonically_increasing_id().alias("comment")
+    comments = materialize(distinct.select("campaign_id", number, terms.alias("terms")))
+    themes = discover_themes(comments, topics)
+    leading = (theme.orderBy(F.desc("weight"), "word").take(NAME_WORDS) for theme in themes)
+    names = F.lit([", ".join(row.word for row in rows) for rows in leading] or [""])
+
+    comments = comments.dropna(subset=["campaign_id"])
+    campaigns = comments.groupBy("campaign_id").agg(F.count("*").alias("comments"))
+    each_theme = F.posexplode(names).alias("topic", "words")
+    listed = campaigns.select("campaign_id", each_theme, "comments")
+    if not themes:
+        return listed.withColumn("share", F.lit(None).cast("double"))
+    mixed = listed.join(_mixes(comments, themes), "campaign_id", "left")
+    return mixed.select(*listed.columns, F.get("mix", "topic").alias("share"))
+
+
+def discover_themes(comments: DataFrame, count: int) -> list[DataFrame]:
+    """Up to ``count`` themes in the comments' ``terms``, each a table of ``word`` and ``weight``.
+
+    A theme grows from the word with the strongest ties. A word's weight is the strength of its
+    ties to that word's neighbourhood, and the theme's words are no part of later themes.
+    """
+    ties, themes = _ties(comments), []
+    while len(themes) < count:
+        strengths = ties.groupBy("word").agg(_exact_sum(F.col("tie") ** 2).alias("strength"))
+        anchor = strengths.orderBy(F.desc("strength"), "word").first()
+        if anchor is None:
+            break
+        own = ties.where(F.col("word") == anchor.word)
+        itself = own.groupBy(F.col("word").alias("other")).agg(F.max("tie").alias("tie"))
+        around = union_all(own.drop("word"), itself).withColumnRenamed("tie", "nearness")
+        reached = lookup(ties, around, "other", "inner").groupBy("word")
+        weights = reached.agg(_exact_sum(F.col("tie") * F.col("nearness")).alias("weight"))
+        weights = materialize(weights)
+        least = _MEMBERSHIP * weights.agg(F.max("weight")).first()[0]
+        themes.append(weights.where(F.col("weight") >= least))
+        for end in ("word", "other"):
+            ties = lookup(ties, themes[-1].select(F.col("word").alias(end)), end, "left_anti")
+        ties = materialize(ties)
     return themes
 
 
-def _factorise(affinity: np.ndarray, rank: int) -> np.ndarray:
-    """Non-negative H with H @ H.T close to ``affinity``, started from its most distinct columns."""
-    residual, anchors = affinity.copy(), []
-    while len(anchors) < rank and not np.allclose(residual, 0):
-        anchors.append(np.linalg.norm(residual, axis=0).argmax())
-        direction = residual[:, anchors[-1]] / np.linalg.norm(residual[:, anchors[-1]])
-        residual -= np.outer(direction, direction @ residual)
-    factors = affinity[:, anchors] + 0.01
-    for _ in range(_FACTORISING_STEPS):
-        factors *= 0.5 + 0.5 * (affinity @ factors) / (factors @ (factors.T @ factors) + 1e-12)
-    return factors
+def _ties(comments: DataFrame) -> DataFrame:
+    """Each ``word`` and ``other`` whose nearness in comments is correlated, in both directions."""
+    placed = comments.select("terms", F.posexplode("terms").alias("place", "word"))
+    pairs = placed.select("word", F.explode(F.slice("terms", F.col("place") + 2, _NEARBY)))
+    ends = F.least("word", "col").alias("word"), F.greatest("word", "col").alias("other")
+    met = pairs.groupBy(*ends).count().where(F.col("count") > 1)
+    total = overall(comments, F.count("*"))
+    shares = placed.groupBy("word").count().select("word", F.col("count") / total)
+    for end in ("word", "other"):
+        met = lookup(met, shares.toDF(end, f"{end}_share"), end, "inner")
+    a, b, together = F.col("word_share"), F.col("other_share"), F.col("count")
+    correlation = F.try_divide(together / total - a * b, F.sqrt(a * (1 - a) * b * (1 - b)))
+    tied = met.withColumn("tie", correlation * together / (together + _EVIDENCE)).where("tie > 0")
+    turned = F.struct(F.col("other").alias("word"), F.col("word").alias("other"))
+    return materialize(tied.select(F.inline(F.array(F.struct("word", "other"), turned)), "tie"))
+
+
+def _mixes(comments: DataFrame, themes: list[DataFrame]) -> DataFrame:
+    """The ``mix`` of each campaign that has a comment on some theme."""
+    members = (theme.select("word", F.lit(at).alias("topic")) for at, theme in enumerate(themes))
+    said = comments.select("campaign_id", "comment", F.explode("terms").alias("word"))
+    hits = lookup(said, broadcast_if_small(union_all(*members)), "word", "inner")
+    shares = [F.count_if(F.col("topic") == at) / F.count("*") for at in range(len(themes))]
+    votes = hits.groupBy("campaign_id", "comment").agg(F.array(*shares).alias("vote"))
+    means = [_exact_sum(F.col("vote")[at]) / F.count("*") for at in range(len(themes))]
+    return votes.groupBy("campaign_id").agg(F.array(*means).alias("mix"))
+
+
+def _exact_sum(value: Column) -> Column:
+    """Decimals add up to the same sum in any order, so reruns agree."""
+    return F.sum(value.cast("decimal(13,12)")).cast("double")
 
 
 def run_feedback_topics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,15 @@
 """Models beat their baselines on held-out rows, never see those rows, and repeat themselves."""
 
 from collections import Counter, defaultdict
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from sendscope.operators.learning import predict_amount, predict_chance
 from sendscope.plans.models import forecast, recommendations, response, revenue, segments, send_hour
+from sendscope.schemas import CAMPAIGNS, EVENT_LOG
 from tests.building import table
 from tests.comparing import assert_rows, duckdb_over, rows_of
 
@@ -86,6 +88,25 @@ def test_revenue_estimates_ignore_held_out_and_unusable_revenues(awkward):
     assert set(estimates("double('nan')")) == {None}
 
 
+@pytest.mark.parametrize("predict", [predict_chance, predict_amount])
+def test_a_term_counts_although_hundreds_are_commoner(spark, predict):
+    rows = spark.range(2_000).selectExpr(
+        "id < 150 AS rare",
+        "double(id < 150 OR id % 7 = 0) AS label",
+        "transform(sequence(0, 59), n -> if(n = 0 AND id < 150, 'rare', string(10 * n + id % 10)))"
+        " AS terms",
+    )
+    means = dict(predict(rows, rows).groupBy("rare").avg("prediction").collect())
+    assert means[True] > 2 * means[False]
+
+
+def test_empty_segments_take_the_farthest_points(spark):
+    counts = [(sent, 0, 0) for sent in (0, 1, 9, 99)]
+    points = table(spark, "sent long, opens long, click_count long", counts)
+    centres = segments.fill_segments(points, [[0.0, 0.0, 0.0], [0.0, 50.0, 0.0]], 3)
+    assert np.expm1(centres)[:, 0] == pytest.approx([0, 99, 9])
+
+
 def test_segments_are_compact_and_repeatable(sample, configure):
     data = sample("sf0.01")
     result = segments.run_contact_segments(data.spark, data.folder).toArrow()
@@ -177,6 +198,17 @@ def test_forecast_keeps_up_with_its_baseline(data):
     assert errors.forecast <= 1.2 * errors.baseline
 
 
+def test_forecast_learns_from_a_campaign_of_three_years_ago(spark):
+    start, earlier = date(2024, 12, 4), date(2021, 12, 1)
+    plans = [
+        {"campaign_id": size, "start_date": day, "end_date": day, "mailing_list": list(range(size))}
+        for day, size in ((earlier, 4), (start, 40))
+    ]
+    sends = table(spark, EVENT_LOG, [(key, 4, 1, "sent", datetime(2021, 12, 1)) for key in "abc"])
+    result = forecast.forecast_daily_events(sends, table(spark, CAMPAIGNS, plans), start)
+    assert_rows(result.where("forecast > 0"), [("sent", start, 0, 0.0, 15.0)])
+
+
 def test_forecast_counts_exactly_and_ignores_later_events(awkward):
     start = date(2024, 12, 4)
     sql = "SELECT DISTINCT ON (event_id) event_type, event_date::DATE FROM email_events"
