@@ -7,12 +7,20 @@ rubbish after it.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let the last of an object's repeated keys count at any depth, as it does at the top level.
+
+    Spark has only a session setting for this. Without it, such a nested object is silently null.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_object(text: Column, fields: Sequence[str]) -> Column:
     """A struct of the named fields as variants if the text is exactly one JSON object, else null.
 

@@ -7,7 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sendscope.functions.events import RECIPIENT, click_cta, click_target
-from sendscope.functions.strict_json import as_integer, as_string, as_string_map, parse_object
+from sendscope.functions.strict_json import (
+    accept_repeated_keys,
+    as_integer,
+    as_string,
+    as_string_map,
+    parse_object,
+)
 from sendscope.operators.joins import overall, union_all
 from sendscope.schemas import EVENT_LINES, EVENT_LOG, EVENT_SCALARS, STRING, TableSpec, column
 from sendscope.session import run_together
@@ -37,6 +43,7 @@ def parse_event_lines(lines: DataFrame) -> DataFrame:
 
     The status is the first that applies of malformed, no_id, bad_reference, bad_time and ok.
     """
+    accept_repeated_keys(lines.sparkSession)
     fields = F.col("_fields")
     time = F.regexp_substr(as_string(fields["event_date"]), F.lit(_TIME_LAYOUT))
     event = F.struct(

@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sendscope.functions.strict_json import as_string, elements, member, parse_object
+from sendscope.functions.strict_json import (
+    accept_repeated_keys,
+    as_string,
+    elements,
+    member,
+    parse_object,
+)
 from sendscope.operators.joins import union_all
 from sendscope.operators.text_generation import FEEDBACK, SUBJECT_LINE, TextBackend, generate_text
 from sendscope.sources.dataset import Dataset
@@ -12,12 +18,15 @@ from sendscope.sources.hosted_model import configured_backend
 PRESETS = {"subject_line": SUBJECT_LINE, "feedback": FEEDBACK}
 
 
-def generate_campaign_texts(campaigns: DataFrame, backend: TextBackend) -> DataFrame:
+def generate_campaign_texts(
+    campaigns: DataFrame, backend: TextBackend, folder: str | None = None
+) -> DataFrame:
     """One stored text per campaign and preset; after a failure it is empty and has an ``error``."""
 
     def generate(preset: str) -> DataFrame:
         wanted = campaigns.select("campaign_id", F.lit(preset).alias("preset"))
-        return generate_text(wanted, "campaign_id", "generated_text", backend, PRESETS[preset])
+        request, own = PRESETS[preset], folder and f"{folder}/{preset}"
+        return generate_text(wanted, "campaign_id", "generated_text", backend, request, folder=own)
 
     return union_all(*map(generate, PRESETS))
 
@@ -27,6 +36,7 @@ def extract_reply_texts(replies: DataFrame) -> DataFrame:
 
     A content that is JSON null is an answer, not a failure, and gives a null text.
     """
+    accept_repeated_keys(replies.sparkSession)
     choices = elements(parse_object(F.col("reply_body"), ["choices"])["choices"])
     content = member(F.try_element_at(choices, F.lit(-1)), "$.message.content")
     text = as_string(F.col("content"))
@@ -40,9 +50,12 @@ def extract_reply_texts(replies: DataFrame) -> DataFrame:
     )
 
 
-def run_generate_text_with_hosted_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_generate_text_with_hosted_model(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Have the configured hosted model write a subject line and a comment for every campaign."""
-    return generate_campaign_texts(Dataset(spark, data_dir).campaigns, configured_backend(spark))
+    campaigns = Dataset(spark, data_dir).campaigns
+    return generate_campaign_texts(campaigns, configured_backend(spark), folder)
 
 
 def run_extract_reply_texts(spark: SparkSession, data_dir: str) -> DataFrame:

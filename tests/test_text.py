@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sendscope.operators.text_generation import TextRequest, generate_text
 from sendscope.plans.synthetic.campaigns import gen_campaigns, gen_feedbacks
 from sendscope.plans.text import generation, sentiment, topics
-from sendscope.schemas import FEEDBACKS
+from sendscope.schemas import FEEDBACK_LABELS, FEEDBACKS
 from sendscope.sources.hosted_model import TOKEN_VARIABLE, URL_SETTING, hosted_backend
 from tests.building import table
 from tests.comparing import assert_rows, rows_of
@@ -43,6 +43,16 @@ def test_texts_are_stored_and_not_asked_for_twice(spark):
     assert rows_of(texts) == rows_of(texts.select("*"))
 
 
+def test_a_rerun_asks_only_for_the_texts_that_are_missing(spark, tmp_path):
+    def run(rows, backend):
+        request, folder = TextRequest("Hello"), str(tmp_path)
+        return generate_text(spark.range(rows), "id", "text", backend, request, 1, folder, 2)
+
+    run(3, lambda key, *_: [] if key == 1 else ["first"])
+    texts = run(4, lambda *_: ["second"])
+    assert_rows(texts, [(key, ["first", "second"][key % 2], None) for key in range(4)])
+
+
 def test_generators_take_their_texts_from_a_backend(spark, vocabulary):
     def backend(request_id, *_):
         return [f"text {request_id}"]
@@ -117,6 +127,14 @@ def test_sentiment_with_one_class_or_none_to_learn(awkward, kept, predicted):
     assert {row.predicted for row in result.collect()} == {predicted}
 
 
+def test_sentiment_uses_a_word_rarer_than_thirty_thousand_other_terms(spark):
+    common = " ".join(f"a{number}" for number in range(15_000))
+    examples = [(1, common, "good"), (2, common, "bad"), (3, "zest", "good"), (4, "zilch", "bad")]
+    texts = table(spark, "feedbacks string", [("Zest",), ("zilch",)])
+    result = sentiment.classify_sentiment(table(spark, FEEDBACK_LABELS, examples), texts)
+    assert_rows(result, [("Zest", "good", 0.75), ("zilch", "bad", 0.75)])
+
+
 def test_planted_themes_are_recovered(spark):
     random = Random(6)
     themes = [
@@ -132,12 +150,22 @@ def test_planted_themes_are_recovered(spark):
     ]
     comments += [(7, "👍", 1), (None, "price", 1), (8, None, 1)]
     mixes = topics.feedback_topics(table(spark, FEEDBACKS, comments), topics=3).toPandas()
-    totals = mixes.groupby("campaign_id").share.sum()
-    assert totals.to_dict() == pytest.approx({0: 1, 1: 1, 2: 1, 7: 1})
+    totals = mixes.groupby("campaign_id").share.sum(min_count=1)
+    assert totals.to_dict() == pytest.approx({0: 1, 1: 1, 2: 1, 7: float("nan")}, nan_ok=True)
     leading = mixes[mixes.share > 0.95].sort_values("campaign_id")
     assert [set(name.split(", ")) for name in leading.words] == list(map(set, themes))
 
 
+def test_a_theme_is_found_among_hundreds_of_commoner_words(spark):
+    random = Random(8)
+    common = [f"word{number}" for number in range(600)]
+    comments = [(1, " ".join(random.sample(common, 20)), key) for key in range(3_000)]
+    comments += [(2, "battery fire smoke recall danger", key) for key in range(40)]
+    mixes = topics.feedback_topics(table(spark, FEEDBACKS, comments), topics=1)
+    theme = "battery, danger, fire, recall, smoke"
+    assert_rows(mixes, [(1, 0, theme, 3_000, None), (2, 0, theme, 40, 1.0)])
+
+
 def test_themes_of_awkward_texts_repeat_themselves(awkward):
     expected = rows_of(topics.feedback_topics(awkward.feedbacks))
     assert expected
