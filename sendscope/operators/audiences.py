@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sendscope.functions.lists import audience, list_as_text, list_length
-from sendscope.operators.expand import expand_recipients
-from sendscope.operators.joins import lookup
+from sendscope.operators.expand import BLOCK_SIZE, expand_recipients, fan_out, spread
+from sendscope.operators.joins import lookup, union_all
+from sendscope.operators.pairs import meetings
 from sendscope.sources.workspace import materialize
 
 
@@ -37,10 +38,53 @@ class DistinctAudiences:
         return entries.select("audience_id", "size", "contact_id")
 
     def compare(self, pairs: DataFrame) -> DataFrame:
-        """For audiences ``a`` and ``b``: the number of members ``shared``, and in ``either``."""
-        lists = self.campaigns.select("audience_id", "size", "mailing_list").dropna()
+        """For audiences ``a`` and ``b`` that overlap: the members ``shared``, and in ``either``.
+
+        Both are hashed into the same number of short pieces, and the pieces' overlaps are added
+        up, so no row carries a whole list. That number is a power of two, so that each audience
+        is cut in only a few ways.
+        """
+        sized = self.with_sizes(pairs)
+        doublings = F.ceil(F.log2(F.greatest("size_a", "size_b", F.lit(BLOCK_SIZE)) / BLOCK_SIZE))
+        sized = materialize(sized.withColumn("pieces", F.pow(2, doublings).cast("long")))
+        cuts = sized.select(F.explode(F.array("a", "b")).alias("audience_id"), "pieces").distinct()
+        pieces = materialize(
+            lookup(self.members(), cuts, "audience_id", "inner")
+            .groupBy("audience_id", "pieces", F.pmod(F.xxhash64("contact_id"), "pieces"))
+            .agg(F.collect_list("contact_id"))
+        )
+        matched = fan_out(sized, "b", "pieces", "piece")
+        for side in ("a", "b"):
+            own = pieces.toDF(side, "pieces", "piece", f"list_{side}")
+            matched = lookup(matched, own, [side, "pieces", "piece"], "inner")
+        shared = F.sum(F.size(F.array_intersect("list_a", "list_b")))
+        either = F.max(F.col("size_a") + F.col("size_b")) - shared
+        return matched.groupBy("a", "b").agg(shared.alias("shared"), either.alias("either"))
+
+    def with_sizes(self, pairs: DataFrame) -> DataFrame:
+        """Add ``size_a`` and ``size_b`` to pairs of audiences or of campaigns."""
+        for side in ("a", "b"):
+            sizes = self.campaigns.select("campaign_id", "size").toDF(side, f"size_{side}")
+            pairs = lookup(pairs, sizes, side)
+        return pairs
+
+    def campaign_pairs(self, pairs: DataFrame) -> DataFrame:
+        """The campaigns behind audiences ``a`` and ``b``, and all that have equal audiences.
+
+        ``pairs`` says how many members are ``shared``. The result has ``campaign_a`` below
+        ``campaign_b``, their sizes and that count.
+        """
+        pairs = pairs.select("a", "b", "shared")
         for side in ("a", "b"):
-            pairs = lookup(pairs, lists.toDF(side, f"size_{side}", f"list_{side}"), side)
-        shared = list_length(F.array_intersect("list_a", "list_b"))
-        either = F.col("size_a") + F.col("size_b") - F.col("shared")
-        return pairs.withColumn("shared", shared).select("a", "b", "shared", either.alias("either"))
+            copies = self.campaigns.select(F.col("audience_id").alias(side), "campaign_id")
+            pairs = lookup(spread(pairs, "a", "b"), copies, side, "inner")
+            pairs = pairs.drop(side).withColumnRenamed("campaign_id", side)
+        ordered = pairs.withColumns({"a": F.least("a", "b"), "b": F.greatest("a", "b")})
+        equal = meetings(self.campaigns, ["audience_id"], "campaign_id")
+        return self.with_sizes(union_all(ordered, equal)).select(
+            F.col("a").alias("campaign_a"),
+            F.col("b").alias("campaign_b"),
+            "size_a",
+            "size_b",
+            F.coalesce("shared", "size_a").alias("shared"),
+        )

@@ -28,47 +28,52 @@ def crowded_groups(members: DataFrame, group: Sequence[str]) -> DataFrame:
 def meetings(
     members: DataFrame, group: Sequence[str], item: str, leads: Column | None = None
 ) -> DataFrame:
-    """Different items ``a`` and ``b`` that share a group; per pair, ``groups`` sums to how many.
+    """Items ``a`` < ``b`` that share a group; per pair, ``groups`` sums to how many.
 
-    ``a`` is taken from the members for which ``leads`` holds, or from all. No task holds a crowded
-    group: it is cut into tiles of bounded size that are spread over the cluster. Equal tiles, as
-    copied audiences produce them, are counted and expanded only once.
+    With ``leads``, only pairs are formed for one of whose members it holds. Each pair is formed
+    once per group, and no task holds a crowded group: it is cut into tiles of bounded size that
+    are spread over the cluster. Equal tiles are counted and expanded only once.
     """
-    partners = F.sort_array(F.collect_list(item))
-    leader = item if leads is None else F.when(leads, F.col(item))
-    leaders = F.sort_array(F.collect_list(leader))
-    sides = [leaders.alias("leaders"), partners.alias("partners")]
+    follows = F.lit(False) if leads is None else ~leads
+    leaders_first = F.sort_array(F.collect_list(F.struct(follows.alias("follows"), item)))[item]
+    part = F.struct(leaders_first.alias("items"), F.count_if(~follows).cast("int").alias("leaders"))
     crowded = crowded_groups(members, group)
     if crowded.isEmpty():
-        tiles = members.groupBy(*group).agg(*sides).where(F.size("partners") > 1)
+        whole = members.groupBy(*group).agg(part.alias("left")).where(F.size("left.items") > 1)
+        tiles = whole.withColumn("right", F.when(F.lit(False), F.col("left")))
     else:
-        tiles = _tiles(lookup(members, crowded, group), group, item, sides)
-    counted = tiles.groupBy("leaders", "partners").agg(F.count("*").alias("groups"))
+        tiles = _tiles(lookup(members, crowded, group), group, item, part)
+    counted = tiles.groupBy("left", "right").agg(F.count("*").alias("groups"))
+
+    is_leader = F.col("place") < F.col("left.leaders")
+    within = F.when(is_leader, F.slice("left.items", F.col("place") + 2, F.size("left.items")))
+    across = F.when(is_leader, F.col("right.items")).otherwise(
+        F.slice("right.items", 1, F.col("right.leaders"))
+    )
+    partners = F.when(F.col("right").isNull(), within).otherwise(across)
     return (
-        spread(counted, "leaders", "partners")
-        .select(F.explode("leaders").alias("a"), "partners", "groups")
-        .select("a", F.explode("partners").alias("b"), "groups")
-        .where(F.col("a") != F.col("b"))
+        spread(counted, "left", "right")
+        .select("*", F.posexplode("left.items").alias("place", "own"))
+        .select("own", F.explode(partners).alias("other"), "groups")
+        .select(F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"), "groups")
     )
 
 
-def _tiles(members: DataFrame, group: Sequence[str], item: str, sides: list[Column]) -> DataFrame:
-    """Hash each group into parts, and bring every part's leaders to every part's partners."""
+def _tiles(members: DataFrame, group: Sequence[str], item: str, part: Column) -> DataFrame:
+    """Hash each group into parts. A tile is one ``left`` part, alone or with a later ``right``."""
     part_count = F.coalesce(F.ceil(F.col("group_size") / crowd_limit(members)), F.lit(1))
-    part = F.pmod(F.xxhash64(item), part_count)
-    parts = members.groupBy(*group, part_count.alias("parts"), part.alias("own")).agg(*sides)
-    sent = (
-        spread(parts, *group, "own")
-        .withColumn("other", F.explode(numbers_below(F.col("parts"))))
-        .withColumn("leading", F.explode(F.lit([True, False])))
-    )
-    leading = F.col("leading")
-    tile = F.when(leading, F.array("own", "other")).otherwise(F.array("other", "own"))
-    tiles = sent.groupBy(*group, tile).agg(
-        F.first(F.when(leading, F.col("leaders")), ignorenulls=True).alias("leaders"),
-        F.first(F.when(~leading, F.col("partners")), ignorenulls=True).alias("partners"),
+    own = F.pmod(F.xxhash64(item), part_count).alias("own")
+    parts = members.groupBy(*group, part_count.alias("parts"), own).agg(part.alias("part"))
+    others = F.explode(numbers_below(F.col("parts")))
+    sent = spread(parts, *group, "own").withColumn("other", others)
+    ends = F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")
+    is_left = F.col("own") <= F.col("other")
+    tiles = sent.groupBy(*group, *ends).agg(
+        F.first(F.when(is_left, F.col("part")), ignorenulls=True).alias("left"),
+        F.first(F.when(~is_left, F.col("part")), ignorenulls=True).alias("right"),
     )
-    return tiles.where(F.size("leaders") > 0)
+    # Hashing can leave a part empty.
+    return tiles.where(F.isnotnull("left") & (F.isnotnull("right") | F.expr("low = high")))
 
 
 def shared_counts(members: DataFrame, group: str, item: str, at_least: int = 1) -> DataFrame:
@@ -91,8 +96,7 @@ def shared_counts(members: DataFrame, group: str, item: str, at_least: int = 1)
 
 
 def _count_meetings(members: DataFrame, group: str, item: str) -> DataFrame:
-    pairs = meetings(members, [group], item).where(F.col("a") < F.col("b"))
-    return pairs.groupBy("a", "b").agg(F.sum("groups").alias("shared"))
+    return meetings(members, [group], item).groupBy("a", "b").agg(F.sum("groups").alias("shared"))
 
 
 def _add_shared_groups(pairs: DataFrame, aside: DataFrame, members: DataFrame) -> DataFrame:

@@ -106,11 +106,10 @@ def _candidates(rarest: DataFrame, similarity: Fraction) -> DataFrame:
     """Pairs that meet at a member with enough members left for the similarity."""
     entries = rarest.withColumn("entry", F.struct("audience_id", "size", "rest"))
     sizes = F.col("a.size") + F.col("b.size")
-    ids = ("a.audience_id", "b.audience_id")
     return (
         meetings(entries, ["contact_id"], "entry", leads=F.col("leads"))
         .where(_at_least(F.least("a.rest", "b.rest"), similarity / (1 + similarity), sizes))
-        .select(F.least(*ids).alias("a"), F.greatest(*ids).alias("b"))
+        .select(F.col("a.audience_id").alias("a"), F.col("b.audience_id").alias("b"))
         .distinct()
     )
 

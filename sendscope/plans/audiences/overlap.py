@@ -3,28 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sendscope.functions.lists import audience, list_length
+from sendscope.operators.audiences import DistinctAudiences
 from sendscope.operators.expand import audience_members
-from sendscope.operators.joins import lookup
 from sendscope.operators.pairs import shared_counts
 from sendscope.sources.dataset import Dataset
 
 
 def audience_overlap(campaigns: DataFrame) -> DataFrame:
     """Each pair of campaigns that share members, with its Jaccard similarity and containment."""
-    pairs = shared_counts(audience_members(campaigns), "contact_id", "campaign_id")
-    sizes = campaigns.select("campaign_id", list_length(audience()))
-    for side in ("a", "b"):
-        pairs = lookup(pairs, sizes.toDF(side, f"size_{side}"), side)
+    audiences = DistinctAudiences.of(campaigns)
+    pairs = shared_counts(audiences.members(), "contact_id", "audience_id")
     shared = F.col("shared")
-    return pairs.select(
-        F.col("a").alias("campaign_a"),
-        F.col("b").alias("campaign_b"),
-        "size_a",
-        "size_b",
-        shared,
-        (shared / (F.col("size_a") + F.col("size_b") - shared)).alias("jaccard"),
-        (shared / F.least("size_a", "size_b")).alias("containment"),
+    return audiences.campaign_pairs(pairs).withColumns(
+        {
+            "jaccard": shared / (F.col("size_a") + F.col("size_b") - shared),
+            "containment": shared / F.least("size_a", "size_b"),
+        }
     )
 
 

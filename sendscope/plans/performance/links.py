@@ -21,11 +21,11 @@ def _page_clicks(events: DataFrame, having: str) -> DataFrame:
 def top_click_targets(events: DataFrame, count: int = 3) -> DataFrame:
     """Each campaign's most clicked pages, with their clickers and share of its clicks."""
     clicks = once_each(_page_clicks(events, "campaign_id"), *RECIPIENT, "page")
-    pages = clicks.groupBy("campaign_id", "page").agg(
-        F.count("*").alias("click_count"), F.count_distinct("contact_id").alias("clickers")
-    )
+    counts = F.count("*").alias("click_count"), F.count_distinct("contact_id").alias("clickers")
+    pages = materialize(clicks.groupBy("campaign_id", "page").agg(*counts))
     best = top_per_group(pages, ["campaign_id"], [F.desc("click_count"), "page"], count)
-    return best.join(clicks.groupBy("campaign_id").count(), "campaign_id").select(
+    totals = pages.groupBy("campaign_id").agg(F.sum("click_count").alias("count"))
+    return best.join(totals, "campaign_id").select(
         "campaign_id",
         "place",
         "page",

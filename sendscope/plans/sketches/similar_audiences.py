@@ -4,8 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sendscope.operators.audiences import DistinctAudiences
-from sendscope.operators.expand import spread
-from sendscope.operators.joins import lookup, union_all
 from sendscope.operators.pairs import meetings
 from sendscope.sources.dataset import Dataset
 from sendscope.sources.workspace import materialize
@@ -33,28 +31,12 @@ def approx_similar_audiences(
     audiences = DistinctAudiences.of(campaigns)
     keys = materialize(_band_keys(audiences.members(), bands, band_size))
     banded = keys.select("audience_id", F.explode("band_keys").alias("band_key"))
-    in_order = F.col("a") < F.col("b")
-    candidates = meetings(banded, ["band_key"], "audience_id").where(in_order).select("a", "b")
-    similar = (
-        audiences.compare(candidates.distinct())
-        .select("a", "b", (F.col("shared") / F.col("either")).alias("similarity"))
-        .where(F.col("similarity") >= min_similarity)
-    )
-    for side in ("a", "b"):
-        copies = audiences.campaigns.select(F.col("audience_id").alias(side), "campaign_id")
-        similar = lookup(spread(similar, "a", "b"), copies, side, "inner")
-        similar = similar.drop(side).withColumnRenamed("campaign_id", side)
-    equal = meetings(audiences.campaigns, ["audience_id"], "campaign_id").where(in_order)
-
-    pairs = union_all(similar, equal.withColumn("similarity", F.lit(1.0))).select(
-        F.least("a", "b").alias("campaign_a"),
-        F.greatest("a", "b").alias("campaign_b"),
-        F.col("similarity").alias("estimated_similarity"),
-    )
-    sizes = audiences.campaigns.select("campaign_id", "size")
-    for side in ("a", "b"):
-        pairs = lookup(pairs, sizes.toDF(f"campaign_{side}", f"size_{side}"), f"campaign_{side}")
-    return pairs.select("campaign_a", "campaign_b", "size_a", "size_b", "estimated_similarity")
+    candidates = meetings(banded, ["band_key"], "audience_id").select("a", "b").distinct()
+    shared = F.col("shared")
+    similar = audiences.compare(candidates).where(shared / F.col("either") >= min_similarity)
+    similarity = shared / (F.col("size_a") + F.col("size_b") - shared)
+    pairs = audiences.campaign_pairs(similar)
+    return pairs.withColumn("estimated_similarity", similarity).drop("shared")
 
 
 def run_approx_similar_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
