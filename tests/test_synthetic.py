@@ -1,6 +1,7 @@
 """Invented tables: their invariants, their distributions and their reproducibility."""
 
 import math
+from collections import Counter
 from dataclasses import astuple
 from datetime import date
 from itertools import product
@@ -21,6 +22,27 @@ from tests.stopping import Stopped, stop_swap
 
 QUARTERS = dict.fromkeys(range(4), 1)
 
+# The categories and weights that invented tables must have, stated apart from the library's own.
+INDUSTRIES = (
+    "Advertising, Agriculture, Automotive, Banking, Biotechnology, Chemical, Construction,"
+    " Consulting, Consumer Goods, Education"
+).split(", ")
+DEPARTMENTS = (
+    "Human Resources, Finance, Marketing, Sales, Operations, Customer Service,"
+    " Information Technology, Research and Development, Product Management, Legal"
+).split(", ")
+SOURCES = {"web": 60, "market": 15, "event": 15, "referral": 10}
+DEVICES = {
+    "Desktop": 30,
+    "Laptop": 15,
+    "E-reader": 15,
+    "Mobile": 10,
+    "Tablet": 10,
+    "Smart TV": 10,
+    "Gaming Console": 10,
+}
+CALLS_TO_ACTION = {"text": 10, "link": 10, "image": 10, "video": 60, "button": 10}
+
 
 @pytest.fixture(scope="module")
 def contacts(spark):
@@ -37,13 +59,18 @@ def planned(spark, count, members, end=date(2024, 3, 31)):
     return table(spark, CAMPAIGNS, [{"campaign_id": key, **row} for key in range(count)])
 
 
+def test_weights_are_exactly_the_stated_ones():
+    used = companies.SOURCE_WEIGHTS, companies.DEVICE_WEIGHTS, funnel.CTA_WEIGHTS
+    assert used == (SOURCES, DEVICES, CALLS_TO_ACTION)
+
+
 def test_prospects(spark, vocabulary):
     rows = companies.gen_prospects(spark, vocabulary, 5_000).toPandas()
     assert sorted(rows.prospect_id) == list(range(3234, 8234))
     assert rows.notna().all(axis=None)
     assert_uniform(rows.employees, 100, 100_000)
     assert_uniform(rows.annual_revenue / rows.employees.map(math.log), 9.99, 500.01)
-    assert_shares(rows.industry, dict.fromkeys(companies.INDUSTRIES, 1))
+    assert_shares(rows.industry, dict.fromkeys(INDUSTRIES, 1))
     assert len(rows[["country", "city", "postcode"]].drop_duplicates()) == 5**3
 
 
@@ -61,8 +88,8 @@ def test_contacts(spark, vocabulary):
     assert sorted(rows.contact_id) == ids
     assert (rows.contact_id // 1000 == rows.prospect_id).all()
     assert rows.job_title.notna().all() and not rows.opted_out.any()
-    assert_shares(rows.department, dict.fromkeys(companies.DEPARTMENTS, 1))
-    both = product(companies.SOURCE_WEIGHTS.items(), companies.DEVICE_WEIGHTS.items())
+    assert_shares(rows.department, dict.fromkeys(DEPARTMENTS, 1))
+    both = product(SOURCES.items(), DEVICES.items())
     assert_shares(zip(rows.source, rows.device), {(s, d): x * y for (s, x), (d, y) in both})
 
 
@@ -78,6 +105,15 @@ def test_masking_is_consistent_and_keeps_nulls_and_figures(awkward, vocabulary):
         assert not set(after[name].dropna()) & set(before[name])
 
 
+def test_masking_draws_evenly_from_the_phrases(spark, sample, vocabulary):
+    entries = sample("sf0.001").vocabulary.where("kind = 'company'").orderBy("entry_id").collect()
+    first_half = {entry.phrase for entry in entries[: len(entries) // 2]}
+    named = table(spark, PROSPECTS, [(key, f"Company {key}") for key in range(5_000)])
+    masked = companies.mask_prospects(named, vocabulary).collect()
+    expected = Counter(entry.phrase in first_half for entry in entries)
+    assert_shares((row.name in first_half for row in masked), expected)
+
+
 def test_campaigns(contacts, vocabulary):
     rows = campaigns.gen_campaigns(contacts, vocabulary, 300).collect()
     assert sorted(row.campaign_id for row in rows) == list(range(100, 400))
@@ -162,7 +198,7 @@ def test_events_follow_the_funnel(spark, vocabulary, stop_at_optout):
     by_campaign = details.groupby(events.campaign_id[is_click].to_numpy())
     assert by_campaign.cta.nunique().eq(1).all()
     assert by_campaign.target.nunique().between(5, 20).all()
-    assert_shares(by_campaign.cta.first(), funnel.CTA_WEIGHTS)
+    assert_shares(by_campaign.cta.first(), CALLS_TO_ACTION)
 
 
 @pytest.mark.parametrize(
