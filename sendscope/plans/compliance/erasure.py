@@ -9,6 +9,8 @@ from sendscope import schemas
 from sendscope.operators.expand import expand_recipients, with_mailing_lists
 from sendscope.operators.joins import broadcast_if_small, lookup, union_all
 from sendscope.plans.compliance.complaints import complaint_types
+from sendscope.plans.compliance.suppression import CLEANED_CAMPAIGNS
+from sendscope.plans.loading.event_lines import LOADED_EVENTS, QUARANTINED_LINES
 from sendscope.plans.publishing.tables import marketing_tables, publish_tables
 from sendscope.schemas import TableSpec
 from sendscope.session import run_together
@@ -24,6 +26,10 @@ PLACES = {
     "issues": schemas.ISSUES,
     "mailing_list": schemas.CAMPAIGNS,
 }
+# Tables that other jobs may have left beside those.
+SIDE_TABLES = (LOADED_EVENTS, QUARANTINED_LINES, CLEANED_CAMPAIGNS)
+# How a raw line names its contact, even if it is cut off or quotes or wraps the id.
+_CONTACT_IN_LINE = r"""contact_id["']?\s*[:=][\s"'\[]*(-?\d+)"""
 
 
 def gdpr_subjects(issues: DataFrame) -> DataFrame:
@@ -32,16 +38,18 @@ def gdpr_subjects(issues: DataFrame) -> DataFrame:
     return filed.select("contact_id").dropna().distinct()
 
 
-def erase_gdpr_contacts(namespace: Namespace) -> DataFrame:
+def erase_gdpr_contacts(namespace: Namespace, subjects: DataFrame | None = None) -> DataFrame:
     """Remove the subjects from the stored tables, and report per place on what is stored then.
 
-    Only tables that hold a subject are rewritten. The complaints that name the subjects go last,
-    so a run that was stopped finds the same subjects again without a list of them being kept.
+    The ``SIDE_TABLES`` are erased too where they exist. Only tables that hold a subject are
+    rewritten. Unless ``subjects`` are given, they are the stored complainants. Their complaints go
+    last, so a run that was stopped finds them again without a list of them being kept.
     """
     for spec in PLACES.values():
         namespace.complete_swap(spec.name)
-    subjects = materialize(gdpr_subjects(namespace.read_table(schemas.ISSUES.name)))
-    subjects = broadcast_if_small(subjects)
+    if subjects is None:
+        subjects = gdpr_subjects(namespace.read_table(schemas.ISSUES.name))
+    subjects = broadcast_if_small(materialize(subjects))
     before = materialize(_census(namespace, subjects))
 
     def erase(spec: TableSpec) -> None:
@@ -50,8 +58,13 @@ def erase_gdpr_contacts(namespace: Namespace) -> DataFrame:
 
     affected = [PLACES[row.place] for row in before.where(F.col("subjects") > 0).collect()]
     others = [spec for spec in affected if spec is not schemas.ISSUES]
+    for spec in SIDE_TABLES:
+        if namespace.has_table(spec.name):
+            items = _items(namespace.read_table(spec.name))
+            if not lookup(items, subjects, "contact_id", "left_semi").isEmpty():
+                others.append(spec)
     run_together(namespace.spark, (partial(erase, spec) for spec in others))
-    if affected:
+    if schemas.ISSUES in affected:
         erase(schemas.ISSUES)
 
     after = _census(namespace, subjects).toDF("place", "items_left", "subjects_left")
@@ -68,6 +81,10 @@ def erase_gdpr_contacts(namespace: Namespace) -> DataFrame:
 
 
 def _items(rows: DataFrame) -> DataFrame:
+    """A table's rows or list entries, each with the ``contact_id`` that it concerns."""
+    if "payload" in rows.columns:
+        named = F.regexp_extract("payload", _CONTACT_IN_LINE, 1)
+        return rows.withColumn("contact_id", named.try_cast("long"))
     return expand_recipients(rows) if "mailing_list" in rows.columns else rows
 
 

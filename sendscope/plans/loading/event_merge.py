@@ -27,11 +27,17 @@ def by_month(events: DataFrame) -> DataFrame:
     return conform_schema(labelled, MONTHLY_EVENTS.schema).hint("rebalance", "event_month")
 
 
+def once_by_month(events: DataFrame) -> DataFrame:
+    """The same without redelivered copies, as the monthly table starts out."""
+    return by_month(first_per_group(events, ["event_id"], order=["event_id"]))
+
+
 def merge_event_lines(namespace: Namespace, lines: DataFrame) -> DataFrame:
     """Upsert each event's most recently received good line into the published event table.
 
     Only the months that gain or lose an event are rewritten; a table that is not yet partitioned
-    by month becomes so. Returns each merged ``event_id`` with its ``action``: inserted or replaced.
+    by month becomes so, and loses its copies of events. Returns each merged ``event_id`` with its
+    ``action``: inserted or replaced.
     """
     valid = parse_event_lines(lines).where(F.col("status") == OK)
     newest = first_per_group(valid, ["event_id"], [F.desc("received_at"), F.desc("line_id")])
@@ -41,7 +47,7 @@ def merge_event_lines(namespace: Namespace, lines: DataFrame) -> DataFrame:
     namespace.complete_swap(EVENTS.name)
     stored = namespace.read_table(EVENTS.name)
     if "event_month" not in stored.columns:
-        stored = namespace.rewrite_table(MONTHLY_EVENTS, by_month)
+        stored = namespace.rewrite_table(MONTHLY_EVENTS, once_by_month)
     places = ["event_id", "event_month"]
     replaced = materialize(stored.select(places).join(incoming_ids, "event_id").distinct())
     touched = union_all(incoming, replaced).select("event_month").distinct()
@@ -65,8 +71,7 @@ def run_merge_event_lines(
     """Merge the raw lines into the event table, publishing it first if it is missing."""
     data = Dataset(spark, data_dir)
     target = Namespace.named_or_new(spark, namespace)
-    each_once = first_per_group(data.events, ["event_id"], order=["event_id"])
-    target.publish_if_missing(by_month(each_once), MONTHLY_EVENTS)
+    target.publish_if_missing(once_by_month(data.events), MONTHLY_EVENTS)
     actions = merge_event_lines(target, data.event_lines)
     return (
         conform_schema(target.read_table(EVENTS.name), EVENT_LOG.schema)

@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 
 from sendscope.functions.events import EVENT_TYPES, RECIPIENT, click_target, is_type
 from sendscope.functions.times import month_label
-from sendscope.operators.events import once_each
+from sendscope.operators.events import events_of, once_each
 from sendscope.operators.running import Groups
 from sendscope.session import run_together
 from sendscope.sources.dataset import Dataset
-from sendscope.sources.workspace import new_folder
+from sendscope.sources.partitioned import distinct_values, empty_partitions, overwrite_partitions
+from sendscope.sources.workspace import find_paths, materialize, new_folder
 
-_HIT = (*RECIPIENT, "event_type", "event_date", "target", "event_month")
+_MONTH = "event_month"
+_HIT = (*RECIPIENT, "event_type", "event_date", "target", _MONTH)
 
 
 def split_events(events: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -32,7 +34,7 @@ def split_events(events: DataFrame) -> tuple[DataFrame, DataFrame]:
         {
             "event_type": F.lower(F.trim("event_type")),
             "target": click_target(),
-            "event_month": month_label(),
+            _MONTH: month_label(),
         }
     ).withColumn("reason", reason)
     unusable = once_each(checked.dropna(subset=["reason"]), *_HIT, "reason")
@@ -58,7 +60,7 @@ def _merge_hits(events: DataFrame) -> DataFrame:
 
 def _in_even_files(rows: DataFrame) -> DataFrame:
     """Bring each month together; adaptive execution merges small months and splits large ones."""
-    return rows.hint("rebalance", "event_month")
+    return rows.hint("rebalance", _MONTH)
 
 
 def export_clean_events(
@@ -66,17 +68,31 @@ def export_clean_events(
 ) -> DataFrame:
     """Write ``clean`` and ``quarantine`` under ``folder``, and return the clean events as stored.
 
-    Only the months that are exported are replaced: all in ``events``, or the named ``months``.
+    Only the months that are exported are replaced, in both outputs and even if no row is left:
+    the named ``months``, or else all in ``events``. A quarantined event that has since been given
+    a time leaves the undated ones.
     """
+    spark = events.sparkSession
+    if months is not None:
+        events = events.where(month_label().isin(*months))
+    clean, unusable = split_events(events)
 
     def write(rows: DataFrame, name: str) -> None:
-        chosen = rows if months is None else rows.where(F.col("event_month").isin(*months))
-        writer = chosen.write.partitionBy("event_month").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(f"{folder}/{name}", mode="overwrite")
-
-    clean, unusable = split_events(events)
-    spark = events.sparkSession
+        target = f"{folder}/{name}"
+        if find_paths(spark, f"{target}/{_MONTH}=*"):
+            rows = materialize(rows)
+            exported = distinct_values(events, month_label()) if months is None else set(months)
+            empty_partitions(rows, target, _MONTH, exported - distinct_values(rows, _MONTH))
+        overwrite_partitions(rows, target, _MONTH)
+
+    undated = find_paths(spark, f"{folder}/quarantine/{_MONTH}=undated")
     run_together(spark, [partial(write, clean, "clean"), partial(write, unusable, "quarantine")])
+    for path in undated:
+        stored = spark.read.schema(unusable.drop(_MONTH).schema).parquet(path)
+        dated = events_of(events, having=["event_date"]).select("event_id")
+        remaining = materialize(stored.join(dated, "event_id", "left_anti"))
+        if remaining.count() < stored.count():
+            remaining.write.parquet(path, mode="overwrite")
     return spark.read.schema(clean.schema).parquet(f"{folder}/clean").select(clean.columns)
 
 

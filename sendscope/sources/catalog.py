@@ -11,6 +11,7 @@ from collections.abc import Callable, Collection, Mapping
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sendscope.operators.conform import conform_schema
 from sendscope.schemas import TableSpec
@@ -20,7 +21,7 @@ _STAGED = "__staged_"
 _SWAPS = {
     "whole": (
         "DROP TABLE IF EXISTS IDENTIFIER(:table) PURGE",
-        "ALTER TABLE IDENTIFIER(:staged) RENAME TO IDENTIFIER(:table)",
+        "ALTER TABLE IDENTIFIER(:staged) RENAME TO IDENTIFIER(:bare)",
     ),
     "part": (
         "INSERT OVERWRITE IDENTIFIER(:table) WITH ('partitionOverwriteMode' = 'dynamic')"
@@ -47,7 +48,8 @@ class Namespace:
         """The named namespace, or without a name a fresh one in the shared working folder."""
         if name:
             return cls(spark, name)
-        return cls(spark, unique_name("sendscope"), new_folder(spark, "tables"))
+        fresh = f"{spark.catalog.currentCatalog()}.{unique_name('sendscope')}"
+        return cls(spark, fresh, new_folder(spark, "tables"))
 
     def qualified(self, table: str) -> str:
         return f"{self.name}.{table}"
@@ -109,8 +111,9 @@ class Namespace:
             pattern=f"{table}{_STAGED}*",
         )
         for staged in sorted(row.tableName for row in listing.collect()):
+            names = {"table": self.qualified(table), "staged": self.qualified(staged)}
             for statement in _SWAPS[staged.rpartition("_")[2]]:
-                self._sql(statement, table=self.qualified(table), staged=self.qualified(staged))
+                self._sql(statement, bare=table, **names)
         # A catalog without a metastore loses track of a renamed table's partitions.
         if self._exists(table) and self._partition_column(table):
             self._sql("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS", name=self.qualified(table))
@@ -129,8 +132,16 @@ class Namespace:
         return TableSpec(table, comment or "", columns, self._partition_column(table))
 
     def describe_table(self, table: str) -> DataFrame:
-        """``col_name``, ``data_type`` and ``comment`` of each column, in order."""
-        return self._sql("DESCRIBE TABLE IDENTIFIER(:table)", table=self.qualified(table))
+        """``col_name``, ``data_type`` and ``comment`` of each column, once and in order."""
+        columns = [
+            F.struct(
+                F.lit(field.name).alias("col_name"),
+                F.lit(field.dataType.simpleString()).alias("data_type"),
+                F.lit(field.metadata.get("comment")).cast("string").alias("comment"),
+            )
+            for field in self.read_table(table).schema
+        ]
+        return self.spark.tvf.inline(F.array(*columns))
 
     def publish_view(
         self, view: str, query: str, comment: str, column_comments: Mapping[str, str]
@@ -155,8 +166,9 @@ class Namespace:
         return self.spark.catalog.tableExists(self.qualified(table))
 
     def _partition_column(self, table: str) -> str | None:
-        """The partition column, which the description repeats under a heading of its own."""
-        names = [row.col_name for row in self.describe_table(table).collect()]
+        """The partition column, which Spark's description repeats under a heading of its own."""
+        description = self._sql("DESCRIBE TABLE IDENTIFIER(:table)", table=self.qualified(table))
+        names = [row.col_name for row in description.collect()]
         return names[-1] if "# Partition Information" in names else None
 
     def _stage(self, rows: DataFrame, spec: TableSpec, swap: str) -> str:
