@@ -176,6 +176,17 @@ VOCABULARY = TableSpec(
     ),
 )
 
+DEALS = TableSpec(
+    "deals",
+    "Won deals; nothing ties one to a campaign or a contact",
+    (
+        column("deal_id", BIGINT, "Key of the deal; rows that share it are copies"),
+        column("prospect_id", BIGINT, "The company that bought"),
+        column("closed_at", UTC_TIME, "When the deal was won, in UTC"),
+        column("amount", DOUBLE, "Its value, in the currency of the campaigns' costs"),
+    ),
+)
+
 MARKETING_TABLES = (PROSPECTS, CONTACTS, CAMPAIGNS, EVENTS, FEEDBACKS, ISSUES)
 CONTACT_ATTRIBUTES = CONTACTS.column_names[1:]
 EVENT_SCALARS = EVENT_LOG.column_names[:-1]

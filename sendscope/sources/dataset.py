@@ -42,3 +42,4 @@ class Dataset:
     model_replies = _table(schemas.MODEL_REPLIES)
     feedback_labels = _table(schemas.FEEDBACK_LABELS)
     vocabulary = _table(schemas.VOCABULARY)
+    deals = _table(schemas.DEALS)

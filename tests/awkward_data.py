@@ -134,6 +134,7 @@ def awkward_tables(seed: int = 1) -> dict[TableSpec, list[tuple]]:
     revenues = [None, float("nan"), float("inf"), -1.0, 0.0, 5.0, 80.5, 900.0, 1200.0]
     headcounts = [None, -3, 0, 1, 2, 100, 5_000, 100_000, 100_001]
     costs = [None, float("nan"), float("inf"), -1.0, 0.0, 8.4, 25.2, 100.0]
+    buyers = [1, 1, 2, 3, 0, 40, 999, None]
     events = [
         (f"{key:x}", campaign(), contact(), pick(_TYPES), time_or_none(), metadata())
         for key in random.sample(range(4096), 2500)
@@ -170,4 +171,7 @@ def awkward_tables(seed: int = 1) -> dict[TableSpec, list[tuple]]:
             (key, pick(_TEXTS), pick(["good", "bad", "GOOD", None])) for key in range(40)
         ],
         schemas.VOCABULARY: [(9, "company", "Only Ltd"), (4, "word", "one"), (2, "word", "two")],
+        schemas.DEALS: with_copies(
+            [(key, pick(buyers), time_or_none(), pick(costs)) for key in range(150)]
+        ),
     }

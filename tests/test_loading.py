@@ -9,10 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from sendscope.jobs import sql_statement
-from sendscope.plans.compliance import erasure, suppression
-from sendscope.plans.loading import contacts, event_lines, event_merge, export
+from sendscope.plans.compliance import access, erasure, suppression
+from sendscope.plans.loading import contacts, event_lines, event_merge, export, nightly
 from sendscope.plans.publishing.tables import marketing_tables, publish_tables
-from sendscope.schemas import EVENT_LINES, EVENT_LOG, EVENTS
+from sendscope.plans.text.generation import extract_reply_texts
+from sendscope.schemas import EVENT_LINES, EVENT_LOG, EVENTS, MARKETING_TABLES, MODEL_REPLIES
 from sendscope.sources.catalog import Namespace
 from tests.building import table
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
@@ -88,6 +89,29 @@ def test_exporting_a_month_again_replaces_only_that_month(awkward, tmp_path):
     assert (tmp_path / "quarantine" / "event_month=undated").is_dir()
 
 
+def test_a_repaired_or_emptied_month_leaves_no_stale_row(spark, tmp_path):
+    def exported(*events):
+        clean = export.export_clean_events(table(spark, EVENT_LOG, events), str(tmp_path))
+        quarantine = spark.read.parquet(f"{tmp_path}/quarantine")
+        return [sorted(row.event_id for row in rows.collect()) for rows in (clean, quarantine)]
+
+    march, april, may = (datetime(2024, month, 1) for month in (3, 4, 5))
+    first = [("a", 1, None, "sent", march), ("b", 1, 1, "sent", april), ("c", 1, 1, "sent", may)]
+    assert exported(*first, ("d", 1, 2, "sent"), ("e",)) == [["b", "c"], ["a", "d", "e"]]
+    again = [("a", 1, 1, "sent", march), ("b", 1, 1, "bounce", april), ("d", 1, 2, "sent", march)]
+    assert exported(*again) == [["a", "c", "d"], ["b", "e"]]
+
+
+def test_a_repeated_key_inside_a_nested_object_loses_nothing(spark):
+    # A made-up relay line and model reply.
+    line = '{"metadata": {"target": "x", "agent": "1", "agent": "2"}}'
+    parsed = event_lines.parse_event_lines(table(spark, EVENT_LINES, [(1, None, line)]))
+    assert parsed.first().metadata == {"target": "x", "agent": "2"}
+    reply = '{"choices": [{"index": 0, "index": 1, "message": {"content": "Hi"}}]}'
+    texts = extract_reply_texts(table(spark, MODEL_REPLIES, [(1, 1, "feedback", reply)]))
+    assert texts.first().generated_text == "Hi"
+
+
 def test_every_event_is_either_clean_or_quarantined(awkward):
     clean, unusable = export.split_events(awkward.events)
     accounted = clean.agg(F.sum("fired")).first()[0] + unusable.count()
@@ -127,3 +151,59 @@ def test_a_stopped_erasure_is_finished_and_leaves_no_trace_in_any_file(spark, aw
         for row in awkward.campaigns.collect()
     ]
     assert_rows(namespace.read_table("campaigns").select("campaign_id", "mailing_list"), lists)
+
+
+def test_jobs_share_one_two_part_namespace(spark, awkward, tmp_path):
+    namespace = Namespace(spark, "spark_catalog.shared_jobs", str(tmp_path))
+    publish_tables(namespace, marketing_tables(awkward))
+    subjects = {row.contact_id for row in erasure.gdpr_subjects(awkward.issues).collect()}
+    # A made-up line that is cut off on purpose.
+    cut_off = table(spark, EVENT_LINES, [(-1, None, f'{{"contact_id": {min(subjects)}, "ev')])
+    event_lines.ingest_event_lines(namespace, awkward.event_lines.union(cut_off))
+    namespace.publish_table(awkward.campaigns, suppression.CLEANED_CAMPAIGNS)
+
+    merge = event_merge.run_merge_event_lines
+    merged = merge(spark, awkward.folder, namespace.name)
+    assert_matches_sql(merged, sql_statement(merge), awkward.folder)
+    described = [row.col_name for row in namespace.describe_table("events").collect()]
+    assert described == [*EVENTS.column_names, "event_month"]
+
+    erasure.erase_gdpr_contacts(namespace)
+    assert not ids_in_files(tmp_path) & subjects
+    quarantined = {row.line_id for row in namespace.read_table("quarantined_lines").collect()}
+    assert quarantined and -1 not in quarantined
+
+
+def test_nightly_loads_can_be_stopped_and_repeated_and_bring_nobody_back(spark, awkward, tmp_path):
+    namespace = Namespace(spark, "spark_catalog.nightly", str(tmp_path))
+    job = nightly.run_nightly_load
+    with stop_swap("erased_contacts"), pytest.raises(Stopped):
+        job(spark, awkward.folder, namespace.name)
+    for _ in range(2):
+        result = job(spark, awkward.folder, namespace.name)
+        assert_matches_sql(result, sql_statement(job), awkward.folder)
+
+    subjects = {row.contact_id for row in erasure.gdpr_subjects(awkward.issues).collect()}
+    assert not ids_in_files(tmp_path / "loaded_events") & subjects
+    for spec in MARKETING_TABLES:
+        stored = namespace.stored_spec(spec.name)
+        assert (stored.comment, stored.columns[: len(spec.columns)]) == (spec.comment, spec.columns)
+    in_view = namespace.read_table("campaign_daily_metrics").agg(F.sum("total_clicks"))
+    assert_rows(in_view, result.agg(F.sum("click_count")).collect())
+
+
+def test_each_subject_gets_one_document_and_a_new_export_replaces_all(spark, awkward, tmp_path):
+    def documents():
+        return [json.loads(file.read_bytes()) for file in tmp_path.rglob("part-*")]
+
+    namespace = Namespace(spark, "access", str(tmp_path))
+    access.run_export_access_requests(spark, awkward.folder, namespace.name)
+    subjects = erasure.gdpr_subjects(awkward.issues)
+    assert_rows(subjects, [(document[0]["contact_id"],) for document in documents()])
+    layouts = {spec.name: spec.column_names for spec in access.PERSONAL_TABLES}
+    layouts["mailing_list"] = ["campaign_id", "list_position", "contact_id"]
+    for subject, *entries in documents():
+        assert all(list(entry["item"]) == layouts[entry["place"]] for entry in entries)
+        assert {entry["item"]["contact_id"] for entry in entries} == {subject["contact_id"]}
+    access.export_access_requests(namespace, table(spark, "contact_id bigint", [(4321,)]), {})
+    assert documents() == [[{"contact_id": 4321}]]
