@@ -7,8 +7,10 @@ from sendscope.functions.draws import DEFAULT_SEED, Draws
 from sendscope.functions.events import CLICK, RECIPIENT
 from sendscope.functions.lists import audience, list_length
 from sendscope.functions.numbers import z_score
+from sendscope.functions.times import event_day
 from sendscope.operators.events import events_of
 from sendscope.operators.expand import expand_recipients
+from sendscope.operators.joins import lookup
 from sendscope.operators.sampling import Population, sample_audience, with_shuffled_index
 from sendscope.sources.dataset import Dataset
 
@@ -41,21 +43,35 @@ def ab_split_audiences(
 def ab_test_results(arms: DataFrame, events: DataFrame) -> DataFrame:
     """Per campaign: each arm's members and clickers, and the z-score of arm a against arm b.
 
-    Everyone counts in the arm they were assigned to, whether or not the email reached them.
+    ``arms`` must be those that the emails really went out in. Everyone counts in the arm they were
+    assigned to, whether or not the email reached them.
     """
     clickers = events_of(events, CLICK).select(*RECIPIENT, F.lit(True).alias("clicked")).distinct()
+    return _compare_arms(arms.join(clickers, list(RECIPIENT), "left"))
+
+
+def ab_split_balance(arms: DataFrame, campaigns: DataFrame, events: DataFrame) -> DataFrame:
+    """The same figures for clicks in any campaign before this one starts, to check a split by.
+
+    A split is ``balanced`` unless arms a and b differ by three standard errors or more. One that
+    is not should be drawn again with another seed before any email goes out.
+    """
+    clicks = events_of(events, CLICK, having=["contact_id"]).groupBy("contact_id")
+    firsts = clicks.agg(F.min(event_day()).alias("first_click"))
+    dated = lookup(arms, campaigns.select("campaign_id", "start_date"), "campaign_id")
+    clicked = F.col("first_click") < F.col("start_date")
+    compared = _compare_arms(lookup(dated, firsts, "contact_id").withColumn("clicked", clicked))
+    return compared.withColumn("balanced", F.abs(F.zeroifnull("z_score")) < 3)
+
+
+def _compare_arms(members: DataFrame) -> DataFrame:
     counts = [
         F.count_if((F.col("arm") == arm) & condition).alias(f"{arm}_{name}")
         for arm in ("holdout", "a", "b")
         for name, condition in (("members", F.lit(True)), ("clickers", F.col("clicked")))
     ]
     compared = map(F.col, ("a_clickers", "a_members", "b_clickers", "b_members"))
-    return (
-        arms.join(clickers, list(RECIPIENT), "left")
-        .groupBy("campaign_id")
-        .agg(*counts)
-        .withColumn("z_score", z_score(*compared))
-    )
+    return members.groupBy("campaign_id").agg(*counts).withColumn("z_score", z_score(*compared))
 
 
 def run_ab_split_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,10 +79,10 @@ def run_ab_split_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
     return ab_split_audiences(Dataset(spark, data_dir).campaigns)
 
 
-def run_ab_test_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the click rates of each campaign's test arms."""
+def run_ab_split_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that each campaign's test arms hold equally many earlier clickers."""
     data = Dataset(spark, data_dir)
-    return ab_test_results(ab_split_audiences(data.campaigns), data.events)
+    return ab_split_balance(ab_split_audiences(data.campaigns), data.campaigns, data.events)
 
 
 def run_sample_audience(spark: SparkSession, data_dir: str) -> DataFrame:

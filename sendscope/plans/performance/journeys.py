@@ -3,24 +3,34 @@
 Journeys are reduced to step counts, which define a random walk from the start through templates
 to a click or to nothing. With N[i, j] the expected visits to j on a walk from i, the chance of
 winning from i is the sum of N[i, j] * win[j], and a walk enters template t with chance
-N[start, t] / N[t, t]. Removing t loses the product of the two, so one matrix serves all templates.
+N[start, t] / N[t, t]. Removing t loses the product of the two, which needs only row t of N.
+
+N is dense and is never built. The templates are dealt out to tasks, and each task finds its own
+rows, a few at a time, by iterating against the sparse table of step counts.
 """
 
+import math
+from collections import deque
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sendscope.functions.events import CLICK, RECIPIENT, SENT, is_type
 from sendscope.operators.events import events_of, once_each
+from sendscope.operators.expand import numbers_below
 from sendscope.operators.joins import lookup, overall, union_all
 from sendscope.operators.running import Groups, latest_value, running_max
+from sendscope.session import parallelism
 from sendscope.sources.dataset import Dataset
 from sendscope.sources.workspace import materialize
 
-# Up to this many templates the matrix takes at most 8 MB and is inverted in memory.
-LARGEST_DENSE_MATRIX = 1_000
-_NEGLIGIBLE_CHANCE = 1e-16
+_ROWS_AT_ONCE = 32
+_REMEMBERED_DIRECTIONS = 24
+_NEGLIGIBLE_ERROR = 1e-14
 
 
 def journey_steps(events: DataFrame, campaigns: DataFrame) -> DataFrame:
@@ -44,21 +54,18 @@ def journey_steps(events: DataFrame, campaigns: DataFrame) -> DataFrame:
     return steps.dropna(how="all", subset=["source", "target"]).groupBy("source", "target").count()
 
 
-def template_removal_effects(
-    events: DataFrame, campaigns: DataFrame, largest_dense: int = LARGEST_DENSE_MATRIX
-) -> DataFrame:
+def template_removal_effects(events: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Per template: the chance of a click with and without it, and the share that it carries."""
     steps = materialize(journey_steps(events, campaigns))
     entries = steps.dropna(subset=["target"]).groupBy(F.col("target").alias("template"))
     visits = entries.agg(F.sum("count").alias("visits"))
-    chances = lookup(steps, visits.toDF("source", "visits"), "source", "inner").select(
-        "source", "target", (F.col("count") / F.col("visits")).alias("value")
+    tasks = max(1, min(parallelism(events.sparkSession), math.ceil(visits.count() / _ROWS_AT_ONCE)))
+    moves = union_all(steps.dropna(subset=["source"]), visits)
+    dealt = moves.withColumn("task", F.explode(numbers_below(F.lit(tasks))))
+    by_task = dealt.repartition(tasks, "task").groupBy("task")
+    outlooks = by_task.applyInArrow(
+        lambda own: _outlooks(own, tasks), "template string, stays double, wins double"
     )
-    templates = [row.template for row in visits.take(largest_dense + 1)]
-    if len(templates) <= largest_dense:
-        outlooks = _outlooks_by_inversion(chances, sorted(templates))
-    else:
-        outlooks = _outlooks_by_doubling(chances, visits.select("template"))
 
     # A walk fitted to counted steps reproduces the observed wins and visits per journey.
     journeys = F.sum(F.when(F.col("source").isNull(), F.col("count")))
@@ -73,42 +80,55 @@ def template_removal_effects(
     )
 
 
-def _outlooks_by_inversion(chances: DataFrame, templates: list[str]) -> DataFrame:
-    """For a walk from each template: its expected ``stays`` there, and the chance it ``wins``."""
-    size = len(templates)
-    places = {template: place for place, template in enumerate([*templates, None])}
-    moves = np.zeros((size, size + 1))
-    for source, target, chance in chances.collect():
-        moves[places[source], places[target]] = chance
-    expected = np.linalg.inv(np.eye(size) - moves[:, :size])
-    outlooks = {
-        "template": pa.array(templates, pa.string()),
-        "stays": expected.diagonal(),
-        "wins": expected @ moves[:, size],
-    }
-    return chances.sparkSession.createDataFrame(pa.table(outlooks))
-
-
-def _outlooks_by_doubling(chances: DataFrame, templates: DataFrame) -> DataFrame:
-    """The same as a distributed sum of matrix powers; each pass doubles the walks' length."""
-
-    def times(left: DataFrame, right: DataFrame) -> DataFrame:
-        onward = right.toDF("via", "target", "y")
-        paths = lookup(left.toDF("source", "via", "x"), onward, "via", "inner")
-        return paths.select("source", "target", (F.col("x") * F.col("y")).alias("value"))
-
-    def added(*terms: DataFrame) -> DataFrame:
-        cells = union_all(*terms).groupBy("source", "target")
-        return materialize(cells.agg(F.sum("value").alias("value")))
-
-    power = materialize(chances)
-    total = templates.select("template", "template", F.lit(1.0)).toDF(*chances.columns)
-    while not power.where(F.col("value") > _NEGLIGIBLE_CHANCE).isEmpty():
-        total, power = added(total, times(total, power)), added(times(power, power))
-    return total.groupBy(F.col("source").alias("template")).agg(
-        F.sum(F.when(F.col("target") == F.col("source"), F.col("value"))).alias("stays"),
-        F.sum(F.when(F.col("target").isNull(), F.col("value")).otherwise(0)).alias("wins"),
+def _outlooks(moves: pa.Table, tasks: int) -> pa.Table:
+    """For a walk from each of a task's templates: its ``stays`` there, and the chance it ``wins``.
+
+    Counts are divided by the roots of both ends' visits. That keeps N's diagonal, and makes the
+    system positive definite, so that the iteration is sure to converge.
+    """
+    templates = moves.filter(pc.is_valid(moves["template"])).sort_by("template")
+    steps = moves.filter(pc.is_valid(moves["source"]))
+    steps = steps.sort_by([("source", "ascending"), ("target", "ascending")])
+    size, roots = len(templates), np.sqrt(templates["visits"].to_numpy())
+    sources, targets = (
+        pc.index_in(steps[end], templates["template"]).fill_null(size).to_numpy()
+        for end in ("source", "target")
     )
+    weights = steps["count"].to_numpy() / roots[sources] / np.append(roots, 1)[targets]
+
+    def onward(rows: np.ndarray) -> np.ndarray:
+        return np.stack([np.bincount(targets, row[sources] * weights, size + 1) for row in rows])
+
+    own = np.arange(moves["task"][0].as_py(), size, tasks)
+    stays, wins = [], []
+    for block in np.array_split(own, math.ceil(len(own) / _ROWS_AT_ONCE)):
+        is_start = block[:, None] == np.arange(size)
+        rows = _solve(lambda rows: rows - onward(rows)[:, :size], is_start.astype(float))
+        stays.extend(rows[is_start])
+        wins.extend(onward(rows)[:, size] / roots[block])
+    return pa.table({"template": templates["template"].take(own), "stays": stays, "wins": wins})
+
+
+def _solve(apply: Callable[[np.ndarray], np.ndarray], wanted: np.ndarray) -> np.ndarray:
+    """The rows that ``apply`` maps to the ``wanted`` ones, by generalised conjugate residuals."""
+
+    def dot(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return np.einsum("ij,ij->i", left, right)[:, None]
+
+    solution, error = np.zeros_like(wanted), wanted
+    directions = deque(maxlen=_REMEMBERED_DIRECTIONS)
+    while (is_open := dot(error, error) > _NEGLIGIBLE_ERROR**2).any():
+        direction = error * is_open
+        image = apply(direction)
+        for earlier, earlier_image in directions:
+            overlap = dot(image, earlier_image)
+            direction, image = direction - overlap * earlier, image - overlap * earlier_image
+        length = np.where(is_open, np.sqrt(dot(image, image)), 1)
+        direction, image = direction / length, image / length
+        stride = dot(error, image)
+        solution, error = solution + stride * direction, error - stride * image
+        directions.append((direction, image))
+    return solution
 
 
 def run_template_removal_effects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Random audiences, and the iterative jobs against plain Python."""
 
 from collections import Counter, defaultdict
+from datetime import date, datetime
 from itertools import pairwise
 from random import Random
 
@@ -11,9 +12,10 @@ from pyspark.sql import functions as F
 from sendscope.jobs import sql_statement
 from sendscope.operators.pairs import CROWD_SETTING
 from sendscope.operators.sampling import Population, sample_audience
-from sendscope.plans.audiences import families, lookalikes, reach_plan, splits
+from sendscope.plans.audiences import families, lookalikes, overlap, reach_plan, splits
 from sendscope.plans.performance.journeys import template_removal_effects
-from sendscope.schemas import CAMPAIGNS
+from sendscope.plans.sketches.similar_audiences import approx_similar_audiences
+from sendscope.schemas import CAMPAIGNS, EVENT_LOG
 from tests.building import table, write_dataset
 from tests.comparing import assert_matches_sql, assert_rows, assert_shares, rows_of
 
@@ -59,7 +61,20 @@ def test_arms_are_compared_by_their_clickers(spark, awkward):
         variance = np.var(a + b) * (1 / len(a) + 1 / len(b)) if b else 0
         z = float((np.mean(a) - np.mean(b)) / variance**0.5) if variance else None
         expected.append((campaign, *(f(arm) for arm in arms.values() for f in (len, sum)), z))
-    assert_rows(splits.run_ab_test_results(spark, awkward.folder), expected)
+    arms = splits.ab_split_audiences(awkward.campaigns)
+    assert_rows(splits.ab_test_results(arms, awkward.events), expected)
+
+
+def test_a_split_is_unbalanced_if_earlier_clickers_gather_in_one_arm(spark):
+    members = [(campaign, key, "ab"[key % 2]) for campaign in (1, 2) for key in range(16)]
+    starts = [{"campaign_id": day, "start_date": date(2024, 3, day)} for day in (1, 2)]
+    clicks = [(str(key), 9, key, "click", datetime(2024, 3, 1)) for key in range(0, 16, 2)]
+    balance = splits.ab_split_balance(
+        table(spark, "campaign_id bigint, contact_id bigint, arm string", members),
+        table(spark, CAMPAIGNS, starts),
+        table(spark, EVENT_LOG, clicks),
+    )
+    assert_rows(balance, [(1, 0, 0, 8, 0, 8, 0, None, True), (2, 0, 0, 8, 8, 8, 0, 4.0, False)])
 
 
 @pytest.mark.parametrize("crowd", [256, 5])
@@ -76,6 +91,17 @@ def test_families_among_many_near_copies(spark, tmp_path, configure, crowd):
     assert_matches_sql(job(spark, data.folder), sql_statement(job), data.folder)
 
 
+def test_pairs_with_very_long_lists_and_a_contact_who_is_on_every_list(spark, tmp_path, configure):
+    short = [[0, 50_000 + key // 2, 60_000 + key // 3] for key in range(60)]
+    lists = [list(range(20_000)), list(range(14_000)), list(range(6_999)), *short]
+    data = write_dataset(spark, tmp_path, {CAMPAIGNS: campaign_rows(lists)})
+    configure({CROWD_SETTING: 8})
+    for job in (overlap.run_audience_overlap, families.run_campaign_families):
+        assert_matches_sql(job(spark, data.folder), sql_statement(job), data.folder)
+    unequal = approx_similar_audiences(data.campaigns).where("estimated_similarity < 1")
+    assert_rows(unequal, [(0, 1, 20_000, 14_000, 0.7)])
+
+
 def test_greedy_reach_plan(spark, awkward):
     mailable = {row.contact_id for row in awkward.contacts.collect() if not row.opted_out}
     campaigns = awkward.campaigns.collect()
@@ -122,8 +148,8 @@ def journeys_by_hand(data):
             yield ["start", *sends, "won" if clicks else "lost"]
 
 
-@pytest.mark.parametrize("scale, largest_dense", [(None, 100), ("sf0.001", 100), ("sf0.001", 2)])
-def test_template_removal_effects(awkward, sample, scale, largest_dense):
+@pytest.mark.parametrize("scale", [None, "sf0.001"])
+def test_template_removal_effects(awkward, sample, scale):
     data = sample(scale) if scale else awkward
     steps = Counter(step for journey in journeys_by_hand(data) for step in pairwise(journey))
     visits = Counter(source for source, _ in steps.elements())
@@ -139,7 +165,22 @@ def test_template_removal_effects(awkward, sample, scale, largest_dense):
     base = chance(None)
     without = {template: chance(template) for template in visits.keys() - {"start"}}
     expected = [(name, visits[name], base, rest, 1 - rest / base) for name, rest in without.items()]
-    assert_rows(template_removal_effects(data.events, data.campaigns, largest_dense), expected)
+    assert_rows(template_removal_effects(data.events, data.campaigns), expected)
+
+
+def test_removal_effects_of_two_thousand_connected_templates(spark):
+    """Contact k gets templates k, k + 1 and k + 2 on a ring and then clicks, so a walk moves on
+    with chance 2/3. It enters a given template with chance 3/2000, and always ends in a click."""
+    campaigns = spark.range(2_000).selectExpr("id AS campaign_id", "string(id) AS template")
+    events = spark.range(8_000).selectExpr(
+        "string(id) AS event_id",
+        "(id div 4 + id % 4) % 2000 AS campaign_id",
+        "id div 4 AS contact_id",
+        "if(id % 4 = 3, 'click', 'sent') AS event_type",
+        "make_timestamp_ntz(2024, 1, 1, int(id % 4), 0, 0) AS event_date",
+    )
+    effects = template_removal_effects(events, campaigns).drop("template")
+    assert_rows(effects, [(3, 1.0, 0.9985, 0.0015)] * 2_000)
 
 
 def test_removal_effects_without_any_click(awkward):
