@@ -64,7 +64,7 @@ class LanguageModels:
             bags = WordBags.of(_words(text.as_py()) for text in batch["text"])
             of_words = np.zeros((len(self.languages), len(bags.words)))
             for own, lattice in matcher.lattices(_marked(bags.words), 2**17 // thinning):
-                of_words[:, own] = forward(lattice, self.log_probs)[lattice.last_nodes].T
+                of_words[:, own] = lattice.totals(forward(lattice, self.log_probs)).T
             joint = np.stack([bags.totals(row) for row in of_words], axis=1) + self.log_priors
             posterior = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
             has_words = np.diff(bags.bounds) > 0
@@ -112,7 +112,7 @@ def fit_language_models(
 
 
 def forward(lattice: Lattice, log_probs: np.ndarray) -> np.ndarray:
-    """Per node and model, the log of the summed probability of all paths from the word's start."""
+    """Per node and model, the log of the summed probability of all paths through its stretch."""
     reached = np.zeros((len(lattice.matches), *log_probs.shape[1:]))
     for level in lattice.levels():
         paths = reached[level.starts] + log_probs[level.pieces]
@@ -126,10 +126,11 @@ def piece_uses(lattice: Lattice, counts: np.ndarray, log_probs: np.ndarray) -> n
     """How often one model expects each piece to be used, in words that occur ``counts`` times."""
     reached = forward(lattice, log_probs)
     visits, uses = np.zeros(len(reached)), np.zeros(len(log_probs))
-    visits[lattice.last_nodes] = counts
+    visits[lattice.last_nodes] = counts[lattice.words]
     for level in lattice.levels(backwards=True):
         ends = level.ends[level.rows]
-        flow = visits[ends] * np.exp(reached[level.starts] + log_probs[level.pieces] - reached[ends])
+        paths = reached[level.starts] + log_probs[level.pieces]
+        flow = visits[ends] * np.exp(paths - reached[ends])
         visits[level.starts] += flow
         np.add.at(uses, level.pieces, flow)
     return uses

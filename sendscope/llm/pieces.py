@@ -47,7 +47,7 @@ class PieceVocabulary:
 
 @dataclass(frozen=True)
 class Level:
-    """The pieces that end after the same number of characters, in every word that has so many.
+    """The pieces that end after the same number of characters, in each stretch that long.
 
     Edge ``i`` leads over ``pieces[i]`` from node ``starts[i]`` to node ``ends[rows[i]]``. A node's
     edges are consecutive, begin at ``firsts`` and run from the longest piece to the shortest.
@@ -62,16 +62,22 @@ class Level:
 
 @dataclass(frozen=True)
 class Lattice:
-    """Many words side by side, with a node before each word and one after each character."""
+    """Many words side by side, with a node before each word and one after each character.
+
+    Where no piece spans a node, every path passes through it. Words are cut at such nodes into
+    *stretches*, which all start from node 0, so even a text without spaces has short ones.
+    """
 
     code_points: np.ndarray
-    last_nodes: np.ndarray
-    lengths: np.ndarray
     # Per node, the piece of each length that ends there, longest first, or -1.
     matches: np.ndarray
+    # Per stretch: its last node, its number of characters and the word that it is part of.
+    last_nodes: np.ndarray
+    lengths: np.ndarray
+    words: np.ndarray
 
     def levels(self, backwards: bool = False) -> Iterator[Level]:
-        """All words advance together, so a dynamic programme takes one array step per level."""
+        """All stretches advance together, so a dynamic programme takes one array step per level."""
         order = np.argsort(self.lengths)
         lengths, first_nodes = self.lengths[order], (self.last_nodes - self.lengths)[order]
         depths = range(1, lengths.max(initial=0) + 1)
@@ -79,15 +85,21 @@ class Lattice:
             ends = first_nodes[np.searchsorted(lengths, depth) :] + depth
             matches = self.matches[ends]
             rows, columns = np.nonzero(matches >= 0)
-            starts = ends[rows] - (matches.shape[1] - columns)
+            sizes = matches.shape[1] - columns
+            starts = (ends[rows] - sizes) * (sizes < depth)
             yield Level(ends, np.flatnonzero(opens_run(rows)), rows, starts, matches[rows, columns])
 
+    def totals(self, of_nodes: np.ndarray) -> np.ndarray:
+        """Per word, the sum of the values that its stretches end with."""
+        return np.add.reduceat(of_nodes[self.last_nodes], np.flatnonzero(opens_run(self.words)))
+
 
 class PieceMatcher:
     """An Aho-Corasick automaton, which finds every occurrence of every piece in one pass."""
 
     def __init__(self, vocabulary: PieceVocabulary):
         self._unknown = vocabulary.unknown
+        self._fuses_unknown = not vocabulary.byte_fallback
         self._lengths = np.array([len(piece) for piece in vocabulary.pieces])
         used = set("".join(vocabulary.pieces))
         self._gap = next(gap for gap in map(chr, range(1, 0xD800)) if gap not in used)
@@ -108,9 +120,18 @@ class PieceMatcher:
         matches = np.full((len(joined), self._lengths.max()), -1, np.int32)
         matches[:, -1] = self._unknown
         matches[ends, -self._lengths[pieces]] = pieces
-        lengths = np.fromiter(map(len, words), np.int64)
         code_points = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
-        return Lattice(code_points, np.cumsum(lengths + 1) - 1, lengths, matches)
+        is_gap = code_points == ord(self._gap)
+
+        opened = np.bincount(ends - self._lengths[pieces] + 1, minlength=len(joined))
+        spanned = np.cumsum(opened - np.bincount(ends, minlength=len(joined))) > 0
+        # A tokenizer may fuse unknown characters, so a run of them stays in one stretch.
+        unknown = (matches[:, -1] == self._unknown) & ~is_gap
+        spanned[:-1] |= unknown[:-1] & unknown[1:] & self._fuses_unknown
+        cuts = np.flatnonzero(~spanned)
+        closes = ~is_gap[cuts[1:]]
+        last_nodes, lengths = cuts[1:][closes], np.diff(cuts)[closes]
+        return Lattice(code_points, matches, last_nodes, lengths, np.cumsum(is_gap)[last_nodes] - 1)
 
 
 @dataclass(frozen=True)

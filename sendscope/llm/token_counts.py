@@ -77,7 +77,7 @@ def _best_counts(lattice: Lattice, scores: np.ndarray, vocabulary: PieceVocabula
             if_unknown = ~after_unknown[starts]
         counts[level.ends] = counts[starts] + np.where(unknown, if_unknown, 1)
         after_unknown[level.ends] = unknown
-    return counts[lattice.last_nodes]
+    return lattice.totals(counts)
 
 
 def run_token_counts(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:

@@ -35,7 +35,7 @@ def test_all_segmentations_are_summed_and_share_the_counts(tmp_path):
         for path in paths:
             np.add.at(uses, path, count * math.prod(chances[path]) / totals[-1])
     [(_, lattice)] = PieceMatcher(vocabulary).lattices(words)
-    assert np.exp(forward(lattice, np.log(chances))[lattice.last_nodes]) == pytest.approx(totals)
+    assert np.exp(lattice.totals(forward(lattice, np.log(chances)))) == pytest.approx(totals)
     assert piece_uses(lattice, counts, np.log(chances)) == pytest.approx(uses)
 
 

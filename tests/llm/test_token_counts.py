@@ -40,7 +40,7 @@ def test_odd_rows(spark, rows):
 
 
 @pytest.mark.parametrize("byte_fallback, letters", [(True, "ab"), (False, "ab"), (False, "ab▁")])
-def test_ties_and_unknown_characters_go_as_in_sentencepiece(spark, tmp_path, byte_fallback, letters):
+def test_ties_and_unknowns_go_as_in_sentencepiece(spark, tmp_path, byte_fallback, letters):
     chance = random.Random(7)
     pieces = ["".join(own) for size in (2, 3, 4) for own in product(letters, repeat=size)]
     pieces = ["▁", "a", "b", "▁a", "▁ab", "éa", *chance.sample(pieces, 14)]

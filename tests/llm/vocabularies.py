@@ -12,7 +12,7 @@ _NORMAL, _UNKNOWN, _BYTE = 1, 2, 6
 def write_vocabulary(
     folder: Path, scores: dict[str, float], byte_fallback: bool = False
 ) -> PieceVocabulary:
-    entries = [("<unk>", 0, _UNKNOWN), *((piece, score, _NORMAL) for piece, score in scores.items())]
+    entries = [("<unk>", 0, _UNKNOWN), *((*entry, _NORMAL) for entry in scores.items())]
     if byte_fallback:
         entries += [(f"<0x{byte:02X}>", 0, _BYTE) for byte in range(256)]
     pieces = b"".join(
