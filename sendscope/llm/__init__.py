@@ -4,10 +4,3 @@ Operators take a table with ``doc_id`` and ``text``. Other columns never disturb
 their names. Unless an operator says otherwise, a null text is an empty one, every input row gets
 one result row, repeated rows get equal results, and an empty table gives an empty result.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry the code that they run, so executors need only the third-party libraries.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

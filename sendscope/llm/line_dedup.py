@@ -49,7 +49,7 @@ class Units:
     part_chars: int | None = 60
 
     def split(self, text: str) -> Iterator[tuple[int, int, str]]:
-        """Start, end and normalised form of each unit and part. A unit takes its separator along."""
+        """Start, end and normalised form of each part, and of each unit with its separator."""
         breaks = [found.span() for found in re.finditer(self.separator, text)]
         for (_, start), (stop, end) in pairwise([(0, 0), *breaks, (len(text), len(text))]):
             unit = normalise(text[start:stop])

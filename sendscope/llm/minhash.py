@@ -146,7 +146,7 @@ class MinHash:
     def _link_tile(
         self, roots: Sequence, bands: Sequence, signatures: Sequence, sets: Sequence
     ) -> Iterator[tuple[int, int]]:
-        """Compare each node with the earlier ones that share a band and are not yet in its class."""
+        """Compare each node with the earlier ones that share a band but not yet its class."""
         classes, bands, signatures = np.array(roots), np.stack(bands), np.stack(signatures)
         for own in range(1, len(classes)):
             apart = np.flatnonzero(classes[:own] != classes[own])

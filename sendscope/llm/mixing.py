@@ -107,7 +107,7 @@ def mix_sources(
 
 
 def apportion(bidders: DataFrame, blocks: int, shard_blocks: int) -> DataFrame:
-    """The quotas when sources with a ``target`` and so many blocks ``available`` share ``blocks``."""
+    """Quotas when sources, each with a ``target`` and blocks ``available``, share ``blocks``."""
     bids = fan_out(bidders, "source", "available", "block").select(
         "source", "block", ((2 * F.col("block") + 1) / F.col("target")).alias("inverse_quotient")
     )
@@ -137,8 +137,8 @@ def _lay_out(documents: DataFrame, seed: int) -> DataFrame:
     sizes = stored(sizes, "mix_sizes").withColumn("lane", F.shiftright("draw", 64 - lane_bits))
 
     def words_before(keys: list[str], order: str) -> Column:
-        earlier = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        return F.zeroifnull(F.sum("size").over(earlier))
+        walk = Window.partitionBy(*keys).orderBy(order)
+        return F.zeroifnull(F.sum("size").over(walk.rowsBetween(Window.unboundedPreceding, -1)))
 
     lanes = sizes.groupBy("source", "lane").agg(F.sum("size").alias("size"))
     lanes = lanes.select("source", "lane", words_before(["source"], "lane").alias("before_lane"))

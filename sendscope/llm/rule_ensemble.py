@@ -125,7 +125,7 @@ def _draw_examples(documents: DataFrame, labels: DataFrame, most: int, seed: int
     votes = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id")
     decided = votes.agg(F.avg("quality").alias("share")).where(F.col("share") != 0.5)
     draw = F.xxhash64(F.lit(seed), "doc_id")
-    drawn = decided.join(documents.select("doc_id"), "doc_id", "left_semi").orderBy(draw).limit(most)
+    drawn = decided.join(documents, "doc_id", "left_semi").orderBy(draw).limit(most)
     labelled = F.broadcast(drawn.select("doc_id", F.round("share").alias("label")))
     texts = documents.select("doc_id", "text").join(labelled, "doc_id")
     return with_statistics(texts, "doc_id", "label").orderBy(draw, *STATISTICS).limit(most)

@@ -167,7 +167,7 @@ class _Steps:
         return parcels.append_column("pack", pa.repeat(pack.number, len(parcels)))
 
     def _shared_segments(self, pack: _Pack, answers: pa.Table) -> list[np.ndarray]:
-        """Start, end, routing hash and whether the pack has settled it, for each segment to send."""
+        """Each segment to send: start, end, routing hash and whether the pack has settled it."""
         _, shared, crowded = _received(answers, "anchors", "crowded")
         starts, ends, anchors = pack.segments(self.length)
         wanted = _is_among(anchors, shared)
@@ -211,10 +211,11 @@ class _Steps:
         starts, ends, rows = starts[opens], ends[np.roll(opens, -1)], rows[opens]
 
         of_row = np.searchsorted(rows, np.arange(len(pack.bounds)))
-        kept = [
-            b"".join(_slices(pack.content, np.append(head, ends[a:b]), np.append(starts[a:b], tail)))
-            for (head, tail), (a, b) in zip(pairwise(pack.bounds), pairwise(of_row))
-        ]
+        gaps = (
+            (np.append(head, ends[first:end]), np.append(starts[first:end], tail))
+            for (head, tail), (first, end) in zip(pairwise(pack.bounds), pairwise(of_row))
+        )
+        kept = [b"".join(_slices(pack.content, *own)) for own in gaps]
         offsets = [starts - pack.bounds[rows], ends - pack.bounds[rows]]
         ranges = pa.StructArray.from_arrays(offsets, ["start", "end"])
         return pa.table(

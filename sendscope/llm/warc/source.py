@@ -206,7 +206,7 @@ class WarcWriter(ds.DataSourceArrowWriter):
             raise ValueError(f"a WARC record lacks {missing}")
         taken = {"content-length", *map(str.lower, FIELD_COLUMNS.values())}
         fields = {name: row.get(column) for column, name in FIELD_COLUMNS.items()}
-        fields |= {name: text for name, text in row.get("fields") or () if name.lower() not in taken}
+        fields.update(field for field in row.get("fields") or () if field[0].lower() not in taken)
         given = {name: text for name, text in fields.items() if text is not None}
         block = (row.get("http_headers") or b"") + (row.get("payload") or b"")
         return encode_record(given, block, self.level)

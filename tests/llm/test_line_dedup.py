@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from sendscope.llm.corpus import read_table
 from sendscope.llm.line_dedup import PARAGRAPH_BREAK, Units, remove_repeated_units, run_line_dedup
 from tests.comparing import assert_rows
 from tests.llm.texts import ODD_ROWS, documents, prose
@@ -59,7 +60,8 @@ def test_whole_units_against_brute_force(spark, units, separator):
             seen.add(unit)
         expected.append((doc_id, kept))
     rows = [(at, "".join(unit + separator for unit in own)) for at, own in enumerate(drawn)]
-    assert_rows(remove_repeated_units(documents(spark, rows), units).select("doc_id", "text"), expected)
+    result = remove_repeated_units(documents(spark, rows), units)
+    assert_rows(result.select("doc_id", "text"), expected)
 
 
 @pytest.mark.parametrize("rows", [ODD_ROWS, []])
@@ -75,7 +77,7 @@ def test_odd_rows_and_other_columns_pass_through(spark, rows):
 
 def test_the_reported_spans_rebuild_the_sample_texts(spark, sample):
     folder = sample("sf0.001").folder
-    texts = dict(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect())
+    texts = dict(read_table(spark, folder, "documents").select("doc_id", "text").collect())
     rows = run_line_dedup(spark, folder).collect()
     assert len(rows) == len(texts) and 0 < sum(row.n_spans > 0 for row in rows) < len(rows) / 2
     for row in rows:

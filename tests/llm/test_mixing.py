@@ -28,7 +28,7 @@ def test_quotas_follow_the_highest_quotients(spark, everything_is_heavy):
 
 
 def test_the_excess_of_capped_sources_is_shared_again_and_blocks_are_full(spark):
-    sizes = {"tiny": [10], "small": [50, 40], None: [300, 0, 200], "large": [390], "unweighted": [10]}
+    sizes = {"tiny": [10], "small": [50, 40], None: [300, 0, 200], "large": [390], "idle": [10]}
     texts = [(prose(size, size), source) for source, own in sizes.items() for size in own]
     given = documents(spark, [(at, text, None, source) for at, (text, source) in enumerate(texts)])
     weights = table(spark, WEIGHTS, [("tiny", 4.0), ("small", 2.0), (None, 1.0), ("large", 3.0)])
@@ -41,7 +41,7 @@ def test_the_excess_of_capped_sources_is_shared_again_and_blocks_are_full(spark)
             ("small", 90, 270.0, 270),
             (None, 500, 175.0, 175),
             ("large", 390, 525.0, 525),
-            ("unweighted", 10, 0.0, 0),
+            ("idle", 10, 0.0, 0),
         ],
     )
     blocks, shards, used = Counter(), Counter(), Counter()

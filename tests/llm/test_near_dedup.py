@@ -28,8 +28,10 @@ def brute_force(texts: list[str]) -> list[tuple]:
 
 
 def edited(original: list[str], edits: int, chance: random.Random) -> str:
-    changed = set(chance.sample(range(len(original)), edits))
-    return " ".join(f"{chance.random()}" if at in changed else word for at, word in enumerate(original))
+    copy = list(original)
+    for at in sorted(chance.sample(range(len(copy)), edits)):
+        copy[at] = str(chance.random())
+    return " ".join(copy)
 
 
 def test_links_on_the_threshold_and_chains_of_them(spark):
@@ -60,7 +62,8 @@ def test_crowded_buckets_lose_no_link(spark, tile_size):
     chance.shuffle(texts)
     expected = brute_force(texts)
     assert 5 < len({row[2] for row in expected}) < 100
-    assert_rows(near_duplicate_classes(documents(spark, enumerate(texts)), tile_size=tile_size), expected)
+    given = documents(spark, enumerate(texts))
+    assert_rows(near_duplicate_classes(given, tile_size=tile_size), expected)
 
 
 def test_one_row_of_each_class_stays(spark):

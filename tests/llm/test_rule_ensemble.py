@@ -55,7 +55,8 @@ def test_held_out_labels_are_predicted(spark, sample):
 
 def test_few_rules_are_kept_and_odd_rows_are_scored(spark):
     # Made-up spam: every other text is shouted.
-    rows = [(100 + at, prose(40 + at, at).upper() if at % 2 else prose(40 + at, at)) for at in range(40)]
+    texts = [prose(40 + at, at) for at in range(40)]
+    rows = [(at, text.upper() if at % 2 else text) for at, text in enumerate(texts, start=100)]
     labels = [(doc_id, 1 - doc_id % 2) for doc_id, _ in rows[:30]] + [(1, None), (None, 1), (4, 1)]
     given = documents(spark, rows + ODD_ROWS)
     model = fit_rule_ensemble(given, table(spark, LABELS, labels), penalty=0.02)

@@ -59,14 +59,14 @@ def test_fifty_bytes_are_the_edge_and_matches_stay_inside_documents(spark):
     )
 
 
-@pytest.mark.parametrize("length, pack_bytes, crowd", [(50, 2**22, 10**6), (50, 3000, 4), (7, 9000, 9)])
-def test_any_way_of_splitting_the_work_gives_the_brute_force_result(spark, length, pack_bytes, crowd):
+@pytest.mark.parametrize(
+    "length, pack_bytes, crowd", [(50, 2**22, 10**6), (50, 3000, 4), (7, 9000, 9)]
+)
+def test_any_split_of_the_work_gives_the_brute_force_result(spark, length, pack_bytes, crowd):
     chance = random.Random(length)
     passages = [prose(chance.randint(1, 30), seed) for seed in range(25)] + ["é😀" * 20, "a" * 70]
-    rows = [
-        (chance.choice([*range(60), None]), "".join(chance.choices(passages, k=chance.randint(0, 6))))
-        for _ in range(120)
-    ]
-    rows += [(100, prose(9000, "long")), (101, "_" + prose(9000, "long")), *[(102, passages[0])] * 9]
+    texts = ["".join(chance.choices(passages, k=chance.randint(0, 6))) for _ in range(120)]
+    rows = [(chance.choice([*range(60), None]), text) for text in texts] + [(102, passages[0])] * 9
+    rows += [(100, prose(9000, "long")), (101, "_" + prose(9000, "long"))]
     result = remove_repeated_strings(documents(spark, rows), length, pack_bytes, crowd)
     assert_rows(result, brute_force(rows, length))

@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import io
+from itertools import product
 
 import pytest
 from pyspark.errors import PySparkException
@@ -34,7 +35,11 @@ def reader_for(path: object, **options: str) -> WarcReader:
     return source.reader(StructType.fromDDL(source.schema()))
 
 
-@pytest.mark.parametrize("archive", [FOREIGN * 2, gzip.compress(FOREIGN) * 2, gzip.compress(FOREIGN * 2)])
+@pytest.mark.parametrize(
+    "archive",
+    [FOREIGN * 2, gzip.compress(FOREIGN) * 2, gzip.compress(FOREIGN * 2)],
+    ids=["plain", "gzipped by record", "gzipped whole"],
+)
 def test_archives_of_other_writers_are_read(archive):
     records = [(fields, read()) for fields, read in scan_records(io.BytesIO(archive))]
     assert records == [({"warc-type": "resource", "note": "a b", "content-length": "2"}, b"hi")] * 2
@@ -45,7 +50,8 @@ def test_own_records_are_plain_gzip_and_damage_is_refused():
     packed, plain = (encode_record(fields, NESTED.encode(), level) for level in (3, None))
     assert gzip.decompress(packed * 2) == plain * 2
     for archive in (packed, plain):
-        assert [read() for _, read in scan_records(io.BytesIO(archive * 2))] == [NESTED.encode()] * 2
+        blocks = [read() for _, read in scan_records(io.BytesIO(archive * 2))]
+        assert blocks == [NESTED.encode()] * 2
         for damaged in (archive[:-9], archive + b"rubbish"):
             with pytest.raises(ValueError):
                 list(scan_records(io.BytesIO(damaged)))
@@ -56,7 +62,8 @@ def test_own_records_are_plain_gzip_and_damage_is_refused():
 def test_unwanted_payloads_are_never_inflated(spark, tmp_path):
     # The first record's checksum is corrupted on purpose, so inflating its block must fail.
     unwanted = encode_record({"WARC-Type": "request"}, prose(2000, 1).encode(), 3)[:-8] + bytes(8)
-    (tmp_path / "a.warc.gz").write_bytes(unwanted + encode_record({"WARC-Type": "resource"}, b"hi", 3))
+    sound = encode_record({"WARC-Type": "resource"}, b"hi", 3)
+    (tmp_path / "a.warc.gz").write_bytes(unwanted + sound)
     wanted = read_warc(spark, str(tmp_path)).where("record_type = 'resource'").select("payload")
     assert_rows(wanted, [(b"hi",)])
     assert "EqualTo(record_type,resource)" in plan_of(wanted, "formatted")
@@ -69,13 +76,14 @@ def test_files_are_packed_into_partitions_by_size(spark, tmp_path):
     for name, size in {"a": 60, "b": 30, "c": 250, "d": 10, "_hidden": 1, ".crc": 1}.items():
         (tmp_path / name).write_bytes(bytes(size))
     reader = reader_for(f"file://{tmp_path}", partitionBytes="100")
-    assert ["".join(path[-1] for path in own.value) for own in reader.partitions()] == ["ab", "c", "d"]
+    packed = ["".join(path[-1] for path in own.value) for own in reader.partitions()]
+    assert packed == ["ab", "c", "d"]
     on_payload = ds.IsNull(("payload",))
     assert list(reader.pushFilters([ds.IsNull(("date",)), on_payload])) == [on_payload]
 
 
 def test_pushed_filters_treat_nulls_as_spark_does(spark, tmp_path):
-    rows = [(kind, uri) for kind in ("response", "revisit") for uri in ("http://a", "ftp://é", None)]
+    rows = list(product(("response", "revisit"), ("http://a", "ftp://é", None)))
     written = table(spark, "record_type string, target_uri string", rows)
     required = {"record_id": F.lit("<urn:x>"), "date": F.lit("2024-01-01T00:00:00Z")}
     write_warc(written.withColumns(required), str(tmp_path), compression="none", fileBytes=1)
@@ -86,7 +94,8 @@ def test_pushed_filters_treat_nulls_as_spark_does(spark, tmp_path):
         "NOT target_uri <=> 'http://a' AND record_type LIKE '%spon%'",
         "true",
     ):
-        assert_rows(records.where(condition).select(written.columns), written.where(condition).collect())
+        expected = written.where(condition).collect()
+        assert_rows(records.where(condition).select(written.columns), expected)
 
 
 def test_a_failed_write_shows_no_file(spark, tmp_path):

@@ -38,7 +38,7 @@ def lower_ascii(text: str | None) -> str:
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
-    """Rows that begin with an id and a text, over several partitions and beside clashing columns."""
+    """Rows that begin with an id and a text, in several partitions, beside clashing columns."""
     return with_clashing_columns(table(spark, DOCUMENTS, rows).repartition(3))
 
 
