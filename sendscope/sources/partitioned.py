@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sendscope.operators.joins import lookup, union_all
-from sendscope.sources.workspace import MARK_SUCCESS, completed_folders, find_paths
+from sendscope.sources.workspace import completed_folders, find_paths, store, unique_name
 
 PARTITION = "part"
 # An optional boolean column of an upsert: true removes the row's key from the table.
@@ -71,18 +71,17 @@ class PartitionedTable:
     def upsert(self, changes: DataFrame, batch: int) -> None:
         """Insert, replace or remove one row per key, writing only the partitions concerned.
 
-        Their new content is staged first. Repeating the latest ``batch``, as after a stop, puts
-        the staged rows in place again and ignores ``changes``.
+        Their new content is first staged in a fresh folder beside the table. Repeating the latest
+        ``batch``, as after a stop, puts the staged rows in place again and ignores ``changes``.
+        Nothing needs the staged folders of earlier batches, so a retention policy may clear them.
         """
-        staging = f"{self.folder}_staging"
-        staged = f"{staging}/batch={batch}"
-        if not (completed_folders(self.spark, staging) and find_paths(self.spark, staged)):
-            if not (touched := self.partitions_of(changes)):
-                return
-            writer = self._merged(changes, touched).withColumn("batch", F.lit(batch)).write
-            writer.options(**{MARK_SUCCESS: True}, partitionOverwriteMode="static")
-            writer.parquet(staging, mode="overwrite", partitionBy="batch")
-        rows = self.spark.read.schema(f"{self.schema}, {REMOVED} boolean").parquet(staged)
+        staging = f"{self.folder}_staging/{batch}"
+        if staged := completed_folders(self.spark, f"{staging}_*"):
+            rows = self.spark.read.parquet(staged[0])
+        elif touched := self.partitions_of(changes):
+            rows = store(self._merged(changes, touched), unique_name(staging))
+        else:
+            return
         kept = rows.where(~F.col(REMOVED)).drop(REMOVED).withColumn(PARTITION, self.partition)
         overwrite_partitions(kept.hint("rebalance", PARTITION), self.folder, PARTITION)
         if REMOVED in changes.columns:
