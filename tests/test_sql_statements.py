@@ -15,6 +15,7 @@ BATCH_JOBS = [name for name in JOBS if not name.startswith("stream_")]
 JOBS_THAT_SPLIT_GROUPS = [
     "audience_overlap",
     "campaign_families",
+    "campaign_return_on_spend",
     "co_clicked_targets",
     "consent_at_send_time",
     "contact_engagement_profile",
