@@ -121,7 +121,8 @@ class PieceMatcher:
         matches[:, -1] = self._unknown
         matches[ends, -self._lengths[pieces]] = pieces
         code_points = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
-        is_gap = code_points == ord(self._gap)
+        is_gap = np.zeros(len(joined), bool)
+        is_gap[bounds_of(len(word) + 1 for word in words)[:-1]] = True
 
         opened = np.bincount(ends - self._lengths[pieces] + 1, minlength=len(joined))
         spanned = np.cumsum(opened - np.bincount(ends, minlength=len(joined))) > 0
