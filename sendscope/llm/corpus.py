@@ -1,6 +1,7 @@
 """Reading a corpus, telling its rows apart and storing the steps in between."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,8 +9,8 @@ from pyspark.sql import functions as F
 from sendscope.operators.joins import broadcast_if_small
 from sendscope.sources.workspace import new_folder, store
 
-# A run of anything but ASCII white space.
-WORD = r"[^\x20\x09-\x0D]+"
+# To Java, white space is the ASCII space and the characters 9 to 13.
+WORD = r"\S+"
 # Ids may be null or repeated, so a document is known by its id and a hash of its text.
 DOCUMENT_KEY = ("doc_id", "text_key")
 
@@ -47,6 +48,20 @@ def positions(count: Column) -> Column:
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())
 
 
+def gram_hashes(words: Column, size: int) -> Column:
+    """A hash of each run of ``size`` words. A pass joins two runs into one up to twice as long."""
+    hashes, covered = F.transform(words, lambda word: F.xxhash64(word)), 1
+    while covered < size:
+        step = min(covered, size - covered)
+        hashes, covered = bind(hashes, partial(_join_hashes, step)), covered + step
+    return hashes
+
+
+def _join_hashes(step: int, hashes: Column) -> Column:
+    later = F.slice(hashes, step + 1, F.size(hashes))
+    return F.transform(later, lambda other, at: F.xxhash64(hashes[at], other))
+
+
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     return store(rows, new_folder(rows.sparkSession, label), compression="zstd")

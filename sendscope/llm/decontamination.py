@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sendscope.llm.corpus import (
     DOCUMENT_KEY,
-    bind,
+    gram_hashes,
     match_documents,
     positions,
     read_table,
@@ -25,7 +25,7 @@ from sendscope.operators.joins import broadcast_if_small, lookup
 from sendscope.sources.workspace import materialize
 
 # A run of ASCII letters, digits and characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+WORD = r"[a-z\x{80}-\x{10FFFF}0-9A-Z]+"
 
 
 def find_contamination(
@@ -63,10 +63,10 @@ def _hit_documents(
 ) -> DataFrame:
     windows = materialize(_item_windows(benchmark, window))
     stretches = sorted(row.stretch for row in windows.select("stretch").distinct().collect())
-    runs = _fingerprint_runs(documents, stretches or [window], window)
+    selected = _winnow(documents, stretches or [window], window)
     wanted = broadcast_if_small(windows.select("fingerprint", "length").distinct())
-    steps = lookup(runs, wanted, "fingerprint", "inner").withColumn(
-        "step", F.explode(positions(F.col("count")))
+    steps = lookup(selected, wanted, "fingerprint", "inner").withColumn(
+        "step", F.explode(positions(F.col("grams")))
     )
     extended = steps.select(
         *DOCUMENT_KEY,
@@ -98,69 +98,63 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     length = F.least(F.size("words"), F.lit(window))
     starts = items.withColumn("start", F.explode(positions(F.size("words") - length + 1)))
     windows = starts.select("item_id", F.slice("words", F.col("start") + 1, length).alias("words"))
-    stretches = [*(2**power for power in range(window.bit_length())), window]
-    stretch = F.array_max(F.filter(F.lit(stretches), lambda size: size <= F.size("words")))
+    prints = [
+        F.when(F.size("words") >= stretch, _first_fingerprint(stretch))
+        for stretch in [window, *(2**power for power in reversed(range(window.bit_length())))]
+    ]
     return windows.distinct().select(
         "item_id",
         F.array_join("words", " ").alias("phrase"),
         F.size("words").alias("length"),
-        stretch.alias("stretch"),
-        _fingerprints(F.col("words"), stretch)[0].alias("fingerprint"),
+        F.inline(F.array(F.coalesce(*prints))),
     )
 
 
-def _fingerprint_runs(documents: DataFrame, stretches: list[int], window: int) -> DataFrame:
-    """Per run of stretches with one ``fingerprint``: its ``first``, ``count`` and ``passage``."""
+def _first_fingerprint(stretch: int) -> Column:
+    hashes = gram_hashes(F.slice("words", 1, stretch), _gram_words(stretch))
+    return F.struct(F.lit(stretch).alias("stretch"), F.array_min(hashes).alias("fingerprint"))
+
+
+def _winnow(documents: DataFrame, stretches: list[int], window: int) -> DataFrame:
+    """A row wherever a sliding stretch takes another k-gram for its ``fingerprint``.
+
+    A stretch holds so many ``grams``, and for at most as many steps from ``first`` on the same one
+    is the smallest. The ``passage`` has the words of the windows that start at those steps.
+    """
+    tiers = [
+        F.struct(
+            F.lit(stretch - _gram_words(stretch) + 1).alias("grams"),
+            gram_hashes(F.col("words"), _gram_words(stretch)).alias("hashes"),
+        )
+        for stretch in stretches
+    ]
     worded = documents.select("doc_id", text_key(), _words().alias("words"))
-    runs = [bind(_fingerprints(F.col("words"), F.lit(size)), _runs) for size in stretches]
-    # An inner explode would add a filter that computes the runs again.
-    listed = worded.withColumn("runs", F.concat(*runs)).select("*", F.inline_outer("runs"))
-    return listed.select(
+    # An inner explode would add a filter that computes the hashes again.
+    hashed = worded.withColumn("tiers", F.array(*tiers)).select("*", F.inline_outer("tiers"))
+    first, grams = F.col("first"), F.col("grams")
+    slid = hashed.withColumn("first", F.explode(positions(F.size("hashes") - grams + 1)))
+    slid = slid.withColumn("fingerprint", F.array_min(F.slice("hashes", first + 1, grams)))
+    left, entered = F.get("hashes", first - 1), F.get("hashes", first + grams - 1)
+    is_new = (first == 0) | (F.least(left, entered) <= F.col("fingerprint"))
+    return slid.where(is_new).select(
         *DOCUMENT_KEY,
         F.size("words").cast("long").alias("n_words"),
         "fingerprint",
         "first",
-        "count",
-        F.slice("words", F.col("first") + 1, F.col("count") + window - 1).alias("passage"),
+        "grams",
+        F.slice("words", first + 1, grams + window - 1).alias("passage"),
     )
 
 
+def _gram_words(stretch: int) -> int:
+    return (stretch + 1) // 2
+
+
 def _words() -> Column:
     lowered = F.translate(whole_text(), string.ascii_uppercase, string.ascii_lowercase)
     return F.regexp_extract_all(lowered, F.lit(WORD), 0)
 
 
-def _fingerprints(words: Column, stretch: Column) -> Column:
-    """For each stretch of that many words, the smallest hash of a k-gram inside it."""
-    gram = F.shiftright(stretch + 1, 1)
-    hashes = F.transform(
-        positions(F.size(words) - gram + 1), lambda at: F.xxhash64(F.slice(words, at + 1, gram))
-    )
-
-    def minima(hashes: Column) -> Column:
-        return F.transform(
-            positions(F.size(words) - stretch + 1),
-            lambda at: F.array_min(F.slice(hashes, at + 1, stretch - gram + 1)),
-        )
-
-    return bind(hashes, minima)
-
-
-def _runs(fingerprints: Column) -> Column:
-    def described(firsts: Column) -> Column:
-        def run(first: Column, at: Column) -> Column:
-            end = F.coalesce(F.get(firsts, at + 1), F.size(fingerprints))
-            fingerprint = fingerprints[first].alias("fingerprint")
-            return F.struct(fingerprint, first.alias("first"), (end - first).alias("count"))
-
-        return F.transform(firsts, run)
-
-    def changes(at: Column) -> Column:
-        return ~fingerprints[at].eqNullSafe(F.get(fingerprints, at - 1))
-
-    return bind(F.filter(positions(F.size(fingerprints)), changes), described)
-
-
 def run_benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document is benchmark text, and a digest of the items that it meets."""
     tables = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
