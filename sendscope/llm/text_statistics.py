@@ -1,9 +1,11 @@
 """Counts over whole texts that quality judgements rest on, as built-in Spark expressions."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sendscope.llm.corpus import WORD, bind, positions, whole_text
+from sendscope.llm.corpus import WORD, bind, gram_hashes, whole_text
 
 SYMBOL = r"[#*$%&|<>]"
 REPEAT_WINDOW = 3
@@ -40,22 +42,32 @@ def with_text_counts(documents: DataFrame, *keep: Column | str, **matches: str)
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sort the windows, so that equal ones are neighbours, and count the words that they cover."""
+    """Find the windows whose short hashes recur, and compare only those word by word."""
 
     def covered(start: Column) -> list[Column]:
         return [start + step for step in range(REPEAT_WINDOW)]
 
-    def window(start: Column) -> Column:
+    def spelled(code: Column) -> Column:
+        start = code.bitwiseAND(2**32 - 1).cast("int")
         phrase = F.concat_ws(" ", *(words[at] for at in covered(start)))
         return F.struct(phrase.alias("phrase"), start.alias("start"))
 
-    def repeated(windows: Column) -> Column:
+    hashes = gram_hashes(words, REPEAT_WINDOW)
+    codes = F.transform(hashes, lambda bits, start: F.shiftleft(bits, 32).bitwiseOR(start))
+    suspects = _with_twins(codes, lambda code: F.shiftright(code, 32))
+    repeats = _with_twins(F.transform(suspects, spelled), lambda window: window["phrase"])
+    places = F.transform(repeats, lambda window: F.array(*covered(window["start"])))
+    return F.size(F.array_distinct(F.flatten(places)))
+
+
+def _with_twins(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items that share their ``key`` with another, which sorting must bring side by side."""
+
+    def among(ordered: Column) -> Column:
         def has_twin(own: Column, at: Column) -> Column:
-            before, after = (F.get(windows, at + step)["phrase"] for step in (-1, 1))
-            return (own["phrase"] == before) | (own["phrase"] == after)
+            before, after = (key(F.get(ordered, at + step)) for step in (-1, 1))
+            return (key(own) == before) | (key(own) == after)
 
-        return F.filter(windows, has_twin)
+        return F.filter(ordered, has_twin)
 
-    in_order = F.sort_array(F.transform(positions(F.size(words) - REPEAT_WINDOW + 1), window))
-    places = F.transform(bind(in_order, repeated), lambda twin: F.array(*covered(twin["start"])))
-    return F.size(F.array_distinct(F.flatten(places)))
+    return bind(F.sort_array(items), among)

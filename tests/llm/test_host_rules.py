@@ -32,7 +32,7 @@ def test_counts_by_hand(spark):
         ],
     )
     plan = plan_of(counts.where("n_words > 1 AND n_repeat_words > 1"))
-    assert plan.count("sort_array") == 1 and "Python" not in plan
+    assert plan.count("flatten") == 1 and "Python" not in plan
 
 
 def test_rules_on_their_edges(spark):
