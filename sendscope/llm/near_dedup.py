@@ -14,10 +14,12 @@ left or they have visited all.
 
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sendscope.llm.arrays import bounds_of, opens_run, portions
 from sendscope.llm.corpus import (
     DOCUMENT_KEY,
     match_documents,
@@ -36,6 +38,7 @@ _SHINGLES_PER_PLACE = 8192
 # From pass to pass, a node visits this many times more tiles.
 _VISIT_GROWTH = 16
 _LINKS_PER_TASK = 500_000
+_SHINGLES_AT_ONCE = 500_000
 
 
 def near_duplicate_classes(
@@ -92,7 +95,7 @@ def _with_first_of_class(documents: DataFrame, minhash: MinHash, tile_size: int)
     ranked = nodes.select("node", "first").join(broadcast_if_small(linked), "node")
     firsts = stored(ranked.groupBy("root").agg(F.min("first").alias("of_class")), "class_firsts")
     rooted = with_root(nodes, broadcast_if_small(components), "node", "root")
-    classes = lookup(rooted, broadcast_if_small(firsts), "root").select("digest", "first", "of_class")
+    classes = lookup(rooted.select("digest", "first", "root"), broadcast_if_small(firsts), "root")
     first = F.coalesce("of_class", "first", _rank()).alias("first")
     return lookup(sketches, classes, "digest").select(*DOCUMENT_KEY, "size", first)
 
@@ -141,7 +144,8 @@ def _with_shingles(
     """The nodes that have neighbours, with their sketches and all their ``shingles``."""
     wanted = stored(_among(nodes, neighbours), "wanted")
     keys = broadcast_if_small(wanted.select("node", "first.doc_id", "first.text_key"))
-    found = lookup(texts, keys, DOCUMENT_KEY, "inner").select("node", "text").dropDuplicates(["node"])
+    found = lookup(texts, keys, DOCUMENT_KEY, "inner").select("node", "text")
+    found = found.dropDuplicates(["node"])
     sketched = wanted.select("node", "size", "bands", "signature")
     layout = f"{sketched.schema.toDDL()}, shingles array<long>"
     return sketched.join(found, "node").mapInArrow(minhash.list_shingles, layout)
@@ -168,14 +172,36 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
 
     ``reach`` is the most that a node can share with one that it first meets in that bucket.
     """
-    shingles = sets.select("node", "size", F.explode("shingles").alias("bucket"))
-    shared = stored(shingles.groupBy("bucket").count().where(F.col("count") > 1), "shared_shingles")
+    postings = sets.select("node", "size", "shingles").mapInArrow(
+        _invert, "bucket long, holders array<struct<node: long, size: long>>"
+    )
+    counts = postings.groupBy("bucket").agg(F.sum(F.size("holders")).alias("count"))
+    shared = stored(counts.where(F.col("count") > 1), "shared_shingles")
+    counted = lookup(postings, broadcast_if_small(shared), "bucket", "inner")
     reach = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "bucket"))
-    counted = lookup(shingles, broadcast_if_small(shared), "bucket", "inner")
-    entries = counted.select(*shingles.columns, reach.cast("long").alias("reach"))
+    entries = counted.select("bucket", "count", F.inline("holders")).select(
+        "bucket", "node", "size", reach.cast("long").alias("reach")
+    )
     return entries.where(100 * F.col("reach") >= percent * F.col("size"))
 
 
+def _invert(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per shingle and batch, so that a common shingle is not joined once per holder."""
+    cut = (
+        batch[rows]
+        for batch in batches
+        for rows in portions(bounds_of(batch["size"].to_numpy()), _SHINGLES_AT_ONCE)
+    )
+    for batch in cut:
+        shingles = batch["shingles"].flatten().to_numpy()
+        order = np.argsort(shingles)
+        firsts = np.flatnonzero(opens_run(shingles[order]))
+        rows = np.repeat(np.arange(len(batch)), batch["size"].to_numpy())[order]
+        holders = batch.select(["node", "size"]).take(rows).to_struct_array()
+        lists = pa.ListArray.from_arrays(np.append(firsts, len(order)), holders)
+        yield pa.record_batch({"bucket": shingles[order[firsts]], "holders": lists})
+
+
 def _prefix_neighbours(entries: DataFrame, percent: int) -> DataFrame:
     """The neighbours in buckets of several classes; those outside the largest class are guests.
 
