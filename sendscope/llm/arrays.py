@@ -1,6 +1,6 @@
 """Small numpy and Arrow helpers for the code that runs inside tasks."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,21 @@ def opens_run(*columns: np.ndarray) -> np.ndarray:
     return opens
 
 
+def slide(values: np.ndarray, width: int, join: Callable[..., np.ndarray]) -> np.ndarray:
+    """Fold each run of ``width`` values. A pass joins two runs, which may overlap, into one."""
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values, covered = join(values[:-step], values[step:]), covered + step
+    return values
+
+
+def join_hashes(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of two values in this order."""
+    mixed = (left * np.uint64(0x9E3779B97F4A7C15) + right) * np.uint64(0xD6E8FEB86659FD93)
+    return mixed ^ mixed >> np.uint64(32)
+
+
 def portions(bounds: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive pieces whose sizes add up to at most ``limit``; a larger piece comes alone."""
     first = 0

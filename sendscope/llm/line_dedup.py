@@ -1,15 +1,15 @@
 """Removing lines or paragraphs that occur earlier in the corpus, by hashing them.
 
-A passage that was pasted into the middle of a line changes that line's digest. Each line is
-therefore also hashed in parts, namely as the shortest runs of its sentences that are long enough.
+A passage that was pasted into the middle of a line changes that line's digest. Texts are therefore
+also hashed in overlapping *parts* of a few words. A part begins where its own hash is the smallest
+nearby, so a passage is cut into the same parts wherever it stands.
 """
 
 import re
 import unicodedata
-from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import accumulate, pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,18 +17,17 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sendscope.llm.arrays import opens_run, text_portions
+from sendscope.llm.arrays import bounds_of, join_hashes, opens_run, slide, text_portions
 from sendscope.llm.corpus import read_table, stored, text_key, whole_text
 
 LINE_BREAK = r"\n"
 PARAGRAPH_BREAK = r"\n(?:[ \t\r]*\n)+"
-_SENTENCE_END = re.compile(r"[.!?]\s+|[。！？]\s*")
 
 _DIGEST = ("high", "low")
 _DOCUMENT = ("unnamed", "id", "text_key")
-_RANK = (*_DOCUMENT, "start")
+_RANK = (*_DOCUMENT, "turn")
 _OCCURRENCES = (
-    "unnamed boolean, id long, text_key long, start int, end int, high long, low long,"
+    "unnamed boolean, id long, text_key long, start int, end int, turn int, low int, high long,"
     " settled boolean"
 )
 _CUT = "text string, removed array<struct<start: int, end: int>>"
@@ -38,44 +37,64 @@ _UNITS_AT_ONCE = 500_000
 
 @dataclass(frozen=True)
 class Units:
-    """What ends a unit, and how many normalised characters a unit and a part of one need.
+    """What ends a unit, and the normalised characters below which it recurs by chance and stays.
 
-    Shorter ones recur by chance and always stay. With ``part_chars`` of None, only whole units
-    are compared.
+    A part has ``part_words`` words, and one begins at least every ``part_step`` words. So with the
+    defaults, a shared passage of 28 words or more goes but for at most 12 words at either end.
+    With ``part_words`` of None, only whole units are compared.
     """
 
     separator: str = LINE_BREAK
     unit_chars: int = 30
-    part_chars: int | None = 60
-
-    def split(self, text: str) -> Iterator[tuple[int, int, str]]:
-        """Start, end and normalised form of each part, and of each unit with its separator."""
-        breaks = [found.span() for found in re.finditer(self.separator, text)]
-        for (_, start), (stop, end) in pairwise([(0, 0), *breaks, (len(text), len(text))]):
-            unit = normalise(text[start:stop])
-            if len(unit) >= max(1, self.unit_chars):
-                yield start, end, unit
-            if self.part_chars and len(unit) > self.part_chars:
-                yield from self._parts(text, start, stop)
-
-    def _parts(self, text: str, start: int, stop: int) -> Iterator[tuple[int, int, str]]:
-        """For each sentence, the shortest long enough runs that begin and that end with it."""
-        inner = (found.end() for found in _SENTENCE_END.finditer(text, start, stop))
-        edges = [start, *(edge for edge in inner if edge < stop), stop]
-        sentences = [normalise(text[a:b]) for a, b in pairwise(edges)]
-        chars = [0, *accumulate(len(sentence) + 1 for sentence in sentences)]
-        runs = set()
-        for at, before in enumerate(chars):
-            runs.add((at, bisect_right(chars, before + self.part_chars)))
-            runs.add((bisect_left(chars, before - self.part_chars) - 1, at))
-        for first, end in runs - {(0, len(sentences))}:
-            if first >= 0 and end <= len(sentences):
-                yield edges[first], edges[end], " ".join(sentences[first:end])
-
-
-def normalise(text: str) -> str:
-    """The text in compatibility form and folded case, with single spaces between its words."""
-    return " ".join(unicodedata.normalize("NFKC", text).casefold().split())
+    part_words: int | None = 16
+    part_step: int = 13
+
+    def wholes(self, texts: list[str]) -> np.ndarray:
+        """Row, start, end, turn and digest of each unit. It takes its separator along."""
+        places, digests = [], []
+        for row, text in enumerate(texts):
+            breaks = [found.span() for found in re.finditer(self.separator, text)]
+            for (_, start), (stop, end) in pairwise([(0, 0), *breaks, (len(text), len(text))]):
+                unit = " ".join(normal_words(text[start:stop]))
+                if len(unit) >= max(1, self.unit_chars):
+                    places += row, start, end, start
+                    digests.append(xxhash.xxh3_128_digest(unit.encode()))
+        return np.vstack([np.array(places, np.int64).reshape(-1, 4).T, _halves(digests)])
+
+    def parts(self, texts: list[str]) -> np.ndarray:
+        """The same for each part. All have turn 0, so that none removes another of its own text."""
+        if not self.part_words:
+            return np.empty((6, 0), np.int64)
+        spaced = np.frombuffer(" ".join(["", *texts, ""]).encode("utf-32-le"), "<U1")
+        starts, ends = np.flatnonzero(np.diff(np.strings.isspace(spaced))).reshape(-1, 2).T
+        origins = bounds_of(len(text) + 1 for text in texts)
+        rows = np.searchsorted(origins, starts, "right") - 1
+        spelled = map(str.encode, chain.from_iterable(map(normal_words, texts)))
+        words = np.fromiter(map(xxhash.xxh3_64_intdigest, spelled), np.uint64)
+
+        # A run that crosses into the next text gets hash 0, so no stretch beyond it picks a part.
+        hashes = slide(words, self.part_words, join_hashes)
+        hashes = hashes * (rows[: len(hashes)] == rows[self.part_words - 1 :])
+        smallest = slide(np.pad(hashes, self.part_step - 1), self.part_step, np.minimum)
+        picked = (hashes == slide(smallest, self.part_step, np.maximum)) & (hashes > 0)
+        firsts = np.flatnonzero(picked)
+        opens = opens_run(rows[firsts], hashes[firsts]) | (self.part_step > self.part_words)
+        firsts, lasts = firsts[opens], firsts[np.roll(opens, -1)] + self.part_words - 1
+        digests = [xxhash.xxh3_128_digest(words[at : at + self.part_words]) for at in firsts]
+        origin = origins[rows[firsts]]
+        places = rows[firsts], starts[firsts] - origin, ends[lasts] - origin, np.zeros_like(firsts)
+        return np.vstack([*places, _halves(digests)])
+
+
+def normal_words(text: str) -> list[str]:
+    """The text's words in compatibility form and folded case."""
+    if unicodedata.is_normalized("NFKC", text):
+        return text.casefold().split()
+    return [unicodedata.normalize("NFKC", word).casefold() for word in text.split()]
+
+
+def _halves(digests: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2).T
 
 
 def remove_repeated_units(
@@ -84,9 +103,10 @@ def remove_repeated_units(
     """The documents, with every unit cut out of ``text`` but for its earliest occurrence.
 
     Occurrences rank by ``doc_id`` with nulls last, then by a hash of the text, then by offset, so
-    repeats within a document go too. Repeated rows are one document. Column ``spans``, if named,
-    gets the maximal removed ranges as code-point offsets into the original text, end excluded.
-    All rows and other columns stay, even where no text is left, and a null text stays null.
+    a whole unit that repeats within a document goes too. Repeated rows are one document. Column
+    ``spans``, if named, gets the maximal removed ranges as code-point offsets into the original
+    text, end excluded. All rows and other columns stay, even where no text is left, and a null
+    text stays null.
     """
     repeats = _later_occurrences(documents, units).groupBy(*_DOCUMENT)
     cuts = repeats.agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
@@ -133,23 +153,22 @@ def _later_occurrences(documents: DataFrame, units: Units) -> DataFrame:
 
 
 def _hash_units(batch: pa.RecordBatch, units: Units) -> pa.RecordBatch:
-    places, digests = [], []
-    for row, text in enumerate(batch["text"].to_pylist()):
-        for start, end, unit in units.split(text):
-            places += row, start, end
-            digests.append(xxhash.xxh3_128_digest(unit.encode()))
-    rows, starts, ends = np.array(places, np.int32).reshape(-1, 3).T
-    high, low = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2).T
-    columns = [*batch.select(_DOCUMENT).take(rows).columns, starts, ends, high, low]
-    return pa.record_batch(columns, [*_RANK, "end", *_DIGEST])
+    texts = batch["text"].to_pylist()
+    rows, *places, high, low = np.hstack([units.wholes(texts), units.parts(texts)])
+    narrow = (column.astype(np.int32) for column in (*places, low))
+    columns = [*batch.select(_DOCUMENT).take(rows).columns, *narrow, high]
+    return pa.record_batch(columns, [*_DOCUMENT, "start", "end", "turn", "low", "high"])
 
 
 def _settle(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
     """Mark as ``settled`` what repeats an earlier occurrence among these; merge repeated rows."""
-    order = [*_DIGEST, *_RANK]
-    table = pa.Table.from_batches(batches).sort_by([(name, "ascending") for name in order])
+    order = [*_DIGEST, *_RANK, "start"]
+    table = pa.Table.from_batches(batches).combine_chunks()
+    table = table.sort_by([(name, "ascending") for name in order])
     columns = [table[name].to_numpy() for name in order]
-    table = table.append_column("settled", pa.array(~opens_run(*columns[: len(_DIGEST)])))
+    ranks = np.cumsum(opens_run(*columns[:-1]))
+    earliest = np.maximum.accumulate(ranks * opens_run(*columns[: len(_DIGEST)]))
+    table = table.append_column("settled", pa.array(ranks > earliest))
     return table.filter(opens_run(*columns)).to_batches(2**16)
 
 

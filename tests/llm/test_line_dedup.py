@@ -7,7 +7,7 @@ import pytest
 from sendscope.llm.corpus import read_table
 from sendscope.llm.line_dedup import PARAGRAPH_BREAK, Units, remove_repeated_units, run_line_dedup
 from tests.comparing import assert_rows
-from tests.llm.texts import ODD_ROWS, documents, prose
+from tests.llm.texts import ODD_ROWS, documents, prose, words
 
 FOOTER = "All of this footer is made up for the test"
 
@@ -35,16 +35,28 @@ def test_the_earliest_occurrence_stays_and_offsets_are_original(spark):
     )
 
 
-def test_a_passage_inside_a_line_goes_and_its_surroundings_stay(spark):
-    passage = "".join(f"{prose(length, length)}. " for length in (1, 20, 2, 14, 3, 15, 4))
-    rows = [(at, f"{prose(12, at)}! {passage}{prose(12, -at)}") for at in (101, 102)]
-    result = remove_repeated_units(documents(spark, rows)).select("doc_id", "text")
-    assert_rows(result, [rows[0], (102, rows[1][1].replace(passage, ""))])
+def test_every_long_passage_inside_lines_goes_and_its_surroundings_stay(spark):
+    rows, bounds = [], {}
+    for size in range(28, 90):
+        passage = words(size, size)
+        before, after = "é😀 " + prose(size % 20, -size), prose(size % 7, f"after {size}")
+        rewrapped = " ".join(passage).upper().replace(" ", "\n", 3)
+        rows += [(size, f"{prose(9, f'own {size}')} {' '.join(passage)}")]
+        rows += [(100 + size, f"{before} {rewrapped} {after}")]
+        bounds[100 + size] = len(before) + 1, len(before) + 1 + len(rewrapped)
+    texts = dict(rows)
+    for row in remove_repeated_units(documents(spark, rows)).collect():
+        if row.doc_id not in bounds:
+            assert row.text == texts[row.doc_id]
+            continue
+        [(start, end)], (first, last) = row.removed, bounds[row.doc_id]
+        left = texts[row.doc_id][first:start], texts[row.doc_id][end:last]
+        assert first <= start < end <= last and all(len(rest.split()) <= 12 for rest in left)
 
 
 @pytest.mark.parametrize(
     "units, separator",
-    [(Units(part_chars=None), "\n"), (Units(PARAGRAPH_BREAK, part_chars=None), "\n \n")],
+    [(Units(part_words=None), "\n"), (Units(PARAGRAPH_BREAK, part_words=None), "\n \n")],
 )
 def test_whole_units_against_brute_force(spark, units, separator):
     chance = random.Random(5)

@@ -10,16 +10,16 @@ ITEMS = "item_id long, text string"
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
-    passage, item = prose(60, "passage"), prose(20, "item")
+    passage, items = prose(60, "passage"), [prose(20, "item"), prose(20, "other item")]
     planted = [
         (10, prose(200, "original")),
         (11, prose(195, "original")),
         (12, f"{prose(100, 12)}\n{passage}"),
         (13, f"{passage}\n{prose(100, 13)}"),
-        (14, f"{prose(100, 14)} {item}"),
-        (15, f"{prose(370, 15)} {item}\n{passage}"),
+        (14, f"{prose(100, 14)} {items[0]}"),
+        (15, f"{prose(370, 15)} {items[1]}\n{passage}"),
     ]
-    table(spark, ITEMS, [(1, item)]).write.parquet(f"{tmp_path}/benchmark.parquet")
+    table(spark, ITEMS, enumerate(items)).write.parquet(f"{tmp_path}/benchmark.parquet")
     docs = given = documents(spark, [*ODD_ROWS, *((*row, "en", "c") for row in planted)])
     ids_after = [
         [4, None, None, 5, 10, 11, 12, 13, 14, 15],
