@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sendscope.functions.texts import category
+from sendscope.sources.workspace import materialize
 
 # Sums across tasks differ in their last bits from run to run; rounding makes reruns agree.
 PREDICTION_DECIMALS = 6
@@ -53,15 +54,17 @@ def predict_amount(training: DataFrame, rows: DataFrame, numbers: Sequence[str]
 def _fit_and_predict(
     model: Estimator, training: DataFrame, rows: DataFrame, numbers: Sequence[str], value: Column
 ) -> DataFrame:
-    def with_features(table: DataFrame) -> DataFrame:
-        hashing = HashingTF(numFeatures=TERM_SLOTS, inputCol="terms", outputCol="features")
-        table = hashing.transform(table)
-        if not numbers:
-            return table
-        assembler = VectorAssembler(inputCols=["features", *numbers], outputCol="assembled")
-        # The assembler describes every slot, which would weigh down each task of the fit.
-        assembled = assembler.transform(table).withColumn("features", F.col("assembled"))
-        return assembled.drop("assembled").withMetadata("features", {})
-
-    predicted = model.fit(with_features(training)).transform(with_features(rows))
+    examples = _with_features(training, numbers).select("label", "features")
+    if numbers:
+        # The assembler describes every slot, and its plan would carry that into each task.
+        examples = materialize(examples)
+    predicted = model.fit(examples).transform(_with_features(rows, numbers))
     return predicted.select(*rows.columns, F.round(value, PREDICTION_DECIMALS).alias("prediction"))
+
+
+def _with_features(rows: DataFrame, numbers: Sequence[str]) -> DataFrame:
+    rows = HashingTF(numFeatures=TERM_SLOTS, inputCol="terms", outputCol="hashed").transform(rows)
+    if not numbers:
+        return rows.withColumnRenamed("hashed", "features")
+    assembler = VectorAssembler(inputCols=["hashed", *numbers], outputCol="features")
+    return assembler.transform(rows).withMetadata("features", {})
