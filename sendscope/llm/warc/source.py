@@ -84,6 +84,8 @@ def write_warc(records: DataFrame, folder: str, **options: object) -> None:
 
 
 def _register(spark: SparkSession) -> None:
+    # Spark looks Python sources up in the calling thread's active session, and in no other.
+    spark._jvm.org.apache.spark.sql.SparkSession.setActiveSession(spark._jsparkSession)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcDataSource)
 

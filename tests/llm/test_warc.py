@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import io
+from concurrent.futures import ThreadPoolExecutor
 from itertools import product
 
 import pytest
@@ -106,7 +107,7 @@ def test_a_failed_write_shows_no_file(spark, tmp_path):
     assert not list(tmp_path.glob("[!_]*"))
 
 
-def test_odd_pages_survive_the_round_trip(spark, tmp_path):
+def test_odd_pages_survive_the_round_trip_from_any_thread_and_session(spark, tmp_path):
     long = prose(200_000, 1)
     pages = [
         (5, "http://a/x y\r\nWARC-Type: z", NESTED, "revisit", 2),
@@ -120,7 +121,9 @@ def test_odd_pages_survive_the_round_trip(spark, tmp_path):
     ]
     given = with_clashing_columns(table(spark, PAGES, pages))
     given.write.parquet(f"{tmp_path}/pages.parquet")
-    index = run_archive_round_trip(spark, str(tmp_path), f"{tmp_path}/archives")
+    with ThreadPoolExecutor(1) as pool:
+        arguments = spark.newSession(), str(tmp_path), f"{tmp_path}/archives"
+        index = pool.submit(run_archive_round_trip, *arguments).result()
     assert_rows(index, [(row[0], *facts(row[2]), *row[3:]) for row in pages])
     archived = b"".join(gzip.decompress(file.read_bytes()) for file in tmp_path.glob("archives/*"))
     assert archived.count(NESTED.encode()) == 2 and b"x%20y%0D%0A" in archived
