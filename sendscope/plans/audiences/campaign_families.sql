@@ -1,8 +1,6 @@
 WITH RECURSIVE members AS (
-    SELECT campaign_id,
-           len(list_distinct(mailing_list)) AS size,
-           unnest(list_distinct(mailing_list)) AS contact_id
-    FROM campaigns
+    SELECT *, count(*) OVER (PARTITION BY campaign_id) AS size
+    FROM (SELECT campaign_id, unnest(list_distinct(mailing_list)) AS contact_id FROM campaigns)
 ),
 links AS (
     SELECT a.campaign_id AS one, b.campaign_id AS other
