@@ -88,20 +88,20 @@ def fit_language_models(
     """Learn from the whole texts of at most ``documents_per_language`` documents of each ``lang``.
 
     Documents with a null ``lang`` or without a letter teach nothing, and a repeated row is one
-    document. The priors are the languages' shares of all other rows, drawn or not.
+    document. The priors are the languages' shares of all other documents, drawn or not.
     """
     draw = F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw")
     usable = documents.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     labelled = usable.select("lang", draw, whole_text().alias("text"))
-    draws = stored(labelled.drop("text"), "language_draws")
+    draws = stored(labelled.drop("text").distinct(), "language_draws")
     sizes = dict(draws.groupBy("lang").count().orderBy("lang").take(MOST_LANGUAGES + 1))
     if len(sizes) > MOST_LANGUAGES:
         raise ValueError(f"lang has more than {MOST_LANGUAGES} values")
     languages, rows = tuple(sizes), vocabulary.unknown + 1
     log_probs = np.full((rows, len(languages)), -np.log(rows))
     if languages:
-        drawn = top_per_group(draws.distinct(), ["lang"], ["draw"], documents_per_language)
-        examples = labelled.join(F.broadcast(drawn.select("lang", "draw")), ["lang", "draw"])
+        drawn = _lowest_draws(draws, sizes, documents_per_language)
+        examples = labelled.join(F.broadcast(drawn), ["lang", "draw"])
         words = _count_words(examples.dropDuplicates(["lang", "draw"]), languages)
         words = spread(stored(words, "language_words"), "word")
         for _ in range(iterations):
@@ -136,6 +136,14 @@ def piece_uses(lattice: Lattice, counts: np.ndarray, log_probs: np.ndarray) -> n
     return uses
 
 
+def _lowest_draws(draws: DataFrame, sizes: dict[str, int], count: int) -> DataFrame:
+    """Each language's ``count`` lowest draws. They are uniform, so few need to be ranked."""
+    size = F.map_from_arrays(F.lit(list(sizes)), F.lit(list(sizes.values())))[F.col("lang")]
+    expected_place = (F.col("draw") / 2.0**64 + 0.5) * size
+    contenders = draws.where(expected_place <= 2 * count + 50)
+    return top_per_group(contenders, ["lang"], ["draw"], count).drop("place")
+
+
 def _words(text: str) -> list[str]:
     return _WORD.findall(text.lower())
 
