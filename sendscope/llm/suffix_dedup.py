@@ -31,8 +31,8 @@ from sendscope.llm.bucket_pointers import leading_bytes, suffix_buckets
 from sendscope.llm.corpus import read_table, text_bytes
 from sendscope.session import parallelism
 
-_ANCHORS = "shard int, anchors array<long>, counts array<int>, pack int"
-_SHARED = "pack int, anchors array<long>, crowded array<boolean>"
+_ANCHORS = "shard int, anchors array<int>, counts array<int>, pack int"
+_SHARED = "pack int, shard int, verdicts array<byte>"
 _SEGMENTS = (
     "shard int, starts array<int>, ends array<int>, doc_ids array<long>, lanes array<byte>,"
     " content binary, pack int"
@@ -42,6 +42,9 @@ _RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, end: lon
 
 _HASHED_AT_ONCE = 2**15
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+# A shard holds few anchors, so these bits tell them apart. A clash only sends a segment in vain.
+_ANCHOR_BITS = 32
+_ALONE, _IN_SEVERAL, _CROWDED = range(3)
 # A shard is sorted lane by lane. Segments that their own pack found to be repeats need no sorting.
 _LANES = 31
 _SETTLED = -1
@@ -131,21 +134,25 @@ class _Steps:
     def report_anchors(self, documents: pa.Table) -> pa.Table:
         """Each anchor's occurrences in the pack, or 1 if they all lie in one document."""
         pack = _Pack(documents)
-        starts, _, anchors = pack.segments(self.length)
+        starts, _, anchors = self._segments(pack)
         distinct, codes, counts = np.unique(anchors, return_inverse=True, return_counts=True)
         reported = np.ones(len(distinct), np.int32)
         in_several = codes[_has_earlier(codes, pack.owners(starts))]
         reported[in_several] = counts[in_several]
-        reports = _addressed("shard", distinct % self.parts, anchors=distinct, counts=reported)
+        shards, within = distinct >> _ANCHOR_BITS, distinct.astype(np.int32)
+        reports = _addressed("shard", shards, anchors=within, counts=reported)
         return reports.append_column("pack", pa.repeat(pack.number, len(reports)))
 
     def find_shared(self, reports: pa.Table) -> pa.Table:
-        packs, anchors, counts = _received(reports, "anchors", "counts")
+        """A verdict on each anchor, in the order reported, for the reports that share any."""
+        _, anchors, counts = _received(reports, "anchors", "counts")
         codes = np.unique(anchors, return_inverse=True)[1]
         totals = np.bincount(codes, counts)[codes]
-        shared = totals > 1
-        crowded = totals[shared] >= self.crowd
-        return _addressed("pack", packs[shared], anchors=anchors[shared], crowded=crowded)
+        verdicts = np.select([totals == 1, totals < self.crowd], [_ALONE, _IN_SEVERAL], _CROWDED)
+        bounds = bounds_of(pc.list_value_length(reports["anchors"]).to_numpy())
+        lists = pa.ListArray.from_arrays(bounds, verdicts.astype(np.int8))
+        answers = reports.select(["pack", "shard"]).append_column("verdicts", lists)
+        return answers.filter(np.logical_or.reduceat(verdicts != _ALONE, bounds[:-1]))
 
     def send_segments(self, documents: pa.Table, answers: pa.Table) -> pa.Table:
         pack = _Pack(documents)
@@ -166,14 +173,19 @@ class _Steps:
         parcels = parcels.append_column("content", pa.array(contents, pa.binary()))
         return parcels.append_column("pack", pa.repeat(pack.number, len(parcels)))
 
+    def _segments(self, pack: _Pack) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The pack's segments, each anchor cut down to a shard's number and ``_ANCHOR_BITS``."""
+        starts, ends, anchors = pack.segments(self.length)
+        return starts, ends, anchors % (self.parts << _ANCHOR_BITS)
+
     def _shared_segments(self, pack: _Pack, answers: pa.Table) -> list[np.ndarray]:
         """Each segment to send: start, end, routing hash and whether the pack has settled it."""
-        _, shared, crowded = _received(answers, "anchors", "crowded")
-        starts, ends, anchors = pack.segments(self.length)
-        wanted = _is_among(anchors, shared)
+        starts, ends, anchors = self._segments(pack)
+        verdicts = _verdicts_on(anchors, answers)
+        wanted = verdicts != _ALONE
         starts, ends, anchors = starts[wanted], ends[wanted], anchors[wanted]
         settled = pack.repeats(starts, ends)
-        whole = settled | ~_is_among(anchors, shared[crowded])
+        whole = settled | (verdicts[wanted] != _CROWDED)
 
         segments, steps = unfold((ends - starts - self.length + 1)[~whole])
         firsts = starts[~whole][segments] + steps
@@ -263,8 +275,14 @@ def _has_earlier(groups: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
     return smallest[groups] < doc_ids
 
 
-def _is_among(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    return pc.is_in(pa.array(values), pa.array(wanted)).to_numpy(zero_copy_only=False)
+def _verdicts_on(anchors: np.ndarray, answers: pa.Table) -> np.ndarray:
+    """What the shards said of each of a pack's anchors, which it reported in ascending order."""
+    distinct, codes = np.unique(anchors, return_inverse=True)
+    firsts = np.searchsorted(distinct >> _ANCHOR_BITS, answers["shard"].to_numpy())
+    rows, steps = unfold(pc.list_value_length(answers["verdicts"]).to_numpy())
+    verdicts = np.full(len(distinct), _ALONE, np.int8)
+    verdicts[firsts[rows] + steps] = pc.list_flatten(answers["verdicts"]).to_numpy()
+    return verdicts[codes]
 
 
 def _slices(content: bytes, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
