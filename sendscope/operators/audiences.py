@@ -44,7 +44,7 @@ class DistinctAudiences:
         up, so no row carries a whole list. That number is a power of two, so that each audience
         is cut in only a few ways.
         """
-        sized = self.with_sizes(pairs)
+        sized = self._with_sizes(pairs)
         doublings = F.ceil(F.log2(F.greatest("size_a", "size_b", F.lit(BLOCK_SIZE)) / BLOCK_SIZE))
         sized = materialize(sized.withColumn("pieces", F.pow(2, doublings).cast("long")))
         cuts = sized.select(F.explode(F.array("a", "b")).alias("audience_id"), "pieces").distinct()
@@ -61,30 +61,31 @@ class DistinctAudiences:
         either = F.max(F.col("size_a") + F.col("size_b")) - shared
         return matched.groupBy("a", "b").agg(shared.alias("shared"), either.alias("either"))
 
-    def with_sizes(self, pairs: DataFrame) -> DataFrame:
-        """Add ``size_a`` and ``size_b`` to pairs of audiences or of campaigns."""
-        for side in ("a", "b"):
-            sizes = self.campaigns.select("campaign_id", "size").toDF(side, f"size_{side}")
-            pairs = lookup(pairs, sizes, side)
-        return pairs
-
     def campaign_pairs(self, pairs: DataFrame) -> DataFrame:
         """The campaigns behind audiences ``a`` and ``b``, and all that have equal audiences.
 
         ``pairs`` says how many members are ``shared``. The result has ``campaign_a`` below
-        ``campaign_b``, their sizes and that count.
+        ``campaign_b``, their sizes and that count. Sizes travel with the campaigns, so that the
+        pairs are not shuffled again to fetch them.
         """
+        sized = F.struct("campaign_id", "size").alias("campaign")
+        campaigns = self.campaigns.select("audience_id", sized)
         pairs = pairs.select("a", "b", "shared")
         for side in ("a", "b"):
-            copies = self.campaigns.select(F.col("audience_id").alias(side), "campaign_id")
-            pairs = lookup(spread(pairs, "a", "b"), copies, side, "inner")
-            pairs = pairs.drop(side).withColumnRenamed("campaign_id", side)
+            pairs = lookup(spread(pairs, "a", "b"), campaigns.toDF(side, "campaign"), side, "inner")
+            pairs = pairs.drop(side).withColumnRenamed("campaign", side)
         ordered = pairs.withColumns({"a": F.least("a", "b"), "b": F.greatest("a", "b")})
-        equal = meetings(self.campaigns, ["audience_id"], "campaign_id")
-        return self.with_sizes(union_all(ordered, equal)).select(
-            F.col("a").alias("campaign_a"),
-            F.col("b").alias("campaign_b"),
-            "size_a",
-            "size_b",
-            F.coalesce("shared", "size_a").alias("shared"),
+        equal = meetings(campaigns, ["audience_id"], "campaign")
+        return union_all(ordered, equal).select(
+            F.col("a.campaign_id").alias("campaign_a"),
+            F.col("b.campaign_id").alias("campaign_b"),
+            F.col("a.size").alias("size_a"),
+            F.col("b.size").alias("size_b"),
+            F.coalesce("shared", "a.size").alias("shared"),
         )
+
+    def _with_sizes(self, pairs: DataFrame) -> DataFrame:
+        for side in ("a", "b"):
+            sizes = self.campaigns.select("campaign_id", "size").toDF(side, f"size_{side}")
+            pairs = lookup(pairs, sizes, side)
+        return pairs
