@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from sendscope.llm import suffix_dedup
 from sendscope.llm.bucket_pointers import suffix_buckets
 from sendscope.llm.suffix_dedup import remove_repeated_strings
 from tests.comparing import assert_rows
@@ -70,3 +71,14 @@ def test_any_split_of_the_work_gives_the_brute_force_result(spark, length, pack_
     rows += [(100, prose(9000, "long")), (101, "_" + prose(9000, "long"))]
     result = remove_repeated_strings(documents(spark, rows), length, pack_bytes, crowd)
     assert_rows(result, brute_force(rows, length))
+
+
+@pytest.mark.parametrize("anchor_bits", [32, 2])
+def test_a_lone_repeat_is_found_among_silent_shards_and_clashing_anchors(
+    spark, monkeypatch, anchor_bits
+):
+    monkeypatch.setattr(suffix_dedup, "_ANCHOR_BITS", anchor_bits)
+    rows = [(doc_id, prose(60, doc_id)) for doc_id in range(40)]
+    rows.append((40, f"{prose(30, 'own')} {rows[7][1][100:160]}"))
+    result = remove_repeated_strings(documents(spark, rows), pack_bytes=1000, crowd=15)
+    assert_rows(result, brute_force(rows, 50))
