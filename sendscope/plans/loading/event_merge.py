@@ -10,6 +10,8 @@ from sendscope.functions.times import month_label
 from sendscope.operators.conform import conform_schema
 from sendscope.operators.joins import broadcast_if_small, union_all
 from sendscope.operators.ranking import first_per_group
+from sendscope.operators.repeats import gather_repeats
+from sendscope.operators.screen import KeyScreen
 from sendscope.plans.loading.event_lines import OK, parse_event_lines
 from sendscope.schemas import EVENT_LOG, EVENT_SCALARS, EVENTS, STRING, column
 from sendscope.sources.catalog import Namespace
@@ -19,41 +21,50 @@ from sendscope.sources.workspace import materialize
 MONTHLY_EVENTS = replace(EVENTS, partitioned_by="event_month").with_columns(
     column("event_month", STRING, "UTC month of the event as yyyy-MM, or undated")
 )
+_EVENTS_PER_TASK = 1_000_000
 
 
 def by_month(events: DataFrame) -> DataFrame:
-    """Events in the layout of the monthly table, grouped into files of even size."""
+    """Events in the layout of the monthly table."""
     labelled = conform_schema(events, EVENT_LOG.schema).withColumn("event_month", month_label())
-    return conform_schema(labelled, MONTHLY_EVENTS.schema).hint("rebalance", "event_month")
+    return conform_schema(labelled, MONTHLY_EVENTS.schema)
 
 
 def once_by_month(events: DataFrame) -> DataFrame:
-    """The same without redelivered copies, as the monthly table starts out."""
-    return by_month(first_per_group(events, ["event_id"], order=["event_id"]))
+    """The same without redelivered copies, as the monthly table starts out.
+
+    The log is shuffled only once, by id, so each task writes a file for every month it holds.
+    """
+    log = conform_schema(events, EVENT_LOG.schema)
+    gathered = gather_repeats(log, "event_id", log.count(), _EVENTS_PER_TASK)
+    return by_month(first_per_group(gathered, ["event_id"], order=["event_id"]))
 
 
 def merge_event_lines(namespace: Namespace, lines: DataFrame) -> DataFrame:
     """Upsert each event's most recently received good line into the published event table.
 
     Only the months that gain or lose an event are rewritten; a table that is not yet partitioned
-    by month becomes so, and loses its copies of events. Returns each merged ``event_id`` with its
-    ``action``: inserted or replaced.
+    by month becomes so, and loses its copies of events. Stored events that no line can replace are
+    copied without a shuffle. Returns each merged ``event_id`` with its ``action``: inserted or
+    replaced.
     """
     valid = parse_event_lines(lines).where(F.col("status") == OK)
     newest = first_per_group(valid, ["event_id"], [F.desc("received_at"), F.desc("line_id")])
-    incoming = materialize(by_month(newest))
+    incoming = materialize(by_month(newest).hint("rebalance", "event_month"))
     incoming_ids = broadcast_if_small(incoming.select("event_id"))
+    screen = KeyScreen.of(incoming, "event_id")
 
     namespace.complete_swap(EVENTS.name)
     stored = namespace.read_table(EVENTS.name)
     if "event_month" not in stored.columns:
         stored = namespace.rewrite_table(MONTHLY_EVENTS, once_by_month)
+    candidates, untouched = screen.split(stored)
     places = ["event_id", "event_month"]
-    replaced = materialize(stored.select(places).join(incoming_ids, "event_id").distinct())
+    replaced = materialize(candidates.select(places).join(incoming_ids, "event_id").distinct())
     touched = union_all(incoming, replaced).select("event_month").distinct()
     months = [month for (month,) in touched.collect()]
 
-    merged = stored.join(incoming_ids, "event_id", "left_anti").unionByName(incoming)
+    merged = union_all(untouched, candidates.join(incoming_ids, "event_id", "left_anti"), incoming)
     # Replaced partitions are written twice, so beyond half of them a fresh table is cheaper.
     if 2 * len(months) > len(namespace.partition_values(EVENTS.name)):
         namespace.publish_table(merged, MONTHLY_EVENTS)
@@ -72,10 +83,9 @@ def run_merge_event_lines(
     data = Dataset(spark, data_dir)
     target = Namespace.named_or_new(spark, namespace)
     target.publish_if_missing(once_by_month(data.events), MONTHLY_EVENTS)
-    actions = merge_event_lines(target, data.event_lines)
-    return (
-        conform_schema(target.read_table(EVENTS.name), EVENT_LOG.schema)
-        .select(*EVENT_SCALARS, click_target().alias("target"))
-        .join(broadcast_if_small(actions), "event_id", "left")
-        .fillna("kept", "action")
-    )
+    actions = materialize(merge_event_lines(target, data.event_lines))
+    stored = conform_schema(target.read_table(EVENTS.name), EVENT_LOG.schema)
+    events = stored.select(*EVENT_SCALARS, click_target().alias("target"))
+    candidates, untouched = KeyScreen.of(actions, "event_id").split(events)
+    labelled = candidates.join(broadcast_if_small(actions), "event_id", "left")
+    return union_all(labelled, untouched).fillna("kept", "action")
