@@ -9,7 +9,7 @@ from sendscope import schemas
 from sendscope.functions.events import CLICK, is_type
 from sendscope.operators.conform import conform_schema
 from sendscope.operators.expand import expand_recipients
-from sendscope.operators.joins import union_all
+from sendscope.operators.joins import lookup, union_all
 from sendscope.plans.compliance.erasure import erase_gdpr_contacts, gdpr_subjects
 from sendscope.plans.loading.contacts import sync_optout_flags, upsert_contacts
 from sendscope.plans.loading.event_lines import ingest_event_lines
@@ -61,14 +61,20 @@ def contact_footprints(namespace: Namespace) -> DataFrame:
     }
     items = union_all(*(rows.withColumn("place", F.lit(name)) for name, rows in places.items()))
     known, events, *others = (F.count_if(F.col("place") == name).alias(name) for name in places)
-    return items.groupBy("contact_id").agg(
+    tallies = items.groupBy("contact_id").agg(
         (known > 0).alias("known"),
-        *(F.max(name).alias(name) for name in ("job_title", "device", "opted_out")),
         events,
         F.count_if(is_type(CLICK)).alias("click_count"),
         F.max("event_date").alias("last_event_at"),
         *others,
     )
+    # The records are joined on afterwards: a text among the tallies makes Spark sort every event.
+    attributes = ("job_title", "device", "opted_out")
+    by_contact = places["known"].groupBy("contact_id")
+    records = by_contact.agg(*(F.max(name).alias(name) for name in attributes))
+    return lookup(tallies, records, "contact_id").select(
+        *tallies.columns[:2], *attributes, *tallies.columns[2:]
+    )
 
 
 def _stored_events(namespace: Namespace) -> DataFrame:
