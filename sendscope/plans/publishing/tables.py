@@ -9,13 +9,16 @@ from pyspark.sql import types as T
 
 from sendscope.functions.events import click_cta, click_target
 from sendscope.operators.conform import conform_schema
-from sendscope.operators.joins import union_all
+from sendscope.operators.joins import overall, union_all
+from sendscope.operators.repeats import gather_repeats
 from sendscope.schemas import EVENT_SCALARS, EVENTS, MARKETING_TABLES
 from sendscope.session import run_together
 from sendscope.sources.catalog import Namespace
 from sendscope.sources.dataset import Dataset
 
 _SPECS = {spec.name: spec for spec in MARKETING_TABLES}
+_FEW_VALUES = 50_000
+_VALUES_PER_TASK = 250_000
 
 
 def marketing_tables(data: Dataset) -> dict[str, DataFrame]:
@@ -52,9 +55,10 @@ def table_summary(namespace: Namespace, table: str) -> DataFrame:
 def data_dictionary(namespace: Namespace, table: str) -> DataFrame:
     """One row per column of a stored table: type, comment, nulls and exact distinct values."""
     rows = namespace.read_table(table)
+    distinct_counts = _distinct_counts(rows)
 
     def entry(ordinal: int, field: T.StructField) -> Column:
-        distinct = F.lit(None) if _is_nested(field) else F.count_distinct(field.name)
+        distinct = distinct_counts.get(field.name, F.lit(None))
         return F.struct(
             F.lit(table).alias("table_name"),
             F.lit(field.name).alias("column_name"),
@@ -69,6 +73,24 @@ def data_dictionary(namespace: Namespace, table: str) -> DataFrame:
     return rows.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
 
 
+def _distinct_counts(rows: DataFrame) -> dict[str, Column]:
+    """For an aggregate over ``rows``: the exact number of distinct values in each scalar column.
+
+    Columns with few values share one pass. Each of the others is counted apart, in so many tasks
+    that none holds more than a fixed number of values. Estimates only choose between the two.
+    """
+    names = [field.name for field in rows.schema if not _is_nested(field)]
+    estimates = rows.agg(F.array(*map(F.approx_count_distinct, names))).first()[0]
+
+    def exact(name: str, estimate: int) -> Column:
+        if estimate <= _FEW_VALUES:
+            return F.count_distinct(name)
+        values = gather_repeats(rows.select(name), name, estimate, _VALUES_PER_TASK)
+        return overall(values, F.count_distinct(name))
+
+    return {name: exact(name, estimate) for name, estimate in zip(names, estimates)}
+
+
 def _is_nested(field: T.StructField) -> bool:
     return isinstance(field.dataType, T.ArrayType | T.MapType)
 
