Shuffle list entries, not daily sends, in throttled_send_schedule

Symptom: throttled_send_schedule wrote and read 379 MB of shuffle for 6,000 campaigns stored in 2.3 MB.
Evidence: Lists were expanded to one row per day first, and 20.8 million such rows were then shuffled twice: by contact and day (183 MB), and by contact (194 MB).
Fix: Move the list entries to their contact's task and expand the days there, under one sort. At most cap entries per contact and date range go there, which bounds a frequent contact, and the task count follows the number of planned sends.
Effect: at 1 GB of input CPU 1423 -> 955 s, shuffle 5.22 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.03 GB, longest task 22 -> 9 s, peak JVM execution memory of a task 403 -> 101 MB; at 6 GB of input CPU 7165 -> 4244 s, shuffle 34.39 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.21 GB, longest task 27 -> 9 s, peak JVM execution memory of a task 570 -> 302 MB; with hot keys, at 1 GB of input CPU 1439 -> 903 s, shuffle 5.22 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.03 GB, longest task 24 -> 9 s, peak JVM execution memory of a task 403 -> 101 MB.

@@ -5,20 +5,32 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sendscope.functions.lists import list_length
 from sendscope.operators.ranking import top_per_group
-from sendscope.plans.audiences.schedule import send_schedule
+from sendscope.plans.audiences.schedule import RUN_DATES, send_schedule
+from sendscope.session import parallelism
 from sendscope.sources.dataset import Dataset
 
+_PRIORITY = ("campaign_id", "list_position")
+_SENDS_PER_TASK = 1_000_000
+
 
 def throttled_send_schedule(campaigns: DataFrame, cap: int = 3, days: int = 7) -> DataFrame:
     """The most planned sends that give no contact over ``cap`` in any run of that many ``days``.
 
     A contact's sends are taken in order of day, campaign and list position, each if there is room.
-    No day can keep more than ``cap``, and the rest are dropped before the shuffle, so the calendar
-    bounds what is walked for one contact. Null list entries plan nothing.
+    Only list entries are shuffled; they become daily sends in their contact's task. No day can keep
+    more than ``cap``, so no more of a contact's entries with the same dates are sent there, and the
+    calendar bounds what is sorted and walked for one contact. Null list entries plan nothing.
     """
 
+    def by_contact(entries: DataFrame) -> DataFrame:
+        members = entries.where("contact_id IS NOT NULL")
+        contenders = top_per_group(members, ["contact_id", *RUN_DATES], _PRIORITY, cap)
+        return contenders.drop("place").repartition(_task_count(campaigns), "contact_id")
+
     def keep_if_room(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last_kept = deque([(None, 0)] * cap, maxlen=cap)
         for batch in batches:
@@ -31,11 +43,19 @@ def throttled_send_schedule(campaigns: DataFrame, cap: int = 3, days: int = 7) -
                     kept.append(row)
             yield batch.take(pa.array(kept, pa.int64()))
 
-    planned = send_schedule(campaigns).where("contact_id IS NOT NULL")
+    planned = send_schedule(campaigns, by_contact)
     contact_day = ["contact_id", "send_date"]
-    firsts = top_per_group(planned, contact_day, ["campaign_id", "list_position"], cap)
-    in_order = firsts.repartition("contact_id").sortWithinPartitions(*contact_day, "place")
-    return in_order.drop("place").mapInArrow(keep_if_room, planned.schema)
+    firsts = top_per_group(planned, contact_day, _PRIORITY, cap).drop("place")
+    # This is the order of the ranking, so one sort serves both.
+    in_order = firsts.sortWithinPartitions(*contact_day, *_PRIORITY)
+    return in_order.mapInArrow(keep_if_room, planned.schema)
+
+
+def _task_count(campaigns: DataFrame) -> int:
+    """Enough tasks for all planned sends, of which Spark sees only the far fewer list entries."""
+    running_days = F.greatest(F.datediff("end_date", "start_date") + 1, F.lit(0))
+    sends = campaigns.agg(F.sum(running_days.cast("long") * list_length())).first()[0] or 0
+    return max(parallelism(campaigns.sparkSession), sends // _SENDS_PER_TASK + 1)
 
 
 def run_throttled_send_schedule(
