Compute each batch's matches once in stream_undelivered_sends

Symptom: stream_undelivered_sends read 15.5 million rows in 88 stages for a log of 3.2 million events; 9.7 million of those rows come from turning the table into a stream, which is unchanged.
Evidence: Each upsert evaluated the join of sends and deliveries up to three times, and read the stored deliveries a second time to merge rows that the batch had merged already.
Fix: Reuse what the batch has computed: store the join's changes once, write the deliveries from the aggregate that holds them, and find the touched periods in one pass. The stored tables keep their layout.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1500 -> 1088 s, shuffle 6.75 -> 4.60 GB, spill 0.00 -> 0.00 GB, read 3.72 -> 3.64 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 201 -> 235 MB; at 6 GB of input CPU 5989 -> 4441 s, shuffle 42.50 -> 28.38 GB, spill 0.00 -> 0.00 GB, read 23.53 -> 22.45 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 1514 -> 1152 s, shuffle 7.36 -> 5.22 GB, spill 0.00 -> 0.00 GB, read 4.38 -> 4.25 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -99,6 +99,13 @@ class PartitionedTable:
         return union_all(changes, untouched)
 
 
+class PremergedTable(PartitionedTable):
+    """A table whose upserts bring all rows of the partitions they touch, so none is read again."""
+
+    def _merged(self, changes: DataFrame, partitions: set[str]) -> DataFrame:
+        return super()._merged(changes, partitions=set())
+
+
 def distinct_values(rows: DataFrame, column: Column | str = PARTITION) -> set:
     return {value for (value,) in rows.select(column).distinct().collect()}
 

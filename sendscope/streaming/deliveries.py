@@ -2,15 +2,15 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sendscope.functions.events import DELIVERED, RECIPIENT, SENT, time_of
+from sendscope.functions.events import DELIVERED, RECIPIENT, SENT, is_type, time_of
 from sendscope.functions.times import slot_start
 from sendscope.operators.events import events_of, once_each
 from sendscope.operators.joins import lookup, union_all
 from sendscope.sources.dataset import Dataset
-from sendscope.sources.partitioned import REMOVED
+from sendscope.sources.partitioned import REMOVED, PremergedTable
 from sendscope.sources.workspace import materialize
 from sendscope.streaming.base import StreamJob
 
@@ -32,7 +32,9 @@ class UndeliveredSends(StreamJob):
         slot = "campaign_id bigint, contact_id bigint, slot timestamp_ntz"
         times = "last_own timestamp_ntz, first_next timestamp_ntz"
         period = self.partitioning.by_time("slot")
-        self.deliveries = self.table("deliveries", f"{slot}, {times}", period, *_SLOT)
+        self.deliveries = PremergedTable(
+            spark, f"{self.folder}/deliveries", f"{slot}, {times}", _SLOT, period
+        )
         self.waiting = self.table(
             "waiting", f"event_id string, {slot}, sent_at timestamp_ntz", period, *_SLOT, "event_id"
         )
@@ -43,46 +45,67 @@ class UndeliveredSends(StreamJob):
         return chosen.drop("metadata").withColumn("slot", slot)
 
     def apply_batch(self, batch: DataFrame, number: int) -> None:
-        slots = self._touched_slots(batch)
-        news = slots.where("has_news")
-        self.deliveries.upsert(news, number)
+        sightings = _sightings(batch)
+        by_period = sightings.groupBy(self.deliveries.partition)
+        periods = dict(by_period.agg(F.bool_or(_has_delivery())).collect())
+        renewed = [period for period, has_news in periods.items() if has_news]
+        slots = self._touched_slots(sightings, set(periods), renewed)
+        self.deliveries.upsert(slots.where("to_write"), number)
 
         sends = once_each(events_of(batch, SENT), *_SLOT, F.col("event_date").alias("sent_at"))
-        waiting = self.waiting.read(self.waiting.partitions_of(news))
         undecided = union_all(
             sends.withColumn(REMOVED, F.lit(False)),
-            waiting.withColumn(REMOVED, F.lit(True)),
+            self.waiting.read(renewed).withColumn(REMOVED, F.lit(True)),
         )
         sent_at = F.col("sent_at")
         confirmed = (F.col("last_own") >= sent_at) | (F.col("first_next") <= sent_at + _DEADLINE)
         # A new send is stored unless it is confirmed; a stored one is removed once it is.
         is_change = confirmed.eqNullSafe(True) == F.col(REMOVED)
-        self.waiting.upsert(lookup(undecided, slots, _SLOT).where(is_change), number)
-
-    def _touched_slots(self, batch: DataFrame) -> DataFrame:
-        """The two delivery times of each slot that the batch bears on, this batch included."""
-        next_deliveries = events_of(batch, DELIVERED).withColumn("slot", F.col("slot") - _DEADLINE)
-        sightings = union_all(
-            batch.select(*_SLOT, time_of(DELIVERED).alias("last_own")),
-            next_deliveries.select(*_SLOT, F.col("event_date").alias("first_next")),
-        )
-        known = self.deliveries.read(self.deliveries.partitions_of(sightings))
-        has_news = F.coalesce("last_own", "first_next").isNotNull()
+        changes = lookup(undecided, slots.where("in_batch"), _SLOT).where(is_change)
+        # An upsert goes over its changes three times.
+        self.waiting.upsert(materialize(changes), number)
+
+    def _touched_slots(
+        self, sightings: DataFrame, periods: set[str], renewed: list[str]
+    ) -> DataFrame:
+        """The two delivery times, this batch included, of each slot that is sighted ``in_batch``.
+
+        The ``renewed`` periods are about to be written again, so their other slots come along.
+        """
+        known = self.deliveries.read(periods)
         return materialize(
-            union_all(sightings.withColumn("has_news", has_news), known)
+            union_all(sightings.withColumn("in_batch", F.lit(True)), known)
             .groupBy(*_SLOT)
             .agg(
                 F.max("last_own").alias("last_own"),
                 F.min("first_next").alias("first_next"),
-                F.bool_or("has_news").alias("has_news"),
+                F.bool_or("in_batch").alias("in_batch"),
             )
-            .where(F.col("has_news").isNotNull())
+            .withColumn("to_write", _has_delivery() & self.deliveries.partition.isin(renewed))
+            .where("in_batch OR to_write")
         )
 
     def result(self) -> DataFrame:
         return self.waiting.read().drop("slot")
 
 
+def _has_delivery() -> Column:
+    return F.coalesce("last_own", "first_next").isNotNull()
+
+
+def _sightings(batch: DataFrame) -> DataFrame:
+    """Each event in the slots it bears on: its own, and for a delivery also the one before."""
+    slot = F.col("slot")
+    slots = F.when(is_type(DELIVERED), F.array(slot, slot - _DEADLINE)).otherwise(F.array(slot))
+    is_own = F.col("sighted") == slot
+    return batch.withColumn("sighted", F.explode(slots)).select(
+        *RECIPIENT,
+        F.when(is_own, time_of(DELIVERED)).alias("last_own"),
+        F.when(~is_own, time_of(DELIVERED)).alias("first_next"),
+        F.col("sighted").alias("slot"),
+    )
+
+
 def run_stream_undelivered_sends(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
