@@ -38,19 +38,22 @@ def gdpr_subjects(issues: DataFrame) -> DataFrame:
     return filed.select("contact_id").dropna().distinct()
 
 
-def erase_gdpr_contacts(namespace: Namespace, subjects: DataFrame | None = None) -> DataFrame:
+def erase_gdpr_contacts(
+    namespace: Namespace, subjects: DataFrame | None = None, report: bool = True
+) -> DataFrame | None:
     """Remove the subjects from the stored tables, and report per place on what is stored then.
 
     The ``SIDE_TABLES`` are erased too where they exist. Only tables that hold a subject are
     rewritten. Unless ``subjects`` are given, they are the stored complainants. Their complaints go
-    last, so a run that was stopped finds them again without a list of them being kept.
+    last, so a run that was stopped finds them again without a list of them being kept. Without
+    ``report`` the same rows are erased, but the tables are not counted and nothing is returned.
     """
     for spec in PLACES.values():
         namespace.complete_swap(spec.name)
     if subjects is None:
         subjects = gdpr_subjects(namespace.read_table(schemas.ISSUES.name))
     subjects = broadcast_if_small(materialize(subjects))
-    before = materialize(_census(namespace, subjects))
+    before = materialize(_census(namespace, subjects, first_match_only=not report))
 
     def erase(spec: TableSpec) -> None:
         kept = _without(namespace.read_table(spec.name), subjects)
@@ -67,6 +70,8 @@ def erase_gdpr_contacts(namespace: Namespace, subjects: DataFrame | None = None)
     if schemas.ISSUES in affected:
         erase(schemas.ISSUES)
 
+    if not report:
+        return None
     after = _census(namespace, subjects).toDF("place", "items_left", "subjects_left")
     places = namespace.spark.tvf.explode(F.lit(list(PLACES))).toDF("place")
     counts = places.join(before, "place", "left").join(after, "place", "left").fillna(0)
@@ -96,10 +101,20 @@ def _without(rows: DataFrame, subjects: DataFrame) -> DataFrame:
     return with_mailing_lists(rows.where(has_list), kept).unionByName(rows.where(~has_list))
 
 
-def _census(namespace: Namespace, subjects: DataFrame) -> DataFrame:
-    """Per ``place`` that is not empty: its ``items``, and the distinct ``subjects`` among them."""
+def _census(namespace: Namespace, subjects: DataFrame, first_match_only: bool = False) -> DataFrame:
+    """Per ``place`` that is not empty: its ``items``, and the distinct ``subjects`` among them.
+
+    With ``first_match_only``, a place is searched just until it is known to hold a subject.
+    """
+
+    def counted(spec: TableSpec) -> DataFrame:
+        rows = _items(namespace.read_table(spec.name))
+        if first_match_only:
+            return lookup(rows, subjects, "contact_id", "left_semi").limit(1)
+        return rows
+
     items = (
-        _items(namespace.read_table(spec.name)).select(F.lit(place).alias("place"), "contact_id")
+        counted(spec).select(F.lit(place).alias("place"), "contact_id")
         for place, spec in PLACES.items()
     )
     return (

@@ -68,21 +68,29 @@ def parse_event_lines(lines: DataFrame) -> DataFrame:
     return unpacked.withColumns({"status": status, "late": late}).drop("_malformed")
 
 
-def ingest_event_lines(namespace: Namespace, lines: DataFrame) -> None:
-    """Append each line that is not stored yet to the loaded events or to the quarantine."""
+def ingest_event_lines(
+    namespace: Namespace, lines: DataFrame, parse_all: bool = False
+) -> DataFrame:
+    """Append each line that is not stored yet to the loaded events or to the quarantine.
+
+    Returns those lines as parsed; with ``parse_all``, also the ones that were stored before.
+    """
     # This bound reaches the scan, which then skips the files of earlier loads.
     could_repeat = F.col("line_id") >= overall(lines, F.min("line_id"))
+    stored_ids = lines.select("line_id").limit(0)
     for spec in (LOADED_EVENTS, QUARANTINED_LINES):
         if namespace.has_table(spec.name):
             stored = namespace.read_table(spec.name).where(could_repeat)
-            lines = lines.join(stored, "line_id", "left_anti")
-    parsed = materialize(parse_event_lines(lines))
-    is_ok = F.col("status") == OK
+            stored_ids = stored_ids.union(stored.select("line_id"))
+    marked = lines.join(stored_ids.distinct().withColumn("_stored", F.lit(True)), "line_id", "left")
+    is_new, is_ok = F.isnull("_stored"), F.col("status") == OK
+    parsed = materialize(parse_event_lines(marked if parse_all else marked.where(is_new)))
     appends = (
-        partial(namespace.append_rows, parsed.where(is_ok), LOADED_EVENTS),
-        partial(namespace.append_rows, parsed.where(~is_ok), QUARANTINED_LINES),
+        partial(namespace.append_rows, parsed.where(is_new & is_ok), LOADED_EVENTS),
+        partial(namespace.append_rows, parsed.where(is_new & ~is_ok), QUARANTINED_LINES),
     )
     run_together(namespace.spark, appends)
+    return parsed.drop("_stored")
 
 
 def run_ingest_event_lines(

@@ -16,6 +16,7 @@ from sendscope.plans.loading.event_lines import OK, parse_event_lines
 from sendscope.schemas import EVENT_LOG, EVENT_SCALARS, EVENTS, STRING, column
 from sendscope.sources.catalog import Namespace
 from sendscope.sources.dataset import Dataset
+from sendscope.sources.partitioned import distinct_values
 from sendscope.sources.workspace import materialize
 
 MONTHLY_EVENTS = replace(EVENTS, partitioned_by="event_month").with_columns(
@@ -40,15 +41,18 @@ def once_by_month(events: DataFrame) -> DataFrame:
     return by_month(first_per_group(gathered, ["event_id"], order=["event_id"]))
 
 
-def merge_event_lines(namespace: Namespace, lines: DataFrame) -> DataFrame:
+def merge_event_lines(
+    namespace: Namespace, lines: DataFrame, report: bool = True
+) -> DataFrame | None:
     """Upsert each event's most recently received good line into the published event table.
 
     Only the months that gain or lose an event are rewritten; a table that is not yet partitioned
     by month becomes so, and loses its copies of events. Stored events that no line can replace are
-    copied without a shuffle. Returns each merged ``event_id`` with its ``action``: inserted or
-    replaced.
+    copied without a shuffle. The ``lines`` may come parsed already. With ``report``, returns each
+    merged ``event_id`` with its ``action``: inserted or replaced.
     """
-    valid = parse_event_lines(lines).where(F.col("status") == OK)
+    is_parsed = {"status", *EVENT_LOG.column_names} <= set(lines.columns)
+    valid = (lines if is_parsed else parse_event_lines(lines)).where(F.col("status") == OK)
     newest = first_per_group(valid, ["event_id"], [F.desc("received_at"), F.desc("line_id")])
     incoming = materialize(by_month(newest).hint("rebalance", "event_month"))
     incoming_ids = broadcast_if_small(incoming.select("event_id"))
@@ -59,19 +63,24 @@ def merge_event_lines(namespace: Namespace, lines: DataFrame) -> DataFrame:
     if "event_month" not in stored.columns:
         stored = namespace.rewrite_table(MONTHLY_EVENTS, once_by_month)
     candidates, untouched = screen.split(stored)
-    places = ["event_id", "event_month"]
-    replaced = materialize(candidates.select(places).join(incoming_ids, "event_id").distinct())
-    touched = union_all(incoming, replaced).select("event_month").distinct()
-    months = [month for (month,) in touched.collect()]
+    # Replaced partitions are written twice, so beyond half of them a fresh table is cheaper.
+    most_months = len(namespace.partition_values(EVENTS.name)) // 2
+    months = distinct_values(incoming, "event_month")
+    # Finding the replaced events takes a pass over the table, which a fresh table can do without.
+    if report or len(months) <= most_months:
+        places = ["event_id", "event_month"]
+        replaced = materialize(candidates.select(places).join(incoming_ids, "event_id").distinct())
+        months |= distinct_values(replaced, "event_month")
 
     merged = union_all(untouched, candidates.join(incoming_ids, "event_id", "left_anti"), incoming)
-    # Replaced partitions are written twice, so beyond half of them a fresh table is cheaper.
-    if 2 * len(months) > len(namespace.partition_values(EVENTS.name)):
+    if len(months) > most_months:
         namespace.publish_table(merged, MONTHLY_EVENTS)
     elif months:
         in_months = merged.where(F.col("event_month").isin(months))
         namespace.replace_partitions(in_months, MONTHLY_EVENTS, months)
 
+    if not report:
+        return None
     known = replaced.select("event_id", F.lit("replaced").alias("action")).distinct()
     return incoming.select("event_id").join(known, "event_id", "left").fillna("inserted", "action")
 

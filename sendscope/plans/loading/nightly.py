@@ -39,15 +39,15 @@ def nightly_load(
     publish_tables(namespace, missing)
     publish_metrics_view(namespace)
 
-    ingest_event_lines(namespace, lines)
-    merge_event_lines(namespace, lines)
+    parsed = ingest_event_lines(namespace, lines, parse_all=True)
+    merge_event_lines(namespace, parsed, report=False)
     upsert_contacts(namespace, updates)
     sync_optout_flags(namespace, _stored_events(namespace))
 
     subjects = gdpr_subjects(namespace.read_table(schemas.ISSUES.name))
     if namespace.has_table(ERASED_CONTACTS.name):
         subjects = subjects.union(namespace.read_table(ERASED_CONTACTS.name)).distinct()
-    erase_gdpr_contacts(namespace, namespace.publish_table(subjects, ERASED_CONTACTS))
+    erase_gdpr_contacts(namespace, namespace.publish_table(subjects, ERASED_CONTACTS), report=False)
 
 
 def contact_footprints(namespace: Namespace) -> DataFrame:

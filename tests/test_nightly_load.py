@@ -1,16 +1,26 @@
-"""The nightly load neither shuffles nor sorts the events more than it must."""
+"""The nightly load does not read, shuffle or sort the events more than it must."""
 
+import json
 import re
 from datetime import datetime
 
 from sendscope.jobs import sql_statement
 from sendscope.operators import joins
-from sendscope.plans.loading import nightly
-from sendscope.schemas import EVENT_LOG
+from sendscope.plans.compliance import erasure
+from sendscope.plans.loading import event_lines, event_merge, nightly
+from sendscope.schemas import EVENT_LINES, EVENT_LOG, ISSUES
+from sendscope.sources.catalog import Namespace
+from sendscope.sources.workspace import materialize
 from tests.awkward_data import awkward_tables
-from tests.building import write_dataset
-from tests.comparing import assert_matches_sql, plan_of
-from tests.measuring import shuffled_by_writes
+from tests.building import table, write_dataset
+from tests.comparing import assert_matches_sql, assert_rows, plan_of
+from tests.measuring import measured, shuffled_by_writes
+
+
+def line(line_id: int | None, event_id: str, month: int) -> tuple:
+    # A relay line made up for the test.
+    fields = {"campaign_id": 1, "contact_id": 2, "event_date": f"2024-{month:02}-09 00:00:00"}
+    return line_id, datetime(2024, 12, 1), json.dumps({"event_id": event_id, **fields})
 
 
 def test_events_are_shuffled_once_and_counted_unsorted(spark, tmp_path, configure, monkeypatch):
@@ -24,3 +34,42 @@ def test_events_are_shuffled_once_and_counted_unsorted(spark, tmp_path, configur
     assert len(log) <= sum(writes) < 1.25 * len(log)
     assert not re.search(r"SortAggregate.*count\(", plan_of(footprints))
     assert_matches_sql(footprints, sql_statement(nightly.run_nightly_load), data.folder)
+
+
+def test_lines_are_parsed_once_and_no_pass_serves_only_a_report(spark, tmp_path, monkeypatch):
+    log = [(f"n{n}", 1, n % 9 or None, "sent", datetime(2024, 1, 1), None) for n in range(20_000)]
+    tables = {EVENT_LOG: log, EVENT_LINES: [line(1, "n1", 2)], ISSUES: [(1, ["GDPR"], 5)] * 2}
+    data = write_dataset(spark, tmp_path, awkward_tables() | tables)
+    namespace, plans, events_read = Namespace.named_or_new(spark), [], []
+
+    def noting(rows):
+        plans.append(plan_of(rows))
+        if any("/events/" in file for file in rows.inputFiles()):
+            scan = f"Scan parquet {namespace.qualified('events')}"
+            events_read.extend(measured(rows, scan, "numOutputRows"))
+        return materialize(rows)
+
+    for module in (event_lines, event_merge, erasure):
+        monkeypatch.setattr(module, "materialize", noting)
+    footprints = nightly.run_nightly_load(spark, data.folder, namespace.name)
+    assert 0 < sum(events_read) < len(log) / 2
+    assert sum("from_json" in plan for plan in plans) == 1
+    assert_matches_sql(footprints, sql_statement(nightly.run_nightly_load), data.folder)
+
+
+def test_a_line_id_seen_before_is_merged_but_not_loaded_again(spark):
+    namespace = Namespace.named_or_new(spark)
+    log = [(f"e{month}", 1, 1, "sent", datetime(2024, month, 1)) for month in range(1, 5)]
+    events = event_merge.by_month(table(spark, EVENT_LOG, log))
+    namespace.publish_table(events, event_merge.MONTHLY_EVENTS)
+    earlier = [line(1, "old", 2), line(1, "old", 2), (2, None, None)]
+    event_lines.ingest_event_lines(namespace, table(spark, EVENT_LINES, earlier))
+
+    lines = table(spark, EVENT_LINES, [line(1, "e1", 2), (2, None, None), line(None, "new", 2)])
+    parsed = event_lines.ingest_event_lines(namespace, lines, parse_all=True)
+    event_merge.merge_event_lines(namespace, parsed, report=False)
+    assert parsed.count() == 3
+    assert_rows(namespace.read_table("loaded_events").select("line_id"), [(1,), (1,), (None,)])
+    assert_rows(namespace.read_table("quarantined_lines").select("line_id"), [(2,)])
+    months = {"e1": "2024-02", "e2": "2024-02", "e3": "2024-03", "e4": "2024-04", "new": "2024-02"}
+    assert_rows(namespace.read_table("events").select("event_id", "event_month"), months.items())
