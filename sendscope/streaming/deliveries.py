@@ -63,7 +63,7 @@ class UndeliveredSends(StreamJob):
         is_change = confirmed.eqNullSafe(True) == F.col(REMOVED)
         changes = lookup(undecided, slots.where("in_batch"), _SLOT).where(is_change)
         # An upsert goes over its changes three times.
-        self.waiting.upsert(materialize(changes), number)
+        self.waiting.upsert(materialize(changes.select(undecided.columns)), number)
 
     def _touched_slots(
         self, sightings: DataFrame, periods: set[str], renewed: list[str]
